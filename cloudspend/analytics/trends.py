@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cloudspend.functions.dates import year_and_month
 from cloudspend.functions.money import exact, exact_sum, ratio
+from cloudspend.functions.statistics import twice_median
 from cloudspend.schemas import ENTRY
 
 SERVICE_SERIES = (*ENTRY, "service")
@@ -98,21 +99,17 @@ def spikes(
     in_time = Window.partitionBy(*SERVICE_SERIES).orderBy(F.unix_date("cost_date"))
     history = F.collect_list("cost").over(in_time.rangeBetween(-lookback_days, -1))
 
-    cost, days = F.col("cost"), F.size("history")
-    # Twice the median is a sum of two amounts, so the comparisons below stay exact.
-    twice_median = F.get("history", F.shiftright(days - 1, 1)) + F.get(
-        "history", F.shiftright(days, 1)
-    )
+    cost, days, doubled = F.col("cost"), F.size("history"), twice_median("history")
     return (
         daily.withColumn("history", history)
         .where((days >= least_history) & (cost >= least_excess))
         .withColumn("history", F.sort_array("history"))
-        .where((2 * cost > twice_median * factor) & (2 * cost - twice_median >= 2 * least_excess))
+        .where((2 * cost > doubled * factor) & (2 * cost - doubled >= 2 * least_excess))
         .select(
             *SERVICE_SERIES,
             "cost_date",
             cost.cast("double").alias("daily_cost"),
-            (twice_median.cast("double") / 2).alias("baseline"),
+            (doubled.cast("double") / 2).alias("baseline"),
             days.alias("history_days"),
         )
     )

@@ -6,7 +6,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-TOPICS = ("sources", "operators", "plans", "streaming", "audits", "analytics")
+TOPICS = ("sources", "operators", "plans", "streaming", "audits", "analytics", "models")
 
 Query = Callable[..., DataFrame]
 
