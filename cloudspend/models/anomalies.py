@@ -1,8 +1,8 @@
 """Finding unusual spend, and the dimension values that explain it.
 
-An OU's expected cost on a day is the median of the same weekday in the weeks before, moved by how
-far the last days lay from their own such medians. So it follows both the weekly pattern and the
-trend, and one incident does not distort it. Only earlier days are used: verdicts are final.
+An OU's expected cost on a day is its recent level, carried forward along its trend, times the
+factor of that weekday. All three are medians over sliding windows, so one incident does not
+distort them. Only earlier days are used, so later costs never change a verdict.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -16,14 +16,21 @@ from cloudspend.operators.ranking import costliest
 from cloudspend.schemas import COST_KEY, DIMENSIONS
 from cloudspend.storage.scratch import materialize
 
-PATTERN_WEEKS = 4
-TREND_DAYS = 14
+# How far back each part of the expectation looks.
+PATTERN_DAYS = 56
+LEVEL_DAYS = 14
+TREND_DAYS = 28
 NOISE_DAYS = 28
+# Causes are found by comparing with the same weekdays of this many weeks before.
+COMPARED_WEEKS = 4
+# No weekday is expected to cost less than this share of an average day.
+LEAST_FACTOR = 0.05
 # No day is judged before its OU has this many earlier days with an expected cost.
 WARM_UP_DAYS = 14
-# Turns a median absolute deviation into the standard deviation of a normal distribution.
-MAD_TO_SIGMA = 1.4826
-# Noise is at least this share of the expected cost, and at least a cent.
+# Noise is the deviation that this share of the recent days stayed within. It is well above a half,
+# so that bursts which an OU has every week count as its noise and not as incidents.
+NOISE_QUANTILE = 0.85
+# Noise is at least this share of the expected cost.
 LEAST_NOISE = 0.05
 
 INCIDENT = ("ou", "incident_start")
@@ -31,7 +38,7 @@ SUSPECTS = ("account_id", *DIMENSIONS)
 
 
 def explained_incidents(
-    silver: DataFrame, threshold: float = 4, least_excess: float = 25, causes: int = 3
+    silver: DataFrame, threshold: float = 3, least_excess: float = 25, causes: int = 3
 ) -> DataFrame:
     """Each incident with, for every dimension, the ``causes`` values whose cost rose the most.
 
@@ -39,6 +46,8 @@ def explained_incidents(
     ``threshold`` times its usual noise and by ``least_excess``. ``cause_share`` is a value's part
     of all increases in its dimension: near 1, that value alone explains the incident.
     """
+    if threshold <= 0 or least_excess <= 0:
+        raise ValueError("the threshold and the least excess must be above 0")
     costs = materialize(silver.select(*COST_KEY, "amount"))
     days = materialize(_unusual_days(daily_costs(costs, "ou"), threshold, least_excess))
     incidents = days.groupBy(*INCIDENT).agg(
@@ -51,24 +60,32 @@ def explained_incidents(
 
 
 def _unusual_days(daily: DataFrame, threshold: float, least_excess: float) -> DataFrame:
-    """The windows here hold one row per day of an OU, and all share one shuffle."""
+    """The days of all incidents. Each window here holds one row per day of an OU."""
     in_time = Window.partitionBy("ou").orderBy(F.unix_date("cost_date"))
     same_weekday = in_time.partitionBy("ou", F.weekday("cost_date"))
     cost, expected = F.col("daily_cost"), F.col("expected")
-
-    days = _with_idle_days(daily, in_time)
-    days = _with_median(days, "pattern", cost, same_weekday, 7 * PATTERN_WEEKS)
-    days = _with_median(days, "trend", cost - F.col("pattern"), in_time, TREND_DAYS)
-    moved = F.col("pattern") + or_zero("trend")
-    days = days.withColumn("expected", F.when(moved < 0, 0.0).otherwise(moved))
-    days = _with_median(days, "deviation", F.abs(cost - expected), in_time, NOISE_DAYS)
-
-    noise = F.greatest(MAD_TO_SIGMA * F.col("deviation"), LEAST_NOISE * expected, F.lit(0.01))
+    adjusted = F.col("adjusted")
+    share_of_week = ratio(cost, F.avg(cost).over(in_time.rangeBetween(-6, 0)))
+    factor = F.greatest(F.coalesce("pattern", F.lit(1.0)), F.lit(LEAST_FACTOR))
+    # The level describes the middle of its window, from where the trend leads to the day itself.
+    trended = (F.col("level") + or_zero("slope") * (LEVEL_DAYS + 1) / 2) * factor
+
+    days = _with_idle_days(daily, in_time).withColumn("share", share_of_week)
+    days = _with_median(days, "pattern", F.col("share"), same_weekday, PATTERN_DAYS)
+    days = days.withColumn("adjusted", cost / factor)
+    days = days.withColumn("rise", (adjusted - F.lag(adjusted, 7).over(in_time)) / 7)
+    days = _with_median(days, "level", adjusted, in_time, LEVEL_DAYS)
+    days = _with_median(days, "slope", F.col("rise"), in_time, TREND_DAYS)
+    days = days.withColumn("expected", F.when(trended < 0, 0.0).otherwise(trended))
+    days = days.withColumn("misses", _earlier(F.abs(cost - expected), in_time, NOISE_DAYS))
+
+    usual_miss = F.get("misses", (NOISE_QUANTILE * F.array_size("misses")).cast("int"))
+    noise = F.greatest(usual_miss, LEAST_NOISE * expected, F.lit(least_excess / threshold))
     warm = F.count(expected).over(in_time) > WARM_UP_DAYS
     continues = F.datediff("cost_date", F.lag("cost_date").over(in_time)).eqNullSafe(1)
     return (
-        days.withColumns({"score": (cost - expected) / noise, "warm": warm})
-        .where(F.col("warm") & (F.col("score") >= threshold) & (cost - expected >= least_excess))
+        days.withColumns({"score": ratio(cost - expected, noise), "warm": warm})
+        .where(F.col("warm") & (F.col("score") >= threshold))
         .withColumn("opened", F.when(~continues, F.col("cost_date")))
         .withColumn("incident_start", F.max("opened").over(in_time))
         .select(*INCIDENT, "cost_date", cost, expected, "score")
@@ -76,11 +93,10 @@ def _unusual_days(daily: DataFrame, threshold: float, least_excess: float) -> Da
 
 
 def _with_idle_days(daily: DataFrame, in_time: WindowSpec) -> DataFrame:
-    """Add days of cost 0 ahead of each day with costs, as far as any window reaches back."""
-    reach = 7 * PATTERN_WEEKS + TREND_DAYS + NOISE_DAYS
+    """Add days of cost 0 ahead of each day with costs, as far as the longest window reaches."""
     idle = F.coalesce(F.datediff("cost_date", F.lag("cost_date").over(in_time)) - 1, F.lit(0))
     return (
-        daily.withColumn("idle", F.least(idle, F.lit(reach)))
+        daily.withColumn("idle", F.least(idle, F.lit(PATTERN_DAYS)))
         .withColumn("back", F.explode(F.sequence(F.lit(0), "idle")))
         .select(
             "ou",
@@ -90,26 +106,31 @@ def _with_idle_days(daily: DataFrame, in_time: WindowSpec) -> DataFrame:
     )
 
 
+def _earlier(value: Column, in_time: WindowSpec, days_back: int) -> Column:
+    """The values of the days before, sorted."""
+    return F.sort_array(F.collect_list(value).over(in_time.rangeBetween(-days_back, -1)))
+
+
 def _with_median(
     days: DataFrame, name: str, value: Column, in_time: WindowSpec, days_back: int
 ) -> DataFrame:
-    earlier = F.sort_array(F.collect_list(value).over(in_time.rangeBetween(-days_back, -1)))
-    return days.withColumn(name, earlier).withColumn(name, twice_median(name) / 2)
+    listed = days.withColumn(name, _earlier(value, in_time, days_back))
+    return listed.withColumn(name, twice_median(name) / 2)
 
 
 def _leading_causes(costs: DataFrame, unusual_days: DataFrame, causes: int) -> DataFrame:
     """Compare each dimension value's cost in an incident with the same weekdays before it.
 
     A cost day counts for its own incident and against those of the next weeks, so no cost joins
-    more than PATTERN_WEEKS + 1 rows.
+    more than COMPARED_WEEKS + 1 rows.
     """
     weeks_back = F.col("weeks_back")
     weighted_days = unusual_days.withColumn(
-        "weeks_back", F.explode(F.sequence(F.lit(0), F.lit(PATTERN_WEEKS)))
+        "weeks_back", F.explode(F.sequence(F.lit(0), F.lit(COMPARED_WEEKS)))
     ).select(
         *INCIDENT,
         F.date_sub("cost_date", 7 * weeks_back).alias("time_period_start"),
-        F.when(weeks_back == 0, 1.0).otherwise(-1 / PATTERN_WEEKS).alias("weight"),
+        F.when(weeks_back == 0, 1.0).otherwise(-1 / COMPARED_WEEKS).alias("weight"),
     )
     group = [*INCIDENT, "dimension"]
     increases = materialize(

@@ -17,8 +17,6 @@ from cloudspend.storage.scratch import materialize
 
 # Each feature is treated as if this many more resources had it, spread like all the others.
 SMOOTHING = 10
-# The features overlap, which makes naive Bayes too sure. Scores are divided by this for confidence.
-TEMPERATURE = 3
 
 
 def suggest_centers(lines: DataFrame, split: date) -> DataFrame:
@@ -55,7 +53,8 @@ def suggest_centers(lines: DataFrame, split: date) -> DataFrame:
     )
     weights = materialize(_weights(features.join(teachers, "resource_id"), priors))
     clues = features.join(pupils, "resource_id", "left_semi")
-    return pupils.join(_likeliest(pupils, clues, weights, priors), "resource_id", "left")
+    suggestions = _likeliest(pupils, clues, weights, priors)
+    return pupils.join(suggestions, "resource_id", "left").fillna(0.0, "confidence")
 
 
 def _dated_center() -> Column:
@@ -114,6 +113,6 @@ def _likeliest(
         .groupBy("resource_id")
         .agg(
             F.max(F.struct("behind", "center"))["center"].alias("predicted_center"),
-            (1 / F.sum(F.exp(F.col("behind") / TEMPERATURE))).alias("confidence"),
+            (1 / F.sum(F.exp("behind"))).alias("confidence"),
         )
     )

@@ -1,10 +1,11 @@
 """Forecasting each account's daily spend: a robust recent level times a weekday profile.
 
 Spend moves in steps and bursts more than along a line, so medians are used throughout and no
-slope is extrapolated. The intervals come from backtests: the same model is run from earlier
-origins, and its errors, in units of each account's own noise, are pooled over all accounts.
+slope is extrapolated. The intervals come from a backtest: the same model is run one horizon
+earlier, and its errors, in units of each account's own noise, are pooled over all accounts.
 """
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,15 +28,14 @@ LEVEL_DAYS = (5, 7, 14)
 FLAT_WEEKS = 3
 # Noise is at least this share of the level.
 LEAST_NOISE = 0.05
-BACKTESTS = 3
-# Half the width of an interval, in units of noise, where history is too short for a backtest.
-UNTESTED_MARGIN = 2.0
+# A backtest of few accounts says little. It is blended with the margin that Laplace-distributed
+# errors would need, which weighs as much as this many observed errors.
+ASSUMED_ERRORS = 500
 
 
 def days_needed(origin: date, horizon: int) -> DateWindow:
     """The cost days that ``forecast`` looks at."""
-    first_origin = _origins(origin, horizon)[-1]
-    return DateWindow(first_origin - timedelta(HISTORY_DAYS), origin + timedelta(horizon))
+    return DateWindow(origin - timedelta(horizon + HISTORY_DAYS), origin + timedelta(horizon))
 
 
 def forecast(
@@ -45,40 +45,34 @@ def forecast(
 
     Only days before the origin are learned from. Days without rows cost 0.
     """
-    calendars = _calendars(daily_costs(silver, *ENTRY), _origins(origin, horizon), horizon)
+    backtest_origin = origin - timedelta(horizon)
+    calendars = _calendars(daily_costs(silver, *ENTRY), [origin, backtest_origin], horizon)
     runs = materialize(_predict(calendars))
-    noise = F.col("noise")
-    errors = ratio(F.col("cost") - F.col("forecast"), noise)
-    tails = F.percentile_approx(errors, [(1 - coverage) / 2, (1 + coverage) / 2])
-    margins = (
-        runs.where(F.col("origin") < F.lit(origin))
+
+    error = ratio(F.abs(F.col("cost") - F.col("forecast")), "noise")
+    trust = F.count(error) / (F.count(error) + ASSUMED_ERRORS)
+    assumed = -math.log(1 - coverage)
+    corrections = (
+        runs.where(F.col("origin") == F.lit(backtest_origin))
         .groupBy("week")
-        .agg((-tails[0]).alias("below"), tails[1].alias("above"))
+        .agg((trust * (F.percentile_approx(error, coverage) - assumed)).alias("correction"))
     )
-
-    def margin(side: str) -> Column:
-        return F.greatest(F.coalesce(side, F.lit(UNTESTED_MARGIN)), F.lit(0.0)) * noise
-
+    margin = (assumed + or_zero("correction")) * F.col("noise")
     return (
         runs.where(F.col("origin") == F.lit(origin))
         # One row per week of the horizon.
-        .join(F.broadcast(margins), "week", "left")
+        .join(F.broadcast(corrections), "week", "left")
         .select(
             *ENTRY,
             F.date_add("origin", "day").alias("cost_date"),
             F.col("cost").alias("actual_cost"),
             "forecast",
-            F.greatest(F.col("forecast") - margin("below"), F.lit(0.0)).alias("lower_bound"),
-            (F.col("forecast") + margin("above")).alias("upper_bound"),
+            F.greatest(F.col("forecast") - margin, F.lit(0.0)).alias("lower_bound"),
+            (F.col("forecast") + margin).alias("upper_bound"),
         )
     )
 
 
-def _origins(origin: date, horizon: int) -> list[date]:
-    """The real origin, and earlier ones a week apart whose horizons all end before it."""
-    return [origin, *(origin - timedelta(horizon + 7 * back) for back in range(BACKTESTS))]
-
-
 def _calendars(daily: DataFrame, origins: list[date], horizon: int) -> DataFrame:
     """Per entry and origin, one row for every ``day`` from its first, counted from the origin."""
     day = F.col("day")

@@ -39,7 +39,7 @@ def account_segments(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
 def anomaly_root_cause(
     spark: SparkSession,
     data_dir: str,
-    threshold: float = 4.0,
+    threshold: float = 3.0,
     least_excess: float = 25.0,
     causes: int = 3,
 ) -> DataFrame:

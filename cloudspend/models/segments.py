@@ -70,8 +70,9 @@ def _first_segments(profiles: DataFrame, k: int, dense_services: int) -> DataFra
 def _measure(profiles: DataFrame, members: DataFrame) -> DataFrame:
     """Each account's ``squared`` distance to the mean of its segment, and the ``nearest`` mean.
 
-    As |x - m|^2 = |m|^2 + sum of x * (x - 2m), only the services that an account uses are joined.
-    Two numbers per segment, its size and |m|^2, are all that is collected.
+    Only the services that an account uses are joined. The others contribute the mean's squared
+    length less the part of the used ones; that difference is taken in decimals, where it is exact.
+    Two numbers per segment, its size and that squared length, are all that is collected.
     """
     sizes = dict(members.groupBy("segment").count().collect()) or {0: 1}
     assigned = profiles.join(members, "linked_account")
@@ -81,15 +82,16 @@ def _measure(profiles: DataFrame, members: DataFrame) -> DataFrame:
         total = or_zero(F.sum(F.when(F.col("segment") == segment, share)))
         return (total / sizes[segment]).alias(f"mean_{segment}")
 
+    def squared_length(segment: int) -> Column:
+        return F.sum((F.col(f"mean_{segment}") ** 2).cast("decimal(26,24)"))
+
     means = materialize(assigned.groupBy("service").agg(*map(mean_share, sizes)))
-    squares = [or_zero(F.sum(F.col(f"mean_{segment}") ** 2)) for segment in sizes]
-    norms = dict(zip(sizes, means.agg(*squares).first()))
+    whole_lengths = dict(zip(sizes, means.agg(*map(squared_length, sizes)).first()))
 
     def distance_to(segment: int) -> Column:
-        squared = norms[segment] + F.sum(share * (share - 2 * F.col(f"mean_{segment}")))
-        return F.struct(
-            F.greatest(squared, F.lit(0.0)).alias("squared"), F.lit(segment).alias("segment")
-        )
+        unused = (F.lit(whole_lengths[segment]) - squared_length(segment)).cast("double")
+        squared = F.sum((share - F.col(f"mean_{segment}")) ** 2) + unused
+        return F.struct(squared.alias("squared"), F.lit(segment).alias("segment"))
 
     own = F.filter("distances", lambda distance: distance["segment"] == F.col("segment"))[0]
     return (

@@ -66,5 +66,8 @@ class Inputs:
         """Keys and amounts of the clean table, computed from the raw history or a window of it."""
         return clean_amounts(starting_in(self.cost_records, window) if window else self.cost_records)
 
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
+
     def _read(self, table: str, schema: schemas.Schema) -> DataFrame:
-        return self.spark.read.schema(schemas.ddl(schema)).parquet(f"{self.folder}/{table}.parquet")
+        return self.spark.read.schema(schemas.ddl(schema)).parquet(self.path(table))
