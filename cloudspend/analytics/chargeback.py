@@ -1,14 +1,15 @@
 """Charging spend back to cost centers by tags, and how far the tags reach."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cloudspend.functions.columns import join_on
+from cloudspend.functions.dates import year_and_month
 from cloudspend.functions.money import or_zero, ratio
 from cloudspend.functions.tags import cost_center, usable_tags
 from cloudspend.operators.ranking import with_group_totals
 from cloudspend.operators.reports import monthly_costs
-from cloudspend.operators.usage import charges, usage_month
+from cloudspend.operators.usage import charges, usage_day, usage_month
 from cloudspend.schemas import MONTH
 
 
@@ -70,3 +71,36 @@ def allocated_costs(lines: DataFrame) -> DataFrame:
         allocated.alias("allocated_cost"),
         (direct + allocated).alias("total_cost_usd"),
     )
+
+
+def inherited_costs(lines: DataFrame) -> DataFrame:
+    """Monthly cost per cost center, as if each resource had carried its tag on all of its days.
+
+    Tags are often added weeks after a resource starts. A resource's center of a day is that of its
+    last tagged charge on it. Untagged charges inherit the center of their day, else that of the
+    nearest earlier day, else that of the nearest later one. The rest stays with the null center.
+    """
+    center, amount = F.col("cost_center"), F.col("amount")
+    charged = charges(lines, "resource_id", "usage_ts", cost_center())
+    sightings = charged.groupBy("resource_id", usage_day(), "cost_center").agg(
+        F.sum(amount).alias("amount"), F.max("usage_ts").alias("seen_at")
+    )
+    telling = center.isNotNull() & F.col("resource_id").isNotNull()
+    days = sightings.groupBy("resource_id", "cost_date").agg(
+        F.max(F.when(telling, F.struct("seen_at", center)))["cost_center"].alias("cost_center"),
+        F.sum(F.when(center.isNull(), amount)).alias("untagged_cost"),
+    )
+    # These windows hold one row per day of a resource.
+    so_far = Window.partitionBy("resource_id").orderBy("cost_date")
+    ever = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    nearest = F.coalesce(F.last(center, True).over(so_far), F.first(center, True).over(ever))
+    untagged = days.withColumn("cost_center", nearest)
+    tagged = sightings.withColumn("tagged_cost", F.when(center.isNotNull(), amount))
+    parts = ["tagged_cost", "untagged_cost"]
+    return (
+        tagged.unionByName(untagged, allowMissingColumns=True)
+        .dropna("all", subset=parts)
+        .groupBy("cost_center", *year_and_month("cost_date"))
+        .agg(*[or_zero(F.sum(part)).alias(part) for part in parts])
+        .withColumn("total_cost_usd", sum(map(F.col, parts)))
+    )

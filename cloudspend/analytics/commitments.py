@@ -26,13 +26,10 @@ def utilization(commitments: DataFrame, lines: DataFrame, window: DateWindow) ->
         .groupBy("commitment_id", "cost_date")
         .agg(exact_sum("amount").alias("demand"))
     )
-    active = days_between(
-        F.greatest("start_date", F.lit(window.start)), F.least("end_date", F.lit(window.end))
-    )
     committed = exact_sum("daily_amount")
     used = exact_sum(F.least(F.coalesce("demand", F.lit(0)), exact("daily_amount")))
     return (
-        commitments.withColumn("cost_date", F.explode(active))
+        _active_days(commitments, window)
         .join(demand, ["commitment_id", "cost_date"], "left")
         .groupBy("commitment_id", *year_and_month("cost_date"), "account_id", "kind")
         .agg(
@@ -45,6 +42,42 @@ def utilization(commitments: DataFrame, lines: DataFrame, window: DateWindow) ->
     )
 
 
+def amortized_costs(commitments: DataFrame, lines: DataFrame, window: DateWindow) -> DataFrame:
+    """What each linked account really cost per month, with commitments charged to their users.
+
+    A commitment's daily amount is shared among the accounts that used it that day, by their use.
+    What it cannot pay for is on demand, and what nobody used falls to the buyer. So the effective
+    costs add up to the price of all commitments plus all on-demand spend.
+    """
+    day = ["commitment_id", "cost_date"]
+    in_window = lines.where(window.holds_time("usage_ts"))
+    uses = (
+        charges(in_window, "linked_account", "commitment_id", usage_day())
+        .groupBy("linked_account", *day)
+        .agg(exact_sum("amount").alias("use"))
+    )
+    demand = uses.groupBy(*day).agg(exact_sum("use").alias("demand"))
+    price = F.greatest(exact("daily_amount"), F.lit(0))
+    used = F.least(F.coalesce("demand", F.lit(0)), price)
+    terms = join_on(_active_days(commitments, window), demand, day, "left")
+    shares = terms.select(*day, ratio(used, "demand").alias("paid_share"))
+    spent = join_on(uses, shares, day, "left").select(
+        "linked_account",
+        "cost_date",
+        (F.col("use") * (1 - or_zero("paid_share"))).alias("on_demand_cost"),
+        (F.col("use") * or_zero("paid_share")).alias("committed_cost"),
+    )
+    buyer = F.col("account_id").alias("linked_account")
+    wasted = terms.select(buyer, "cost_date", (price - used).alias("unused_cost"))
+    parts = ("on_demand_cost", "committed_cost", "unused_cost")
+    return (
+        spent.unionByName(wasted, allowMissingColumns=True)
+        .groupBy("linked_account", *year_and_month("cost_date"))
+        .agg(*[or_zero(F.sum(part)).alias(part) for part in parts])
+        .withColumn("effective_cost", sum(map(F.col, parts)))
+    )
+
+
 def coverage(commitments: DataFrame, lines: DataFrame) -> DataFrame:
     """Per OU, service and month, the spend paid by reservations, by savings plans and on demand.
 
@@ -99,11 +132,18 @@ def best_commitments(lines: DataFrame, window: DateWindow, discount: float) -> D
         .withColumn("level", F.get("days", int(price_per_level)))
         .where(F.col("level") > 0)
     )
-    level = F.col("level")
-    covered = F.aggregate("days", exact(F.lit(0)), lambda paid, day: exact(paid + F.least(day, level)))
+    level, nothing = F.col("level"), exact(F.lit(0))
+    covered = F.aggregate("days", nothing, lambda paid, day: exact(paid + F.least(day, level)))
     return buyers.select(
         *buyer,
         "on_demand_cost",
         level.cast("double").alias("daily_level"),
         (covered - level * price_per_level).cast("double").alias("saving"),
     )
+
+
+def _active_days(commitments: DataFrame, window: DateWindow) -> DataFrame:
+    """Each commitment once per ``cost_date`` that lies both in its term and in the window."""
+    start = F.greatest("start_date", F.lit(window.start))
+    end = F.least("end_date", F.lit(window.end))
+    return commitments.withColumn("cost_date", F.explode(days_between(start, end)))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cloudspend.functions.columns import join_on
 from cloudspend.functions.dates import utc_day, utc_midnight
 from cloudspend.functions.money import or_zero
 from cloudspend.operators.cleaning import AMOUNT_PRECEDENCE, greatest_per_key, with_calendar

@@ -84,6 +84,11 @@ def top_resources(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return resources.leading_resources(Inputs(spark, data_dir).usage_lines, k)
 
 
+def resource_lifetimes(spark: SparkSession, data_dir: str, idle_days: int = 7) -> DataFrame:
+    """When each resource started and stopped being charged, and what it cost in between."""
+    return resources.active_periods(Inputs(spark, data_dir).usage_lines, idle_days)
+
+
 def approx_active_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many resources each OU paid for, per day and over the last 30 days."""
     return resources.active_resource_estimates(Inputs(spark, data_dir).usage_lines)
@@ -94,6 +99,13 @@ def price_volume_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return resources.price_and_volume_factors(Inputs(spark, data_dir).usage_lines)
 
 
+def unit_price_outliers(
+    spark: SparkSession, data_dir: str, least_markup: float = 0.25
+) -> DataFrame:
+    """Accounts that pay clearly more per unit than others do for the same product anywhere."""
+    return resources.overpriced_usage(Inputs(spark, data_dir).usage_lines, least_markup)
+
+
 def monthly_by_cost_center(
     spark: SparkSession, data_dir: str, namespace: str | None = None
 ) -> DataFrame:
@@ -112,6 +124,11 @@ def untagged_cost_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return chargeback.allocated_costs(Inputs(spark, data_dir).usage_lines)
 
 
+def cost_center_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cost by cost center, with each resource's tag extended to its untagged days."""
+    return chargeback.inherited_costs(Inputs(spark, data_dir).usage_lines)
+
+
 def commitment_utilization(
     spark: SparkSession,
     data_dir: str,
@@ -123,6 +140,17 @@ def commitment_utilization(
     return commitments.utilization(inputs.commitments, inputs.usage_lines, DateWindow(start, end))
 
 
+def amortized_cost(
+    spark: SparkSession,
+    data_dir: str,
+    start: date = month_start(defaults.TODAY, -2),
+    end: date = defaults.TODAY,
+) -> DataFrame:
+    """Each account's effective monthly cost, with commitments charged to those who used them."""
+    inputs, window = Inputs(spark, data_dir), DateWindow(start, end)
+    return commitments.amortized_costs(inputs.commitments, inputs.usage_lines, window)
+
+
 def commitment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each service's monthly spend that commitments pay for."""
     inputs = Inputs(spark, data_dir)

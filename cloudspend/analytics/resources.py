@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cloudspend.functions.dates import year_and_month
+from cloudspend.functions.dates import utc_midnight, year_and_month
 from cloudspend.functions.money import exact_sum, ratio
-from cloudspend.operators.ranking import costliest
+from cloudspend.operators.ranking import costliest, with_group_totals
+from cloudspend.operators.reports import total_cost
 from cloudspend.operators.usage import charges, usage_day, usage_month
 from cloudspend.schemas import MONTH
 
 # A sketch has 2**14 registers, for a standard error of 0.8%.
 SKETCH_PRECISION = 14
+# The region's short code with which a usage type may begin, as in "AB1-ReadUnits".
+REGION_CODE = r"^[A-Z]{2,4}[0-9]-"
 
 
 def leading_resources(lines: DataFrame, k: int) -> DataFrame:
@@ -30,6 +33,25 @@ def leading_resources(lines: DataFrame, k: int) -> DataFrame:
     )
 
 
+def active_periods(lines: DataFrame, idle_days: int) -> DataFrame:
+    """The periods in which each resource was charged; ``idle_days`` without a charge end one."""
+    named = lines.where(F.col("resource_id").isNotNull())
+    period = F.session_window(utc_midnight("cost_date"), f"{24 * idle_days} hours")
+    return (
+        charges(named, "resource_id", usage_day())
+        .groupBy("resource_id", "cost_date")
+        .agg(F.sum("amount").alias("amount"))
+        .groupBy("resource_id", period)
+        .agg(
+            F.min("cost_date").alias("first_day"),
+            F.max("cost_date").alias("last_day"),
+            F.count("*").alias("active_days"),
+            total_cost(),
+        )
+        .drop("session_window")
+    )
+
+
 def active_resource_estimates(lines: DataFrame) -> DataFrame:
     """Per OU and day, about how many resources were paid for that day and in the last 30 days.
 
@@ -84,3 +106,35 @@ def price_and_volume_factors(lines: DataFrame) -> DataFrame:
             ratio("unit_price", "before.unit_price").alias("price_factor"),
         )
     )
+
+
+def overpriced_usage(lines: DataFrame, least_markup: float) -> DataFrame:
+    """Where an account paid over ``least_markup`` more per unit than its peers did together.
+
+    Its peers are the other pairs of linked account and region that used the same service and usage
+    type in the same month and currency. So both a dear region and a missed discount show.
+    ``premium`` is what the account would have saved at their price.
+    """
+    buyer, offer = ["linked_account", "region"], ["service", "product", "unit", *MONTH]
+    product = F.regexp_replace("usage_type", REGION_CODE, "").alias("product")
+    measured = lines.where(F.col("quantity") > 0).dropna(subset=["linked_account", "usage_type"])
+    buyers = with_group_totals(
+        charges(measured, *buyer, "service", product, "unit", *usage_month(), "quantity")
+        .groupBy(*buyer, *offer)
+        .agg(exact_sum("amount").alias("cost"), exact_sum("quantity").alias("quantity")),
+        offer,
+        exact_sum("cost").alias("all_cost"),
+        exact_sum("quantity").alias("all_quantity"),
+        (F.count("*") - 1).alias("peer_count"),
+    )
+    cost, quantity = F.col("cost"), F.col("quantity")
+    price = ratio(cost, quantity)
+    peer_price = ratio(F.col("all_cost") - cost, F.col("all_quantity") - quantity)
+    return buyers.where(price > (1 + least_markup) * peer_price).select(
+        *buyer,
+        *offer,
+        "peer_count",
+        price.alias("unit_price"),
+        peer_price.alias("peer_price"),
+        ((price - peer_price) * quantity).alias("premium"),
+    )

@@ -5,7 +5,8 @@ WITH daily AS (
 ), running AS (
     SELECT *,
            sum(daily_cost) OVER (
-               PARTITION BY ou, account_id, last_day(cost_date) ORDER BY cost_date) AS month_to_date,
+               PARTITION BY ou, account_id, last_day(cost_date) ORDER BY cost_date
+           ) AS month_to_date,
            sum(daily_cost) OVER (
                PARTITION BY ou, account_id ORDER BY cost_date
                RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) / 7 AS average_7d

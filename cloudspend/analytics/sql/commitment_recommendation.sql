@@ -10,8 +10,8 @@ WITH daily AS (
            list(cost) OVER (PARTITION BY linked_account, service) AS costs
     FROM daily
 ), judged AS (
-    SELECT *, list_sum([least(spent, level) FOR spent IN costs])::DECIMAL(30, 10) - 0.72 * 30 * level
-                  AS saved
+    SELECT *, list_sum([least(spent, level) FOR spent IN costs])::DECIMAL(30, 10)
+                  - 0.72 * 30 * level AS saved
     FROM tried
 )
 SELECT linked_account, service, list_sum(costs)::DOUBLE AS on_demand_cost,

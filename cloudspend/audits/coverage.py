@@ -1,11 +1,12 @@
-"""What is missing: days without costs, and accounts that the registry does not cover."""
+"""What is missing: days without costs, what to pull for them, and accounts nobody covers."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cloudspend.functions.dates import utc_midnight
+from cloudspend.functions.dates import days_between, utc_midnight
+from cloudspend.periods import DateWindow
 from cloudspend.schemas import ENTRY
 
 
@@ -26,6 +27,45 @@ def day_gaps(silver: DataFrame, registry: DataFrame, end: date) -> DataFrame:
     return gaps.join(registry.select(*ENTRY), list(ENTRY))
 
 
+def repull_requests(
+    silver: DataFrame, registry: DataFrame, window: DateWindow, settled: date, bridge_days: int = 3
+) -> DataFrame:
+    """The fetches that would complete the window, in the form that ``pull_pages`` takes.
+
+    A day is missing if a registered entry has no costs for it, from the entry's first cost day on
+    or, for an entry without costs, throughout. It is unsettled if it lies before ``settled`` and
+    has only estimates. Every call to the service is billed, so one fetch bridges up to
+    ``bridge_days`` good days. No account has more rows here than the window has days.
+    """
+    day = F.col("time_period_start")
+    known = silver.groupBy(*ENTRY, day).agg(
+        F.bool_or(F.col("estimated").eqNullSafe("False")).alias("final")
+    )
+    first_days = known.groupBy(*ENTRY).agg(F.min(day).alias("first_day"))
+    expected = days_between(F.greatest("first_day", F.lit(window.start)), F.lit(window.end))
+    missing = F.col("final").isNull()
+    wanted = (
+        registry.join(first_days, list(ENTRY), "left")
+        .withColumn("time_period_start", F.explode(expected))
+        .join(known, [*ENTRY, "time_period_start"], "left")
+        .where(missing | (~F.col("final") & (day < F.lit(settled))))
+        .groupBy("account_id", day)
+        .agg(F.min("role_arn").alias("role_arn"), F.bool_or(missing).alias("missing"))
+    )
+    fetch = F.session_window(utc_midnight(day), f"{24 * (bridge_days + 1)} hours")
+    return (
+        wanted.groupBy("account_id", fetch)
+        .agg(
+            F.min("role_arn").alias("role_arn"),
+            F.min(day).alias("pull_start"),
+            F.date_add(F.max(day), 1).alias("pull_end"),
+            F.count_if("missing").alias("missing_days"),
+            F.count_if(~F.col("missing")).alias("unsettled_days"),
+        )
+        .drop("session_window")
+    )
+
+
 def account_findings(
     org_accounts: DataFrame, registry: DataFrame, bronze: DataFrame, fresh_since: date
 ) -> DataFrame:

@@ -5,8 +5,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from cloudspend import defaults
-from cloudspend.audits import coverage, overlap, reconciliation, settlement
-from cloudspend.periods import DateWindow
+from cloudspend.audits import coverage, overlap, reconciliation, settlement, spelling
+from cloudspend.operators.cleaning import clean_records
+from cloudspend.periods import DateWindow, month_start
 from cloudspend.sources.inputs import Inputs
 
 
@@ -15,6 +16,11 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.record_fates(Inputs(spark, data_dir).cost_records)
 
 
+def survivor_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each monthly total depends on which record of a cost survives deduplication."""
+    return reconciliation.total_ranges(Inputs(spark, data_dir).cost_records)
+
+
 def net_cost_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the monthly totals hide: credits, other currencies and open estimates."""
     return reconciliation.net_costs(Inputs(spark, data_dir).cost_records)
@@ -56,6 +62,19 @@ def missing_day_gaps(
     return coverage.day_gaps(inputs.silver(), inputs.registry(), end)
 
 
+def repull_plan(
+    spark: SparkSession,
+    data_dir: str,
+    start: date = month_start(defaults.TODAY, -11),
+    end: date = defaults.TODAY - timedelta(4),
+    bridge_days: int = 3,
+) -> DataFrame:
+    """The fewest fetches that would fill missing days and settle the estimates of closed months."""
+    inputs, window = Inputs(spark, data_dir), DateWindow(start, end)
+    silver, registry = clean_records(inputs.cost_records), inputs.registry()
+    return coverage.repull_requests(silver, registry, window, month_start(end), bridge_days)
+
+
 def registry_coverage(
     spark: SparkSession, data_dir: str, fresh_since: date = defaults.TODAY - timedelta(5)
 ) -> DataFrame:
@@ -64,3 +83,8 @@ def registry_coverage(
     return coverage.account_findings(
         inputs.org_accounts, inputs.registry(), inputs.cost_records, fresh_since
     )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Services, regions and usage types that the reports split over several spellings."""
+    return spelling.competing_spellings(Inputs(spark, data_dir).silver())

@@ -9,17 +9,16 @@ from cloudspend.functions.columns import join_on
 from cloudspend.functions.money import exact, exact_sum, or_zero
 from cloudspend.operators.cleaning import (
     AMOUNT_PRECEDENCE,
+    dated_records,
     survivors,
     with_calendar,
     with_typed_periods,
 )
-from cloudspend.operators.gates import GATES, accepted, passes
+from cloudspend.operators.gates import GATES_WITH_CREDITS, accepted, passes
 from cloudspend.operators.usage import distinct_lines, usage_day
 from cloudspend.periods import DateWindow
 from cloudspend.schemas import COST_KEY, MONTH
 
-GATES_WITH_CREDITS = {**GATES, "valid_amount": "amount IS NOT NULL"}
-
 
 def record_fates(bronze: DataFrame) -> DataFrame:
     """Per OU and month, the raw rows and amounts that were superseded, rejected and published.
@@ -52,6 +51,34 @@ def record_fates(bronze: DataFrame) -> DataFrame:
     )
 
 
+def total_ranges(bronze: DataFrame) -> DataFrame:
+    """Per OU and month, the published total and the range that other survivors would span.
+
+    Any system that keeps one arbitrary record per cost key and then applies the same gates reports
+    a total between ``lowest_cost`` and ``highest_cost``. A figure outside has another cause.
+    """
+    billed = F.when(passes(), F.col("amount")).otherwise(0.0).alias("billed")
+    keys = (
+        dated_records(bronze)
+        .groupBy(*COST_KEY)
+        .agg(
+            F.min(billed).alias("lowest_cost"),
+            F.max(F.struct("ingested_at", billed))["billed"].alias("published_cost"),
+            F.max(billed).alias("highest_cost"),
+        )
+    )
+    costs = ("lowest_cost", "published_cost", "highest_cost")
+    return (
+        with_calendar(keys)
+        .groupBy("ou", *MONTH)
+        .agg(
+            F.count("*").alias("key_count"),
+            F.count_if(F.col("lowest_cost") < F.col("highest_cost")).alias("contested_keys"),
+            *[exact_sum(cost).cast("double").alias(cost) for cost in costs],
+        )
+    )
+
+
 def net_costs(bronze: DataFrame) -> DataFrame:
     """Per OU, month and currency: gross cost, the credits the gates drop, and open estimates."""
     charged = F.col("amount") >= 0

@@ -7,7 +7,8 @@ WITH records AS (
 ), milestones AS (
     SELECT ou, key_no, 'first_seen' AS milestone, min(delay) AS delay_days FROM records GROUP BY ALL
     UNION ALL
-    SELECT ou, key_no, 'final_seen', min(delay) FROM records WHERE amount = clean_amount GROUP BY ALL
+    SELECT ou, key_no, 'final_seen', min(delay) FROM records
+    WHERE amount = clean_amount GROUP BY ALL
 )
 SELECT DISTINCT ou, milestone, delay_days,
        count(*) OVER (PARTITION BY ou, milestone, delay_days) AS key_count,

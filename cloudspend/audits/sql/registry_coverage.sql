@@ -8,7 +8,8 @@ accounts AS (
     FROM (SELECT account_id FROM org_accounts UNION SELECT account_id FROM registry) AS known
     LEFT JOIN org_accounts AS org USING (account_id)
 ), aged AS (
-    SELECT *, coalesce(epoch_us(last_ingested_at) >= epoch_us(TIMESTAMP '2024-04-10'), false) AS fresh
+    SELECT *,
+           coalesce(epoch_us(last_ingested_at) >= epoch_us(TIMESTAMP '2024-04-10'), false) AS fresh
     FROM accounts
 )
 SELECT * EXCLUDE (fresh),

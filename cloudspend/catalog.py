@@ -24,4 +24,5 @@ def queries_of(topic: str) -> dict[str, Query]:
 
 
 def all_queries() -> dict[str, Query]:
+    """The queries of all topics."""
     return {name: query for topic in TOPICS for name, query in queries_of(topic).items()}

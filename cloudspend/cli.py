@@ -1,156 +1,62 @@
 """The command line: pull pages, refresh or stream a warehouse, and run any query."""
 
-import argparse
 import inspect
 import logging
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import SparkSession
 
 from cloudspend.catalog import Query, all_queries
-from cloudspend.periods import DateWindow, month_start
-from cloudspend.plans import appends, ingest, refresh, updates
+from cloudspend.commands import STREAMS, Commands
+from cloudspend.operators.gates import GATES
+from cloudspend.periods import DateWindow
+from cloudspend.plans.refresh import report_totals
 from cloudspend.session import build_session
 from cloudspend.sources.inputs import Inputs
-from cloudspend.sources.pages import page_records
-from cloudspend.sources.registry import read_documents
-from cloudspend.sources.sdk import assume_role
-from cloudspend.storage import tables
 from cloudspend.storage.warehouse import Warehouse
-from cloudspend.streaming import charges, health, layers
-from cloudspend.streaming.feeds import Feed
-
-STREAMS = ("bronze", "silver", "monthly-report", "daily-usage", "overrun-alerts", "account-health")
-
-
-class Job:
-    """The commands that work on a warehouse, with the options that they share."""
-
-    def __init__(self, spark: SparkSession, options: argparse.Namespace):
-        self.options = options
-        self.inputs = Inputs(spark, options.data_dir)
-        self.warehouse = Warehouse(spark, options.namespace, options.location)
-
-    def pull(self) -> None:
-        """Pull the window from the cost service, and add the pages to the data folder."""
-        connect = assume_role(self.options.external_id)
-        folder, concurrency = self.inputs.path("cost_pages"), self.options.concurrency
-        ingest.pull_to_folder(folder, self._registry(), connect, self._window(), concurrency)
-
-    def refresh(self) -> None:
-        """Replace bronze, silver and the reports with what the pages say about the window."""
-        versions, pages = self._versions(), self.inputs.cost_pages
-        refresh.refresh(self.warehouse, versions, pages, self._window(), force=self.options.force)
-        refresh.report_totals(self.warehouse).show()
-
-    def append(self) -> None:
-        """Add the pages to bronze, once per load id, and rebuild silver and the reports."""
-        appends.append_and_refresh(self.warehouse, self.options.load_id, self._records())
-        refresh.report_totals(self.warehouse).show()
-
-    def merge(self) -> None:
-        """Add the pages to bronze, once per load id, merge them into silver, and publish."""
-        records = self._records()
-        appends.append_once(self.warehouse, self.options.load_id, records)
-        updates.merge_into_silver(self.warehouse, records)
-        self._publish()
-
-    def reload(self) -> None:
-        """Replace the window in silver for accounts with a complete fetch, and publish."""
-        pages = self.inputs.cost_pages
-        updates.reload_window(self.warehouse, pages, self._registry(), self._window())
-        self._publish()
-
-    def backfill(self) -> None:
-        """Load the window for newly registered accounts only, and publish."""
-        pages = self.inputs.cost_pages
-        updates.backfill_accounts(self.warehouse, pages, self._registry(), self._window())
-        self._publish()
-
-    def stream(self) -> None:
-        """Keep a table current from the Parquet files that land in a folder."""
-        feed = Feed(self.options.landing, self.options.checkpoint, self.options.interval)
-        self._start(self.options.table, feed).awaitTermination()
-
-    def _start(self, stream: str, feed: Feed) -> StreamingQuery:
-        match stream:
-            case "bronze":
-                return layers.start_bronze(self.warehouse, feed, self._registry())
-            case "silver":
-                return layers.start_silver(self.warehouse, feed)
-            case "monthly-report":
-                return layers.start_monthly_report(self.warehouse, feed)
-            case "daily-usage":
-                return charges.start_daily_usage(self.warehouse, feed)
-            case "overrun-alerts":
-                silver = self.warehouse.read(tables.SILVER)
-                return charges.start_overrun_alerts(self.warehouse, feed, silver)
-            case _:
-                return health.start_account_health(self.warehouse, feed)
-
-    def _window(self) -> DateWindow:
-        today = self.options.today or datetime.now(timezone.utc).date()
-        return DateWindow(self.options.start or month_start(today), self.options.end or today)
-
-    def _versions(self) -> DataFrame:
-        if self.options.registry:
-            return read_documents(self.inputs.spark, self.options.registry)
-        return self.inputs.registry_versions
-
-    def _registry(self) -> DataFrame:
-        return ingest.store_registry(self.warehouse, self._versions())
-
-    def _records(self) -> DataFrame:
-        registry = self._registry()
-        ingest.store_status(self.warehouse, self.inputs.cost_pages, registry)
-        return page_records(self.inputs.cost_pages, registry)
-
-    def _publish(self) -> None:
-        refresh.publish_reports(self.warehouse)
-        refresh.report_totals(self.warehouse).show()
+
+# Tables must outlive a command, which they would not in Spark's in-memory catalog.
+METASTORE = {"spark.sql.catalogImplementation": "hive"}
+OPTION_READERS = {date: date.fromisoformat, int: int, float: float}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, in the active session if there is one."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    spark = SparkSession.getActiveSession() or build_session()
+    spark = SparkSession.getActiveSession() or build_session(METASTORE if options.namespace else {})
     if options.command == "query":
         _run_query(spark, options)
     else:
-        getattr(Job(spark, options), options.command)()
+        _run_command(spark, options)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("cloudspend", description=__doc__)
+def build_parser() -> ArgumentParser:
+    """All commands and their options. The help texts are the docstrings of what they run."""
+    parser = ArgumentParser("cloudspend", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def job(name: str, windowed: bool = False) -> argparse.ArgumentParser:
-        purpose = getattr(Job, name).__doc__
-        command = commands.add_parser(name, help=purpose, description=purpose)
-        command.add_argument("data_dir", help="the folder with the input tables")
-        command.add_argument("--namespace", default="cloud_costs", help="default: %(default)s")
-        command.add_argument("--location", help="where a new namespace keeps its tables")
-        command.add_argument("--registry", help="JSON files to use instead of registry_versions")
-        if windowed:
-            command.add_argument("--start", type=date.fromisoformat, help="default: first of month")
-            command.add_argument("--end", type=date.fromisoformat, help="excluded; default: today")
-            command.add_argument("--today", type=date.fromisoformat, help="default: the UTC date")
-        return command
-
-    pull = job("pull", windowed=True)
+    def command(name: str, *shared_options: ArgumentParser) -> ArgumentParser:
+        purpose, parents = getattr(Commands, name).__doc__, [_warehouse_options(), *shared_options]
+        return commands.add_parser(name, help=purpose, description=purpose, parents=parents)
+
+    pull = command("pull", _window_options())
+    pull.add_argument("--gaps-only", action="store_true", help="just missing and unsettled days")
     pull.add_argument("--external-id", help="what the trust policies of the roles expect")
     pull.add_argument("--concurrency", type=int, help="open requests; default: one per core")
-    job("refresh", windowed=True).add_argument(
+    command("refresh", _window_options()).add_argument(
         "--force", action="store_true", help="replace the tables even if every fetch failed"
     )
     for name in ("append", "merge"):
-        job(name).add_argument("--load-id", required=True, help="the same for every retry")
-    job("reload", windowed=True)
-    job("backfill", windowed=True)
-    stream = job("stream")
-    stream.add_argument("table", choices=STREAMS)
+        command(name).add_argument("--load-id", required=True, help="the same for every retry")
+    command("reload", _window_options())
+    command("backfill", _window_options())
+    command("seed")
+    command("regate")
+    stream = command("stream")
+    stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="the folder in which files land")
     stream.add_argument("--checkpoint", required=True, help="a shared folder for this stream alone")
     stream.add_argument("--interval", help="such as '10 minutes'; default: catch up and stop")
@@ -158,30 +64,89 @@ def build_parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="Run a query, and show or save its result.")
     names = query.add_subparsers(dest="name", required=True, metavar="NAME")
     for name, function in all_queries().items():
-        command = names.add_parser(name, help=function.__doc__.replace("%", "%%"))
-        command.add_argument("data_dir", help="the folder with the input tables")
-        command.add_argument("--output", help="a new folder for the result, as Parquet")
-        for parameter in _parameters(function):
-            readers = {date: date.fromisoformat, int: int, float: float}
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                type=readers.get(parameter.annotation, str),
-                default=parameter.default,
-                help="default: %(default)s",
-            )
+        purpose = function.__doc__.replace("%", "%%")
+        names.add_parser(name, help=purpose, parents=[_query_options(function)])
     return parser
 
 
+def _warehouse_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("data_dir", help="the folder with the input tables")
+    options.add_argument("--namespace", default="cloud_costs", help="default: %(default)s")
+    options.add_argument("--location", help="where a new namespace keeps its tables")
+    options.add_argument(
+        "--split-by-month", action="store_true", help="partition a new clean table by month too"
+    )
+    options.add_argument("--registry", help="JSON files to use instead of registry_versions")
+    options.add_argument(
+        "--gate",
+        action="append",
+        default=[],
+        type=_named_predicate,
+        metavar="NAME=SQL",
+        help="add or change a quality gate, or remove it if the SQL is empty",
+    )
+    return options
+
+
+def _window_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("--start", type=date.fromisoformat, help="default: first of the month")
+    options.add_argument("--end", type=date.fromisoformat, help="excluded; default: today")
+    options.add_argument("--today", type=date.fromisoformat, help="default: the UTC date")
+    return options
+
+
+def _query_options(query: Query) -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.set_defaults(namespace=None)
+    options.add_argument("data_dir", help="the folder with the input tables")
+    options.add_argument("--output", help="a new folder for the result")
+    options.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
+    for parameter in _parameters(query):
+        options.add_argument(
+            f"--{parameter.name.replace('_', '-')}",
+            type=OPTION_READERS.get(parameter.annotation, str),
+            default=parameter.default,
+            help="default: %(default)s",
+        )
+    return options
+
+
+def _named_predicate(text: str) -> tuple[str, str]:
+    name, equals, predicate = text.partition("=")
+    if not equals or not name.isidentifier():
+        raise ArgumentTypeError(f"{text!r} does not have the form NAME=SQL")
+    return name, predicate
+
+
 def _parameters(query: Query) -> list[inspect.Parameter]:
     """What a query takes besides the session and the data folder."""
     return list(inspect.signature(query).parameters.values())[2:]
 
 
-def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
+def _window(options: Namespace) -> DateWindow:
+    default = DateWindow.month_to_date(options.today or datetime.now(timezone.utc).date())
+    return DateWindow(options.start or default.start, options.end or default.end)
+
+
+def _run_command(spark: SparkSession, options: Namespace) -> None:
+    warehouse = Warehouse(spark, options.namespace, options.location, options.split_by_month)
+    gates = {name: sql for name, sql in {**GATES, **dict(options.gate)}.items() if sql}
+    commands = Commands(Inputs(spark, options.data_dir), warehouse, gates, options.registry)
+    run = getattr(commands, options.command)
+    given = vars(options) | ({"window": _window(options)} if "start" in options else {})
+    run(**{name: given[name] for name in inspect.signature(run).parameters})
+    if options.command not in ("pull", "stream"):
+        report_totals(warehouse).show()
+
+
+def _run_query(spark: SparkSession, options: Namespace) -> None:
     query = all_queries()[options.name]
     given = {parameter.name: getattr(options, parameter.name) for parameter in _parameters(query)}
     result = query(spark, options.data_dir, **given)
     if options.output:
-        result.write.parquet(options.output)
+        untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        result.write.save(options.output, options.format, header=True, escape='"', **untrimmed)
     else:
         result.show()

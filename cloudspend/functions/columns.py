@@ -7,18 +7,24 @@ from pyspark.sql import functions as F
 
 
 def as_column(column: Column | str) -> Column:
+    """The column itself, or the column of that name."""
     return F.col(column) if isinstance(column, str) else column
 
 
 def join_on(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    also: Column | None = None,
 ) -> DataFrame:
-    """Join on equally named keys, with nulls matching each other. The keys of ``left`` are kept.
+    """Join on equally named keys, with nulls matching each other, and on the condition ``also``.
 
-    Put the large side left. A null-safe join gets a shuffle of its own on both sides, even after
-    an aggregation on the same keys. That is the shape in which adaptive execution can split a hot
-    key, or measure ``right`` and broadcast it if it turns out small.
+    Put the large side left; its keys are kept. A null-safe join gets a shuffle of its own on both
+    sides, even after an aggregation on the same keys. That is the shape in which adaptive execution
+    can split a hot key, or measure ``right`` and broadcast it if it turns out small.
     """
     twins = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    condition += [] if also is None else [also]
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cloudspend.functions.columns import as_column
 
 SECONDS_PER_DAY = 86_400
+MICROS_PER_HOUR = 3_600_000_000
 ISO_DAY = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -19,6 +20,7 @@ def parse_day(text: Column | str) -> Column:
 
 
 def utc_day(time: Column | str) -> Column:
+    """The UTC date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int"))
 
 
@@ -35,3 +37,8 @@ def year_and_month(day: Column | str) -> tuple[Column, Column]:
 def days_between(start: Column, end: Column) -> Column:
     """The dates of ``[start, end)`` as an array; null if there are none."""
     return F.when(start < end, F.sequence(start, F.date_sub(end, 1)))
+
+
+def hours_between(start: Column | str, end: Column | str) -> Column:
+    """The time from one timestamp to another in hours, down to the microsecond."""
+    return (F.unix_micros(end) - F.unix_micros(start)) / MICROS_PER_HOUR

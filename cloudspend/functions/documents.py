@@ -36,12 +36,20 @@ def with_document(rows: DataFrame, name: str, text: Column, sql_type: str) -> Da
 
 
 def last_members(json_object: Column) -> Column:
-    """The (key, value) members of a parsed JSON object; of a repeated key only the last."""
-    keys = F.map_keys(json_object)
-    members = F.map_entries(json_object)
+    """The (key, value) members of a parsed JSON object; of a repeated key only the last.
 
-    def is_last(member: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), member["key"])
+    Repeats are found by sorting the keys, so that an object of any size takes no quadratic time.
+    """
+    keys, values = F.map_keys(json_object), F.map_values(json_object)
+
+    def placed(key: Column, place: Column) -> Column:
+        return F.struct(key.alias("key"), place.alias("place"))
+
+    def member_if_last(one: Column, following: Column) -> Column:
+        member = F.struct(one["key"].alias("key"), F.get(values, one["place"]).alias("value"))
+        return F.when(~one["key"].eqNullSafe(following["key"]), member)
 
-    all_differ = F.size(F.array_distinct(keys)) == F.size(keys)
-    return F.when(all_differ, members).otherwise(F.filter(members, is_last))
+    by_key = F.sort_array(F.transform(keys, placed))
+    last = F.array_compact(F.zip_with(by_key, F.slice(by_key, 2, F.size(keys)), member_if_last))
+    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.when(has_repeats, last).otherwise(F.map_entries(json_object))

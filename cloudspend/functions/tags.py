@@ -17,4 +17,5 @@ def tag_value(tags: Column | str, key: str) -> Column:
 
 
 def cost_center(tags: Column | str = "tags") -> Column:
+    """A charge's ``cost_center``; null if it is untagged."""
     return tag_value(tags, COST_CENTER_KEY).alias("cost_center")

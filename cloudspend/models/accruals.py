@@ -70,7 +70,8 @@ def _median_factors(histogram: DataFrame) -> DataFrame:
     whole = Window.partitionBy(*group)
     weight = F.sum("estimated")
     past_half = weight.over(whole.orderBy("step")) >= weight.over(whole) / 2
-    factor = F.min_by(F.col("settled") / F.col("estimated"), F.when(F.col("past_half"), F.col("step")))
+    upper_steps = F.when(F.col("past_half"), F.col("step"))
+    factor = F.min_by(F.col("settled") / F.col("estimated"), upper_steps)
     return (
         steps.withColumn("past_half", past_half)
         .groupBy(*group)

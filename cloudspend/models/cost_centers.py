@@ -36,7 +36,9 @@ def suggest_centers(lines: DataFrame, split: date) -> DataFrame:
     tagged_center = F.max("latest")["cost_center"]
     teaches = tagged_center.isNotNull() & (F.min("first_used") < utc_midnight(F.lit(split)))
     resources = materialize(
-        sightings.groupBy("resource_id").agg(tagged_center.alias("center"), teaches.alias("teaches"))
+        sightings.groupBy("resource_id").agg(
+            tagged_center.alias("center"), teaches.alias("teaches")
+        )
     )
     teachers = resources.where("teaches")
     pupils = resources.where("NOT teaches").select(

@@ -105,7 +105,8 @@ def _predict(calendars: DataFrame) -> DataFrame:
     weeks_seen = F.count("share").over(same_weekday)
     typical_share = or_zero(F.median("share").over(same_weekday))
     adjusted = cost / F.col("factor")
-    level = sum(F.median(of_last(days, adjusted)).over(run) for days in LEVEL_DAYS) / len(LEVEL_DAYS)
+    medians = [F.median(of_last(days, adjusted)).over(run) for days in LEVEL_DAYS]
+    level = sum(medians) / len(medians)
     deviation = F.avg(of_last(RECENT_DAYS, F.abs(adjusted - F.col("level")))).over(run)
     return (
         calendars.withColumn("week", F.floor(day / 7))

@@ -15,6 +15,8 @@ GATES: Gates = {
     "valid_account": "account_id IS NOT NULL",
     "valid_period": "time_period_start IS NOT NULL",
 }
+# The same gates for net costs: credits and refunds, which are negative, pass as well.
+GATES_WITH_CREDITS: Gates = {**GATES, "valid_amount": "amount IS NOT NULL"}
 
 
 def passes(gates: Gates = GATES) -> Column:
@@ -22,14 +24,20 @@ def passes(gates: Gates = GATES) -> Column:
     return reduce(and_, map(F.expr, gates.values()), F.lit(True))
 
 
+def failed_rules(gates: Gates = GATES) -> Column:
+    """The names of the gates that a row fails, in their order and joined by commas."""
+    failed = [F.when(_fails(F.expr(predicate)), name) for name, predicate in gates.items()]
+    return F.concat_ws(",", *failed)
+
+
 def accepted(rows: DataFrame, gates: Gates = GATES) -> DataFrame:
+    """The rows that pass every gate."""
     return rows.where(passes(gates))
 
 
 def rejected(rows: DataFrame, gates: Gates = GATES) -> DataFrame:
-    """The rows that ``accepted`` drops, with their ``failed_rules`` joined by commas."""
-    failed = [F.when(_fails(F.expr(predicate)), name) for name, predicate in gates.items()]
-    return rows.where(_fails(passes(gates))).withColumn("failed_rules", F.concat_ws(",", *failed))
+    """The rows that ``accepted`` drops, with their ``failed_rules``."""
+    return rows.where(_fails(passes(gates))).withColumn("failed_rules", failed_rules(gates))
 
 
 def gate_counts(rows: DataFrame, *by: str, gates: Gates = GATES) -> DataFrame:

@@ -15,6 +15,7 @@ DAILY_KEY = (*ENTRY, "linked_account", "time_period_start", "service", *MONTH)
 
 
 def total_cost() -> Column:
+    """Aggregate: ``total_cost_usd``, the sum of ``amount``."""
     return F.sum("amount").alias("total_cost_usd")
 
 
@@ -48,12 +49,15 @@ def service_costs(silver: DataFrame) -> DataFrame:
 
 
 def in_daily_order(report: DataFrame) -> DataFrame:
+    """The daily report by day, then entry and service. Stored tables keep no order."""
     return report.orderBy("time_period_start", *ENTRY, "service", "linked_account")
 
 
 def in_monthly_order(report: DataFrame) -> DataFrame:
+    """The monthly report by month, then OU."""
     return report.orderBy(*MONTH, "ou")
 
 
 def costliest_first(report: DataFrame) -> DataFrame:
+    """The services report by descending cost, then name."""
     return report.orderBy(F.desc("total_cost_usd"), F.asc_nulls_last("service"))

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +11,6 @@ from cloudspend.storage.scratch import materialize
 
 # A key with more rows than this is not given to one task, but cut into slices of time.
 MAX_ROWS_PER_KEY = 50_000
-TIME_SLICES = 2_000
 
 
 def value_spans(
@@ -49,58 +47,47 @@ def value_spans(
     if crowded.isEmpty():
         return spans_by_key(rows)
     ordinary = hashed.join(crowded, "_key", "left_anti")
-    hot = materialize(observations(hashed.join(crowded, "_key", "left_semi")))
+    hot = observations(hashed.join(crowded, "_key", "left_semi"))
     return spans_by_key(ordinary).unionByName(_spans_in_slices(hot, keys).select(*columns))
 
 
 def _spans_within(observations: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Spans per group. ``_before``, if there is such a column, is the value ahead of the group."""
     in_time = Window.partitionBy(*group).orderBy("valid_from")
-    previous = F.lag("_value").over(in_time)
-    if "_before" in observations.columns:
-        previous = F.coalesce(previous, "_before")
-    return (
-        observations.withColumn("_opens", ~F.col("_value").eqNullSafe(previous))
-        .where("_opens")
-        .withColumns(
-            {
-                "span_no": F.row_number().over(in_time),
-                "valid_to": F.lead("valid_from").over(in_time),
-            }
-        )
+    opens = ~F.col("_value").eqNullSafe(F.lag("_value").over(in_time))
+    openers = observations.withColumn("_opens", opens).where("_opens")
+    return openers.withColumns(
+        {"span_no": F.row_number().over(in_time), "valid_to": F.lead("valid_from").over(in_time)}
     )
 
 
 def _spans_in_slices(observations: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Spans of crowded keys: found per slice of time, then stitched by one row per slice."""
-    timed = observations.withColumn("_time", F.unix_micros("valid_from").cast("double"))
-    slicer = QuantileDiscretizer(
-        numBuckets=TIME_SLICES, relativeError=0.5 / TIME_SLICES, inputCol="_time", outputCol="_slice"
-    )
-    sliced = slicer.fit(timed).transform(timed)
-    group = [*keys, "_slice"]
-    forward = Window.partitionBy(*keys).orderBy("_slice")
-    earlier = forward.rowsBetween(Window.unboundedPreceding, -1)
-    later = earlier.orderBy(F.desc("_slice"))
+    """Spans of crowded keys: found per slice of time, then stitched by one row per slice.
 
-    handovers = (
-        sliced.groupBy(*group)
-        .agg(F.max_by("_value", "valid_from").alias("_last"))
-        .select(*group, F.lag("_last").over(forward).alias("_before"))
+    The first span of a slice is no span of its own if it continues the last of the slice before.
+    """
+    group = [*keys, "_slice"]
+    ranges = observations.repartitionByRange(*keys, "valid_from")
+    spans = materialize(_spans_within(ranges.withColumn("_slice", F.spark_partition_id()), group))
+    slices = spans.groupBy(*group).agg(
+        F.count("*").alias("_spans"),
+        F.min(F.struct("valid_from", "valid_to", "_value")).alias("_first"),
+        F.max_by("_value", "valid_from").alias("_last_value"),
     )
-    spans = materialize(_spans_within(join_on(sliced, handovers, group), group))
-    stitches = (
-        spans.groupBy(*group)
-        .agg(F.count("*").alias("_spans"), F.min("valid_from").alias("_opened"))
-        .select(
-            *group,
-            F.coalesce(F.sum("_spans").over(earlier), F.lit(0)).alias("_spans_before"),
-            F.min("_opened").over(later).alias("_next_opened"),
-        )
+
+    forward = Window.partitionBy(*keys).orderBy("_slice")
+    later = forward.orderBy(F.desc("_slice")).rowsBetween(Window.unboundedPreceding, -1)
+    continues = F.col("_first._value").eqNullSafe(F.lag("_last_value").over(forward))
+    opened = F.when(F.col("_continues"), F.col("_first.valid_to"))
+    spans_so_far = F.sum(F.col("_spans") - F.col("_continues").cast("int")).over(forward)
+    stitches = slices.withColumn("_continues", continues).select(
+        *group,
+        "_continues",
+        (spans_so_far - F.col("_spans")).alias("_shift"),
+        F.min(opened.otherwise(F.col("_first.valid_from"))).over(later).alias("_next_opened"),
     )
-    return join_on(spans, stitches, group).withColumns(
-        {
-            "span_no": (F.col("_spans_before") + F.col("span_no")).cast("int"),
-            "valid_to": F.coalesce("valid_to", "_next_opened"),
-        }
+    return (
+        join_on(spans, materialize(stitches), group)
+        .where(~F.col("_continues") | (F.col("span_no") > 1))
+        .withColumn("span_no", (F.col("span_no") + F.col("_shift")).cast("int"))
+        .withColumn("valid_to", F.coalesce("valid_to", "_next_opened"))
     )

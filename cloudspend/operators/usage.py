@@ -9,10 +9,12 @@ from cloudspend.schemas import BRONZE, COST_KEY, DIMENSIONS, ENTRY
 
 
 def usage_day(name: str = "cost_date") -> Column:
+    """The UTC day on which a line's usage took place."""
     return utc_day("usage_ts").alias(name)
 
 
 def usage_month() -> tuple[Column, Column]:
+    """The ``year`` and ``month`` of that day."""
     return year_and_month(utc_day("usage_ts"))
 
 

@@ -41,12 +41,19 @@ class DateWindow:
 
     @classmethod
     def days_before(cls, end: date, days: int) -> DateWindow:
+        """The given number of days that lead up to ``end``."""
         return cls(end - timedelta(days), end)
 
     @property
     def days(self) -> int:
+        """The number of days in the window."""
         return (self.end - self.start).days
 
+    @property
+    def months(self) -> list[date]:
+        """The first day of each month that the window reaches into."""
+        return sorted({month_start(self.start + timedelta(day)) for day in range(self.days)})
+
     def holds_day(self, day: Column | str) -> Column:
         """Whether a date lies in the window; null for a null date."""
         day = as_column(day)

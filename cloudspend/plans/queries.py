@@ -13,6 +13,7 @@ from cloudspend import defaults
 from cloudspend.functions.money import exact_sum
 from cloudspend.operators import reports
 from cloudspend.operators.cleaning import clean_records
+from cloudspend.operators.gates import GATES_WITH_CREDITS
 from cloudspend.operators.usage import line_records
 from cloudspend.periods import DateWindow
 from cloudspend.plans import appends, refresh, updates
@@ -113,7 +114,7 @@ def silver_upsert(spark: SparkSession, data_dir: str, namespace: str | None = No
 def daily_report_increment(
     spark: SparkSession, data_dir: str, namespace: str | None = None
 ) -> DataFrame:
-    """Store the daily report of the history, update the rows that new pulls touch, and return it."""
+    """Store the history's daily report, update the rows that new pulls touch, and return it."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, namespace)
     refresh.store_silver(warehouse, inputs.cost_records)
     updates.start_daily_report(warehouse)
@@ -161,6 +162,14 @@ def account_backfill(
     )
 
 
+def silver_regate(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """Store the clean history, release its credits from the quarantine, and sum up by month."""
+    warehouse = Warehouse.open(spark, namespace)
+    refresh.store_silver(warehouse, Inputs(spark, data_dir).cost_records)
+    updates.apply_gates(warehouse, GATES_WITH_CREDITS)
+    return _silver_by_month(warehouse)
+
+
 def _silver_by_month(warehouse: Warehouse) -> DataFrame:
     return (
         warehouse.read(tables.SILVER)

@@ -64,9 +64,11 @@ class Inputs:
 
     def silver(self, window: DateWindow | None = None) -> DataFrame:
         """Keys and amounts of the clean table, computed from the raw history or a window of it."""
-        return clean_amounts(starting_in(self.cost_records, window) if window else self.cost_records)
+        history = self.cost_records
+        return clean_amounts(starting_in(history, window) if window else history)
 
     def path(self, table: str) -> str:
+        """Where the table of this name lies."""
         return f"{self.folder}/{table}.parquet"
 
     def _read(self, table: str, schema: schemas.Schema) -> DataFrame:

@@ -61,6 +61,7 @@ def with_dimensions(groups: DataFrame) -> DataFrame:
 
 
 def with_metric(groups: DataFrame) -> DataFrame:
+    """Add a group's ``amount`` and ``unit``."""
     group = F.col("group")
     return groups.withColumns(
         {"amount": group_amount(group), "unit": group["Metrics"][METRIC]["Unit"]}

@@ -41,47 +41,49 @@ class Retry:
     first_pause_seconds: float = 1.0
 
 
+def window_requests(registry: DataFrame, window: DateWindow) -> DataFrame:
+    """One request for the whole window per registered account, however many OUs list it."""
+    accounts = registry.groupBy("account_id").agg(F.min("role_arn").alias("role_arn"))
+    return accounts.withColumns({"pull_start": F.lit(window.start), "pull_end": F.lit(window.end)})
+
+
 def pull_pages(
-    registry: DataFrame,
-    connect: Connect,
-    window: DateWindow,
-    concurrency: int | None = None,
-    retry: Retry = Retry(),
+    requests: DataFrame, connect: Connect, concurrency: int | None = None, retry: Retry = Retry()
 ) -> DataFrame:
-    """One row per page of each registered account, or per request that failed for good.
+    """One row per page that the service sends, or per page that could not be had.
 
-    A failure ends only that account's fetch and keeps its earlier pages. An account under
-    several OUs is fetched once. At most ``concurrency`` requests are open at a time, by default
-    one per core. The tokens chain the pages of one account, so they stream through one task.
+    Each (account_id, role_arn, pull_start, pull_end) of ``requests`` is one fetch. A failure ends
+    only that fetch and keeps its earlier pages. At most ``concurrency`` calls are open at a time,
+    by default one per core. Tokens chain the pages of a fetch, so they stream through one task.
     """
     schema = StructType.fromDDL(ddl(COST_PAGES))
     arrow_schema = to_arrow_schema(schema)
-    start, end = window.start.isoformat(), window.end.isoformat()
 
-    def fetch_accounts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pages = (
             page
             for batch in batches
-            for account in batch.to_pylist()
-            for page in _follow_tokens(account, _retrying(connect, account, retry), start, end)
+            for request in batch.to_pylist()
+            for page in _follow_tokens(request, _retrying(connect, request, retry))
         )
         while chunk := list(islice(pages, PAGES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    accounts = registry.groupBy("account_id").agg(F.min("role_arn").alias("role_arn"))
-    tasks = concurrency or registry.sparkSession.sparkContext.defaultParallelism
+    tasks = concurrency or requests.sparkSession.sparkContext.defaultParallelism
     return (
-        accounts.where(F.lit(window.days > 0))
+        requests.select("account_id", "role_arn", "pull_start", "pull_end")
+        .where(F.col("pull_start") < F.col("pull_end"))
         .repartition(tasks, "account_id")
-        .mapInArrow(fetch_accounts, schema)
+        .mapInArrow(fetch_all, schema)
     )
 
 
-def _follow_tokens(account: dict, fetch: Fetch, start: str, end: str) -> Iterator[dict]:
+def _follow_tokens(request: dict, fetch: Fetch) -> Iterator[dict]:
     began = datetime.now(timezone.utc)
+    start, end = request["pull_start"].isoformat(), request["pull_end"].isoformat()
     token, used = None, set()
     for page_no in count(1):
-        page = {"account_id": account["account_id"], "page_no": page_no, "fetched_at": began}
+        page = {"account_id": request["account_id"], "page_no": page_no, "fetched_at": began}
         try:
             if token in used:
                 raise RuntimeError("the service repeated a continuation token")
@@ -104,7 +106,7 @@ def _next_token(body: str) -> str | None:
     return token if isinstance(token, str) else None
 
 
-def _retrying(connect: Connect, account: dict, retry: Retry) -> Fetch:
+def _retrying(connect: Connect, request: dict, retry: Retry) -> Fetch:
     """A Fetch that connects anew after a failure, which also renews expired credentials."""
     connection = None
 
@@ -112,7 +114,7 @@ def _retrying(connect: Connect, account: dict, retry: Retry) -> Fetch:
         nonlocal connection
         for attempt in count(1):
             try:
-                connection = connection or connect(account["account_id"], account["role_arn"])
+                connection = connection or connect(request["account_id"], request["role_arn"])
                 return connection(start, end, token)
             except Exception:
                 connection = None

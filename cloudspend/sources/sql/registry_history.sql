@@ -7,7 +7,8 @@ WITH usable AS (
     FROM usable
 ), listings AS (
     SELECT *,
-           step - row_number() OVER (PARTITION BY deployment_id, ou, account_id ORDER BY step) AS run
+           step - row_number() OVER (PARTITION BY deployment_id, ou, account_id ORDER BY step)
+               AS run
     FROM (SELECT deployment_id, applied_at, step, unnest(entries, recursive := true) FROM numbered)
 ), runs AS (
     SELECT deployment_id, ou, account_id, min(applied_at) AS valid_from, max(step) + 1 AS step

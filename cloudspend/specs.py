@@ -12,6 +12,7 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def has_spec(name: str) -> bool:
+    """Whether SQL can state this query. For sketches and models it cannot."""
     return name in _FILES
 
 
@@ -21,4 +22,5 @@ def spec_sql(name: str) -> str:
 
 
 def expand(sql: str) -> str:
+    """Replace each ``{{name}}`` by the statement of that name."""
     return re.sub(r"\{\{(\w+)\}\}", lambda included: f"(\n{spec_sql(included[1])})", sql)

@@ -2,31 +2,23 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
-
 from cloudspend import schemas
 from cloudspend.schemas import COST_KEY, ENTRY, FETCH, MONTH, Schema, pick
 
 
 @dataclass(frozen=True)
 class Table:
+    """A table's definition. ``quality`` is its layer: bronze, silver or gold."""
+
     name: str
     comment: str
     quality: str
     schema: Schema
     partition_by: tuple[str, ...] = ()
-    # The order inside each file, which lets readers skip row groups.
+    # The order inside each file of a partition, which lets readers skip row groups.
     sort_by: tuple[str, ...] = ()
-
-    @property
-    def catalog_order(self) -> list[str]:
-        """The columns as the catalog holds them, partition columns last."""
-        plain = [column for column in self.schema if column not in self.partition_by]
-        return [*plain, *self.partition_by]
-
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Distribute rows for writing: one file per small partition, many tasks per hot one."""
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+    # Whether batches of corrections rewrite it, so that partitions by month pay off.
+    merged_into: bool = False
 
 
 # The three layers.
@@ -46,6 +38,7 @@ SILVER = Table(
     schemas.SILVER,
     partition_by=ENTRY,
     sort_by=("time_period_start",),
+    merged_into=True,
 )
 QUARANTINE = Table(
     "silver_quarantine",
@@ -53,6 +46,7 @@ QUARANTINE = Table(
     "silver",
     schemas.SILVER | {"failed_rules": "string"},
     partition_by=("ou",),
+    merged_into=True,
 )
 DAILY_BY_SERVICE = Table(
     "daily_by_service",
@@ -236,3 +230,18 @@ FETCH_LEDGER = Table(
     pick(schemas.COST_PAGES, *FETCH) | {"failed": "boolean", "shard": "int"},
     partition_by=("shard",),
 )
+DELIVERY_FRESHNESS = Table(
+    "delivery_freshness",
+    "The usage lines that each account delivered per day, and how old they were",
+    "gold",
+    {
+        "ou": "string",
+        "account_id": "string",
+        "delivery_date": "date",
+        "delivered_rows": "bigint",
+        "oldest_usage_ts": "timestamp",
+        "newest_usage_ts": "timestamp",
+        "longest_delay_hours": "double",
+    },
+    partition_by=("delivery_date",),
+)

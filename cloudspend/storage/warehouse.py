@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from cloudspend.functions.columns import join_on
-from cloudspend.schemas import ddl
+from cloudspend.schemas import MONTH, ddl
+from cloudspend.storage import partitions
+from cloudspend.storage.partitions import Partition, sql_text
 from cloudspend.storage.scratch import new_folder
 from cloudspend.storage.tables import Table
 
-# Marks the tables that this library created. It reads and writes no others.
-OWNER_PROPERTY = "cloudspend.table"
-# Up to this many partitions are picked by a literal filter, so that other folders are not listed.
-MAX_LISTED_PARTITIONS = 20_000
-PARTITIONS_PER_STATEMENT = 200
+# Holds a table's partition columns, and marks it as one that this library created. No other table
+# is ever read or written.
+LAYOUT_PROPERTY = "cloudspend.layout"
 
 
 class Warehouse:
@@ -25,38 +26,56 @@ class Warehouse:
 
     Partitioned tables use Spark's dynamic overwrite: new partitions are written aside and moved
     in when all tasks have succeeded, so lost executors and failed jobs leave the old rows intact.
-    There must be one writer per namespace at a time.
+    There must be one writer per table at a time.
+
+    With ``split_by_month``, the tables that are merged into get the month as a further level of
+    partitions. A daily merge then rewrites an account's open months and not its whole history. A
+    table keeps the layout that it was created with.
     """
 
-    def __init__(self, spark: SparkSession, namespace: str, location: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        namespace: str,
+        location: str | None = None,
+        split_by_month: bool = False,
+    ):
         if not re.fullmatch(r"(spark_catalog\.)?\w+", namespace, re.ASCII):
             raise ValueError(f"{namespace!r} does not name a namespace of the session catalog")
         self.spark = spark
         self.namespace = namespace.removeprefix("spark_catalog.")
-        self._prepared: set[str] = set()
-        place = f"LOCATION {_literal(location)}" if location else ""
+        self._split_by_month = split_by_month
+        self._properties: dict[str, dict[str, str]] = {}
+        place = f"LOCATION {sql_text(location)}" if location else ""
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS spark_catalog.`{self.namespace}` {place}")
 
     @classmethod
-    def open(cls, spark: SparkSession, namespace: str | None = None) -> Warehouse:
+    def open(
+        cls, spark: SparkSession, namespace: str | None = None, split_by_month: bool = False
+    ) -> Warehouse:
         """The given namespace or, without one, a new and empty one in the shared folder."""
-        if namespace:
-            return cls(spark, namespace)
-        return cls(spark, f"cloudspend_{uuid.uuid4().hex}", new_folder(spark, "warehouse"))
+        location = None if namespace else new_folder(spark, "warehouse")
+        return cls(spark, namespace or f"cloudspend_{uuid.uuid4().hex}", location, split_by_month)
 
     def name(self, table: Table) -> str:
         """The table's name in the catalog. The table is created if it does not exist yet."""
         name = f"spark_catalog.`{self.namespace}`.{table.name}"
-        if name not in self._prepared:
+        if name not in self._properties:
             self._create(table, name)
-            if OWNER_PROPERTY not in self._properties(name):
+            properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+            if LAYOUT_PROPERTY not in properties:
                 raise RuntimeError(f"{name} exists, but was not created by this library")
             self.spark.catalog.refreshTable(name)
-            self._prepared.add(name)
+            self._properties[name] = properties
         return name
 
     def properties(self, table: Table) -> dict[str, str]:
-        return self._properties(self.name(table))
+        """The table's properties, as the catalog holds them."""
+        return self._properties[self.name(table)]
+
+    def layout(self, table: Table) -> list[str]:
+        """The columns by which the stored table is partitioned."""
+        return json.loads(self.properties(table)[LAYOUT_PROPERTY])
 
     def read(self, table: Table) -> DataFrame:
         """The stored rows, in declared column order; the catalog puts partition columns last."""
@@ -64,24 +83,36 @@ class Warehouse:
 
     def read_matching(self, table: Table, scope: DataFrame) -> DataFrame:
         """The stored rows that equal some row of ``scope`` in all of its columns."""
-        return join_on(self._read_partitions(table, scope), scope, scope.columns, "left_semi")
+        stored = self.read(table)
+        levels = [column for column in self.layout(table) if column in scope.columns]
+        if levels:
+            stored = partitions.restrict(stored, levels, partitions.of_rows(scope, levels))
+        if len(levels) == len(scope.columns):
+            return stored
+        return join_on(stored, scope, scope.columns, "left_semi")
 
     def is_empty(self, table: Table) -> bool:
-        if table.partition_by:
+        """Whether the table has no rows. For a partitioned one the catalog alone tells."""
+        if self.layout(table):
             return not self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").take(1)
         return self.read(table).isEmpty()
 
     def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows. Whoever resumes after an append that may have stopped calls ``recover``."""
         self._insert(table, rows, overwrite=False)
 
+    def recover(self, table: Table) -> None:
+        """Register the partitions that a stopped append wrote but never told the catalog about."""
+        self.spark.catalog.recoverPartitions(self.name(table))
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return the table as stored."""
-        if not table.partition_by:
-            self._insert(table, rows, overwrite=True)
-        elif self.is_empty(table):
-            self.append(table, rows)
-        else:
-            self._overwrite_partitions(table, self.read(table), rows)
+        layout = self.layout(table)
+        stale = partitions.in_catalog(self.spark, self.name(table)) if layout else set()
+        if stale:
+            stale -= partitions.of_rows(rows, layout)
+        self._insert(table, rows, overwrite=True)
+        self._drop(table, stale)
         return self.read(table)
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
@@ -96,71 +127,41 @@ class Warehouse:
         Just the partitions that ``scope`` mentions are rewritten. It must have the table's
         partition columns, and ``rows`` must lie inside it. Both are evaluated more than once.
         """
-        if not table.partition_by or not set(table.partition_by) <= set(scope.columns):
+        layout = self.layout(table)
+        if not layout or not set(layout) <= set(scope.columns):
             raise ValueError(f"{scope.columns} do not identify partitions of {table.name}")
+        touched = partitions.of_rows(scope, layout)
+        if not touched:
+            return
         content = rows.select(*table.schema)
-        whole_partitions = set(scope.columns) == set(table.partition_by)
-        if only is not None or not whole_partitions:
-            stored = self._read_partitions(table, scope)
-            if only is not None:
-                content = content.unionByName(stored.where(~only.eqNullSafe(True)))
-                stored = stored.where(only)
-            if not whole_partitions:
-                content = content.unionByName(join_on(stored, scope, scope.columns, "left_anti"))
-        self._overwrite_partitions(table, scope, content)
+        emptied = touched - partitions.of_rows(rows, layout)
+        emptied &= partitions.in_catalog(self.spark, self.name(table))
+        if only is not None or len(scope.columns) > len(layout):
+            kept = join_on(self.read(table), scope, scope.columns, "left_anti", also=only)
+            content = content.unionByName(partitions.restrict(kept, layout, touched))
+            if emptied:
+                emptied -= partitions.of_rows(partitions.restrict(kept, layout, emptied), layout)
+        self._insert(table, content, overwrite=True)
+        self._drop(table, emptied)
 
     def _create(self, table: Table, name: str) -> None:
-        layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+        layout = table.partition_by + (MONTH if self._split_by_month and table.merged_into else ())
+        partitioning = f"PARTITIONED BY ({', '.join(layout)})" if layout else ""
+        properties = f"'quality' = '{table.quality}', '{LAYOUT_PROPERTY}' = '{json.dumps(layout)}'"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.schema)}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') {layout} "
-            f"COMMENT {_literal(table.comment)} "
-            f"TBLPROPERTIES ('quality' = '{table.quality}', '{OWNER_PROPERTY}' = '{table.name}')"
+            f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} "
+            f"COMMENT {sql_text(table.comment)} TBLPROPERTIES ({properties})"
         )
 
-    def _properties(self, name: str) -> dict[str, str]:
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-
-    def _read_partitions(self, table: Table, scope: DataFrame) -> DataFrame:
-        """All stored rows of the partitions that ``scope`` mentions."""
-        stored = self.read(table)
-        columns = [column for column in table.partition_by if column in scope.columns]
-        if not columns:
-            return stored
-        partitions = scope.select(*columns).distinct()
-        label = f"xxhash64({', '.join(columns)})"
-        listed = [row[0] for row in partitions.selectExpr(label).take(MAX_LISTED_PARTITIONS + 1)]
-        if len(listed) > MAX_LISTED_PARTITIONS:
-            return join_on(stored, partitions, columns, "left_semi")
-        return stored.where(f"{label} IN ({', '.join(map(str, listed))})" if listed else "false")
-
     def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
-        arranged = table.spread(rows).select(*table.catalog_order)
-        if table.sort_by:
-            arranged = arranged.sortWithinPartitions(*table.partition_by, *table.sort_by)
-        arranged.write.insertInto(self.name(table), overwrite=overwrite)
-
-    def _overwrite_partitions(self, table: Table, scope: DataFrame, rows: DataFrame) -> None:
-        """Overwrite the partitions that ``rows`` fill, and drop the others of ``scope``."""
-        columns = table.partition_by
-        # Partition names only: no more than the catalog itself lists for the table.
-        emptied = scope.select(*columns).distinct().subtract(rows.select(*columns).distinct())
-        emptied = emptied.collect()
-        self._insert(table, rows, overwrite=True)
-        for first in range(0, len(emptied), PARTITIONS_PER_STATEMENT):
-            self._drop_partitions(table, emptied[first : first + PARTITIONS_PER_STATEMENT])
-
-    def _drop_partitions(self, table: Table, partitions: Sequence[Row]) -> None:
-        specs = [
-            ", ".join(f"{column} = {_literal(partition[column])}" for column in table.partition_by)
-            for partition in partitions
-        ]
-        clauses = ", ".join(f"PARTITION ({spec})" for spec in specs)
-        self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {clauses}")
-
-
-def _literal(value: object) -> str:
-    """A value as SQL text. Braces are escaped too, or Spark would expand ``${...}`` in it."""
-    if value is None:
-        return "NULL"
-    return "'" + re.sub(r"(['\\{])", r"\\\1", str(value)) + "'"
+        layout = self.layout(table)
+        rows = rows.select(*(column for column in table.schema if column not in layout), *layout)
+        if layout:
+            # One file for a small partition, and many tasks for a hot one.
+            rows = rows.hint("rebalance", *layout).sortWithinPartitions(*layout, *table.sort_by)
+        rows.write.insertInto(self.name(table), overwrite=overwrite)
+
+    def _drop(self, table: Table, emptied: Collection[Partition]) -> None:
+        for clauses in partitions.drop_clauses(self.layout(table), emptied):
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {clauses}")

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cloudspend.audits.overlap import BILL, single_charges
 from cloudspend.functions.columns import join_on
-from cloudspend.functions.dates import year_and_month
+from cloudspend.functions.dates import hours_between, year_and_month
 from cloudspend.functions.money import exact, exact_sum, or_zero
 from cloudspend.operators.reports import total_cost
 from cloudspend.operators.usage import chargeable, usage_day, usage_month
@@ -22,35 +22,33 @@ from cloudspend.storage.scratch import materialize, staging
 from cloudspend.storage.warehouse import Warehouse
 from cloudspend.streaming.feeds import Feed
 
-MICROS_PER_HOUR = 3_600_000_000
-
 
 def start_daily_usage(
     warehouse: Warehouse, feed: Feed, late_after_hours: int = 48
 ) -> StreamingQuery:
     """Keep ``daily_usage_cost`` current. Late charges count, and are shown apart as well."""
-    delay = F.unix_micros("delivered_at") - F.unix_micros("usage_ts")
-    late = (delay > late_after_hours * MICROS_PER_HOUR).alias("late")
+    warehouse.recover(tables.DAILY_USAGE_LEDGER)
+    late = (hours_between("usage_ts", "delivered_at") > late_after_hours).alias("late")
     lines = chargeable(feed.read(warehouse.spark, USAGE_LINES))
     charges = lines.select("line_id", *ENTRY, "service", "amount", late, usage_day())
     return feed.for_each_batch(charges, partial(_update_daily_usage, warehouse))
 
 
-def start_overrun_alerts(warehouse: Warehouse, feed: Feed, silver: DataFrame) -> StreamingQuery:
-    """Keep ``overrun_alerts`` current: one row per account and month that passed the one before.
+def start_overrun_alerts(warehouse: Warehouse, feed: Feed, limits: DataFrame) -> StreamingQuery:
+    """Keep ``overrun_alerts`` current: one row per account and month that passed its limit.
 
-    The bills to pass are taken from ``silver`` when the job starts.
+    ``limits`` is a result of ``previous_bills``, which stays fixed while the job runs.
     """
+    warehouse.recover(tables.OVERRUN_LEDGER)
     lines = chargeable(feed.read(warehouse.spark, USAGE_LINES)).dropna(subset="linked_account")
     charges = lines.select("line_id", "linked_account", "amount", "delivered_at", *usage_month())
-    limits = materialize(previous_bills(silver))
     return feed.for_each_batch(charges, partial(_update_alerts, warehouse, limits))
 
 
 def previous_bills(silver: DataFrame) -> DataFrame:
-    """Per linked account and month, its consolidated cost of the month before."""
+    """Per linked account and month, its consolidated cost of the month before, computed once."""
     next_month = year_and_month(F.add_months("time_period_start", 1))
-    return (
+    return materialize(
         single_charges(silver.where(F.col("linked_account").isNotNull()))
         .groupBy("linked_account", *next_month)
         .agg(exact_sum("amount").alias("previous_cost"))
@@ -80,7 +78,7 @@ def overruns(charges: DataFrame, limits: DataFrame) -> DataFrame:
 
 
 def _passing_step(steps: DataFrame, order: str) -> DataFrame:
-    """The ``step`` with which the running ``total``, counted on from ``before``, passes the limit."""
+    """The ``step`` with which the ``total``, counted on from ``before``, passes the limit."""
     so_far = exact(F.sum("step").over(Window.partitionBy(*BILL).orderBy(order)))
     total, limit = F.col("total"), F.col("previous_cost")
     return steps.withColumn("total", F.col("before") + so_far).where(
@@ -89,6 +87,7 @@ def _passing_step(steps: DataFrame, order: str) -> DataFrame:
 
 
 def _record_once(warehouse: Warehouse, ledger: tables.Table, charges: DataFrame) -> None:
+    """Append the charges that the ledger does not hold yet."""
     known = warehouse.read_matching(ledger, charges.select("line_id", *ledger.partition_by))
     warehouse.append(ledger, charges.join(known, "line_id", "left_anti"))
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,18 +26,24 @@ class Feed:
     max_bytes_per_batch: int = 256 * 2**30
 
     def read(self, spark: SparkSession, schema: Schema) -> DataFrame:
+        """The landing files as a stream."""
         reader = spark.readStream.schema(ddl(schema))
         return reader.option("maxBytesPerTrigger", self.max_bytes_per_batch).parquet(self.landing)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """A writer with this feed's checkpoint and trigger, still without a sink."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return stream.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
 
     def for_each_batch(
         self, stream: DataFrame, apply: Callable[[DataFrame], None]
     ) -> StreamingQuery:
-        """Start the stream. After a stop, ``apply`` may get the last batch a second time."""
-        return self.writer(stream).foreachBatch(lambda batch, _: apply(batch)).start()
+        """Start the stream, and give ``apply`` the rows that are new or changed in each batch.
+
+        After a stop, ``apply`` may get the last batch a second time.
+        """
+        writer = self.writer(stream).outputMode("update")
+        return writer.foreachBatch(lambda batch, _: apply(batch)).start()
 
 
 def replay(
@@ -44,15 +51,16 @@ def replay(
 ) -> None:
     """Run a streaming job over stored rows, unchanged and in the order in which they arrived.
 
-    The rows land in ``waves`` of about equal size. The job stops after each wave and resumes from
-    its checkpoint for the next, as it does when a scheduler starts it.
+    The rows land in two or more ``waves`` of about equal size. The job stops after each wave and
+    resumes from its checkpoint for the next, as it does when a scheduler starts it.
     """
     folder = new_folder(rows.sparkSession, "replay")
     feed = Feed(f"{folder}/landing", f"{folder}/checkpoint")
-    shares = [wave / waves for wave in range(1, waves + 1)]
-    arrival = F.unix_micros(arrived_at)
-    ends = sorted(set(rows.agg(F.percentile_approx(arrival, shares)).first()[0] or [0]))
-    wave_no = sum((F.when(arrival > end, 1).otherwise(0) for end in ends[:-1]), F.lit(0))
-    for wave in range(len(ends)):
-        rows.where(wave_no == wave).write.mode("append").parquet(feed.landing)
+    arrival = F.col(arrived_at)
+    shares = [wave / waves for wave in range(1, waves)]
+    (micros,) = rows.agg(F.percentile_approx(F.unix_micros(arrival), shares)).first()
+    borders = [F.timestamp_micros(F.lit(border)) for border in sorted(set(micros or []))]
+    landed = [F.lit(False), *((arrival <= border) | arrival.isNull() for border in borders)]
+    for before, by_now in pairwise([*landed, F.lit(True)]):
+        rows.where(by_now & ~before).write.mode("append").parquet(feed.landing)
         start(feed).awaitTermination()

@@ -30,8 +30,8 @@ def start_bronze(warehouse: Warehouse, feed: Feed, registry: DataFrame) -> Strea
     """
     table = tables.STREAMED_BRONZE
     records = page_records(feed.read(warehouse.spark, COST_PAGES), registry)
-    writer = feed.writer(table.spread(records)).format("parquet").partitionBy(*table.partition_by)
-    return writer.toTable(warehouse.name(table))
+    writer = feed.writer(records.hint("rebalance", *table.partition_by)).format("parquet")
+    return writer.partitionBy(*table.partition_by).toTable(warehouse.name(table))
 
 
 def start_silver(warehouse: Warehouse, feed: Feed, gates: Gates = GATES) -> StreamingQuery:
@@ -40,14 +40,17 @@ def start_silver(warehouse: Warehouse, feed: Feed, gates: Gates = GATES) -> Stre
     return feed.for_each_batch(records, partial(merge_into_silver, warehouse, gates=gates))
 
 
-def start_monthly_report(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
-    """Keep ``live_monthly_by_ou`` current from landing raw records."""
+def start_monthly_report(warehouse: Warehouse, feed: Feed, gates: Gates = GATES) -> StreamingQuery:
+    """Keep ``live_monthly_by_ou`` current from landing raw records that have an account and a day.
+
+    The gates can judge a record's cost key and amount; its other columns are not kept.
+    """
     records = with_calendar(dated_records(feed.read(warehouse.spark, BRONZE)))
     amounts = records.select(*tables.LATEST_AMOUNTS.schema)
-    return feed.for_each_batch(amounts, partial(_update_monthly_report, warehouse))
+    return feed.for_each_batch(amounts, partial(_update_monthly_report, warehouse, gates))
 
 
-def _update_monthly_report(warehouse: Warehouse, batch: DataFrame) -> None:
+def _update_monthly_report(warehouse: Warehouse, gates: Gates, batch: DataFrame) -> None:
     """Settle the newest amounts of the batch's days, then report their months anew.
 
     A correction must take back an amount and perhaps an account or a service, which running sums
@@ -55,12 +58,11 @@ def _update_monthly_report(warehouse: Warehouse, batch: DataFrame) -> None:
     """
     latest = tables.LATEST_AMOUNTS
     with staging(warehouse.spark) as stage:
-        batch = stage(batch)
         days = stage(batch.select(*latest.partition_by).distinct())
         contenders = warehouse.read_matching(latest, days).unionByName(batch)
         newest = with_calendar(greatest_per_key(contenders, COST_KEY, AMOUNT_PRECEDENCE))
         warehouse.replace_partitions(latest, newest)
 
         months = days.select(*MONTH).distinct()
-        report = stage(monthly_costs(accepted(warehouse.read_matching(latest, months))))
+        report = stage(monthly_costs(accepted(warehouse.read_matching(latest, months), gates)))
         warehouse.replace_matching(tables.LIVE_MONTHLY_BY_OU, months, report)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cloudspend.sources.inputs import Inputs
 from cloudspend.storage import tables
 from cloudspend.storage.warehouse import Warehouse
-from cloudspend.streaming import charges, health, layers
+from cloudspend.streaming import charges, freshness, health, layers
 from cloudspend.streaming.feeds import replay
 
 
@@ -46,7 +46,8 @@ def stream_daily_usage_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_overrun_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert once a month when an account's charges pass its whole cost of the month before."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark)
-    job = partial(charges.start_overrun_alerts, warehouse, silver=inputs.silver())
+    limits = charges.previous_bills(inputs.silver())
+    job = partial(charges.start_overrun_alerts, warehouse, limits=limits)
     replay(inputs.usage_lines, "delivered_at", job)
     return warehouse.read(tables.OVERRUN_ALERTS)
 
@@ -56,3 +57,10 @@ def stream_account_health(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark)
     replay(inputs.cost_pages, "fetched_at", partial(health.start_account_health, warehouse))
     return warehouse.read(tables.ACCOUNT_HEALTH).drop("shard")
+
+
+def stream_delivery_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch how much each account's export delivers per day, and how far behind it is."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark)
+    replay(inputs.usage_lines, "delivered_at", partial(freshness.start_freshness, warehouse))
+    return warehouse.read(tables.DELIVERY_FRESHNESS)

@@ -99,7 +99,8 @@ def registry(spark: SparkSession, **accounts_by_ou: list[str]) -> DataFrame:
 
 
 def document(**accounts_by_ou: list[str]) -> str:
-    return json.dumps({ou: dict.fromkeys(accounts, "role") for ou, accounts in accounts_by_ou.items()})
+    units = {ou: dict.fromkeys(accounts, "role") for ou, accounts in accounts_by_ou.items()}
+    return json.dumps(units)
 
 
 def versions(spark: SparkSession, *documents: str | None, deployment_id: int = 1) -> DataFrame:

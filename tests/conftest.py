@@ -18,6 +18,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
@@ -29,8 +31,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture
-def warehouse(spark) -> Warehouse:
-    return Warehouse.open(spark)
+def warehouse(spark, request) -> Warehouse:
+    return Warehouse.open(spark, split_by_month=getattr(request, "param", "") == "split by month")
 
 
 @pytest.fixture

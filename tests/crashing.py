@@ -1,5 +1,6 @@
 """Stopping a job at a chosen write."""
 
+from itertools import count
 from unittest import mock
 
 from cloudspend.storage.tables import Table
@@ -10,15 +11,30 @@ class Crash(Exception):
     pass
 
 
-def crash_writing(table: Table, rows_written: int = 0):
-    """A context in which every write to ``table`` fails, after it has committed some rows."""
-    insert = Warehouse._insert
+def crash_writing(table: Table, rows_written: int = 0, writes_done: int = 0):
+    """A context in which writes to ``table`` fail, after some whole writes and some more rows."""
+    insert, writes = Warehouse._insert, count()
 
     def crashing_insert(warehouse, target, rows, overwrite):
-        if target != table:
+        if target != table or next(writes) < writes_done:
             return insert(warehouse, target, rows, overwrite)
         if rows_written:
             insert(warehouse, target, rows.limit(rows_written), overwrite)
         raise Crash(f"stopped while writing {table.name}")
 
     return mock.patch.object(Warehouse, "_insert", crashing_insert)
+
+
+def crash_before_registering(table: Table):
+    """A context in which an append to ``table`` commits its files but never updates the catalog."""
+    insert = Warehouse._insert
+
+    def crashing_insert(warehouse, target, rows, overwrite):
+        if target != table:
+            return insert(warehouse, target, rows, overwrite)
+        namespace = warehouse.spark.catalog.getDatabase(warehouse.namespace)
+        writer = rows.write.mode("append").partitionBy(warehouse.layout(table))
+        writer.parquet(f"{namespace.locationUri}/{table.name}")
+        raise Crash(f"stopped while writing {table.name}")
+
+    return mock.patch.object(Warehouse, "_insert", crashing_insert)

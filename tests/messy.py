@@ -37,8 +37,12 @@ ACCOUNTS = [f"{number:012}" for number in range(1, 10)]
 SERVICES = ["compute", "compute", "compute", "Compute", "compute ", "", '帳票 "x"', "😀", "～", None]
 AMOUNTS = [0.0, 0.1, 0.2, 0.3, 0.3, 1.0, 1.01, 2.5, 1e-10, 47.0, -0.1, -3.0, None]
 UNITS = ["USD", "USD", "usd", "EUR", None]
-BAD_DAYS = [None, "", "2024-02-30", "2024-3-1", "2024-03", "2024-03-01 ", "2024-03-01T00", "0000-01-01"]
-AMOUNT_TEXTS = ["0", "0.1", "2.5", "+3", ".5", "7.", "1.5E-3", "-2", "1e999", "NaN", "1,5", "1d", "", None]
+BORDER_DAYS = ["2023-12-31", "2024-01-01", "2024-02-29", "2024-03-01", "2024-04-01", "2024-04-15"]
+BUSY_PULL_DAYS = [date(2024, 3, 1), date(2024, 4, 14)]
+BAD_DAYS = [None, "", "2024-02-30", "2024-3-1", "2024-03"]
+BAD_DAYS += ["2024-03-01 ", "2024-03-01T00", "0000-01-01"]
+AMOUNT_TEXTS = ["0", "0.1", "2.5", "+3", ".5", "7.", "1.5E-3", "-2"]
+AMOUNT_TEXTS += ["1e999", "NaN", "1,5", "1d", "", None]
 BAD_BODIES = [
     None,
     "",
@@ -102,9 +106,8 @@ def arrow_table(rows: list[dict], schema: schemas.Schema) -> pa.Table:
 class _Draw(random.Random):
     def day(self) -> date:
         """Often one of the days at which windows begin or end."""
-        borders = ["2023-12-31", "2024-01-01", "2024-02-29", "2024-03-01", "2024-04-01", "2024-04-15"]
         if self.random() < 0.5:
-            return date.fromisoformat(self.choice(borders))
+            return date.fromisoformat(self.choice(BORDER_DAYS))
         return date(2024, 2, 10) + timedelta(self.randrange(66))
 
     def day_text(self) -> str | None:
@@ -140,7 +143,7 @@ class _Draw(random.Random):
             "amount": self.choice(AMOUNTS),
             "unit": self.choice(UNITS),
             "estimated": self.choice(["True", "True", "False", "False", "true", None]),
-            "ingested_at": self.instant(self.choice([date(2024, 3, 1), date(2024, 4, 14), self.day()])),
+            "ingested_at": self.instant(self.choice([*BUSY_PULL_DAYS, self.day()])),
         }
 
     def pages(self) -> list[dict]:

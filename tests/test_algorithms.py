@@ -14,7 +14,9 @@ EDGES = {"one": "bigint", "other": "bigint"}
 
 
 @pytest.mark.parametrize("max_rows_per_key", [10**6, 500, 0])
-def test_spans_are_the_same_whether_or_not_a_key_is_sliced(spark, max_rows_per_key):
+def test_spans_are_the_same_whether_or_not_a_key_is_sliced(spark, settings, max_rows_per_key):
+    settings({"spark.sql.shuffle.partitions": 200})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
     draw = random.Random(3)
     seconds = [draw.randrange(8000) for _ in range(12_000)]
     rows = [

@@ -131,7 +131,8 @@ def test_an_amount_that_returns_is_a_new_version(spark):
 
 
 def test_a_past_report_ignores_later_corrections(spark):
-    pulls = [record(5, pulled="2024-03-02"), record(6, pulled="2024-04-01"), record(-1, pulled="2024-05-09")]
+    amounts = {"2024-03-02": 5, "2024-04-01": 6, "2024-05-09": -1}
+    pulls = [record(amount, pulled=day) for day, amount in amounts.items()]
     cutoffs = [date(2024, month, 1) for month in (3, 4, 5, 6)]
     past = monthly_costs_as_of(bronze(spark, *pulls), cutoffs)
     assert values(past, "as_of_date", "total_cost_usd") == [(cutoffs[1], 5), (cutoffs[2], 6)]

@@ -1,12 +1,15 @@
+import csv
+
 import pyarrow.parquet as pq
 import pytest
 
 from cloudspend.catalog import all_queries
 from cloudspend.cli import main
 from cloudspend.schemas import BRONZE
+from cloudspend.sources.inputs import Inputs
 from cloudspend.storage import tables
 from tests.building import ANN, BOB, body, document, group, page, record, values
-from tests.messy import arrow_table, write_tables
+from tests.messy import SERVICES, arrow_table, write_tables
 
 
 def test_help_lists_every_query(capsys):
@@ -21,6 +24,13 @@ def test_a_query_takes_its_parameters_as_options(spark, messy_dir, tmp_path):
     assert set(values(spark.read.parquet(output), "cost_rank")) == {1, 2}
 
 
+def test_a_result_saved_as_csv_keeps_odd_names(spark, messy_dir, tmp_path):
+    output = tmp_path / "result"
+    main(["query", "top_services", messy_dir, "--format", "csv", "--output", str(output)])
+    parts = [csv.DictReader(file.read_text("utf-8").splitlines()) for file in output.glob("*.csv")]
+    assert {row["service"] for part in parts for row in part} == set(SERVICES) - {None}
+
+
 def test_a_warehouse_through_a_week_of_commands(warehouse, tmp_path_factory):
     def run(command: str, accounts: list[str], saved: list[dict], *options: str) -> list[float]:
         folder = tmp_path_factory.mktemp(command)
@@ -32,15 +42,39 @@ def test_a_warehouse_through_a_week_of_commands(warehouse, tmp_path_factory):
     def pulled(on: int, amount: str, day: int = 1, account: str = ANN) -> dict:
         return page(body(group(amount), day=f"2024-03-0{day}"), 1, account, f"2024-03-0{on}")
 
-    march = ("--start", "2024-03-01", "--end", "2024-04-01")
-    assert run("refresh", [ANN], [pulled(2, "1"), pulled(3, "9", 3)], "--today", "2024-03-03") == [1]
+    march, today = ("--start", "2024-03-01", "--end", "2024-04-01"), ("--today", "2024-03-03")
+    both = [ANN, BOB]
+    assert run("refresh", [ANN], [pulled(2, "1"), pulled(3, "9", 3)], *today) == [1]
     assert run("append", [ANN], [pulled(4, "2", day=2)], "--load-id", "4 March") == [3]
     assert run("merge", [ANN], [pulled(5, "4")], "--load-id", "5 March") == [6]
-    assert run("backfill", [ANN, BOB], [pulled(6, "9"), pulled(6, "8", account=BOB)], *march) == [14]
-    assert run("reload", [ANN, BOB], [pulled(7, "16")], *march) == [24]
+    assert run("backfill", both, [pulled(6, "9"), pulled(6, "8", account=BOB)], *march) == [14]
+    assert run("reload", both, [pulled(7, "16")], *march) == [24]
+    assert run("regate", both, [], "--gate", "modest=amount <= 8", "--gate", "valid_amount=") == [8]
     assert values(warehouse.read(tables.BRONZE), "amount") == [1, 2, 4, 8]
 
 
+def test_a_pull_of_the_gaps_asks_only_for_what_is_missing(spark, warehouse, tmp_path, monkeypatch):
+    # The service is made up for the test: it answers with the window that it was asked for.
+    def connect(account_id, role_arn):
+        return lambda start, end, token: f"{start} to {end}"
+
+    monkeypatch.setattr("cloudspend.commands.assume_role", lambda external_id: connect)
+    history = [record(day=f"2024-03-{day:02}") for day in range(2, 31) if day not in (5, 6, 9)]
+    history += [record(day="2024-03-31", estimated="True"), record(day="2024-04-01")]
+    (tmp_path / "registry.json").write_text(document(shop=[ANN, BOB]))
+    place = ["--namespace", warehouse.namespace, "--registry", str(tmp_path / "registry.json")]
+    main(["seed", write_tables(tmp_path, {"cost_records": history}), *place])
+
+    today = Inputs(spark, str(tmp_path / "today"))
+    window = ["--start", "2024-03-01", "--today", "2024-04-02"]
+    main(["pull", today.folder, "--gaps-only", *window, *place])
+    assert values(today.cost_pages, "account_id", "body") == [
+        (ANN, "2024-03-05 to 2024-03-10"),
+        (ANN, "2024-03-31 to 2024-04-01"),
+        (BOB, "2024-03-01 to 2024-04-02"),
+    ]
+
+
 def test_a_stream_catches_up_and_stops(warehouse, empty_dir, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

@@ -5,7 +5,20 @@ from datetime import date
 from cloudspend.periods import DateWindow
 from cloudspend.sources.fetches import account_status, fetch_outcomes, page_faults
 from cloudspend.sources.pages import page_records, within_window
-from tests.building import ANN, BOB, CAT, at, body, bronze, group, page, pages, record, registry, values
+from tests.building import (
+    ANN,
+    BOB,
+    CAT,
+    at,
+    body,
+    bronze,
+    group,
+    page,
+    pages,
+    record,
+    registry,
+    values,
+)
 from tests.comparing import assert_same
 
 

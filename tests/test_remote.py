@@ -9,7 +9,7 @@ from cloudspend.periods import DateWindow
 from cloudspend.plans.ingest import pull_to_folder
 from cloudspend.sources.fetches import fetch_outcomes
 from cloudspend.sources.pages import page_records
-from cloudspend.sources.remote import Retry
+from cloudspend.sources.remote import Retry, window_requests
 from cloudspend.sources.sdk import assume_role
 from tests.building import ANN, body, group, registry, values
 
@@ -38,7 +38,8 @@ def service(answers: dict[str, dict[str | None, list]]):
 
 
 def pull(tmp_path, accounts, answers, window=MARCH):
-    return pull_to_folder(str(tmp_path), accounts, service(answers), window, 3, Retry(3, 0))
+    requests = window_requests(accounts, window)
+    return pull_to_folder(str(tmp_path), requests, service(answers), 3, Retry(3, 0))
 
 
 def test_each_account_is_paged_to_its_own_end(spark, tmp_path):

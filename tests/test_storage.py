@@ -1,3 +1,4 @@
+from itertools import product
 from pathlib import Path
 from unittest import mock
 from urllib.parse import unquote, urlparse
@@ -7,14 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from cloudspend.schemas import BRONZE, ENTRY
-from cloudspend.storage import tables
-from cloudspend.storage import warehouse as warehouse_module
+from cloudspend.storage import partitions, tables
 from cloudspend.storage.scratch import materialize, shared_folder, staging
 from cloudspend.storage.warehouse import Warehouse
 from tests.building import ANN, BOB, bronze, record, values
 from tests.comparing import assert_same
 
-ODD_OUS = ["007", "labs", "Labs", "a/b", "r&d ", "it's", "a=b%2F", "${x}", "back\\slash", "帳票", "null", "*"]
+ODD_OUS = ["007", "labs", "Labs", "a/b", "r&d ", "it's", "帳票", "null", "*"]
+ODD_OUS += ["a=b%2F", "${x}", "back\\slash"]
 
 
 def local_path(uri: str) -> Path:
@@ -22,9 +23,11 @@ def local_path(uri: str) -> Path:
 
 
 def test_odd_partition_values_come_back_and_can_be_removed(spark, warehouse):
-    raw = bronze(spark, *(record(ou=ou, account_id=account) for ou in ODD_OUS for account in (ANN, None)))
+    entries = product(ODD_OUS, (ANN, None))
+    raw = bronze(spark, *(record(ou=ou, account_id=account) for ou, account in entries))
     stored = warehouse.replace(tables.BRONZE, raw)
     assert_same(stored, raw)
+    assert_same(warehouse.read_matching(tables.BRONZE, raw.select(*ENTRY)), raw)
     old_files = [local_path(uri) for uri in stored.inputFiles()]
     assert all(file.exists() for file in old_files)
 
@@ -42,8 +45,9 @@ def test_no_records_still_give_the_full_schema(spark, warehouse):
 
 @pytest.mark.parametrize("max_listed", [100, 0])
 def test_replacing_rows_rewrites_only_their_partitions(spark, warehouse, monkeypatch, max_listed):
-    monkeypatch.setattr(warehouse_module, "MAX_LISTED_PARTITIONS", max_listed)
-    old = [record(1), record(2, service=None), record(3, account_id=None), record(4, account_id=BOB)]
+    monkeypatch.setattr(partitions, "MAX_LISTED_PARTITIONS", max_listed)
+    old = [record(1), record(2, service=None), record(3, account_id=None)]
+    old += [record(4, account_id=BOB)]
     files = set(warehouse.replace(tables.BRONZE, bronze(spark, *old)).inputFiles())
     scope = bronze(spark, old[1], old[2]).select(*ENTRY, "service")
     assert values(warehouse.read_matching(tables.BRONZE, scope), "amount") == [2, 3]

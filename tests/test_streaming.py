@@ -1,6 +1,7 @@
 """The streaming jobs give the batch result whatever the order, the batches and the stops."""
 
 import random
+from dataclasses import replace
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -11,11 +12,21 @@ from cloudspend.operators.cleaning import clean_amounts
 from cloudspend.sources.inputs import Inputs
 from cloudspend.specs import spec_sql
 from cloudspend.storage import tables
-from cloudspend.streaming import charges, health, layers
+from cloudspend.streaming import charges, freshness, health, layers
 from cloudspend.streaming.feeds import Feed
 from tests.building import at, bronze, line, lines, record, values
 from tests.comparing import assert_same, run_sql
-from tests.crashing import crash_writing
+from tests.crashing import crash_before_registering, crash_writing
+
+# For each statement of a result: the table that is streamed, the job, and the table it maintains.
+JOBS = {
+    "stream_silver_upsert": ("cost_records", layers.start_silver, tables.SILVER),
+    "silver_quarantine": ("cost_records", layers.start_silver, tables.QUARANTINE),
+    "monthly_by_ou": ("cost_records", layers.start_monthly_report, tables.LIVE_MONTHLY_BY_OU),
+    "stream_daily_usage_cost": ("usage_lines", charges.start_daily_usage, tables.DAILY_USAGE_COST),
+    "stream_overrun_alerts": ("usage_lines", charges.start_overrun_alerts, tables.OVERRUN_ALERTS),
+    "stream_account_health": ("cost_pages", health.start_account_health, tables.ACCOUNT_HEALTH),
+}
 
 
 @pytest.fixture
@@ -33,24 +44,15 @@ def shuffled_waves(data_dir: str, table: str, feed: Feed):
         yield wave
 
 
-@pytest.mark.parametrize(
-    ("name", "source", "start", "table"),
-    [
-        ("stream_silver_upsert", "cost_records", layers.start_silver, tables.SILVER),
-        ("silver_quarantine", "cost_records", layers.start_silver, tables.QUARANTINE),
-        ("stream_monthly_by_ou", "cost_records", layers.start_monthly_report, tables.LIVE_MONTHLY_BY_OU),
-        ("stream_daily_usage_cost", "usage_lines", charges.start_daily_usage, tables.DAILY_USAGE_COST),
-        ("stream_overrun_alerts", "usage_lines", charges.start_overrun_alerts, tables.OVERRUN_ALERTS),
-        ("stream_account_health", "cost_pages", health.start_account_health, tables.ACCOUNT_HEALTH),
-    ],
-    ids=lambda value: value if isinstance(value, str) else "",
-)
-def test_any_order_and_a_stop_inside_a_batch(spark, warehouse, feed, messy_dir, name, source, start, table):
+@pytest.mark.parametrize("name", JOBS)
+def test_any_order_and_a_stop_inside_a_batch(spark, warehouse, feed, messy_dir, name):
+    source, start, table = JOBS[name]
     if start is charges.start_overrun_alerts:
-        start = partial(start, silver=Inputs(spark, messy_dir).silver())
+        start = partial(start, limits=charges.previous_bills(Inputs(spark, messy_dir).silver()))
     for wave in shuffled_waves(messy_dir, source, feed):
         if wave == 1:
-            with crash_writing(table), pytest.raises(StreamingQueryException, match="stopped while"):
+            stopped = pytest.raises(StreamingQueryException, match="stopped while")
+            with crash_writing(table), stopped:
                 start(warehouse, feed).awaitTermination()
         else:
             start(warehouse, feed).awaitTermination()
@@ -71,10 +73,11 @@ def test_bronze_is_only_appended_to_and_shows_each_wave(spark, warehouse, feed,
 
 
 def test_a_month_without_costs_leaves_a_running_report(spark, warehouse, feed):
-    running = layers.start_monthly_report(warehouse, Feed(feed.landing, feed.checkpoint, "0 seconds"))
+    arrivals = [record(5), record(None, pulled="2024-03-09"), record(7, pulled="2024-03-05")]
+    running = layers.start_monthly_report(warehouse, replace(feed, interval="0 seconds"))
     totals = []
     try:
-        for arrival in (record(5), record(None, pulled="2024-03-09"), record(7, pulled="2024-03-05")):
+        for arrival in arrivals:
             bronze(spark, arrival).write.mode("append").parquet(feed.landing)
             running.processAllAvailable()
             totals.append(values(warehouse.read(tables.LIVE_MONTHLY_BY_OU), "total_cost_usd"))
@@ -84,10 +87,10 @@ def test_a_month_without_costs_leaves_a_running_report(spark, warehouse, feed):
 
 
 def test_a_late_charge_moves_the_alert_and_adds_none(spark, warehouse, feed):
-    february = clean_amounts(bronze(spark, record(0.3, "2024-02-10")))
+    february = charges.previous_bills(clean_amounts(bronze(spark, record(0.3, "2024-02-10"))))
     waves = [
         [line(1, 0.1, "2024-03-05T10:00"), line(2, 0.2, "2024-03-05T10:20")],
-        [line(1, 0.1, "2024-03-05T10:00"), line(3, 1, "2024-03-05T10:40"), line(4, 1, "2024-03-05T10:40")],
+        [line(1, 0.1, "2024-03-05T10:00"), *(line(n, 1, "2024-03-05T10:40") for n in (3, 4))],
         [line(5, 0.05, "2024-03-01")],
     ]
     alerts = []
@@ -96,3 +99,33 @@ def test_a_late_charge_moves_the_alert_and_adds_none(spark, warehouse, feed):
         charges.start_overrun_alerts(warehouse, feed, february).awaitTermination()
         alerts.append(values(warehouse.read(tables.OVERRUN_ALERTS), "alert_at", "cost_at_alert"))
     assert alerts == [[], [(at("2024-03-05T10:40"), 2.3)], [(at("2024-03-05T10:20"), 0.35)]]
+
+
+def test_a_charge_counts_once_if_the_catalog_missed_its_ledger_entry(spark, warehouse, feed):
+    lines(spark, line(1, 5)).write.mode("append").parquet(feed.landing)
+    with crash_before_registering(tables.DAILY_USAGE_LEDGER):
+        with pytest.raises(StreamingQueryException, match="stopped while"):
+            charges.start_daily_usage(warehouse, feed).awaitTermination()
+    charges.start_daily_usage(warehouse, feed).awaitTermination()
+    assert values(warehouse.read(tables.DAILY_USAGE_COST), "total_cost_usd") == [5]
+
+
+def test_freshness_adds_up_across_restarts_and_forgets_closed_days(spark, warehouse, feed):
+    def delivered(line_id: int, used: str, on: str) -> dict:
+        return line(line_id, used=used, delivered_at=at(on))
+
+    waves = [
+        [delivered(1, "2024-03-01", "2024-03-02T06:00")],
+        [delivered(2, "2024-02-01", "2024-03-02T23:59"), delivered(3, "2024-03-09", "2024-03-10")],
+        [delivered(3, "2024-03-09", "2024-03-10")],
+    ]
+    for wave in waves:
+        lines(spark, *wave).write.mode("append").parquet(feed.landing)
+        job = freshness.start_freshness(warehouse, feed)
+        job.awaitTermination()
+    days = warehouse.read(tables.DELIVERY_FRESHNESS)
+    assert values(days, "oldest_usage_ts", "newest_usage_ts", "delivered_rows") == [
+        (at("2024-02-01"), at("2024-03-01"), 2),
+        (at("2024-03-09"), at("2024-03-09"), 2),
+    ]
+    assert job.lastProgress.stateOperators[0].numRowsTotal == 1
