@@ -31,7 +31,9 @@ def tag_key_reach(lines: DataFrame) -> DataFrame:
     totals = resources.groupBy(*group).agg(F.sum("amount").alias("group_cost"))
     first_of_key = F.array_position("tags.key", F.col("tag.key")) == F.col("place") + 1
     keys = (
-        resources.select("*", F.posexplode("tags").alias("place", "tag"))
+        # An inner explode would filter the scan, which the totals could then no longer share.
+        resources.select("*", F.posexplode_outer("tags").alias("place", "tag"))
+        .where(F.col("tag").isNotNull())
         .groupBy(*group, F.col("tag.key").alias("tag_key"))
         .agg(
             F.sum(F.when(first_of_key, F.col("amount"))).alias("tagged_cost"),

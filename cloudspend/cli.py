@@ -15,6 +15,7 @@ from cloudspend.periods import DateWindow
 from cloudspend.plans.refresh import report_totals
 from cloudspend.session import build_session
 from cloudspend.sources.inputs import Inputs
+from cloudspend.storage.tables import LAYOUTS
 from cloudspend.storage.warehouse import Warehouse
 
 # Tables must outlive a command, which they would not in Spark's in-memory catalog.
@@ -75,7 +76,7 @@ def _warehouse_options() -> ArgumentParser:
     options.add_argument("--namespace", default="cloud_costs", help="default: %(default)s")
     options.add_argument("--location", help="where a new namespace keeps its tables")
     options.add_argument(
-        "--split-by-month", action="store_true", help="partition a new clean table by month too"
+        "--layout", choices=LAYOUTS, default="account", help="how to partition a new clean table"
     )
     options.add_argument("--registry", help="JSON files to use instead of registry_versions")
     options.add_argument(
@@ -131,7 +132,7 @@ def _window(options: Namespace) -> DateWindow:
 
 
 def _run_command(spark: SparkSession, options: Namespace) -> None:
-    warehouse = Warehouse(spark, options.namespace, options.location, options.split_by_month)
+    warehouse = Warehouse(spark, options.namespace, options.location, options.layout)
     gates = {name: sql for name, sql in {**GATES, **dict(options.gate)}.items() if sql}
     commands = Commands(Inputs(spark, options.data_dir), warehouse, gates, options.registry)
     run = getattr(commands, options.command)

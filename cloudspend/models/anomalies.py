@@ -13,7 +13,7 @@ from cloudspend.functions.columns import join_on
 from cloudspend.functions.money import or_zero, ratio
 from cloudspend.functions.statistics import twice_median
 from cloudspend.operators.ranking import costliest
-from cloudspend.schemas import COST_KEY, DIMENSIONS
+from cloudspend.schemas import DIMENSIONS
 from cloudspend.storage.scratch import materialize
 
 # How far back each part of the expectation looks.
@@ -44,19 +44,19 @@ def explained_incidents(
 
     An incident is an unbroken run of days on which an OU's cost exceeds what was expected by
     ``threshold`` times its usual noise and by ``least_excess``. ``cause_share`` is a value's part
-    of all increases in its dimension: near 1, that value alone explains the incident.
+    of all increases in its dimension: near 1, that value alone explains the incident. ``silver``
+    is read twice.
     """
     if threshold <= 0 or least_excess <= 0:
         raise ValueError("the threshold and the least excess must be above 0")
-    costs = materialize(silver.select(*COST_KEY, "amount"))
-    days = materialize(_unusual_days(daily_costs(costs, "ou"), threshold, least_excess))
+    days = materialize(_unusual_days(daily_costs(silver, "ou"), threshold, least_excess))
     incidents = days.groupBy(*INCIDENT).agg(
         F.date_add(F.max("cost_date"), 1).alias("incident_end"),
         F.sum("daily_cost").alias("actual_cost"),
         F.sum("expected").alias("expected_cost"),
         F.max("score").alias("peak_score"),
     )
-    return incidents.join(_leading_causes(costs, days, causes), list(INCIDENT))
+    return incidents.join(_leading_causes(silver, days, causes), list(INCIDENT))
 
 
 def _unusual_days(daily: DataFrame, threshold: float, least_excess: float) -> DataFrame:

@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 
 from cloudspend.functions.columns import join_on
 from cloudspend.functions.dates import utc_midnight
+from cloudspend.functions.money import ratio
 from cloudspend.functions.tags import COST_CENTER_KEY, cost_center, usable_tags
+from cloudspend.operators.ranking import with_group_totals
 from cloudspend.operators.usage import chargeable
 from cloudspend.storage.scratch import materialize
 
 # Each feature is treated as if this many more resources had it, spread like all the others.
-SMOOTHING = 10
+SMOOTHING = 3
+# A feature speaks for a center only if that has at least this share of the feature's resources.
+# Words that all centers use thus drop out, and no feature joins more than ten weights.
+LEAST_SHARE = 0.1
 
 
 def suggest_centers(lines: DataFrame, split: date) -> DataFrame:
@@ -83,10 +88,17 @@ def _traits() -> Column:
 
 
 def _weights(labeled: DataFrame, priors: DataFrame) -> DataFrame:
-    """How much a feature speaks for a center, over one that it was never seen with."""
-    counts = labeled.groupBy("feature", "center").count()
-    weight = F.log1p(F.col("count") / (SMOOTHING * F.col("prior")))
-    return join_on(counts, priors, ["center"]).select("feature", "center", weight.alias("weight"))
+    """By how much a feature raises the log odds of a center, for the centers that it speaks for."""
+    counts = with_group_totals(
+        labeled.groupBy("feature", "center").count(), ["feature"], F.sum("count").alias("bearers")
+    )
+    count, bearers, prior = F.col("count"), F.col("bearers"), F.col("prior")
+    odds = ratio(count + SMOOTHING * prior, bearers - count + SMOOTHING * (1 - prior))
+    return (
+        join_on(counts.where(count >= LEAST_SHARE * bearers), priors, ["center"])
+        .select("feature", "center", F.log(odds * (1 - prior) / prior).alias("weight"))
+        .where(F.col("weight") > 0)
+    )
 
 
 def _likeliest(

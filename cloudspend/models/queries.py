@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cloudspend import defaults
 from cloudspend.models import accruals, anomalies, cost_centers, forecast, segments
+from cloudspend.schemas import COST_KEY
 from cloudspend.sources.inputs import Inputs
+from cloudspend.storage.scratch import materialize
 
 
 def cost_forecast(
@@ -44,5 +46,5 @@ def anomaly_root_cause(
     causes: int = 3,
 ) -> DataFrame:
     """Unusual spend of each OU, with the accounts, services, regions and usage types behind it."""
-    silver = Inputs(spark, data_dir).silver()
+    silver = materialize(Inputs(spark, data_dir).silver().select(*COST_KEY, "amount"))
     return anomalies.explained_incidents(silver, threshold, least_excess, causes)

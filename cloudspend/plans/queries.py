@@ -115,7 +115,7 @@ def daily_report_increment(
     spark: SparkSession, data_dir: str, namespace: str | None = None
 ) -> DataFrame:
     """Store the history's daily report, update the rows that new pulls touch, and return it."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, namespace)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, namespace, layout="month")
     refresh.store_silver(warehouse, inputs.cost_records)
     updates.start_daily_report(warehouse)
     updates.update_daily_report(warehouse, inputs.new_records())

@@ -73,7 +73,8 @@ def pull_pages(
     return (
         requests.select("account_id", "role_arn", "pull_start", "pull_end")
         .where(F.col("pull_start") < F.col("pull_end"))
-        .repartition(tasks, "account_id")
+        # By the plain account, Spark would reuse an earlier shuffle and coalesce it to one task.
+        .repartition(tasks, F.xxhash64("account_id"))
         .mapInArrow(fetch_all, schema)
     )
 

@@ -44,21 +44,26 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staging(spark: SparkSession) -> Iterator[Stage]:
-    """Like ``materialize``, for copies that are needed only inside the ``with`` block.
-
-    The block gets a new folder of its own, which is removed when the block ends.
-    """
-    folder = new_folder(spark, "staging")
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new folder in the shared folder, and remove it when the ``with`` block ends."""
+    folder = new_folder(spark, purpose)
+    # PySpark has no file API of its own, and the folder may lie on any Hadoop file system.
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     files.mkdirs(path)
     try:
-        yield lambda rows: _stored_copy(spark, rows, f"{folder}/{uuid.uuid4().hex}")
+        yield folder
     finally:
         files.delete(path, True)
 
 
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """Like ``materialize``, for copies that are needed only inside the ``with`` block."""
+    with scratch_folder(spark, "staging") as folder:
+        yield lambda rows: _stored_copy(spark, rows, f"{folder}/{uuid.uuid4().hex}")
+
+
 def _stored_copy(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

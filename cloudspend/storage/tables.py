@@ -17,8 +17,6 @@ class Table:
     partition_by: tuple[str, ...] = ()
     # The order inside each file of a partition, which lets readers skip row groups.
     sort_by: tuple[str, ...] = ()
-    # Whether batches of corrections rewrite it, so that partitions by month pay off.
-    merged_into: bool = False
 
 
 # The three layers.
@@ -37,8 +35,7 @@ SILVER = Table(
     "silver",
     schemas.SILVER,
     partition_by=ENTRY,
-    sort_by=("time_period_start",),
-    merged_into=True,
+    sort_by=(*ENTRY, "time_period_start"),
 )
 QUARANTINE = Table(
     "silver_quarantine",
@@ -46,7 +43,6 @@ QUARANTINE = Table(
     "silver",
     schemas.SILVER | {"failed_rules": "string"},
     partition_by=("ou",),
-    merged_into=True,
 )
 DAILY_BY_SERVICE = Table(
     "daily_by_service",
@@ -69,6 +65,15 @@ TOP_SERVICES = Table(
     {"service": "string", "total_cost_usd": "double"},
 )
 
+# How a warehouse can partition the clean table and its quarantine. A merge rewrites the partitions
+# in which something changes: by account that is an account's whole history, by month only the
+# months that are still open. Both together suit few, large accounts.
+LAYOUTS = {
+    "account": {},
+    "month": {SILVER.name: MONTH, QUARANTINE.name: MONTH},
+    "account-month": {SILVER.name: (*ENTRY, *MONTH), QUARANTINE.name: ("ou", *MONTH)},
+}
+
 # What ingestion reports about itself.
 
 REGISTRY = Table(

@@ -10,15 +10,15 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from cloudspend.functions.columns import join_on
-from cloudspend.schemas import MONTH, ddl
+from cloudspend.schemas import ddl
 from cloudspend.storage import partitions
 from cloudspend.storage.partitions import Partition, sql_text
 from cloudspend.storage.scratch import new_folder
-from cloudspend.storage.tables import Table
+from cloudspend.storage.tables import LAYOUTS, Table
 
 # Holds a table's partition columns, and marks it as one that this library created. No other table
 # is ever read or written.
-LAYOUT_PROPERTY = "cloudspend.layout"
+PARTITIONING_PROPERTY = "cloudspend.partitioning"
 
 
 class Warehouse:
@@ -28,9 +28,8 @@ class Warehouse:
     in when all tasks have succeeded, so lost executors and failed jobs leave the old rows intact.
     There must be one writer per table at a time.
 
-    With ``split_by_month``, the tables that are merged into get the month as a further level of
-    partitions. A daily merge then rewrites an account's open months and not its whole history. A
-    table keeps the layout that it was created with.
+    ``layout`` is one of ``tables.LAYOUTS``. It applies to tables that do not exist yet; the others
+    keep the partitioning that they were created with.
     """
 
     def __init__(
@@ -38,24 +37,24 @@ class Warehouse:
         spark: SparkSession,
         namespace: str,
         location: str | None = None,
-        split_by_month: bool = False,
+        layout: str = "account",
     ):
         if not re.fullmatch(r"(spark_catalog\.)?\w+", namespace, re.ASCII):
             raise ValueError(f"{namespace!r} does not name a namespace of the session catalog")
         self.spark = spark
         self.namespace = namespace.removeprefix("spark_catalog.")
-        self._split_by_month = split_by_month
+        self._layout = LAYOUTS[layout]
         self._properties: dict[str, dict[str, str]] = {}
         place = f"LOCATION {sql_text(location)}" if location else ""
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS spark_catalog.`{self.namespace}` {place}")
 
     @classmethod
     def open(
-        cls, spark: SparkSession, namespace: str | None = None, split_by_month: bool = False
+        cls, spark: SparkSession, namespace: str | None = None, layout: str = "account"
     ) -> Warehouse:
         """The given namespace or, without one, a new and empty one in the shared folder."""
         location = None if namespace else new_folder(spark, "warehouse")
-        return cls(spark, namespace or f"cloudspend_{uuid.uuid4().hex}", location, split_by_month)
+        return cls(spark, namespace or f"cloudspend_{uuid.uuid4().hex}", location, layout)
 
     def name(self, table: Table) -> str:
         """The table's name in the catalog. The table is created if it does not exist yet."""
@@ -63,7 +62,7 @@ class Warehouse:
         if name not in self._properties:
             self._create(table, name)
             properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-            if LAYOUT_PROPERTY not in properties:
+            if PARTITIONING_PROPERTY not in properties:
                 raise RuntimeError(f"{name} exists, but was not created by this library")
             self.spark.catalog.refreshTable(name)
             self._properties[name] = properties
@@ -73,9 +72,9 @@ class Warehouse:
         """The table's properties, as the catalog holds them."""
         return self._properties[self.name(table)]
 
-    def layout(self, table: Table) -> list[str]:
+    def partitioning(self, table: Table) -> list[str]:
         """The columns by which the stored table is partitioned."""
-        return json.loads(self.properties(table)[LAYOUT_PROPERTY])
+        return json.loads(self.properties(table)[PARTITIONING_PROPERTY])
 
     def read(self, table: Table) -> DataFrame:
         """The stored rows, in declared column order; the catalog puts partition columns last."""
@@ -84,7 +83,7 @@ class Warehouse:
     def read_matching(self, table: Table, scope: DataFrame) -> DataFrame:
         """The stored rows that equal some row of ``scope`` in all of its columns."""
         stored = self.read(table)
-        levels = [column for column in self.layout(table) if column in scope.columns]
+        levels = [column for column in self.partitioning(table) if column in scope.columns]
         if levels:
             stored = partitions.restrict(stored, levels, partitions.of_rows(scope, levels))
         if len(levels) == len(scope.columns):
@@ -93,7 +92,7 @@ class Warehouse:
 
     def is_empty(self, table: Table) -> bool:
         """Whether the table has no rows. For a partitioned one the catalog alone tells."""
-        if self.layout(table):
+        if self.partitioning(table):
             return not self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").take(1)
         return self.read(table).isEmpty()
 
@@ -107,10 +106,10 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return the table as stored."""
-        layout = self.layout(table)
-        stale = partitions.in_catalog(self.spark, self.name(table)) if layout else set()
+        levels = self.partitioning(table)
+        stale = partitions.in_catalog(self.spark, self.name(table)) if levels else set()
         if stale:
-            stale -= partitions.of_rows(rows, layout)
+            stale -= partitions.of_rows(rows, levels)
         self._insert(table, rows, overwrite=True)
         self._drop(table, stale)
         return self.read(table)
@@ -127,41 +126,42 @@ class Warehouse:
         Just the partitions that ``scope`` mentions are rewritten. It must have the table's
         partition columns, and ``rows`` must lie inside it. Both are evaluated more than once.
         """
-        layout = self.layout(table)
-        if not layout or not set(layout) <= set(scope.columns):
+        levels = self.partitioning(table)
+        if not levels or not set(levels) <= set(scope.columns):
             raise ValueError(f"{scope.columns} do not identify partitions of {table.name}")
-        touched = partitions.of_rows(scope, layout)
+        touched = partitions.of_rows(scope, levels)
         if not touched:
             return
         content = rows.select(*table.schema)
-        emptied = touched - partitions.of_rows(rows, layout)
+        emptied = touched - partitions.of_rows(rows, levels)
         emptied &= partitions.in_catalog(self.spark, self.name(table))
-        if only is not None or len(scope.columns) > len(layout):
+        if only is not None or len(scope.columns) > len(levels):
             kept = join_on(self.read(table), scope, scope.columns, "left_anti", also=only)
-            content = content.unionByName(partitions.restrict(kept, layout, touched))
+            content = content.unionByName(partitions.restrict(kept, levels, touched))
             if emptied:
-                emptied -= partitions.of_rows(partitions.restrict(kept, layout, emptied), layout)
+                emptied -= partitions.of_rows(partitions.restrict(kept, levels, emptied), levels)
         self._insert(table, content, overwrite=True)
         self._drop(table, emptied)
 
     def _create(self, table: Table, name: str) -> None:
-        layout = table.partition_by + (MONTH if self._split_by_month and table.merged_into else ())
-        partitioning = f"PARTITIONED BY ({', '.join(layout)})" if layout else ""
-        properties = f"'quality' = '{table.quality}', '{LAYOUT_PROPERTY}' = '{json.dumps(layout)}'"
+        levels = self._layout.get(table.name, table.partition_by)
+        partitioned = f"PARTITIONED BY ({', '.join(levels)})" if levels else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.schema)}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} "
-            f"COMMENT {sql_text(table.comment)} TBLPROPERTIES ({properties})"
+            f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioned} "
+            f"COMMENT {sql_text(table.comment)} TBLPROPERTIES "
+            f"('quality' = '{table.quality}', '{PARTITIONING_PROPERTY}' = '{json.dumps(levels)}')"
         )
 
     def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
-        layout = self.layout(table)
-        rows = rows.select(*(column for column in table.schema if column not in layout), *layout)
-        if layout:
+        levels = self.partitioning(table)
+        rows = rows.select(*(column for column in table.schema if column not in levels), *levels)
+        if levels:
             # One file for a small partition, and many tasks for a hot one.
-            rows = rows.hint("rebalance", *layout).sortWithinPartitions(*layout, *table.sort_by)
+            order = dict.fromkeys([*levels, *table.sort_by])
+            rows = rows.hint("rebalance", *levels).sortWithinPartitions(*order)
         rows.write.insertInto(self.name(table), overwrite=overwrite)
 
     def _drop(self, table: Table, emptied: Collection[Partition]) -> None:
-        for clauses in partitions.drop_clauses(self.layout(table), emptied):
+        for clauses in partitions.drop_clauses(self.partitioning(table), emptied):
             self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {clauses}")

@@ -22,6 +22,9 @@ from cloudspend.storage.scratch import materialize, staging
 from cloudspend.storage.warehouse import Warehouse
 from cloudspend.streaming.feeds import Feed
 
+# An alert's time is narrowed down in slots of 2**bits microseconds: 72 minutes, 66 ms, an instant.
+SLOT_BITS = (32, 16, 0)
+
 
 def start_daily_usage(
     warehouse: Warehouse, feed: Feed, late_after_hours: int = 48
@@ -58,31 +61,38 @@ def previous_bills(silver: DataFrame) -> DataFrame:
 def overruns(charges: DataFrame, limits: DataFrame) -> DataFrame:
     """The delivery with which the charges of an account and month first exceed ``previous_cost``.
 
-    Amounts are never negative, so the total passes its limit once. The hour in which it does is
-    found from hourly sums, and only the deliveries of that hour are put in order.
+    Amounts are never negative, so the total passes its limit once. The slot of time in which it
+    does is found from sums per slot, and only that slot is divided further. So the deliveries of
+    an account are never all put in order, even if they come in one burst.
     """
-    hour = [*BILL, "hour"]
-    charges = charges.withColumn("hour", F.floor(F.unix_seconds("delivered_at") / 3600))
-    hours = charges.groupBy(*hour).agg(exact_sum("amount").alias("step"))
-    limited = join_on(hours, limits, BILL).withColumn("before", exact(F.lit(0)))
-    decisive_hours = _passing_step(limited, "hour").select(
-        *hour, "previous_cost", exact(F.col("total") - F.col("step")).alias("before")
+    deliveries = (
+        charges.dropna(subset="delivered_at")
+        .groupBy(*BILL, F.unix_micros("delivered_at").alias("micros"))
+        .agg(exact_sum("amount").alias("amount"))
     )
-    deliveries = charges.groupBy(*hour, "delivered_at").agg(exact_sum("amount").alias("step"))
-    return _passing_step(join_on(deliveries, decisive_hours, hour), "delivered_at").select(
+    found, inside = limits.withColumn("before", exact(F.lit(0))), None
+    for bits in SLOT_BITS:
+        slot = F.shiftright("micros", bits)
+        found = _passing_slots(
+            join_on(deliveries, found, BILL, also=inside)
+            .groupBy(*BILL, "previous_cost", "before", slot.alias("slot"))
+            .agg(exact_sum("amount").alias("step"))
+        )
+        inside = slot == F.col("slot")
+    return found.select(
         *BILL,
         F.col("previous_cost").cast("double"),
-        F.col("delivered_at").alias("alert_at"),
-        F.col("total").cast("double").alias("cost_at_alert"),
+        F.timestamp_micros("slot").alias("alert_at"),
+        (F.col("before") + F.col("step")).cast("double").alias("cost_at_alert"),
     )
 
 
-def _passing_step(steps: DataFrame, order: str) -> DataFrame:
-    """The ``step`` with which the ``total``, counted on from ``before``, passes the limit."""
-    so_far = exact(F.sum("step").over(Window.partitionBy(*BILL).orderBy(order)))
-    total, limit = F.col("total"), F.col("previous_cost")
-    return steps.withColumn("total", F.col("before") + so_far).where(
-        (total > limit) & (total - F.col("step") <= limit)
+def _passing_slots(slots: DataFrame) -> DataFrame:
+    """Each bill's slot whose ``step`` passes the limit, with the total ``before`` that step."""
+    before, step, limit = F.col("before"), F.col("step"), F.col("previous_cost")
+    so_far = exact(F.sum(step).over(Window.partitionBy(*BILL).orderBy("slot")))
+    return slots.withColumn("before", exact(before + so_far - step)).where(
+        (before <= limit) & (before + step > limit)
     )
 
 

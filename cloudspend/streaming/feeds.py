@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cloudspend.schemas import Schema, ddl
-from cloudspend.storage.scratch import new_folder
+from cloudspend.storage.scratch import scratch_folder
 
 
 @dataclass(frozen=True)
@@ -54,13 +54,13 @@ def replay(
     The rows land in two or more ``waves`` of about equal size. The job stops after each wave and
     resumes from its checkpoint for the next, as it does when a scheduler starts it.
     """
-    folder = new_folder(rows.sparkSession, "replay")
-    feed = Feed(f"{folder}/landing", f"{folder}/checkpoint")
     arrival = F.col(arrived_at)
     shares = [wave / waves for wave in range(1, waves)]
     (micros,) = rows.agg(F.percentile_approx(F.unix_micros(arrival), shares)).first()
     borders = [F.timestamp_micros(F.lit(border)) for border in sorted(set(micros or []))]
     landed = [F.lit(False), *((arrival <= border) | arrival.isNull() for border in borders)]
-    for before, by_now in pairwise([*landed, F.lit(True)]):
-        rows.where(by_now & ~before).write.mode("append").parquet(feed.landing)
-        start(feed).awaitTermination()
+    with scratch_folder(rows.sparkSession, "replay") as folder:
+        feed = Feed(f"{folder}/landing", f"{folder}/checkpoint")
+        for before, by_now in pairwise([*landed, F.lit(True)]):
+            rows.where(by_now & ~before).write.mode("append").parquet(feed.landing)
+            start(feed).awaitTermination()

@@ -24,7 +24,7 @@ def bronze_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the clean table and its quarantine current as raw records arrive."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, layout="month")
     replay(inputs.cost_records, "ingested_at", partial(layers.start_silver, warehouse))
     return warehouse.read(tables.SILVER)
 

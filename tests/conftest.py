@@ -32,7 +32,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def warehouse(spark, request) -> Warehouse:
-    return Warehouse.open(spark, split_by_month=getattr(request, "param", "") == "split by month")
+    return Warehouse.open(spark, layout=getattr(request, "param", "account"))
 
 
 @pytest.fixture

@@ -33,7 +33,7 @@ def crash_before_registering(table: Table):
         if target != table:
             return insert(warehouse, target, rows, overwrite)
         namespace = warehouse.spark.catalog.getDatabase(warehouse.namespace)
-        writer = rows.write.mode("append").partitionBy(warehouse.layout(table))
+        writer = rows.write.mode("append").partitionBy(warehouse.partitioning(table))
         writer.parquet(f"{namespace.locationUri}/{table.name}")
         raise Crash(f"stopped while writing {table.name}")
 

@@ -1,4 +1,4 @@
-"""Spans and graph operators against plain Python."""
+"""Spans, graph operators and running totals against plain Python."""
 
 import random
 from datetime import timedelta
@@ -6,8 +6,12 @@ from itertools import groupby, pairwise
 
 import pytest
 
+from cloudspend.audits.overlap import BILL
+from cloudspend.functions.money import exact
 from cloudspend.operators.graphs import ancestors, connected_components
 from cloudspend.operators.spans import value_spans
+from cloudspend.storage import tables
+from cloudspend.streaming.charges import overruns
 from tests.building import at, frame, values
 
 EDGES = {"one": "bigint", "other": "bigint"}
@@ -74,3 +78,20 @@ def test_ancestors_in_deep_trees_and_cycles(spark):
     nodes = frame(spark, {"node": "bigint"}, [{"node": node} for node in starts * 2])
     parents = frame(spark, EDGES, [dict(zip(EDGES, edge)) for edge in parent.items()])
     assert values(ancestors(nodes, parents)) == sorted(expected)
+
+
+def test_overruns_are_found_to_the_microsecond_inside_a_burst(spark):
+    draw, march = random.Random(7), {"year": 2024, "month": 3}
+    charges, limits, expected = [], [], []
+    for account, spread in enumerate((1, 10**2, 10**6, 10**10, 10**12)):
+        times = [at("2024-03-05") + timedelta(0, 0, draw.randrange(spread)) for _ in range(500)]
+        bill = march | {"linked_account": str(account)}
+        charges += [bill | {"amount": 0.1, "delivered_at": time} for time in times]
+        limits.append(bill | {"previous_cost": 30.0})
+        passing = sorted(times)[300]
+        expected.append((str(account), passing, sum(time <= passing for time in times) / 10))
+
+    limits = frame(spark, tables.OVERRUN_ALERTS.schema, limits)
+    limits = limits.select(*BILL, exact("previous_cost").alias("previous_cost"))
+    alerts = overruns(frame(spark, tables.OVERRUN_LEDGER.schema, charges), limits)
+    assert values(alerts, "linked_account", "alert_at", "cost_at_alert") == expected

@@ -5,11 +5,13 @@ import sys
 from datetime import date
 from unittest import mock
 
+from pyspark.sql import functions as F
+
 from cloudspend.periods import DateWindow
 from cloudspend.plans.ingest import pull_to_folder
 from cloudspend.sources.fetches import fetch_outcomes
 from cloudspend.sources.pages import page_records
-from cloudspend.sources.remote import Retry, window_requests
+from cloudspend.sources.remote import Retry, pull_pages, window_requests
 from cloudspend.sources.sdk import assume_role
 from tests.building import ANN, body, group, registry, values
 
@@ -76,6 +78,13 @@ def test_a_long_fetch_is_pulled_once_for_all_its_ous(spark, tmp_path):
     assert values(page_records(saved, accounts), "amount") == sorted([*range(200)] * 2)
 
 
+def test_accounts_are_pulled_side_by_side(spark):
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    requests = window_requests(registry(spark, shop=list(map(str, range(200)))), MARCH)
+    pulled = pull_pages(requests, service({}), tasks, Retry(1))
+    assert len(set(values(pulled.select(F.spark_partition_id().alias("task"))))) == tasks
+
+
 def test_an_empty_window_makes_no_request(spark, tmp_path):
     first_of_month = DateWindow.month_to_date(date(2024, 3, 1))
     assert pull(tmp_path, registry(spark, shop=[ANN]), {}, first_of_month).count() == 0
