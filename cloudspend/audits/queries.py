@@ -69,7 +69,7 @@ def repull_plan(
     end: date = defaults.TODAY - timedelta(4),
     bridge_days: int = 3,
 ) -> DataFrame:
-    """The fewest fetches that would fill missing days and settle the estimates of closed months."""
+    """The fetches that would fill missing days and settle the estimates of closed months."""
     inputs, window = Inputs(spark, data_dir), DateWindow(start, end)
     silver, registry = clean_records(inputs.cost_records), inputs.registry()
     return coverage.repull_requests(silver, registry, window, month_start(end), bridge_days)

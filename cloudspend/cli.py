@@ -50,7 +50,7 @@ def build_parser() -> ArgumentParser:
     command("refresh", _window_options()).add_argument(
         "--force", action="store_true", help="replace the tables even if every fetch failed"
     )
-    for name in ("append", "merge"):
+    for name in ("append", "merge", "increment"):
         command(name).add_argument("--load-id", required=True, help="the same for every retry")
     command("reload", _window_options())
     command("backfill", _window_options())
@@ -138,7 +138,7 @@ def _run_command(spark: SparkSession, options: Namespace) -> None:
     run = getattr(commands, options.command)
     given = vars(options) | ({"window": _window(options)} if "start" in options else {})
     run(**{name: given[name] for name in inspect.signature(run).parameters})
-    if options.command not in ("pull", "stream"):
+    if options.command not in ("pull", "increment", "stream"):
         report_totals(warehouse).show()
 
 

@@ -69,6 +69,15 @@ class Commands:
             updates.merge_into_silver(self.warehouse, records, self.gates)
         refresh.publish_reports(self.warehouse)
 
+    def increment(self, load_id: str) -> None:
+        """Like merge, but update only the touched rows of the live daily report."""
+        if self.warehouse.is_empty(tables.LIVE_DAILY_BY_SERVICE):
+            updates.start_daily_report(self.warehouse)
+        with staging(self.warehouse.spark) as stage:
+            records = stage(self._records())
+            appends.append_once(self.warehouse, load_id, records)
+            updates.update_daily_report(self.warehouse, records, self.gates)
+
     def reload(self, window: DateWindow) -> None:
         """Replace the window in silver for accounts with a complete fetch, and publish."""
         pages = self.inputs.cost_pages

@@ -51,6 +51,8 @@ def test_a_warehouse_through_a_week_of_commands(warehouse, tmp_path_factory):
     assert run("reload", both, [pulled(7, "16")], *march) == [24]
     assert run("regate", both, [], "--gate", "modest=amount <= 8", "--gate", "valid_amount=") == [8]
     assert values(warehouse.read(tables.BRONZE), "amount") == [1, 2, 4, 8]
+    run("increment", both, [pulled(8, "32", day=3)], "--load-id", "8 March")
+    assert values(warehouse.read(tables.LIVE_DAILY_BY_SERVICE), "total_cost_usd") == [8, 32]
 
 
 def test_a_pull_of_the_gaps_asks_only_for_what_is_missing(spark, warehouse, tmp_path, monkeypatch):
