@@ -1,8 +1,11 @@
 """Finding unusual spend, and the dimension values that explain it.
 
-An OU's expected cost on a day is its recent level, carried forward along its trend, times the
-factor of that weekday. All three are medians over sliding windows, so one incident does not
-distort them. Only earlier days are used, so later costs never change a verdict.
+Spend is watched in three scopes: per OU, per account and per service of an account. A large sum
+hides the incident of one of its parts, and a small rise in many parts shows only in their sum.
+
+The expected cost of such a series on a day is its recent level, carried forward along its trend,
+times the factor of that weekday. All three are medians over sliding windows, so one incident does
+not distort them. Only earlier days are used, so later costs never change a verdict.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -25,15 +28,17 @@ NOISE_DAYS = 28
 COMPARED_WEEKS = 4
 # No weekday is expected to cost less than this share of an average day.
 LEAST_FACTOR = 0.05
-# No day is judged before its OU has this many earlier days with an expected cost.
+# No day is judged before its series has this many earlier days with an expected cost.
 WARM_UP_DAYS = 14
 # Noise is the deviation that this share of the recent days stayed within. It is well above a half,
-# so that bursts which an OU has every week count as its noise and not as incidents.
+# so that bursts which a series has every week count as its noise and not as incidents.
 NOISE_QUANTILE = 0.85
 # Noise is at least this share of the expected cost.
 LEAST_NOISE = 0.05
 
-INCIDENT = ("ou", "incident_start")
+# What a series of a wider ``scope`` does not single out is null.
+SERIES = ("scope", "ou", "watched_account", "watched_service")
+INCIDENT = (*SERIES, "incident_start")
 SUSPECTS = ("account_id", *DIMENSIONS)
 
 
@@ -42,27 +47,34 @@ def explained_incidents(
 ) -> DataFrame:
     """Each incident with, for every dimension, the ``causes`` values whose cost rose the most.
 
-    An incident is an unbroken run of days on which an OU's cost exceeds what was expected by
+    An incident is an unbroken run of days on which a series' cost exceeds what was expected by
     ``threshold`` times its usual noise and by ``least_excess``. ``cause_share`` is a value's part
     of all increases in its dimension: near 1, that value alone explains the incident. ``silver``
     is read twice.
     """
     if threshold <= 0 or least_excess <= 0:
         raise ValueError("the threshold and the least excess must be above 0")
-    days = materialize(_unusual_days(daily_costs(silver, "ou"), threshold, least_excess))
+    costs = _once_per_scope(silver)
+    days = materialize(_unusual_days(daily_costs(costs, *SERIES), threshold, least_excess))
     incidents = days.groupBy(*INCIDENT).agg(
         F.date_add(F.max("cost_date"), 1).alias("incident_end"),
         F.sum("daily_cost").alias("actual_cost"),
         F.sum("expected").alias("expected_cost"),
         F.max("score").alias("peak_score"),
     )
-    return incidents.join(_leading_causes(silver, days, causes), list(INCIDENT))
+    return join_on(incidents, _leading_causes(costs, days, causes), INCIDENT)
+
+
+def _once_per_scope(silver: DataFrame) -> DataFrame:
+    scopes = "'ou', NULL, NULL, 'account', account_id, NULL, 'service', account_id, service"
+    series = F.expr(f"stack(3, {scopes})").alias("scope", "watched_account", "watched_service")
+    return silver.select("*", series)
 
 
 def _unusual_days(daily: DataFrame, threshold: float, least_excess: float) -> DataFrame:
-    """The days of all incidents. Each window here holds one row per day of an OU."""
-    in_time = Window.partitionBy("ou").orderBy(F.unix_date("cost_date"))
-    same_weekday = in_time.partitionBy("ou", F.weekday("cost_date"))
+    """The days of all incidents. Each window here holds one row per day of a series."""
+    in_time = Window.partitionBy(*SERIES).orderBy(F.unix_date("cost_date"))
+    same_weekday = in_time.partitionBy(*SERIES, F.weekday("cost_date"))
     cost, expected = F.col("daily_cost"), F.col("expected")
     adjusted = F.col("adjusted")
     share_of_week = ratio(cost, F.avg(cost).over(in_time.rangeBetween(-6, 0)))
@@ -70,7 +82,10 @@ def _unusual_days(daily: DataFrame, threshold: float, least_excess: float) -> Da
     # The level describes the middle of its window, from where the trend leads to the day itself.
     trended = (F.col("level") + or_zero("slope") * (LEVEL_DAYS + 1) / 2) * factor
 
-    days = _with_idle_days(daily, in_time).withColumn("share", share_of_week)
+    # Most series never cost as much as the least excess, and so cannot have an incident.
+    peaks = daily.withColumn("peak", F.max(cost).over(Window.partitionBy(*SERIES)))
+    days = _with_idle_days(peaks.where(F.col("peak") >= least_excess), in_time)
+    days = days.withColumn("share", share_of_week)
     days = _with_median(days, "pattern", F.col("share"), same_weekday, PATTERN_DAYS)
     days = days.withColumn("adjusted", cost / factor)
     days = days.withColumn("rise", (adjusted - F.lag(adjusted, 7).over(in_time)) / 7)
@@ -99,7 +114,7 @@ def _with_idle_days(daily: DataFrame, in_time: WindowSpec) -> DataFrame:
         daily.withColumn("idle", F.least(idle, F.lit(PATTERN_DAYS)))
         .withColumn("back", F.explode(F.sequence(F.lit(0), "idle")))
         .select(
-            "ou",
+            *SERIES,
             F.date_sub("cost_date", "back").alias("cost_date"),
             F.when(F.col("back") == 0, F.col("daily_cost")).otherwise(0.0).alias("daily_cost"),
         )
@@ -134,7 +149,7 @@ def _leading_causes(costs: DataFrame, unusual_days: DataFrame, causes: int) -> D
     )
     group = [*INCIDENT, "dimension"]
     increases = materialize(
-        costs.join(weighted_days, ["ou", "time_period_start"])
+        join_on(costs, weighted_days, [*SERIES, "time_period_start"])
         .groupBy(*INCIDENT, *SUSPECTS)
         .agg(F.sum(F.col("amount") * F.col("weight")).alias("cost"))
         .unpivot([*INCIDENT, "cost"], list(SUSPECTS), "dimension", "dimension_value")

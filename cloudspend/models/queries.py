@@ -45,6 +45,6 @@ def anomaly_root_cause(
     least_excess: float = 25.0,
     causes: int = 3,
 ) -> DataFrame:
-    """Unusual spend of each OU, with the accounts, services, regions and usage types behind it."""
+    """Unusual spend, with the accounts, services, regions and usage types behind it."""
     silver = materialize(Inputs(spark, data_dir).silver().select(*COST_KEY, "amount"))
     return anomalies.explained_incidents(silver, threshold, least_excess, causes)

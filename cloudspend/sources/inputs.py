@@ -14,10 +14,14 @@ from cloudspend.storage.scratch import materialize
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder that holds each table as a file or folder named ``<table>.parquet``."""
+    """A folder that holds each table as a file or folder named ``<table>.<file_format>``.
+
+    The format is ``parquet``, ``orc`` or ``json``, the last with one row per line.
+    """
 
     spark: SparkSession
     folder: str
+    file_format: str = "parquet"
 
     @property
     def cost_records(self) -> DataFrame:
@@ -69,7 +73,8 @@ class Inputs:
 
     def path(self, table: str) -> str:
         """Where the table of this name lies."""
-        return f"{self.folder}/{table}.parquet"
+        return f"{self.folder}/{table}.{self.file_format}"
 
     def _read(self, table: str, schema: schemas.Schema) -> DataFrame:
-        return self.spark.read.schema(schemas.ddl(schema)).parquet(self.path(table))
+        reader = self.spark.read.option("mode", "FAILFAST")
+        return reader.load(self.path(table), self.file_format, schemas.ddl(schema))

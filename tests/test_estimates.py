@@ -13,7 +13,7 @@ from cloudspend.analytics import queries as analytics
 from cloudspend.analytics.resources import active_resource_estimates
 from cloudspend.models import queries as models
 from cloudspend.models.accruals import predict_finals
-from cloudspend.models.anomalies import explained_incidents
+from cloudspend.models.anomalies import SERIES, explained_incidents
 from cloudspend.models.cost_centers import suggest_centers
 from cloudspend.models.forecast import forecast
 from cloudspend.models.segments import segment_accounts
@@ -218,3 +218,23 @@ def test_habitual_bursts_are_no_incidents_but_a_far_larger_one_is(spark):
     records = [record(2000 if day == days[-2] else 100, str(day)) for day in days]
     found = explained_incidents(clean_amounts(bronze(spark, *records)))
     assert set(values(found, "incident_start")) == {days[-2]}
+
+
+def test_each_level_finds_an_incident_that_the_others_cannot_see(spark):
+    small = [f"{number:012}" for number in range(10, 30)]
+    usual = {("shop", ANN): 10_000, ("shop", BOB): 10} | {("lab", account): 5 for account in small}
+    days = pd.date_range("2024-02-01", "2024-03-05").date
+    records = [
+        record(amount, str(day), ou=ou, account_id=account)
+        for (ou, account), amount in usual.items()
+        for day in days
+    ]
+    records += [record(100, account_id=BOB, service="mining")]
+    records += [record(100 if day == MARCH else 1, str(day), service="mail") for day in days]
+    records += [record(5, ou="lab", account_id=account, service="logs") for account in small]
+    found = explained_incidents(clean_amounts(bronze(spark, *records)))
+    assert values(found.where("dimension = 'service'"), *SERIES, "dimension_value") == [
+        ("account", "shop", BOB, None, "mining"),
+        ("ou", "lab", None, None, "logs"),
+        ("service", "shop", ANN, "mail", "mail"),
+    ]

@@ -2,8 +2,11 @@
 
 from datetime import date
 
+import pytest
+
 from cloudspend.periods import DateWindow
 from cloudspend.sources.fetches import account_status, fetch_outcomes, page_faults
+from cloudspend.sources.inputs import Inputs
 from cloudspend.sources.pages import page_records, within_window
 from tests.building import (
     ANN,
@@ -111,3 +114,10 @@ def test_faults_are_kept_with_their_bodies(spark):
         (3, "bad_amount", 1, doubly_bad),
         (3, "bad_period", 2, doubly_bad),
     ]
+
+
+@pytest.mark.parametrize("file_format", ["json", "orc"])
+def test_pages_can_be_read_from_other_formats(spark, messy_dir, tmp_path, file_format):
+    saved, copy = Inputs(spark, messy_dir).cost_pages, Inputs(spark, str(tmp_path), file_format)
+    saved.write.save(copy.path("cost_pages"), file_format)
+    assert_same(copy.cost_pages, saved)
