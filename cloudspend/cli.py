@@ -20,6 +20,7 @@ from cloudspend.storage.warehouse import Warehouse
 
 # Tables must outlive a command, which they would not in Spark's in-memory catalog.
 METASTORE = {"spark.sql.catalogImplementation": "hive"}
+PUBLISHING_COMMANDS = ("refresh", "append", "merge", "reload", "backfill", "seed", "regate")
 OPTION_READERS = {date: date.fromisoformat, int: int, float: float}
 
 
@@ -27,6 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, in the active session if there is one."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("cloudspend").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(METASTORE if options.namespace else {})
     if options.command == "query":
         _run_query(spark, options)
@@ -37,26 +39,32 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def build_parser() -> ArgumentParser:
     """All commands and their options. The help texts are the docstrings of what they run."""
     parser = ArgumentParser("cloudspend", description=__doc__)
+    parser.set_defaults(data_dir=".", registry=None, namespace=None)
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, *shared_options: ArgumentParser) -> ArgumentParser:
         purpose, parents = getattr(Commands, name).__doc__, [_warehouse_options(), *shared_options]
         return commands.add_parser(name, help=purpose, description=purpose, parents=parents)
 
-    pull = command("pull", _window_options())
+    inputs, window = _input_options(), _window_options()
+    pull = command("pull", inputs, window)
     pull.add_argument("--gaps-only", action="store_true", help="just missing and unsettled days")
     pull.add_argument("--external-id", help="what the trust policies of the roles expect")
     pull.add_argument("--concurrency", type=int, help="open requests; default: one per core")
-    command("refresh", _window_options()).add_argument(
+    command("refresh", inputs, window).add_argument(
         "--force", action="store_true", help="replace the tables even if every fetch failed"
     )
     for name in ("append", "merge", "increment"):
-        command(name).add_argument("--load-id", required=True, help="the same for every retry")
-    command("reload", _window_options())
-    command("backfill", _window_options())
-    command("seed")
+        load = command(name, inputs)
+        load.add_argument("--load-id", required=True, help="the same for every retry")
+    command("reload", inputs, window)
+    command("backfill", inputs, window)
+    command("seed", inputs)
     command("regate")
-    stream = command("stream")
+    command("compact").add_argument(
+        "--most-files", type=int, default=30, help="per partition; default: %(default)s"
+    )
+    stream = command("stream", inputs)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="the folder in which files land")
     stream.add_argument("--checkpoint", required=True, help="a shared folder for this stream alone")
@@ -72,13 +80,11 @@ def build_parser() -> ArgumentParser:
 
 def _warehouse_options() -> ArgumentParser:
     options = ArgumentParser(add_help=False)
-    options.add_argument("data_dir", help="the folder with the input tables")
     options.add_argument("--namespace", default="cloud_costs", help="default: %(default)s")
     options.add_argument("--location", help="where a new namespace keeps its tables")
     options.add_argument(
         "--layout", choices=LAYOUTS, default="account", help="how to partition a new clean table"
     )
-    options.add_argument("--registry", help="JSON files to use instead of registry_versions")
     options.add_argument(
         "--gate",
         action="append",
@@ -90,6 +96,13 @@ def _warehouse_options() -> ArgumentParser:
     return options
 
 
+def _input_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("data_dir", help="the folder with the input tables")
+    options.add_argument("--registry", help="JSON files to use instead of registry_versions")
+    return options
+
+
 def _window_options() -> ArgumentParser:
     options = ArgumentParser(add_help=False)
     options.add_argument("--start", type=date.fromisoformat, help="default: first of the month")
@@ -100,7 +113,6 @@ def _window_options() -> ArgumentParser:
 
 def _query_options(query: Query) -> ArgumentParser:
     options = ArgumentParser(add_help=False)
-    options.set_defaults(namespace=None)
     options.add_argument("data_dir", help="the folder with the input tables")
     options.add_argument("--output", help="a new folder for the result")
     options.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
@@ -138,7 +150,7 @@ def _run_command(spark: SparkSession, options: Namespace) -> None:
     run = getattr(commands, options.command)
     given = vars(options) | ({"window": _window(options)} if "start" in options else {})
     run(**{name: given[name] for name in inspect.signature(run).parameters})
-    if options.command not in ("pull", "increment", "stream"):
+    if options.command in PUBLISHING_COMMANDS:
         report_totals(warehouse).show()
 
 

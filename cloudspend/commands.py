@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cloudspend.audits.coverage import repull_requests
 from cloudspend.operators.gates import GATES, Gates
 from cloudspend.periods import DateWindow, month_start
-from cloudspend.plans import appends, ingest, refresh, updates
+from cloudspend.plans import appends, ingest, refresh, updates, upkeep
 from cloudspend.sources.inputs import Inputs
 from cloudspend.sources.pages import page_records
 from cloudspend.sources.registry import read_documents
@@ -99,6 +99,11 @@ class Commands:
         updates.apply_gates(self.warehouse, self.gates)
         refresh.publish_reports(self.warehouse)
 
+    def compact(self, most_files: int) -> None:
+        """Combine the small files that appends leave in bronze and in the ledgers of streams."""
+        for table in upkeep.APPENDED_TABLES:
+            upkeep.combine_small_files(self.warehouse, table, most_files)
+
     def stream(self, job: str, landing: str, checkpoint: str, interval: str | None) -> None:
         """Keep a table current from the Parquet files that land in a folder."""
         self._start(job, Feed(landing, checkpoint, interval)).awaitTermination()

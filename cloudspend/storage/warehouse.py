@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import logging
 import re
+import time
 import uuid
 from collections.abc import Collection
 
@@ -16,6 +18,8 @@ from cloudspend.storage.partitions import Partition, sql_text
 from cloudspend.storage.scratch import new_folder
 from cloudspend.storage.tables import LAYOUTS, Table
 
+log = logging.getLogger(__name__)
+
 # Holds a table's partition columns, and marks it as one that this library created. No other table
 # is ever read or written.
 PARTITIONING_PROPERTY = "cloudspend.partitioning"
@@ -160,7 +164,9 @@ class Warehouse:
             # One file for a small partition, and many tasks for a hot one.
             order = dict.fromkeys([*levels, *table.sort_by])
             rows = rows.hint("rebalance", *levels).sortWithinPartitions(*order)
+        began = time.monotonic()
         rows.write.insertInto(self.name(table), overwrite=overwrite)
+        log.info("wrote %s.%s in %.1f s", self.namespace, table.name, time.monotonic() - began)
 
     def _drop(self, table: Table, emptied: Collection[Partition]) -> None:
         for clauses in partitions.drop_clauses(self.partitioning(table), emptied):

@@ -1,3 +1,5 @@
+"""One session for all tests, and the sample, messy and empty data folders."""
+
 import os
 from collections.abc import Iterator
 from pathlib import Path

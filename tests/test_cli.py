@@ -1,3 +1,5 @@
+"""The command line, from its options to the stored tables."""
+
 import csv
 
 import pyarrow.parquet as pq
@@ -49,7 +51,14 @@ def test_a_warehouse_through_a_week_of_commands(warehouse, tmp_path_factory):
     assert run("merge", [ANN], [pulled(5, "4")], "--load-id", "5 March") == [6]
     assert run("backfill", both, [pulled(6, "9"), pulled(6, "8", account=BOB)], *march) == [14]
     assert run("reload", both, [pulled(7, "16")], *march) == [24]
-    assert run("regate", both, [], "--gate", "modest=amount <= 8", "--gate", "valid_amount=") == [8]
+
+    namespace = ("--namespace", warehouse.namespace)
+    main(["regate", *namespace, "--gate", "modest=amount <= 8", "--gate", "valid_amount="])
+    assert values(warehouse.read(tables.MONTHLY_BY_OU), "total_cost_usd") == [8]
+    scattered = set(warehouse.read(tables.BRONZE).inputFiles())
+    main(["compact", *namespace, "--most-files", "2"])
+    combined = set(warehouse.read(tables.BRONZE).inputFiles())
+    assert (len(scattered), len(combined), len(scattered & combined)) == (4, 2, 1)
     assert values(warehouse.read(tables.BRONZE), "amount") == [1, 2, 4, 8]
     run("increment", both, [pulled(8, "32", day=3)], "--load-id", "8 March")
     assert values(warehouse.read(tables.LIVE_DAILY_BY_SERVICE), "total_cost_usd") == [8, 32]

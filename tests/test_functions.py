@@ -1,3 +1,5 @@
+"""Column expressions and date windows at their edges."""
+
 from datetime import date
 
 import pytest

@@ -1,3 +1,5 @@
+"""Reading the registry. The documents, malformed ones included, are made up for the tests."""
+
 from cloudspend.plans.ingest import store_registry
 from cloudspend.sources.registry import (
     membership_spans,

@@ -1,3 +1,5 @@
+"""Tables, partitions and scratch space."""
+
 from itertools import product
 from pathlib import Path
 from unittest import mock

@@ -14,7 +14,20 @@ from cloudspend.specs import spec_sql
 from cloudspend.storage import tables
 from cloudspend.streaming import charges, freshness, health, layers
 from cloudspend.streaming.feeds import Feed
-from tests.building import at, bronze, line, lines, record, values
+from tests.building import (
+    ANN,
+    at,
+    body,
+    bronze,
+    group,
+    line,
+    lines,
+    page,
+    pages,
+    record,
+    registry,
+    values,
+)
 from tests.comparing import assert_same, run_sql
 from tests.crashing import crash_before_registering, crash_writing
 
@@ -129,3 +142,15 @@ def test_freshness_adds_up_across_restarts_and_forgets_closed_days(spark, wareho
         (at("2024-03-09"), at("2024-03-09"), 2),
     ]
     assert job.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
+def test_the_clean_table_can_follow_the_streamed_raw_table(spark, warehouse, feed, tmp_path):
+    location = spark.catalog.getDatabase(warehouse.namespace).locationUri
+    raw_feed = Feed(f"{location}/{tables.STREAMED_BRONZE.name}", str(tmp_path / "second"))
+    for amount, day in (("5", "2024-03-02"), ("7", "2024-03-03")):
+        saved = pages(spark, page(body(group(amount)), fetched=day))
+        saved.write.mode("append").parquet(feed.landing)
+        layers.start_bronze(warehouse, feed, registry(spark, **{"a/b c": [ANN]})).awaitTermination()
+        layers.start_silver(warehouse, raw_feed).awaitTermination()
+    clean = warehouse.read(tables.SILVER)
+    assert values(clean, "ou", "account_id", "amount") == [("a/b c", ANN, 7)]
