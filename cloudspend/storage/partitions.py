@@ -1,18 +1,15 @@
-"""Naming the partitions of a catalog table, so that updates read and write only those.
+"""Sets of partitions of a catalog table, so that updates read and write only those.
 
-Only names are collected here, never rows. Spark holds the same names whenever it reads or writes
-a partitioned table.
+Such a set is a DataFrame with just the partition columns. It may hold a partition many times.
 """
 
 import re
-from collections.abc import Collection, Iterator, Sequence
-from urllib.parse import unquote
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The values of the partition columns, as text.
-Partition = tuple[str, ...]
+from cloudspend.functions.columns import join_on
 
 # What the catalog calls a null partition value.
 NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -21,49 +18,53 @@ MAX_LISTED_PARTITIONS = 20_000
 PARTITIONS_PER_STATEMENT = 200
 
 
-def in_catalog(spark: SparkSession, table_name: str) -> set[Partition]:
-    """The partitions that a table has. No file is listed or read."""
-    return {
-        tuple(unquote(level.partition("=")[2]) for level in path.split("/"))
-        for (path,) in spark.sql(f"SHOW PARTITIONS {table_name}").collect()
-    }
+def in_catalog(spark: SparkSession, table_name: str, columns: Sequence[str]) -> DataFrame:
+    """The partitions that a table has now, as text. No file is listed or read."""
+    # A path such as ou=a%2Fb/account_id=1 is escaped like a URL, except that + stands for itself.
+    levels = F.expr("str_to_map(replace(partition, '+', '%2B'), '/', '=')")
 
+    def value(column: str) -> Column:
+        return F.nullif(F.url_decode(levels[column]), F.lit(NULL_VALUE)).alias(column)
 
-def of_rows(rows: DataFrame, columns: Sequence[str]) -> set[Partition]:
-    """The partitions in which the rows lie."""
-    names = rows.select(*columns).distinct().selectExpr(_name_sql(columns))
-    return {tuple(name) for (name,) in names.collect()}
+    return spark.sql(f"SHOW PARTITIONS {table_name}").select(*map(value, columns))
 
 
-def restrict(
-    stored: DataFrame, columns: Sequence[str], partitions: Collection[Partition]
-) -> DataFrame:
+def unfilled(partitions: DataFrame, rows: DataFrame) -> DataFrame:
+    """Those of the partitions in which none of the rows lies, as text."""
+    columns = partitions.columns
+    marked = _as_text(partitions).withColumn("filled", F.lit(False))
+    marked = marked.union(_as_text(rows.select(*columns)).withColumn("filled", F.lit(True)))
+    judged = marked.groupBy(*columns).agg(F.bool_or("filled").alias("filled"))
+    return judged.where("NOT filled").drop("filled")
+
+
+def restrict(stored: DataFrame, partitions: DataFrame) -> DataFrame:
     """The stored rows that lie in one of the partitions."""
-    name = _name_sql(columns)
-    if len(partitions) > MAX_LISTED_PARTITIONS:
-        wanted = stored.sparkSession.createDataFrame(zip(partitions), "_wanted array<string>")
-        return stored.join(wanted, F.expr(name) == F.col("_wanted"), "left_semi")
-    listed = ", ".join(f"array({', '.join(map(sql_text, values))})" for values in partitions)
-    return stored.where(f"{name} IN ({listed})" if partitions else "false")
+    listed = _as_text(partitions.distinct()).take(MAX_LISTED_PARTITIONS + 1)
+    if len(listed) > MAX_LISTED_PARTITIONS:
+        return join_on(stored, partitions.distinct(), partitions.columns, "left_semi")
+    own = ", ".join(f"string({column})" for column in partitions.columns)
+    wanted = ", ".join(f"array({', '.join(map(sql_text, values))})" for values in listed)
+    return stored.where(f"array({own}) IN ({wanted})" if listed else "false")
 
 
-def drop_clauses(columns: Sequence[str], partitions: Collection[Partition]) -> Iterator[str]:
-    """The partitions as lists for ``ALTER TABLE ... DROP``, each short enough for a metastore."""
+def drop_statements(table_name: str, partitions: DataFrame) -> list[str]:
+    """The SQL that drops the partitions from a table, in pieces short enough for a metastore."""
 
-    def clause(partition: Partition) -> str:
-        values = ["NULL" if value == NULL_VALUE else sql_text(value) for value in partition]
-        return f"PARTITION ({', '.join(map(' = '.join, zip(columns, values)))})"
+    def clause(values: Sequence[str | None]) -> str:
+        pairs = zip(partitions.columns, map(sql_text, values))
+        return f"PARTITION ({', '.join(map(' = '.join, pairs))})"
 
-    clauses = sorted(map(clause, partitions))
-    for first in range(0, len(clauses), PARTITIONS_PER_STATEMENT):
-        yield ", ".join(clauses[first : first + PARTITIONS_PER_STATEMENT])
+    clauses = [clause(values) for values in _as_text(partitions.distinct()).collect()]
+    starts = range(0, len(clauses), PARTITIONS_PER_STATEMENT)
+    pieces = [", ".join(clauses[start : start + PARTITIONS_PER_STATEMENT]) for start in starts]
+    return [f"ALTER TABLE {table_name} DROP IF EXISTS {piece}" for piece in pieces]
 
 
-def sql_text(text: str) -> str:
+def sql_text(text: str | None) -> str:
     """Text as an SQL literal. Braces are escaped too, or Spark would expand ``${...}`` in it."""
-    return "'" + re.sub(r"(['\\{])", r"\\\1", text) + "'"
+    return "NULL" if text is None else "'" + re.sub(r"(['\\{])", r"\\\1", text) + "'"
 
 
-def _name_sql(columns: Sequence[str]) -> str:
-    values = [f"coalesce(string({column}), '{NULL_VALUE}')" for column in columns]
-    return f"array({', '.join(values)})"
+def _as_text(partitions: DataFrame) -> DataFrame:
+    return partitions.select(*(F.col(column).cast("string") for column in partitions.columns))

@@ -7,14 +7,13 @@ import logging
 import re
 import time
 import uuid
-from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from cloudspend.functions.columns import join_on
 from cloudspend.schemas import ddl
 from cloudspend.storage import partitions
-from cloudspend.storage.partitions import Partition, sql_text
+from cloudspend.storage.partitions import sql_text
 from cloudspend.storage.scratch import new_folder
 from cloudspend.storage.tables import LAYOUTS, Table
 
@@ -89,7 +88,7 @@ class Warehouse:
         stored = self.read(table)
         levels = [column for column in self.partitioning(table) if column in scope.columns]
         if levels:
-            stored = partitions.restrict(stored, levels, partitions.of_rows(scope, levels))
+            stored = partitions.restrict(stored, scope.select(*levels))
         if len(levels) == len(scope.columns):
             return stored
         return join_on(stored, scope, scope.columns, "left_semi")
@@ -111,11 +110,11 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return the table as stored."""
         levels = self.partitioning(table)
-        stale = partitions.in_catalog(self.spark, self.name(table)) if levels else set()
-        if stale:
-            stale -= partitions.of_rows(rows, levels)
-        self._insert(table, rows, overwrite=True)
-        self._drop(table, stale)
+        if levels and not self.is_empty(table):
+            stored = partitions.in_catalog(self.spark, self.name(table), levels)
+            self._overwrite(table, rows, partitions.unfilled(stored, rows))
+        else:
+            self._insert(table, rows, overwrite=True)
         return self.read(table)
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
@@ -133,19 +132,14 @@ class Warehouse:
         levels = self.partitioning(table)
         if not levels or not set(levels) <= set(scope.columns):
             raise ValueError(f"{scope.columns} do not identify partitions of {table.name}")
-        touched = partitions.of_rows(scope, levels)
-        if not touched:
-            return
-        content = rows.select(*table.schema)
-        emptied = touched - partitions.of_rows(rows, levels)
-        emptied &= partitions.in_catalog(self.spark, self.name(table))
+        touched, content = scope.select(*levels), rows.select(*table.schema)
+        emptied = partitions.unfilled(touched, rows)
         if only is not None or len(scope.columns) > len(levels):
             kept = join_on(self.read(table), scope, scope.columns, "left_anti", also=only)
-            content = content.unionByName(partitions.restrict(kept, levels, touched))
-            if emptied:
-                emptied -= partitions.of_rows(partitions.restrict(kept, levels, emptied), levels)
-        self._insert(table, content, overwrite=True)
-        self._drop(table, emptied)
+            content = content.unionByName(partitions.restrict(kept, touched))
+            # Only the few partitions without new rows are searched for rows that stay.
+            emptied = partitions.unfilled(emptied, partitions.restrict(kept, emptied))
+        self._overwrite(table, content, emptied)
 
     def _create(self, table: Table, name: str) -> None:
         levels = self._layout.get(table.name, table.partition_by)
@@ -168,6 +162,9 @@ class Warehouse:
         rows.write.insertInto(self.name(table), overwrite=overwrite)
         log.info("wrote %s.%s in %.1f s", self.namespace, table.name, time.monotonic() - began)
 
-    def _drop(self, table: Table, emptied: Collection[Partition]) -> None:
-        for clauses in partitions.drop_clauses(self.partitioning(table), emptied):
-            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {clauses}")
+    def _overwrite(self, table: Table, rows: DataFrame, emptied: DataFrame) -> None:
+        """Overwrite the partitions that ``rows`` fill, and only then drop the ``emptied`` ones."""
+        drops = partitions.drop_statements(self.name(table), emptied)
+        self._insert(table, rows, overwrite=True)
+        for statement in drops:
+            self.spark.sql(statement)

@@ -1,5 +1,8 @@
 """Every query that SQL can state, against that SQL."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from cloudspend.catalog import all_queries
@@ -10,11 +13,27 @@ QUERIES = all_queries()
 STATED = [name for name in QUERIES if has_spec(name)]
 
 
+@pytest.fixture(scope="module")
+def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The results of the selected cases. Small queries leave cores idle, so several run at once."""
+
+    def run(name: str, data_dir: str):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    selected = [test for test in request.session.items if "results" in test.fixturenames]
+    cases = [(test.callspec.params["name"], test.callspec.params["data"]) for test in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, data): pool.submit(run, name, request.getfixturevalue(data)) for name, data in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("data", ["sample_dir", "messy_dir", "empty_dir"])
-def test_query_matches_its_sql(spark, request, data, name):
-    data_dir = request.getfixturevalue(data)
-    assert_same(QUERIES[name](spark, data_dir), run_sql(spec_sql(name), data_dir))
+def test_query_matches_its_sql(results, request, data, name):
+    stated = run_sql(spec_sql(name), request.getfixturevalue(data))
+    assert_same(results.pop((name, data)).result(), stated)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])

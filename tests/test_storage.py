@@ -1,5 +1,6 @@
 """Tables, partitions and scratch space."""
 
+from datetime import date
 from itertools import product
 from pathlib import Path
 from unittest import mock
@@ -13,11 +14,11 @@ from cloudspend.schemas import BRONZE, ENTRY
 from cloudspend.storage import partitions, tables
 from cloudspend.storage.scratch import materialize, shared_folder, staging
 from cloudspend.storage.warehouse import Warehouse
-from tests.building import ANN, BOB, bronze, record, values
+from tests.building import ANN, BOB, bronze, frame, record, values
 from tests.comparing import assert_same
 
 ODD_OUS = ["007", "labs", "Labs", "a/b", "r&d ", "it's", "帳票", "null", "*"]
-ODD_OUS += ["a=b%2F", "${x}", "back\\slash"]
+ODD_OUS += ["c++", "a=b%2F", "${x}", "back\\slash"]
 
 
 def local_path(uri: str) -> Path:
@@ -27,6 +28,7 @@ def local_path(uri: str) -> Path:
 def test_odd_partition_values_come_back_and_can_be_removed(spark, warehouse):
     entries = product(ODD_OUS, (ANN, None))
     raw = bronze(spark, *(record(ou=ou, account_id=account) for ou, account in entries))
+    warehouse.replace(tables.BRONZE, raw)
     stored = warehouse.replace(tables.BRONZE, raw)
     assert_same(stored, raw)
     assert_same(warehouse.read_matching(tables.BRONZE, raw.select(*ENTRY)), raw)
@@ -38,6 +40,18 @@ def test_odd_partition_values_come_back_and_can_be_removed(spark, warehouse):
     assert not any(file.exists() for file in old_files)
 
 
+@pytest.mark.parametrize("days", [0, 2, 20])
+def test_a_null_partition_is_found_in_short_and_long_lists(spark, warehouse, days):
+    table = tables.DAILY_USAGE_COST
+    dates = [None, *(date(2024, 3, day) for day in range(1, 31))]
+    rows = [{"cost_date": day, "line_count": place} for place, day in enumerate(dates)]
+    warehouse.replace(table, frame(spark, table.schema, rows))
+    scope = frame(spark, table.schema, rows[: days + 1]).select("cost_date")
+    assert values(warehouse.read_matching(table, scope), "line_count") == list(range(days + 1))
+    warehouse.replace_matching(table, scope, frame(spark, table.schema, []))
+    assert values(warehouse.read(table), "line_count") == list(range(days + 1, 31))
+
+
 def test_no_records_still_give_the_full_schema(spark, warehouse):
     warehouse.replace(tables.BRONZE, bronze(spark, record()))
     emptied = warehouse.replace(tables.BRONZE, bronze(spark))
