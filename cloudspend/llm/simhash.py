@@ -106,16 +106,10 @@ def _fingerprint(shingle_words: int, doc_id: int, text: bytes) -> Iterator[tuple
 
 def _in_finer_buckets(members: DataFrame, masks: list[int], n_blocks: int) -> DataFrame:
     """Copy each member once per block of the bits that its ``mask`` leaves free."""
-    finer = members.sparkSession.createDataFrame(
-        [(mask, mask | block) for mask in masks for block in _free_blocks(mask, n_blocks)],
-        "mask long, finer_mask long",
-    )
-    return members.join(F.broadcast(finer), "mask").select(
-        "node",
-        "fingerprint",
-        F.col("finer_mask").alias("mask"),
-        F.col("fingerprint").bitwiseAND(F.col("finer_mask")).alias("key"),
-    )
+    finer = [F.lit([mask | block for block in _free_blocks(mask, n_blocks)]) for mask in masks]
+    own = F.element_at(F.array(*finer), F.array_position(F.lit(masks), F.col("mask")).cast("int"))
+    copies = members.withColumn("mask", F.explode(own.cast("array<long>")))
+    return copies.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
 
 
 def _free_blocks(mask: int, n_blocks: int) -> list[int]:
