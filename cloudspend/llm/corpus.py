@@ -17,8 +17,8 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/labels.parquet")
 
 
-def one_row_per_id(documents: DataFrame) -> DataFrame:
-    """Drop rows without an id, and of rows that share one keep that with the greatest text.
+def one_row_per_id(documents: DataFrame, text: str = "text") -> DataFrame:
+    """Drop rows without an id, and of rows that share one keep that with the greatest ``text``.
 
     The ids are checked first, so that texts are shuffled only if one does repeat.
     """
@@ -27,7 +27,7 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
         return identified
     row = F.struct("*")
     ranked = identified.select(
-        "doc_id", row.alias("row"), F.struct("text", F.to_json(row)).alias("rank")
+        "doc_id", row.alias("row"), F.struct(text, F.to_json(row)).alias("rank")
     )
     return ranked.groupBy("doc_id").agg(F.max_by("row", "rank").alias("row")).select("row.*")
 

@@ -3,11 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloudspend.llm import exact_dedup, secret_scans, simhash
+from cloudspend.llm import exact_dedup, packing, recipe, secret_scans, simhash, token_counts
 from cloudspend.llm.corpus import read_documents, texts_of
+from cloudspend.llm.substring_dedup import remove_repeated_words
+from cloudspend.llm.suffix_dedup import remove_repeated_bytes
 from cloudspend.storage.scratch import new_folder
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, and whether its label was held out from training."""
+    scores = recipe.toxicity_of(spark, read_documents(spark, data_dir), data_dir)
+    return scores.select("doc_id", recipe.is_held_out().alias("held_out"), "score", "predicted")
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that are equal but for white space, and which one stays."""
     documents = read_documents(spark, data_dir)
@@ -16,28 +24,67 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(documents).join(digests, "doc_id")
 
 
+def paragraph_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of its document's tokens each paragraph has."""
+    return token_counts.count_tokens(read_documents(spark, data_dir), token_counts.paragraphs())
+
+
+def domain_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likely domains, and the rate at which the target mix samples it."""
+    return recipe.mixture_of(spark, read_documents(spark, data_dir), data_dir)
+
+
 def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Where each document holds secrets. Given an earlier ledger, only what is new is scanned."""
     ledger = secret_scans.Ledger.open(spark, ledger_dir or new_folder(spark, "ledger"))
     scanned = secret_scans.scan_for_secrets(texts_of(read_documents(spark, data_dir)), ledger)
     base_kinds = [rule.kind for rule in secret_scans.BASE_RULES]
-
-    def of_kinds(*kinds: str) -> Column:
-        return F.filter("findings", lambda finding: finding.kind.isin(*kinds))
-
-    def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
-        return F.array_join(spans, ",")
-
     return scanned.select(
         "doc_id",
-        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
-        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
-        listed(F.col("findings")).alias("spans"),
+        *(F.size(_findings_of(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(_listed(_findings_of(*base_kinds)), 256).alias("base_sha256"),
+        _listed(F.col("findings")).alias("spans"),
     )
 
 
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the runs of 35 words that occur twice."""
+    cut = remove_repeated_words(read_documents(spark, data_dir))
+    return cut.select("doc_id", "n_words", _n_removed(), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and its group of near duplicates."""
     groups = simhash.near_duplicates(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2,048 tokens."""
+    pieces = packing.cut_into_pieces(read_documents(spark, data_dir))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 400 bytes that occur twice."""
+    return remove_repeated_bytes(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        _n_removed(),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def _findings_of(*kinds: str) -> Column:
+    return F.filter("findings", lambda finding: finding.kind.isin(*kinds))
+
+
+def _listed(findings: Column) -> Column:
+    spans = F.transform(findings, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+    return F.array_join(spans, ",")
+
+
+def _n_removed() -> Column:
+    total = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run.end - run.start)
+    return total.alias("n_removed")
