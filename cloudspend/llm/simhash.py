@@ -3,8 +3,8 @@
 Two fingerprints that differ in at most d bits agree on one of any d + 1 blocks of their bits. So
 fingerprints are joined on each block, and the Hamming distance of the candidates is verified. The
 argument holds again for the bits outside the block. A crowded bucket is therefore not joined but
-split by blocks of its remaining bits, until all buckets are small. No link is lost, and keys grow
-longer with the corpus and inside large groups of near copies.
+split by blocks of its remaining bits, so keys grow longer with the corpus and inside large groups
+of near copies. What is still crowded after a few splits is joined in tiles. No link is ever lost.
 """
 
 from collections.abc import Iterator
@@ -25,8 +25,9 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 HASH_SEED = 42
 
-# Buckets with more fingerprints are split further.
-BUCKET_ROWS = 256
+# Buckets with more fingerprints are split further, as long as no fingerprint gets into more than
+# so many of them. At a distance of 2 that allows keys of 51 bits.
+BUCKET_ROWS, MAX_COPIES = 256, 100
 
 SHINGLES_AT_ONCE = 1 << 15
 
@@ -76,18 +77,20 @@ def close_pairs(nodes: DataFrame, max_distance: int, bucket_rows: int, stage: St
 
     ``nodes`` has a ``node`` and a distinct ``fingerprint``. A pair comes once per shared bucket.
     """
-    if bucket_rows < 2**max_distance:
-        raise ValueError("bucket_rows must be at least 2 ** max_distance, or splitting may not end")
-    found, masks = [], [0]
+    found, masks, copies = [], [0], max_distance + 1
     members = nodes.withColumn("mask", F.lit(0).cast("long"))
     while masks:
         keyed = _in_finer_buckets(members, masks, max_distance + 1)
-        sizes = keyed.groupBy(*_BUCKET).count()
-        crowded = stage(sizes.where(F.col("count") > bucket_rows).select(*_BUCKET))
-        found.append(_verified_pairs(keyed.join(crowded, _BUCKET, "left_anti"), max_distance))
-        # The masks are nodes of a tree that depends on the distance alone, not on the data.
-        masks = [row.mask for row in crowded.select("mask").distinct().collect()]
-        if masks:
+        tiles = keyed.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / bucket_rows).alias("n_tiles"))
+        crowded = stage(tiles.where(F.col("n_tiles") > 1))
+        small = keyed.join(crowded, _BUCKET, "left_anti")
+        found.append(_verified_pairs(small, small, _BUCKET, max_distance))
+        copies *= max_distance + 1
+        if copies > MAX_COPIES:
+            found.append(_pairs_by_tile(keyed.join(crowded, _BUCKET), max_distance))
+            break
+        # There are no more masks than copies, whatever the data.
+        if masks := [row.mask for row in crowded.select("mask").distinct().collect()]:
             members = stage(keyed.join(crowded, _BUCKET, "left_semi"))
     return reduce(DataFrame.unionByName, found)
 
@@ -118,8 +121,15 @@ def _free_blocks(mask: int, n_blocks: int) -> list[int]:
     return [sum(free[block::n_blocks]) for block in range(n_blocks)]
 
 
-def _verified_pairs(keyed: DataFrame, max_distance: int) -> DataFrame:
-    others = keyed.withColumnsRenamed({"node": "other", "fingerprint": "other_fingerprint"})
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other_fingerprint")))
+def _pairs_by_tile(keyed: DataFrame, max_distance: int) -> DataFrame:
+    """Deal each bucket into ``n_tiles``, and let every member meet each of them in its own task."""
+    dealt = keyed.withColumn("tile", F.pmod(F.xxhash64("node"), F.col("n_tiles")))
+    repeated = keyed.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+    return _verified_pairs(dealt, repeated, [*_BUCKET, "tile"], max_distance)
+
+
+def _verified_pairs(left: DataFrame, right: DataFrame, key: list, max_distance: int) -> DataFrame:
+    others = right.select(*key, F.col("node").alias("other"), F.col("fingerprint").alias("theirs"))
+    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("theirs")))
     close = (F.col("node") < F.col("other")) & (distance <= max_distance)
-    return keyed.join(others, _BUCKET).where(close).select("node", "other")
+    return left.join(others, key).where(close).select("node", "other")
