@@ -20,13 +20,16 @@ DIMENSIONS = 8
 
 # An n-gram gets an embedding if the G-test of its presence against the label reaches this value.
 # The others keep the zero vector, since a few telling words would drown in their noise.
-LEAST_EVIDENCE = 8.0
+LEAST_EVIDENCE = 6.0
 
-STEPS, BATCH_TEXTS, LEARNING_RATE, SPARSITY = 500, 256, 0.03, 0.01
+STEPS, BATCH_TEXTS, LEARNING_RATE, SPARSITY = 500, 256, 0.03, 0.006
 
 # Telling n-grams are rare, so shares of a text's n-grams are given per mille.
 PER_MILLE = 1000
 
+# A shorter text is averaged as if padded with zero vectors, or one stray n-gram would decide it.
+LEAST_NGRAMS = 2000
+
 CHARS_AT_ONCE = 1 << 18
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -116,7 +119,7 @@ def _bag(text: str, row_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rows.append(found[found >= 0])
         n_ngrams += len(buckets)
     distinct, counts = np.unique(np.concatenate(rows), return_counts=True)
-    return distinct, counts.astype(np.float32) * (PER_MILLE / max(n_ngrams, 1))
+    return distinct, counts.astype(np.float32) * (PER_MILLE / max(n_ngrams, LEAST_NGRAMS))
 
 
 def _telling_buckets(texts: Sequence[str], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
