@@ -40,7 +40,7 @@ class Adam:
     """The optimizer of Kingma and Ba (2015), with their decay rates. Updates arrays in place."""
 
     def __init__(self, parameters: list[np.ndarray]):
-        self._state = [(values, np.zeros_like(values), np.zeros_like(values)) for values in parameters]
+        self._state = [(array, np.zeros_like(array), np.zeros_like(array)) for array in parameters]
         self._steps = 0
 
     def step(self, gradients: list[np.ndarray], rate: float) -> None:

@@ -1,12 +1,12 @@
 """Mixing a corpus to target weights when documents belong to domains only with some probability.
 
-A document with t tokens, posteriors p and the sampling rate r is expected to add r * t * p tokens to
-the domains. Rates are fitted by least squares so that these totals meet the targets, with an
+A document with t tokens, posteriors p and the sampling rate r is expected to add r * t * p tokens
+to the domains. Rates are fitted by least squares so that these totals meet the targets, with an
 accelerated projected gradient method (Beck and Teboulle, 2009). A step is one aggregation over all
 documents that returns one number per domain.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Mapping
 from functools import partial
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cloudspend.llm.corpus import texts_of
 from cloudspend.llm.domains import DomainClassifier
-from cloudspend.llm.steps import slices, stored_steps
+from cloudspend.llm.steps import map_batches, stored_steps
 from cloudspend.llm.tokenizing import as_bytes, encoder_for, share_tokenizer
 from cloudspend.storage.scratch import materialize
 
@@ -54,8 +54,9 @@ def mix(
     if min(budget_share, max_rate, *weights.values()) < 0:
         raise ValueError("weights, budget_share and max_rate must not be negative")
     tokenizer = share_tokenizer(documents.sparkSession, tokenizer_file)
-    members = texts_of(documents, "binary").mapInArrow(
-        partial(_describe_batches, classifier, tokenizer),
+    members = map_batches(
+        texts_of(documents, "binary"),
+        partial(_describe_batch, classifier, tokenizer),
         "doc_id long, n_tokens long, posteriors array<double>",
     )
     in_order = np.array([weights.get(domain, 0.0) for domain in classifier.domains], float)
@@ -99,10 +100,10 @@ def fit_rates(
         return materialize(state.select(*columns, "rate"))
 
 
-def _step(state: DataFrame, relative_excess: np.ndarray, momentum: float, max_rate: float) -> DataFrame:
+def _step(state: DataFrame, excesses: np.ndarray, momentum: float, max_rate: float) -> DataFrame:
     """Extrapolate the rates, move them against the gradient there, and project them into range."""
     rate, posteriors = F.col("rate"), F.col("posteriors")
-    gradient = sum(posteriors[place] * excess for place, excess in enumerate(relative_excess.tolist()))
+    gradient = sum(posteriors[place] * excess for place, excess in enumerate(excesses.tolist()))
     moved = rate + momentum * (rate - F.col("previous")) - gradient
     projected = F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate)))
     return state.withColumns({"rate": projected, "previous": rate})
@@ -114,13 +115,12 @@ def _expected_tokens(state: DataFrame, rate: Column, n_domains: int) -> np.ndarr
     return np.array([total or 0.0 for total in sampled.agg(*totals).first()])
 
 
-def _describe_batches(
-    classifier: DomainClassifier, tokenizer: Broadcast, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _describe_batch(
+    classifier: DomainClassifier, tokenizer: Broadcast, batch: pa.RecordBatch
+) -> pa.RecordBatch:
     encoder = encoder_for(tokenizer.value)
-    for batch in slices(batches):
-        _, bounds = encoder.encode(*as_bytes(batch["text"]))
-        posteriors = classifier.posteriors(batch["text"].to_pylist())
-        yield pa.record_batch(
-            {"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), "posteriors": list(posteriors)}
-        )
+    _, bounds = encoder.encode(*as_bytes(batch["text"]))
+    posteriors = classifier.posteriors(batch["text"].to_pylist())
+    return pa.record_batch(
+        {"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), "posteriors": list(posteriors)}
+    )

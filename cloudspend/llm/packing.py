@@ -7,7 +7,6 @@ Bin Packing", 2011).
 """
 
 import math
-from collections.abc import Iterable, Iterator
 from dataclasses import astuple, dataclass
 from functools import partial
 
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cloudspend.llm.corpus import texts_of
-from cloudspend.llm.steps import slices
+from cloudspend.llm.steps import make_importable, map_batches
 from cloudspend.llm.tokenizing import as_binaries, as_bytes, encoder_for, share_tokenizer
 from cloudspend.storage.scratch import materialize
 
@@ -58,8 +57,9 @@ def cut_into_pieces(
     rows that share one count once, other columns are ignored, and no documents give no rows.
     """
     tokenizer = share_tokenizer(documents.sparkSession, tokenizer_file)
-    return texts_of(documents).mapInArrow(
-        partial(_cut_batches, tokenizer, max_tokens, separator_id),
+    return map_batches(
+        texts_of(documents),
+        partial(_cut_batch, tokenizer, max_tokens, separator_id),
         "doc_id long, piece int, start long, length long, ids binary",
     )
 
@@ -88,12 +88,14 @@ def pack(
     )
 
     def place(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+        ties = [("doc_id", "ascending"), ("piece", "ascending")]
+        rows = rows.sort_by([("length", "descending"), *ties])
         sequences, offsets = best_fit(rows["length"].to_numpy(), capacity, rule, weights)
         sequence_ids = sequences * n_shards + rows["shard"].to_numpy()
         columns = [rows["doc_id"], rows["piece"], sequence_ids, offsets]
         return pa.table(columns, ["doc_id", "piece", "sequence_id", "offset"])
 
+    make_importable(pieces.sparkSession)
     places = lengths.groupBy("shard").applyInArrow(
         place, "doc_id long, piece long, sequence_id long, offset long"
     )
@@ -123,25 +125,24 @@ def best_fit(
     return sequences, offsets
 
 
-def _cut_batches(
-    tokenizer: Broadcast, max_tokens: int, separator_id: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _cut_batch(
+    tokenizer: Broadcast, max_tokens: int, separator_id: int, batch: pa.RecordBatch
+) -> pa.RecordBatch:
     encoder = encoder_for(tokenizer.value)
-    for batch in slices(batches):
-        ids, bounds = encoder.encode(*as_bytes(batch["text"]))
-        ids, n_ids = np.insert(ids, bounds[1:], separator_id), np.diff(bounds) + 1
-        n_pieces = -(-n_ids // max_tokens)
-        document = np.repeat(np.arange(batch.num_rows), n_pieces)
-        piece = np.arange(len(document)) - (np.cumsum(n_pieces) - n_pieces)[document]
-        end = n_ids[document] - (n_pieces[document] - 1 - piece) * max_tokens
-        start = np.maximum(end - max_tokens, 0)
-        piece_bounds = np.concatenate([[0], np.cumsum(end - start)])
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(document),
-                "piece": piece.astype(np.int32),
-                "start": start,
-                "length": end - start,
-                "ids": as_binaries(ids, piece_bounds).cast(pa.binary()),
-            }
-        )
+    ids, bounds = encoder.encode(*as_bytes(batch["text"]))
+    ids, n_ids = np.insert(ids, bounds[1:], separator_id), np.diff(bounds) + 1
+    n_pieces = -(-n_ids // max_tokens)
+    document = np.repeat(np.arange(batch.num_rows), n_pieces)
+    piece = np.arange(len(document)) - (np.cumsum(n_pieces) - n_pieces)[document]
+    end = n_ids[document] - (n_pieces[document] - 1 - piece) * max_tokens
+    start = np.maximum(end - max_tokens, 0)
+    piece_bounds = np.concatenate([[0], np.cumsum(end - start)])
+    return pa.record_batch(
+        {
+            "doc_id": batch["doc_id"].take(document),
+            "piece": piece.astype(np.int32),
+            "start": start,
+            "length": end - start,
+            "ids": as_binaries(ids, piece_bounds).cast(pa.binary()),
+        }
+    )

@@ -47,17 +47,13 @@ def with_shared_anchors(
     anchors = stage(
         by_document.select("doc_id", F.inline(F.arrays_zip("core", "anchor", "first", "last")))
     )
-    in_order = F.sort_array(F.collect_list(F.struct("first", "last", "anchor")))
-    shared = with_repeated_key(anchors, ["core"], stage).groupBy("doc_id").agg(in_order.alias("all"))
-    lists = shared.select("doc_id", "all.anchor", "all.first", "all.last")
-    return texts.join(stage(lists.toDF("doc_id", "anchors", "firsts", "lasts")), "doc_id")
+    shared = with_repeated_key(anchors, ["core"], stage)
+    return texts.join(stage(_lists_by_document(shared, "first", "last", "anchor")), "doc_id")
 
 
 def with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
     """Every text with the ``starts`` and ``ends`` of its spans, ordered by start; null if none."""
-    in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
-    lists = spans.groupBy("doc_id").agg(in_order.alias("all")).select("doc_id", "all.start", "all.end")
-    return texts.join(lists.toDF("doc_id", "starts", "ends"), "doc_id", "left")
+    return texts.join(_lists_by_document(spans, "start", "end"), "doc_id", "left")
 
 
 def merged(starts: Sequence[int] | None, ends: Sequence[int] | None) -> list[Span]:
@@ -98,7 +94,15 @@ def _over_windows(values: np.ndarray, width: int, combine: Callable) -> np.ndarr
     return values
 
 
-def _anchors(symbols_of: Symbols, window: int, core: int, doc_id: int, text: bytes) -> Iterator[tuple]:
+def _lists_by_document(rows: DataFrame, *columns: str) -> DataFrame:
+    """An array per column, in the order of the columns. None is longer than its document."""
+    in_order = F.sort_array(F.collect_list(F.struct(*columns)))
+    return rows.groupBy("doc_id").agg(*(in_order[name].alias(f"{name}s") for name in columns))
+
+
+def _anchors(
+    symbols_of: Symbols, window: int, core: int, doc_id: int, text: bytes
+) -> Iterator[tuple]:
     all_symbols = symbols_of(text)
     for origin in range(0, len(all_symbols) - window + 1, WINDOWS_AT_ONCE):
         symbols = all_symbols[origin : origin + WINDOWS_AT_ONCE + window - 1]

@@ -1,7 +1,10 @@
 """Steps that several operators are built from: stored results, repeated keys, Python on batches."""
 
+import os
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from itertools import chain
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +19,8 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 # Python works on about this much input at a time, however large Spark's Arrow batches are.
 SLICE_BYTES = 2 << 20
 
+RowSource = Callable[..., Iterable[tuple]]
+
 
 @contextmanager
 def stored_steps(spark: SparkSession) -> Iterator[Stage]:
@@ -24,13 +29,19 @@ def stored_steps(spark: SparkSession) -> Iterator[Stage]:
     A stored step no longer needs its shuffle files, so Spark is told to free them at once. A job
     then needs the disk of its largest step, and not that of all steps together.
     """
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    with setting(spark, SHUFFLE_CLEANUP_SETTING, True), staging(spark) as stage:
+        yield stage
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: bool | int) -> Iterator[None]:
+    """Change a session setting until the ``with`` block ends."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
     try:
-        with staging(spark) as stage:
-            yield stage
+        yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        spark.conf.set(key, before)
 
 
 def with_repeated_key(rows: DataFrame, key: list[str], stage: Stage) -> DataFrame:
@@ -53,15 +64,45 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch
 
 
-def flat_map(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """The Arrow batch that ``function`` returns for each slice of the rows."""
+    make_importable(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: map(function, slices(batches)), schema)
+
+
+def flat_map(rows: DataFrame, function: RowSource, schema: str) -> DataFrame:
     """The tuples that ``function`` yields for each row's values, exchanged in Arrow batches."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            values = zip(*(column.to_pylist() for column in batch.columns))
-            results = [result for row in values for result in function(*row)]
-            if results:
-                yield pa.record_batch(list(zip(*results)), schema=arrow_schema)
+    def row_by_row(*columns: list) -> Iterator[tuple]:
+        return chain.from_iterable(map(function, *columns))
+
+    return map_batches(rows, _on_columns(row_by_row, schema), schema)
+
+
+def map_partitions(rows: DataFrame, function: RowSource, schema: str) -> DataFrame:
+    """The tuples that ``function`` yields for the columns of each partition that has rows."""
+    on_columns = _on_columns(function, schema)
+
+    def on_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            yield on_columns(pa.Table.from_batches(batches))
+
+    make_importable(rows.sparkSession)
+    return rows.mapInArrow(on_partition, schema)
+
+
+def make_importable(spark: SparkSession) -> None:
+    """Let Python workers look for this package where it lies here, as they must in a checkout."""
+    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
+    known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*known, root]))
+
+
+def _on_columns(function: RowSource, schema: str) -> Callable:
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(table: pa.RecordBatch | pa.Table) -> pa.RecordBatch:
+        results = function(*(column.to_pylist() for column in table.columns))
+        return pa.record_batch(list(zip(*results)) or [[]] * len(fields), schema=fields)
 
-    return rows.mapInArrow(apply, schema)
+    return apply

@@ -45,7 +45,8 @@ def remove_repeated_words(documents: DataFrame, window: int = WINDOW_WORDS) -> D
     with stored_steps(documents.sparkSession) as stage:
         suspects = repeats.with_shared_anchors(texts, _word_hashes, window, window // 3 + 1, stage)
         schema = "doc_id long, origin int, words string, nodes array<long>"
-        walks = stage(flat_map(suspects.drop("anchors"), partial(_walks, _word_hashes, window), schema))
+        find_walks = partial(_walks, _word_hashes, window)
+        walks = stage(flat_map(suspects.drop("anchors"), find_walks, schema))
         paths = stage(_compacted(walks, stage(_junctions(walks))))
         spelled = stage(_spelled_out(with_repeated_key(paths, _PATH, stage), walks, window))
         spans = materialize(with_repeated_key(spelled, ["digest"], stage).drop("digest"))
@@ -103,15 +104,15 @@ def _spelled_out(paths: DataFrame, walks: DataFrame, window: int) -> DataFrame:
     def spell(path: Column) -> Column:
         start, n_words = F.col("origin") + path.step, path.n_edges + window - 1
         passage = F.array_join(F.slice("words", path.step + 1, n_words), " ")
-        digest = F.unhex(F.sha2(passage, 256))
-        return F.struct(start.alias("start"), (start + n_words).alias("end"), digest.alias("digest"))
+        digest = F.unhex(F.sha2(passage, 256)).alias("digest")
+        return F.struct(start.alias("start"), (start + n_words).alias("end"), digest)
 
     by_walk = paths.groupBy(*_WALK).agg(F.collect_list(F.struct("step", "n_edges")).alias("paths"))
     worded = walks.join(by_walk, _WALK).withColumn("words", F.split("words", " "))
     return worded.select("doc_id", F.inline(F.transform("paths", spell)))
 
 
-def _cut(doc_id: int, text: bytes, starts: list[int] | None, ends: list[int] | None) -> Iterator[tuple]:
+def _cut(doc_id: int, text: bytes, starts: list | None, ends: list | None) -> Iterator[tuple]:
     words, removed = text.split(), repeats.merged(starts, ends)
     kept = chain.from_iterable(words[part] for part in repeats.between(removed, len(words)))
     yield doc_id, len(words), removed, b" ".join(kept)

@@ -10,17 +10,16 @@ several buckets, so windows at a bucket's boundary are compared across it in two
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cloudspend.llm import repeats
 from cloudspend.llm.corpus import texts_of
-from cloudspend.llm.steps import flat_map, stored_steps, with_repeated_key
+from cloudspend.llm.steps import flat_map, map_partitions, stored_steps, with_repeated_key
 from cloudspend.llm.suffix_sorting import compare_windows
 from cloudspend.storage.scratch import materialize
 
@@ -30,9 +29,8 @@ BUCKET_SUFFIXES = 20_000
 # A task folds copies before the shuffle, among so many contexts at a time.
 REMEMBERED_CONTEXTS = 50_000
 
-# A step's row is a repeated span (start, end), or a suffix (anchor, ahead, behind) still to compare.
+# A step's row is a repeated span (start, end), or a suffix (anchor, ahead, behind) to compare.
 _SCHEMA = "doc_id long, start long, end long, anchor long, ahead binary, behind binary"
-_TYPES = [*[pa.int64()] * 4, pa.binary(), pa.binary()]
 
 
 def remove_repeated_bytes(
@@ -41,8 +39,8 @@ def remove_repeated_bytes(
     """Remove every byte in a string of ``window`` UTF-8 bytes that also starts anywhere else.
 
     All occurrences go, also those within one document and those that overlap; none reaches across
-    documents. Returns ``doc_id``, ``n_bytes``, the maximal ``removed`` runs, and the ``kept`` bytes,
-    which are binary because a run may end inside a character.
+    documents. Returns ``doc_id``, ``n_bytes``, the maximal ``removed`` runs, and the ``kept``
+    bytes, which are binary because a run may end inside a character.
 
     Null and empty texts have no bytes, texts shorter than a window stay, and long texts count
     whole. Rows without an id are left out, rows that share one are one document and no repeat,
@@ -59,7 +57,7 @@ def remove_repeated_bytes(
             n_buckets = max(1, math.ceil(suffixes.count() / bucket_suffixes))
             buckets = suffixes.repartitionByRange(n_buckets, "ahead", "doc_id", "anchor")
             compare = partial(_compare_bucket, window, core, backwards)
-            steps.append(stage(buckets.mapInArrow(compare, _SCHEMA)))
+            steps.append(stage(map_partitions(buckets, compare, _SCHEMA)))
         schema = "doc_id long, start long, end long, content binary"
         windows = stage(flat_map(_suffixes_of(steps[-1]), partial(_windows, window), schema))
         steps.append(with_repeated_key(windows, ["content"], stage))
@@ -80,7 +78,7 @@ class _SuffixCutter:
     unreported: dict[bytes, list[tuple]] = field(default_factory=dict)
 
     def __call__(
-        self, doc_id: int, text: bytes, anchors: list[int], firsts: list[int], lasts: list[int]
+        self, doc_id: int, text: bytes, firsts: list[int], lasts: list[int], anchors: list[int]
     ) -> Iterator[tuple]:
         for anchor, start, last in zip(anchors, firsts, lasts):
             end = last + self.window
@@ -95,26 +93,19 @@ class _SuffixCutter:
             yield _suffix(doc_id, anchor, text[anchor:end], text[start:anchor][::-1])
 
 
-def _compare_bucket(
-    window: int, core: int, backwards: bool, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _compare_bucket(window: int, core: int, backwards: bool, *columns: list) -> Iterator[tuple]:
     """Report a bucket's repeats, and turn its boundary suffixes around for the next step."""
-    if not (batches := list(batches)):
-        return
-    doc_ids, anchors, ahead, behind = pa.Table.from_batches(batches).to_pydict().values()
+    doc_ids, anchors, ahead, behind = columns
     repeated, at_boundary = compare_windows(ahead, behind, window)
-    rows = []
     # The windows of a suffix all hold its core, so any of them together cover a single span.
     for suffix, least, most in _ranges(repeated):
         if backwards:
             least, most = window - core - most, window - core - least
-        rows.append(_span(doc_ids[suffix], anchors[suffix] - most, anchors[suffix] - least + window))
+        yield _span(doc_ids[suffix], anchors[suffix] - most, anchors[suffix] - least + window)
     for suffix, least, most in _ranges(at_boundary):
         turned_ahead = ahead[suffix][:core][::-1] + behind[suffix][:most]
         turned_behind = ahead[suffix][core : window - least]
-        rows.append(_suffix(doc_ids[suffix], anchors[suffix], turned_ahead, turned_behind))
-    names = [column.split()[0] for column in _SCHEMA.split(",")]
-    yield pa.record_batch(list(zip(*rows)), schema=pa.schema(zip(names, _TYPES)))
+        yield _suffix(doc_ids[suffix], anchors[suffix], turned_ahead, turned_behind)
 
 
 def _ranges(marks: np.ndarray) -> Iterator[tuple[int, int, int]]:
@@ -131,7 +122,7 @@ def _windows(window: int, doc_id: int, anchor: int, ahead: bytes, behind: bytes)
         yield doc_id, origin + start, origin + start + window, context[start : start + window]
 
 
-def _cut(doc_id: int, text: bytes, starts: list[int] | None, ends: list[int] | None) -> Iterator[tuple]:
+def _cut(doc_id: int, text: bytes, starts: list | None, ends: list | None) -> Iterator[tuple]:
     removed = repeats.merged(starts, ends)
     kept = b"".join(text[part] for part in repeats.between(removed, len(text)))
     yield doc_id, len(text), removed, kept

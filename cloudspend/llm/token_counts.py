@@ -5,7 +5,6 @@ boundaries. So each document is encoded once and whole, the character spans of i
 joined to those of its sections, and a rule allocates the tokens that cross a boundary.
 """
 
-from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -15,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloudspend.llm.corpus import one_row_per_id
-from cloudspend.llm.steps import slices
+from cloudspend.llm.steps import map_batches
 from cloudspend.llm.tokenizing import as_bytes, encoder_for, share_tokenizer
 
 # A crossing token goes to the section with most of its characters (of equals, the first), to the
@@ -50,23 +49,22 @@ def count_tokens(
     ``n_tokens``, which add up to ``document_tokens``, and ``n_crossing``, the tokens that it shares
     with other sections. A null section is empty, and a document without sections has one empty
     one. Long texts are encoded whole. Rows without an id are left out, rows that share one count
-    once, other columns are ignored, and no documents give no rows. Nothing is shuffled.
+    once, other columns are ignored, and no documents give no rows. No text is shuffled.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}, not {rule!r}")
     filled = F.transform(sections, lambda section: F.coalesce(section, F.lit("")))
     divided = documents.select(F.col("doc_id").cast("long"), filled.alias("parts"))
     at_least_one = F.when(F.size("parts") > 0, F.col("parts")).otherwise(F.lit([""]))
+    unique = one_row_per_id(divided.withColumn("parts", at_least_one), "parts")
     tokenizer = share_tokenizer(documents.sparkSession, tokenizer_file)
-    return one_row_per_id(divided.withColumn("parts", at_least_one), "parts").mapInArrow(
-        partial(_count_batches, tokenizer, rule), SCHEMA
-    )
+    return map_batches(unique, partial(_count_batch, tokenizer, rule), SCHEMA)
 
 
 def allocate(
     starts: np.ndarray, ends: np.ndarray, section_bounds: np.ndarray, rule: str
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Join token spans to the sections between the bounds; gives their tokens and crossing tokens."""
+    """Join token spans to the sections between the bounds, and count all and crossing tokens."""
     n_sections = len(section_bounds) - 1
     first = np.searchsorted(section_bounds, starts, "right") - 1
     crosses = ends > section_bounds[first + 1]
@@ -90,33 +88,30 @@ def allocate(
     return (inside + allocated).astype(float), np.bincount(section[overlap > 0], None, n_sections)
 
 
-def _count_batches(
-    tokenizer: Broadcast, rule: str, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _count_batch(tokenizer: Broadcast, rule: str, batch: pa.RecordBatch) -> pa.RecordBatch:
     """Lays the documents of a batch end to end, so that one interval join serves them all."""
     encoder = encoder_for(tokenizer.value)
-    for batch in slices(batches):
-        data, section_bytes = as_bytes(batch["parts"].flatten())
-        n_sections = batch["parts"].value_lengths().to_numpy()
-        first_section = np.concatenate([[0], np.cumsum(n_sections)])
-        ids, document_tokens = encoder.encode(data, section_bytes[first_section])
-
-        # A token that holds only some bytes of a character spans the whole character.
-        chars_before = np.concatenate([[0], np.cumsum(data & 0xC0 != 0x80)])
-        token_bytes, bounds = encoder.byte_bounds(ids), chars_before[section_bytes]
-        starts, ends = chars_before[token_bytes[:-1] + 1] - 1, chars_before[token_bytes[1:]]
-        n_tokens, n_crossing = allocate(starts, ends, bounds, rule)
-
-        document = np.repeat(np.arange(batch.num_rows), n_sections)
-        origin = bounds[first_section[document]]
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(document),
-                "section": np.arange(len(document)) - first_section[document],
-                "start": bounds[:-1] - origin,
-                "end": bounds[1:] - origin,
-                "n_tokens": n_tokens,
-                "n_crossing": n_crossing,
-                "document_tokens": np.diff(document_tokens)[document],
-            }
-        )
+    data, section_bytes = as_bytes(batch["parts"].flatten())
+    n_sections = batch["parts"].value_lengths().to_numpy()
+    first_section = np.concatenate([[0], np.cumsum(n_sections)])
+    ids, document_tokens = encoder.encode(data, section_bytes[first_section])
+
+    # A token that holds only some bytes of a character spans the whole character.
+    chars_before = np.concatenate([[0], np.cumsum(data & 0xC0 != 0x80)])
+    token_bytes, bounds = encoder.byte_bounds(ids), chars_before[section_bytes]
+    starts, ends = chars_before[token_bytes[:-1] + 1] - 1, chars_before[token_bytes[1:]]
+    n_tokens, n_crossing = allocate(starts, ends, bounds, rule)
+
+    document = np.repeat(np.arange(batch.num_rows), n_sections)
+    origin = bounds[first_section[document]]
+    return pa.record_batch(
+        {
+            "doc_id": batch["doc_id"].take(document),
+            "section": np.arange(len(document)) - first_section[document],
+            "start": bounds[:-1] - origin,
+            "end": bounds[1:] - origin,
+            "n_tokens": n_tokens,
+            "n_crossing": n_crossing,
+            "document_tokens": np.diff(document_tokens)[document],
+        }
+    )

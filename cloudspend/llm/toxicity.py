@@ -30,12 +30,14 @@ def fit_toxicity(
     return subword_bag.train(texts, marks)
 
 
-def score_toxicity(documents: DataFrame, model: SubwordBag, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    documents: DataFrame, model: SubwordBag, threshold: float = THRESHOLD
+) -> DataFrame:
     """Each document's ``score`` from 0 to 1, and ``predicted``: 1 if it reaches the threshold.
 
     Null and empty texts get the score of a text without any telling word. Long texts count whole,
     and equal texts get equal scores. Rows without an id are left out, rows that share one count
-    once, other columns are ignored, and no documents give no rows. Nothing is shuffled.
+    once, other columns are ignored, and no documents give no rows. No text is shuffled.
     """
     # The number of hash buckets bounds the model's size.
     shared = documents.sparkSession.sparkContext.broadcast(model)

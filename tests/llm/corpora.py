@@ -22,7 +22,8 @@ CLASHING_COLUMNS = (
 
 def prose(seed: int, n_words: int, letters: str = "abcdefghijklmnop") -> str:
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(letters, k=chance.randint(2, 7))) for _ in range(n_words))
+    words = ("".join(chance.choices(letters, k=chance.randint(2, 7))) for _ in range(n_words))
+    return " ".join(words)
 
 
 ODD_TEXTS = [

@@ -37,7 +37,7 @@ def test_no_documents(spark):
 
 
 @pytest.mark.parametrize("run_bits", [1, exact_dedup.RUN_BITS])
-def test_prefixes_swapped_blocks_and_a_hot_text_however_hashes_collide(spark, monkeypatch, run_bits):
+def test_prefixes_swaps_and_a_hot_text_however_hashes_collide(spark, monkeypatch, run_bits):
     monkeypatch.setattr(exact_dedup, "RUN_BITS", run_bits)
     chance = random.Random(0)
     texts = ["".join(chance.choices("a😀", k=chance.randrange(11))) for _ in range(2000)]

@@ -27,7 +27,8 @@ def test_the_first_signature_names_the_terms_within_the_band(spark, sample_dir,
     texts = texts_in(sample_dir)
     terms = {doc_id: set(regex.findall(TERM, text.lower())) for doc_id, text in texts.items()}
     counts = Counter(term for own in terms.values() for term in own)
-    in_band = {term for term, n in counts.items() if IDF_BAND[0] <= log(len(texts) / n) <= IDF_BAND[1]}
+    low, high = IDF_BAND
+    in_band = {term for term, count in counts.items() if low <= log(len(texts) / count) <= high}
 
     documents = read_documents(spark, sample_dir)
     lexicon = build_lexicon(documents)
@@ -71,7 +72,8 @@ def test_a_large_lexicon_is_not_broadcast_and_gives_the_same(spark, settings, mo
 def test_odd_rows(spark):
     documents = corpus(spark, ODD_ROWS)
     signed, own = signatures(documents, build_lexicon(documents, EVERY_TERM)), F.col("signatures")
-    rows = by_id(signed.select("doc_id", as_text(own).alias("text"), likeness(own, own).alias("alike")))
+    shown = signed.select("doc_id", as_text(own).alias("text"), likeness(own, own).alias("alike"))
+    rows = by_id(shown)
     assert partition({doc_id: row.text for doc_id, row in rows.items()}) == partition(
         {doc_id: frozenset(regex.findall(TERM, text)) for doc_id, text in ODD_DOCUMENTS.items()}
     )

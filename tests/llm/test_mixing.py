@@ -53,7 +53,8 @@ def test_a_rare_domain_is_repeated_and_copies_follow_the_rates(two_alphabets, to
 
 def test_the_query_meets_the_recipe(spark, sample_dir, tokenizer):
     rows = queries.domain_mixture(spark, sample_dir).collect()
-    weights = np.array([recipe.DOMAIN_WEIGHTS[name] for name in sorted({row.domain for row in rows})])
+    domains = sorted({row.domain for row in rows})
+    weights = np.array([recipe.DOMAIN_WEIGHTS[domain] for domain in domains])
     shares = expected_tokens(rows) / (recipe.BUDGET_SHARE * sum(row.n_tokens for row in rows))
     assert shares == pytest.approx(weights / weights.sum(), abs=0.001)
 

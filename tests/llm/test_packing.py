@@ -41,7 +41,8 @@ def test_the_query_packs_every_token_into_nearly_the_fewest_sequences(spark, sam
     rows = sorted(queries.packed_sequences(spark, sample_dir).collect())
     expected = pieces_of(texts_in(sample_dir), tokenizer)
     assert [row[:5] for row in rows] == [(*piece[:4], zlib.crc32(piece[4])) for piece in expected]
-    sequences = sequences_in([(row.sequence_id, row.offset, row.length) for row in rows], Capacity())
+    places = [(row.sequence_id, row.offset, row.length) for row in rows]
+    sequences = sequences_in(places, Capacity())
     assert len(sequences) <= 1.005 * math.ceil(sum(map(sum, sequences)) / 2048)
 
 

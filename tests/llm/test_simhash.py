@@ -50,7 +50,8 @@ def test_no_documents(spark):
 @pytest.mark.parametrize("max_distance, bucket_rows", [(0, 1), (2, 8), (3, 64)])
 def test_splitting_crowded_buckets_loses_no_pair(spark, max_distance, bucket_rows):
     chance = random.Random(0)
-    flips = {sum(1 << bit for bit in chance.sample(range(64), chance.randrange(4))) for _ in range(400)}
+    flipped_bits = (chance.sample(range(64), chance.randrange(4)) for _ in range(400))
+    flips = {sum(1 << bit for bit in bits) for bits in flipped_bits}
     prints = [(0x0123456789ABCDEF ^ flip) - 2**63 for flip in flips]
     nodes = spark.createDataFrame(enumerate(prints), "node long, fingerprint long")
     with stored_steps(spark) as stage:

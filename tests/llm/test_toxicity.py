@@ -27,7 +27,8 @@ def model(spark):
 
 def test_the_query_finds_held_out_toxic_documents(spark, sample_dir):
     data_dir = str(Path(sample_dir).with_name("sf0.1"))
-    rows = queries.toxicity_scores(spark, data_dir).join(read_labels(spark, data_dir), "doc_id").collect()
+    scores = queries.toxicity_scores(spark, data_dir)
+    rows = scores.join(read_labels(spark, data_dir), "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     held_out = [row for row in rows if row.held_out]
     assert np.mean([row.predicted for row in held_out if row.toxic]) > 0.9
@@ -57,7 +58,8 @@ def test_odd_rows(spark, model):
     rows = by_id(score_toxicity(corpus(spark, [*ODD_ROWS, (200, INSULT)]), model))
     assert rows.pop(200).predicted == 1
     assert {doc_id: row[1:] for doc_id, row in rows.items()} == {
-        doc_id: (pytest.approx(model.probability(text)), 0) for doc_id, text in ODD_DOCUMENTS.items()
+        doc_id: (pytest.approx(model.probability(text)), 0)
+        for doc_id, text in ODD_DOCUMENTS.items()
     }
 
 
@@ -73,7 +75,7 @@ def test_no_documents(spark, model):
 
 def test_the_training_sample_keeps_its_bounds_and_counts_copies_once(spark):
     texts = texts_of(corpus(spark, [(n, f"{n % 50:010}") for n in range(200)]))
-    labels = spark.createDataFrame([(n, int(n >= 150)) for n in range(200)], "doc_id long, label int")
+    labels = spark.range(200).selectExpr("id AS doc_id", "int(id >= 150) AS label")
     every_text, marks = training_sample(texts, labels, 100, 10_000)
     assert len(set(every_text)) == len(every_text) == sum(marks) == 50
     assert training_sample(texts, labels, 20, 10_000)[0] == every_text[:20]
