@@ -8,8 +8,11 @@ from cloudspend.operators.spans import value_spans
 from cloudspend.schemas import ENTRY, REGISTRY_VERSIONS
 from cloudspend.storage.scratch import materialize
 
-# Roles are read as variants, because a string type would turn numbers and objects into text.
-DOCUMENT_TYPE = "map<string, map<string, variant>>"
+# Members are read as text, since their type matters only for the last of a repeated key. To tell
+# a string from other JSON then, a mark is put at the start of every string in the document.
+MEMBERS_TYPE = "map<string, string>"
+STRING_MARK = "="
+JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -30,22 +33,30 @@ def with_entries(versions: DataFrame) -> DataFrame:
     repeated key the last counts.
     """
 
+    def opened(member: Column) -> Column:
+        json_object = F.when(member["value"].startswith("{"), member["value"])
+        accounts = F.from_json(json_object, MEMBERS_TYPE)
+        return F.struct(_text_or_null(member["key"]).alias("ou"), accounts.alias("accounts"))
+
     def entries_of(unit: Column) -> Column:
         return F.transform(
-            last_members(unit["value"]),
+            last_members(unit["accounts"]),
             lambda account: F.struct(
-                unit["key"].alias("ou"),
-                account["key"].alias("account_id"),
+                unit["ou"],
+                _text_or_null(account["key"]).alias("account_id"),
                 _text_or_null(account["value"]).alias("role_arn"),
             ),
         )
 
     all_roles_are_text = F.forall("entries", lambda entry: entry["role_arn"].isNotNull())
+    marked = F.regexp_replace("role_map", JSON_STRING, f'"{STRING_MARK}$1')
+    units = F.transform(last_members(F.col("document")), opened)
     return (
-        with_document(versions, "document", F.col("role_map"), DOCUMENT_TYPE)
-        .withColumn("entries", F.flatten(F.transform(last_members(F.col("document")), entries_of)))
+        versions.withColumn("marked", marked)
+        .transform(with_document, "document", F.col("marked"), MEMBERS_TYPE)
+        .withColumn("entries", F.flatten(F.transform(units, entries_of)))
         .withColumn("entries", F.when(all_roles_are_text, F.col("entries")))
-        .drop("document")
+        .drop("marked", "document")
     )
 
 
@@ -108,5 +119,5 @@ def membership_spans(versions: DataFrame) -> DataFrame:
     return spans.where("listed").select(*member, "valid_from", "valid_to")
 
 
-def _text_or_null(variant: Column) -> Column:
-    return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
+def _text_or_null(marked: Column) -> Column:
+    return F.when(marked.startswith(STRING_MARK), F.substr(marked, F.lit(2)))

@@ -30,6 +30,12 @@ def test_the_last_of_a_repeated_key_counts(spark):
     ]
 
 
+def test_only_the_last_of_a_repeated_ou_must_be_an_object(spark):
+    mended, spoiled = '{"a": 5, "a": {"1": "\\"{r"}}', '{"a": {"1": "r"}, "a": 5}'
+    assert values(registered_accounts(versions(spark, mended))) == [("a", "1", '"{r')]
+    assert values(registered_accounts(versions(spark, spoiled))) == []
+
+
 def test_only_objects_of_objects_of_strings_are_well_formed(spark):
     read = with_entries(versions(spark, "{}", '{"a": {}}', *BAD_DOCUMENTS))
     assert values(read.where("entries IS NOT NULL"), "role_map") == ['{"a": {}}', "{}"]
