@@ -5,6 +5,7 @@ saved once, as ``plans.ingest.pull_to_folder`` does, and everything else must re
 """
 
 import json
+import random
 import sys
 import time
 from collections.abc import Callable, Iterator
@@ -35,7 +36,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @dataclass(frozen=True)
 class Retry:
-    """How often a request is tried. The pause between two attempts doubles each time."""
+    """How often a request is tried, unless it fails with a ``PermissionError`` or ``ValueError``.
+
+    The pause between two attempts doubles each time, give or take a half, so that tasks which were
+    throttled together do not return together.
+    """
 
     attempts: int = 3
     first_pause_seconds: float = 1.0
@@ -117,10 +122,11 @@ def _retrying(connect: Connect, request: dict, retry: Retry) -> Fetch:
             try:
                 connection = connection or connect(request["account_id"], request["role_arn"])
                 return connection(start, end, token)
-            except Exception:
+            except Exception as failure:
                 connection = None
-                if attempt >= retry.attempts:
+                if attempt >= retry.attempts or isinstance(failure, (PermissionError, ValueError)):
                     raise
-                time.sleep(retry.first_pause_seconds * 2 ** (attempt - 1))
+                pause = retry.first_pause_seconds * 2 ** (attempt - 1)
+                time.sleep(pause * random.SystemRandom().uniform(0.5, 1.5))
 
     return fetch

@@ -1,6 +1,10 @@
 """The connection to the real cost service, through the optional boto3 package."""
 
 import json
+import sys
+from collections.abc import Callable
+
+from pyspark import cloudpickle
 
 from cloudspend.schemas import DIMENSIONS
 from cloudspend.sources.pages import METRIC
@@ -15,6 +19,16 @@ REQUESTED_GRAIN = {
     "GroupBy": [{"Type": "DIMENSION", "Key": dimension.upper()} for dimension in DIMENSIONS],
 }
 
+# The service's error codes that no retry can mend, and what is raised for them.
+PERMANENT_ERRORS = {
+    "AccessDenied": PermissionError,
+    "AccessDeniedException": PermissionError,
+    "ValidationError": ValueError,
+    "ValidationException": ValueError,
+}
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def assume_role(external_id: str | None = None) -> Connect:
     """Connect to each account by assuming its role with the executor's own credentials."""
@@ -26,17 +40,27 @@ def assume_role(external_id: str | None = None) -> Connect:
         except ImportError as missing:
             raise RuntimeError("pulling costs needs boto3 on the executors") from missing
 
-        grant = boto3.Session(region_name=SERVICE_REGION).client("sts").assume_role(
-            RoleArn=role_arn, RoleSessionName=f"cloudspend-{account_id}", **trust
-        )["Credentials"]
+        tokens = boto3.Session(region_name=SERVICE_REGION).client("sts")
+        role = {"RoleArn": role_arn, "RoleSessionName": f"cloudspend-{account_id}", **trust}
+        grant = _call(tokens.assume_role, role)["Credentials"]
         keys = (grant["AccessKeyId"], grant["SecretAccessKey"], grant["SessionToken"])
         costs = boto3.Session(*keys, region_name=SERVICE_REGION).client("ce")
 
         def fetch(start: str, end: str, token: str | None) -> str:
             request = REQUESTED_GRAIN | {"TimePeriod": {"Start": start, "End": end}}
             request |= {"NextPageToken": token} if token else {}
-            return json.dumps(costs.get_cost_and_usage(**request), default=str)
+            return json.dumps(_call(costs.get_cost_and_usage, request), default=str)
 
         return fetch
 
     return connect
+
+
+def _call(operation: Callable[..., dict], arguments: dict) -> dict:
+    try:
+        return operation(**arguments)
+    except Exception as failure:
+        code = (getattr(failure, "response", None) or {}).get("Error", {}).get("Code")
+        if code in PERMANENT_ERRORS:
+            raise PERMANENT_ERRORS[code](str(failure)) from failure
+        raise

@@ -5,6 +5,7 @@ import sys
 from datetime import date
 from unittest import mock
 
+import pytest
 from pyspark.sql import functions as F
 
 from cloudspend.periods import DateWindow
@@ -69,6 +70,22 @@ def test_each_account_is_paged_to_its_own_end(spark, tmp_path):
     ]
 
 
+def test_denied_access_is_not_tried_again(spark, tmp_path):
+    answers = {ANN: {None: [PermissionError("denied"), body(group())]}}
+    saved = pull(tmp_path, registry(spark, shop=[ANN]), answers)
+    assert values(saved, "error") == ["PermissionError: denied"]
+
+
+@pytest.mark.parametrize("code, raised", [("AccessDenied", PermissionError), ("Busy", KeyError)])
+def test_the_sdk_tells_permanent_errors_from_others(monkeypatch, code, raised):
+    sdk, failure = mock.Mock(), KeyError(code)
+    failure.response = {"Error": {"Code": code}}
+    sdk.Session.return_value.client.return_value.assume_role.side_effect = failure
+    monkeypatch.setitem(sys.modules, "boto3", sdk)
+    with pytest.raises(raised, match=code):
+        assume_role()(ANN, "some role")
+
+
 def test_a_long_fetch_is_pulled_once_for_all_its_ous(spark, tmp_path):
     tokens = [None, *map(str, range(1, 200)), None]
     chain = {tokens[n]: [body(group(str(n)), token=tokens[n + 1])] for n in range(200)}
