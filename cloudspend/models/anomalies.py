@@ -49,8 +49,8 @@ def explained_incidents(
 
     An incident is an unbroken run of days on which a series' cost exceeds what was expected by
     ``threshold`` times its usual noise and by ``least_excess``. ``cause_share`` is a value's part
-    of all increases in its dimension: near 1, that value alone explains the incident. ``silver``
-    is read twice.
+    of all increases in its dimension: near 1, that value alone explains the incident. If no value
+    rose, the incident has one row without a cause. ``silver`` is read twice.
     """
     if threshold <= 0 or least_excess <= 0:
         raise ValueError("the threshold and the least excess must be above 0")
@@ -62,7 +62,7 @@ def explained_incidents(
         F.sum("expected").alias("expected_cost"),
         F.max("score").alias("peak_score"),
     )
-    return join_on(incidents, _leading_causes(costs, days, causes), INCIDENT)
+    return join_on(incidents, _leading_causes(costs, days, causes), INCIDENT, "left")
 
 
 def _once_per_scope(silver: DataFrame) -> DataFrame:
@@ -136,25 +136,31 @@ def _with_median(
 def _leading_causes(costs: DataFrame, unusual_days: DataFrame, causes: int) -> DataFrame:
     """Compare each dimension value's cost in an incident with the same weekdays before it.
 
-    A cost day counts for its own incident and against those of the next weeks, so no cost joins
-    more than COMPARED_WEEKS + 1 rows.
+    Its usual cost is the median of those weeks, which an earlier incident does not raise. A cost
+    day counts for its own incident and against those of the next weeks, so no cost joins more than
+    COMPARED_WEEKS + 1 rows.
     """
     weeks_back = F.col("weeks_back")
-    weighted_days = unusual_days.withColumn(
+    compared_days = unusual_days.withColumn(
         "weeks_back", F.explode(F.sequence(F.lit(0), F.lit(COMPARED_WEEKS)))
     ).select(
         *INCIDENT,
         F.date_sub("cost_date", 7 * weeks_back).alias("time_period_start"),
-        F.when(weeks_back == 0, 1.0).otherwise(-1 / COMPARED_WEEKS).alias("weight"),
+        weeks_back,
     )
+    own_cost, *earlier_costs = (
+        or_zero(F.sum(F.when(weeks_back == week, F.col("cost"))))
+        for week in range(COMPARED_WEEKS + 1)
+    )
+    usual_cost = twice_median(F.sort_array(F.array(*earlier_costs))) / 2
     group = [*INCIDENT, "dimension"]
     increases = materialize(
-        join_on(costs, weighted_days, [*SERIES, "time_period_start"])
-        .groupBy(*INCIDENT, *SUSPECTS)
-        .agg(F.sum(F.col("amount") * F.col("weight")).alias("cost"))
-        .unpivot([*INCIDENT, "cost"], list(SUSPECTS), "dimension", "dimension_value")
+        join_on(costs, compared_days, [*SERIES, "time_period_start"])
+        .groupBy(*INCIDENT, weeks_back, *SUSPECTS)
+        .agg(F.sum("amount").alias("cost"))
+        .unpivot([*INCIDENT, "weeks_back", "cost"], list(SUSPECTS), "dimension", "dimension_value")
         .groupBy(*group, "dimension_value")
-        .agg(F.sum("cost").alias("cost"))
+        .agg((own_cost - usual_cost).alias("cost"))
         .where(F.col("cost") >= 0.01)
     )
     totals = increases.groupBy(*group).agg(F.sum("cost").alias("all_increases"))

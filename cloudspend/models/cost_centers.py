@@ -19,9 +19,6 @@ from cloudspend.storage.scratch import materialize
 
 # Each feature is treated as if this many more resources had it, spread like all the others.
 SMOOTHING = 3
-# A feature speaks for a center only if that has at least this share of the feature's resources.
-# Words that all centers use thus drop out, and no feature joins more than ten weights.
-LEAST_SHARE = 0.1
 
 
 def suggest_centers(lines: DataFrame, split: date) -> DataFrame:
@@ -55,7 +52,8 @@ def suggest_centers(lines: DataFrame, split: date) -> DataFrame:
 
     priors = materialize(
         teachers.groupBy("center").agg(
-            (F.count("*") / teachers.agg(F.count("*")).scalar()).alias("prior")
+            F.count("*").alias("members"),
+            (F.count("*") / teachers.agg(F.count("*")).scalar()).alias("prior"),
         )
     )
     weights = materialize(_weights(features.join(teachers, "resource_id"), priors))
@@ -88,19 +86,31 @@ def _traits() -> Column:
 
 
 def _weights(labeled: DataFrame, priors: DataFrame) -> DataFrame:
-    """By how much a feature raises the log odds of a center, for the centers that it speaks for."""
+    """By how much a feature raises the log odds of a center, for the centers that it speaks for.
+
+    It speaks for a center whose resources bear it more often than all resources do, by more than
+    the Bayesian information criterion puts down to chance. That can be any number of centers, but
+    words that all centers use alike drop out and so join nothing.
+    """
     counts = with_group_totals(
         labeled.groupBy("feature", "center").count(), ["feature"], F.sum("count").alias("bearers")
     )
     count, bearers, prior = F.col("count"), F.col("bearers"), F.col("prior")
     odds = ratio(count + SMOOTHING * prior, bearers - count + SMOOTHING * (1 - prior))
+    members, expected = F.col("members"), bearers * prior
+    evidence = _deviance(count, expected) + _deviance(members - count, members - expected)
     return (
-        join_on(counts.where(count >= LEAST_SHARE * bearers), priors, ["center"])
+        join_on(counts, priors, ["center"])
+        .where(evidence > F.log1p(members))
         .select("feature", "center", F.log(odds * (1 - prior) / prior).alias("weight"))
         .where(F.col("weight") > 0)
     )
 
 
+def _deviance(observed: Column, expected: Column) -> Column:
+    return F.when(observed > 0, 2 * observed * F.log(ratio(observed, expected))).otherwise(0.0)
+
+
 def _likeliest(
     pupils: DataFrame, clues: DataFrame, weights: DataFrame, priors: DataFrame
 ) -> DataFrame:

@@ -17,6 +17,7 @@ from cloudspend.periods import DateWindow
 from cloudspend.schemas import ENTRY
 from cloudspend.storage.scratch import materialize
 
+# By default, weekday patterns are learned from so many days.
 HISTORY_DAYS = 56
 # An entry gets a forecast if it had costs in this many days, which also measure its noise.
 RECENT_DAYS = 28
@@ -33,20 +34,26 @@ LEAST_NOISE = 0.05
 ASSUMED_ERRORS = 500
 
 
-def days_needed(origin: date, horizon: int) -> DateWindow:
+def days_needed(origin: date, horizon: int, history_days: int = HISTORY_DAYS) -> DateWindow:
     """The cost days that ``forecast`` looks at."""
-    return DateWindow(origin - timedelta(horizon + HISTORY_DAYS), origin + timedelta(horizon))
+    return DateWindow(origin - timedelta(horizon + history_days), origin + timedelta(horizon))
 
 
 def forecast(
-    silver: DataFrame, origin: date, horizon: int = 28, coverage: float = 0.8
+    silver: DataFrame,
+    origin: date,
+    horizon: int = 28,
+    coverage: float = 0.8,
+    history_days: int = HISTORY_DAYS,
 ) -> DataFrame:
     """Per entry and day from ``origin`` on: the forecast, its interval and the actual cost.
 
-    Only days before the origin are learned from. Days without rows cost 0.
+    Only the ``history_days`` before the origin are learned from: more of them give steadier weekday
+    factors, fewer follow a change sooner. Days without rows cost 0.
     """
     backtest_origin = origin - timedelta(horizon)
-    calendars = _calendars(daily_costs(silver, *ENTRY), [origin, backtest_origin], horizon)
+    daily = daily_costs(silver, *ENTRY)
+    calendars = _calendars(daily, [origin, backtest_origin], horizon, history_days)
     runs = materialize(_predict(calendars))
 
     error = ratio(F.abs(F.col("cost") - F.col("forecast")), "noise")
@@ -73,13 +80,13 @@ def forecast(
     )
 
 
-def _calendars(daily: DataFrame, origins: list[date], horizon: int) -> DataFrame:
+def _calendars(daily: DataFrame, origins: list[date], horizon: int, history_days: int) -> DataFrame:
     """Per entry and origin, one row for every ``day`` from its first, counted from the origin."""
     day = F.col("day")
     return (
         daily.withColumn("origin", F.explode(F.lit(origins)))
         .withColumn("day", F.datediff("cost_date", "origin"))
-        .where(day.between(-HISTORY_DAYS, horizon - 1))
+        .where(day.between(-history_days, horizon - 1))
         .groupBy(*ENTRY, "origin")
         .agg(
             F.map_from_entries(F.collect_list(F.struct(day, "daily_cost"))).alias("costs"),
@@ -110,7 +117,7 @@ def _predict(calendars: DataFrame) -> DataFrame:
     deviation = F.avg(of_last(RECENT_DAYS, F.abs(adjusted - F.col("level")))).over(run)
     return (
         calendars.withColumn("week", F.floor(day / 7))
-        .withColumn("share", of_last(HISTORY_DAYS, ratio(cost, F.avg(cost).over(same_week))))
+        .withColumn("share", F.when(day < 0, ratio(cost, F.avg(cost).over(same_week))))
         .withColumn("factor", (weeks_seen * typical_share + FLAT_WEEKS) / (weeks_seen + FLAT_WEEKS))
         .withColumn("level", F.when(F.col("last_day") >= -SILENT_DAYS, level).otherwise(0.0))
         .withColumn("noise", (deviation + LEAST_NOISE * F.col("level")) * F.col("factor"))

@@ -1,40 +1,25 @@
-"""Grouping accounts by their mix of services, with k-means.
-
-MLlib clusters dense vectors of the most used services, which is quick. Lloyd steps on the full
-sparse profiles, as joins, then measure the exact distances and move whatever accounts the rare
-services place elsewhere. With no more services than fit into a vector, one such step suffices.
-"""
+"""Grouping accounts by their mix of services, with k-means on sparse vectors of all services."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import StringIndexer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from cloudspend.functions.columns import join_on
-from cloudspend.functions.money import or_zero
 from cloudspend.operators.ranking import with_group_totals
 from cloudspend.operators.reports import total_cost
 from cloudspend.storage.scratch import materialize
 
-DENSE_SERVICES = 256
-# The segments are final when no more than this share of the accounts is nearer to another one.
-MISPLACED_SHARE = 0.01
-# Squared distances that differ by less than this count as equal.
-EPSILON = 1e-12
+MAX_STEPS = 100
 SEED = 7
 
 
-def segment_accounts(silver: DataFrame, k: int, dense_services: int = DENSE_SERVICES) -> DataFrame:
+def segment_accounts(silver: DataFrame, k: int) -> DataFrame:
     """Each linked account with spend, its ``segment`` below ``k`` and its distance to its mean."""
     profiles = materialize(_profiles(silver))
-    members = materialize(_first_segments(profiles, k, dense_services))
-    misplaced = F.col("nearest.squared") < F.col("squared") - EPSILON
-    while True:
-        measured = materialize(_measure(profiles, members))
-        if measured.agg(F.count_if(misplaced) <= MISPLACED_SHARE * F.count("*")).first()[0]:
-            distance = F.sqrt("squared").alias("distance")
-            return measured.select("linked_account", "total_cost_usd", "segment", distance)
-        members = measured.select("linked_account", "nearest.segment")
+    return _with_distances(profiles, materialize(_segments(profiles, k)))
 
 
 def _profiles(silver: DataFrame) -> DataFrame:
@@ -48,56 +33,48 @@ def _profiles(silver: DataFrame) -> DataFrame:
     return with_group_totals(services, ["linked_account"], total_cost()).withColumn("share", share)
 
 
-def _first_segments(profiles: DataFrame, k: int, dense_services: int) -> DataFrame:
-    coded = profiles.withColumn("code", F.xxhash64("service"))
-    by_use = coded.groupBy("code").agg(F.sum("share").alias("use")).orderBy(F.desc("use"), "code")
-    codes = [service.code for service in by_use.take(dense_services)]
-    if k == 1 or not codes:
+def _segments(profiles: DataFrame, k: int) -> DataFrame:
+    if k == 1 or profiles.isEmpty():
         return profiles.select("linked_account").distinct().withColumn("segment", F.lit(0))
-    shares = F.map_from_entries(
-        F.collect_list(F.when(F.col("code").isin(codes), F.struct("code", "share")))
-    )
-    dense = F.transform(F.lit(codes), lambda code: or_zero(F.col("shares")[code]))
-    vectors = (
-        coded.groupBy("linked_account")
-        .agg(shares.alias("shares"))
-        .select("linked_account", array_to_vector(dense).alias("features"))
-    )
-    model = KMeans(k=k, seed=SEED, maxIter=50, predictionCol="segment").fit(vectors)
+    # As JSON, the null service has a name too.
+    named = profiles.withColumn("name", F.to_json(F.array("service")))
+    indexer = StringIndexer(inputCol="name", outputCol="place").fit(named)
+    shares = F.sort_array(F.collect_list(F.struct("place", "share")))
+    vector = _sparse_vector(len(indexer.labels), shares["place"], shares["share"])
+    accounts = indexer.transform(named).groupBy("linked_account")
+    vectors = materialize(accounts.agg(vector.alias("features")))
+    model = KMeans(k=k, seed=SEED, maxIter=MAX_STEPS, predictionCol="segment").fit(vectors)
     return model.transform(vectors).select("linked_account", "segment")
 
 
-def _measure(profiles: DataFrame, members: DataFrame) -> DataFrame:
-    """Each account's ``squared`` distance to the mean of its segment, and the ``nearest`` mean.
+def _sparse_vector(size: int, places: Column, values: Column) -> Column:
+    """No SQL function builds a sparse vector, but Spark can read one from its fields as JSON."""
+    fields = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        places.cast("array<int>").alias("indices"),
+        values.alias("values"),
+    )
+    return F.from_json(F.to_json(F.array(fields)), ArrayType(VectorUDT()))[0]
+
+
+def _with_distances(profiles: DataFrame, members: DataFrame) -> DataFrame:
+    """Each account's distance to the mean profile of its segment.
 
     Only the services that an account uses are joined. The others contribute the mean's squared
     length less the part of the used ones; that difference is taken in decimals, where it is exact.
-    Two numbers per segment, its size and that squared length, are all that is collected.
     """
-    sizes = dict(members.groupBy("segment").count().collect()) or {0: 1}
-    assigned = profiles.join(members, "linked_account")
-    share = F.col("share")
-
-    def mean_share(segment: int) -> Column:
-        total = or_zero(F.sum(F.when(F.col("segment") == segment, share)))
-        return (total / sizes[segment]).alias(f"mean_{segment}")
-
-    def squared_length(segment: int) -> Column:
-        return F.sum((F.col(f"mean_{segment}") ** 2).cast("decimal(26,24)"))
-
-    means = materialize(assigned.groupBy("service").agg(*map(mean_share, sizes)))
-    whole_lengths = dict(zip(sizes, means.agg(*map(squared_length, sizes)).first()))
-
-    def distance_to(segment: int) -> Column:
-        unused = (F.lit(whole_lengths[segment]) - squared_length(segment)).cast("double")
-        squared = F.sum((share - F.col(f"mean_{segment}")) ** 2) + unused
-        return F.struct(squared.alias("squared"), F.lit(segment).alias("segment"))
-
-    own = F.filter("distances", lambda distance: distance["segment"] == F.col("segment"))[0]
+    sized = with_group_totals(members, ["segment"], F.count("*").alias("accounts"))
+    assigned = profiles.join(sized, "linked_account")
+    share, mean = F.col("share"), F.col("mean")
+    means = materialize(
+        assigned.groupBy("segment", "service").agg(F.sum(share / F.col("accounts")).alias("mean"))
+    )
+    squared_length = F.sum((mean**2).cast("decimal(26,24)"))
+    measured = with_group_totals(means, ["segment"], squared_length.alias("whole_length"))
+    unused = (F.max("whole_length") - squared_length).cast("double")
     return (
-        join_on(assigned, means, ["service"])
+        join_on(assigned, measured, ["segment", "service"])
         .groupBy("linked_account", "total_cost_usd", "segment")
-        .agg(F.array(*map(distance_to, sizes)).alias("distances"))
-        .withColumns({"squared": own["squared"], "nearest": F.array_min("distances")})
-        .drop("distances")
+        .agg(F.sqrt(F.sum((share - mean) ** 2) + unused).alias("distance"))
     )

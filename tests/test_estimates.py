@@ -21,6 +21,7 @@ from cloudspend.operators.cleaning import clean_amounts
 from cloudspend.sources.inputs import Inputs
 from tests.building import ANN, BOB, bronze, line, lines, record, values
 from tests.comparing import assert_same, run_sql
+from tests.messy import write_tables
 
 MARCH = date(2024, 3, 1)
 
@@ -171,14 +172,40 @@ def test_a_resource_is_not_judged_by_its_own_cost_center_tag(spark):
     assert values(untaught, "predicted_center", "confidence") == [(None, 0)] * 2
 
 
-@pytest.mark.parametrize("dense_services", [256, 2])
-def test_segments_are_tight_and_their_distances_exact(spark, data_dir, dense_services):
+def test_an_account_speaks_for_its_own_centers_however_many_it_has(spark):
+    def resource(number: int, account: int, used: str, *centers: str) -> dict:
+        tags = [{"key": "CostCenter", "value": center} for center in centers]
+        name = f"vm-{number}"
+        return line(number, used=used, resource_id=name, linked_account=str(account), tags=tags)
+
+    old = [resource(n, n % 6, "2024-02-01", f"{n % 6}/{n // 6}") for n in range(6 * 40)]
+    new = [resource(1000 + account, account, "2024-03-01") for account in range(6)]
+    suggestions = suggest_centers(lines(spark, *old, *new), MARCH)
+    suggested = values(suggestions, "resource_id", "predicted_center")
+    assert [center[0] for _, center in suggested] == list("012345")
+
+
+@pytest.fixture(scope="module")
+def many_services_dir(tmp_path_factory) -> str:
+    """Five trades that each use 200 services of their own, one of them far more than the others."""
+    records = [
+        record(1 if number else 50, account_id=f"{account:012}", service=f"{account % 5} {number}")
+        for account in range(100)
+        for number in (0, *range(account // 5 + 1, 200, 20))
+    ]
+    return write_tables(tmp_path_factory.mktemp("services"), {"cost_records": records})
+
+
+@pytest.mark.parametrize(
+    "data_dir", ["sample_dir", "messy_dir", "many_services_dir"], indirect=True
+)
+def test_segments_are_tight_and_their_distances_exact(spark, data_dir):
     sql = """SELECT linked_account, coalesce('=' || service, 'null') AS service, sum(amount) AS cost
              FROM {{silver_records}} WHERE linked_account IS NOT NULL GROUP BY ALL"""
     costs = run_sql(sql, data_dir).to_pandas().set_index(["linked_account", "service"]).cost
     costs = costs.unstack(fill_value=0).loc[lambda table: table.sum(axis=1) > 0].sort_index()
     profiles = costs.div(costs.sum(axis=1), axis=0)
-    result = segment_accounts(Inputs(spark, data_dir).silver(), 5, dense_services).toPandas()
+    result = segment_accounts(Inputs(spark, data_dir).silver(), 5).toPandas()
     result = result.set_index("linked_account").sort_index()
 
     assert list(result.index) == list(profiles.index) and result.segment.between(0, 4).all()
@@ -213,6 +240,16 @@ def test_a_planted_incident_is_found_and_explained_amid_weekends_and_growth(spar
     assert found[0].actual_cost - found[0].expected_cost == pytest.approx(800, rel=0.1)
 
 
+def test_an_earlier_spike_does_not_hide_the_causes_of_the_next(spark):
+    spikes = {date(2024, 3, 5): 10_000, date(2024, 3, 19): 1_000}
+    days = pd.date_range("2024-01-01", "2024-03-31").date
+    costs = clean_amounts(bronze(spark, *(record(spikes.get(day, 100), str(day)) for day in days)))
+    found = explained_incidents(costs).where("scope = 'account' AND dimension = 'service'")
+    assert values(found, "incident_start", "dimension_value", "cost_increase") == [
+        (day, "compute", amount - 100) for day, amount in spikes.items()
+    ]
+
+
 def test_habitual_bursts_are_no_incidents_but_a_far_larger_one_is(spark):
     days = pd.date_range("2024-01-01", "2024-03-31", freq="3D").date
     records = [record(2000 if day == days[-2] else 100, str(day)) for day in days]
