@@ -1,169 +1,186 @@
 """Queries that analyze the spend in a data folder."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cloudspend import defaults
 from cloudspend.analytics import (
     breakdowns,
+    budgets,
     chargeback,
     commitments,
+    currencies,
     organization,
     resources,
     trends,
 )
-from cloudspend.periods import DateWindow, month_start
-from cloudspend.sources.inputs import Inputs
+from cloudspend.periods import DateWindow
+from cloudspend.sources.inputs import Data, Inputs
 from cloudspend.sources.registry import membership_spans
 from cloudspend.storage import tables
 from cloudspend.storage.warehouse import Warehouse
 
 
-def spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Monthly spend with subtotals for the organization, each OU, account and service."""
-    return breakdowns.subtotals(Inputs(spark, data_dir).silver())
+    return breakdowns.subtotals(Inputs.of(spark, data).silver())
 
 
-def top_services_per_account(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def top_services_per_account(spark: SparkSession, data: Data, k: int = 5) -> DataFrame:
     """Each account's costliest services per month, with their share of its spend."""
-    return breakdowns.leading_services(Inputs(spark, data_dir).silver(), k)
+    return breakdowns.leading_services(Inputs.of(spark, data).silver(), k)
 
 
-def dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def dimension_values(spark: SparkSession, data: Data) -> DataFrame:
     """Every value of the four cost dimensions, with its spend, reach and days in use."""
-    return breakdowns.dimension_catalog(Inputs(spark, data_dir).silver())
+    return breakdowns.dimension_catalog(Inputs.of(spark, data).silver())
 
 
-def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_cost_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """What a typical and a heavy account spend per day on each service."""
-    return breakdowns.daily_cost_quantiles(Inputs(spark, data_dir).silver())
+    return breakdowns.daily_cost_quantiles(Inputs.of(spark, data).silver())
 
 
-def month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_over_month(spark: SparkSession, data: Data) -> DataFrame:
     """Each account's spend per service against the month before."""
-    return trends.monthly_movements(Inputs(spark, data_dir).silver())
+    return trends.monthly_movements(Inputs.of(spark, data).silver())
 
 
-def account_spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_spend_trend(spark: SparkSession, data: Data) -> DataFrame:
     """Each account's daily spend with month-to-date total, weekly average and projection."""
-    return trends.running_spend(Inputs(spark, data_dir).silver())
+    return trends.running_spend(Inputs.of(spark, data).silver())
 
 
 def cost_spikes(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     lookback_days: int = 28,
     factor: float = 3.0,
     least_excess: float = 10.0,
 ) -> DataFrame:
     """Days on which an account's spend on a service jumps far above its recent level."""
-    return trends.spikes(Inputs(spark, data_dir).silver(), lookback_days, factor, least_excess)
+    return trends.spikes(Inputs.of(spark, data).silver(), lookback_days, factor, least_excess)
 
 
-def ou_reattribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def budget_status(spark: SparkSession, data: Data, end: date | None = None) -> DataFrame:
+    """Each OU's month to date and projected month against its budget."""
+    inputs, end = Inputs.of(spark, data), end or defaults.days_ago(4)
+    return budgets.budget_positions(inputs.silver(DateWindow(date.min, end)), inputs.budgets, end)
+
+
+def converted_monthly_cost(
+    spark: SparkSession, data: Data, namespace: str | None = None
+) -> DataFrame:
+    """Publish the monthly report with every currency converted at the rate of its cost day."""
+    inputs = Inputs.of(spark, data)
+    report = currencies.converted_costs(inputs.full_silver(), inputs.exchange_rates)
+    return Warehouse.open(spark, namespace).replace(tables.CONVERTED_MONTHLY_COST, report)
+
+
+def ou_reattribution(spark: SparkSession, data: Data) -> DataFrame:
     """Monthly cost by the OU that each account belonged to on the cost day."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     memberships = membership_spans(inputs.registry_versions)
     return organization.costs_by_ou_of_the_day(inputs.silver(), memberships)
 
 
-def ou_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def ou_tree_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Monthly spend rolled up the tree of OUs, to any depth."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return organization.subtree_costs(inputs.silver(), inputs.org_units)
 
 
-def billing_families(spark: SparkSession, data_dir: str) -> DataFrame:
+def billing_families(spark: SparkSession, data: Data) -> DataFrame:
     """Groups of accounts that billing ties together, directly or through changes of payer."""
-    return organization.families(Inputs(spark, data_dir).silver())
+    return organization.families(Inputs.of(spark, data).silver())
 
 
-def top_resources(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_resources(spark: SparkSession, data: Data, k: int = 10) -> DataFrame:
     """The costliest resources of each OU and month."""
-    return resources.leading_resources(Inputs(spark, data_dir).usage_lines, k)
+    return resources.leading_resources(Inputs.of(spark, data).usage_lines, k)
 
 
-def resource_lifetimes(spark: SparkSession, data_dir: str, idle_days: int = 7) -> DataFrame:
+def resource_lifetimes(spark: SparkSession, data: Data, idle_days: int = 7) -> DataFrame:
     """When each resource started and stopped being charged, and what it cost in between."""
-    return resources.active_periods(Inputs(spark, data_dir).usage_lines, idle_days)
+    return resources.active_periods(Inputs.of(spark, data).usage_lines, idle_days)
 
 
-def approx_active_resources(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_resources(spark: SparkSession, data: Data) -> DataFrame:
     """About how many resources each OU paid for, per day and over the last 30 days."""
-    return resources.active_resource_estimates(Inputs(spark, data_dir).usage_lines)
+    return resources.active_resource_estimates(Inputs.of(spark, data).usage_lines)
 
 
-def price_volume_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_volume_variance(spark: SparkSession, data: Data) -> DataFrame:
     """Each month's change in cost, explained as more usage or another price."""
-    return resources.price_and_volume_factors(Inputs(spark, data_dir).usage_lines)
+    return resources.price_and_volume_factors(Inputs.of(spark, data).usage_lines)
 
 
 def unit_price_outliers(
-    spark: SparkSession, data_dir: str, least_markup: float = 0.25
+    spark: SparkSession, data: Data, least_markup: float = 0.25
 ) -> DataFrame:
     """Accounts that pay clearly more per unit than others do for the same product anywhere."""
-    return resources.overpriced_usage(Inputs(spark, data_dir).usage_lines, least_markup)
+    return resources.overpriced_usage(Inputs.of(spark, data).usage_lines, least_markup)
 
 
 def monthly_by_cost_center(
-    spark: SparkSession, data_dir: str, namespace: str | None = None
+    spark: SparkSession, data: Data, namespace: str | None = None
 ) -> DataFrame:
     """Publish monthly cost by the CostCenter tag."""
-    report = chargeback.cost_center_costs(Inputs(spark, data_dir).usage_lines)
+    report = chargeback.cost_center_costs(Inputs.of(spark, data).usage_lines)
     return Warehouse.open(spark, namespace).replace(tables.MONTHLY_BY_COST_CENTER, report)
 
 
-def tag_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_coverage(spark: SparkSession, data: Data) -> DataFrame:
     """The tag keys in use, and how much of each OU's monthly spend they cover."""
-    return chargeback.tag_key_reach(Inputs(spark, data_dir).usage_lines)
+    return chargeback.tag_key_reach(Inputs.of(spark, data).usage_lines)
 
 
-def untagged_cost_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+def untagged_cost_allocation(spark: SparkSession, data: Data) -> DataFrame:
     """The whole bill charged back, with untagged cost spread over each account's cost centers."""
-    return chargeback.allocated_costs(Inputs(spark, data_dir).usage_lines)
+    return chargeback.allocated_costs(Inputs.of(spark, data).usage_lines)
 
 
-def cost_center_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_center_backfill(spark: SparkSession, data: Data) -> DataFrame:
     """Monthly cost by cost center, with each resource's tag extended to its untagged days."""
-    return chargeback.inherited_costs(Inputs(spark, data_dir).usage_lines)
+    return chargeback.inherited_costs(Inputs.of(spark, data).usage_lines)
 
 
 def commitment_utilization(
     spark: SparkSession,
-    data_dir: str,
-    start: date = month_start(defaults.TODAY, -2),
-    end: date = defaults.TODAY,
+    data: Data,
+    start: date | None = None,
+    end: date | None = None,
 ) -> DataFrame:
     """How much of each reservation and savings plan was used and wasted, per month."""
-    inputs = Inputs(spark, data_dir)
-    return commitments.utilization(inputs.commitments, inputs.usage_lines, DateWindow(start, end))
+    inputs, window = Inputs.of(spark, data), defaults.recent_months(start, end, 2)
+    return commitments.utilization(inputs.commitments, inputs.usage_lines, window)
 
 
 def amortized_cost(
     spark: SparkSession,
-    data_dir: str,
-    start: date = month_start(defaults.TODAY, -2),
-    end: date = defaults.TODAY,
+    data: Data,
+    start: date | None = None,
+    end: date | None = None,
 ) -> DataFrame:
     """Each account's effective monthly cost, with commitments charged to those who used them."""
-    inputs, window = Inputs(spark, data_dir), DateWindow(start, end)
+    inputs, window = Inputs.of(spark, data), defaults.recent_months(start, end, 2)
     return commitments.amortized_costs(inputs.commitments, inputs.usage_lines, window)
 
 
-def commitment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def commitment_coverage(spark: SparkSession, data: Data) -> DataFrame:
     """The share of each service's monthly spend that commitments pay for."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return commitments.coverage(inputs.commitments, inputs.usage_lines)
 
 
 def commitment_recommendation(
     spark: SparkSession,
-    data_dir: str,
-    end: date = defaults.TODAY - timedelta(2),
+    data: Data,
+    end: date | None = None,
     days: int = 30,
     discount: float = 0.28,
 ) -> DataFrame:
     """The daily commitment per account and service that would have saved the most."""
-    lines = Inputs(spark, data_dir).usage_lines
-    return commitments.best_commitments(lines, DateWindow.days_before(end, days), discount)
+    window = DateWindow.days_before(end or defaults.days_ago(2), days)
+    return commitments.best_commitments(Inputs.of(spark, data).usage_lines, window, discount)

@@ -1,90 +1,90 @@
 """Queries that audit the costs of a data folder."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cloudspend import defaults
 from cloudspend.audits import coverage, overlap, reconciliation, settlement, spelling
-from cloudspend.operators.cleaning import clean_records
 from cloudspend.periods import DateWindow, month_start
-from cloudspend.sources.inputs import Inputs
+from cloudspend.sources.inputs import Data, Inputs
 
 
-def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
     """What became of every raw row and its money: superseded, rejected or published."""
-    return reconciliation.record_fates(Inputs(spark, data_dir).cost_records)
+    return reconciliation.record_fates(Inputs.of(spark, data).cost_records)
 
 
-def survivor_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def survivor_sensitivity(spark: SparkSession, data: Data) -> DataFrame:
     """How much each monthly total depends on which record of a cost survives deduplication."""
-    return reconciliation.total_ranges(Inputs(spark, data_dir).cost_records)
+    return reconciliation.total_ranges(Inputs.of(spark, data).cost_records)
 
 
-def net_cost_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_cost_by_unit(spark: SparkSession, data: Data) -> DataFrame:
     """What the monthly totals hide: credits, other currencies and open estimates."""
-    return reconciliation.net_costs(Inputs(spark, data_dir).cost_records)
+    return reconciliation.net_costs(Inputs.of(spark, data).cost_records)
 
 
 def usage_reconciliation(
-    spark: SparkSession, data_dir: str, month: date = defaults.LAST_MONTH
+    spark: SparkSession, data: Data, month: date | None = None
 ) -> DataFrame:
     """A month's pulled daily costs against the single charges behind them."""
-    inputs, window = Inputs(spark, data_dir), DateWindow.month_of(month)
+    inputs, window = Inputs.of(spark, data), DateWindow.month_of(month or defaults.months_ago(1))
     return reconciliation.compare_with_lines(inputs.silver(window), inputs.usage_lines, window)
 
 
-def double_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def double_count_audit(spark: SparkSession, data: Data) -> DataFrame:
     """Costs that the reports count more than once, because several entries see them."""
-    return overlap.doubled_costs(Inputs(spark, data_dir).silver())
+    return overlap.doubled_costs(Inputs.of(spark, data).silver())
 
 
-def consolidated_monthly_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def consolidated_monthly_cost(spark: SparkSession, data: Data) -> DataFrame:
     """The monthly bill of each linked account, with every charge counted once."""
-    return overlap.consolidated_bills(Inputs(spark, data_dir).silver())
+    return overlap.consolidated_bills(Inputs.of(spark, data).silver())
 
 
-def estimate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_drift(spark: SparkSession, data: Data) -> DataFrame:
     """How far first estimates were from the final amounts, per service and month."""
-    return settlement.drift_by_service(Inputs(spark, data_dir).cost_records)
+    return settlement.drift_by_service(Inputs.of(spark, data).cost_records)
 
 
-def arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrival_delay(spark: SparkSession, data: Data) -> DataFrame:
     """How many days costs take to appear and to settle, and so how far back to pull."""
-    return settlement.delay_distribution(Inputs(spark, data_dir).cost_records)
+    return settlement.delay_distribution(Inputs.of(spark, data).cost_records)
 
 
 def missing_day_gaps(
-    spark: SparkSession, data_dir: str, end: date = defaults.TODAY - timedelta(4)
+    spark: SparkSession, data: Data, end: date | None = None
 ) -> DataFrame:
     """The date ranges without costs of each registered account, as windows to pull again."""
-    inputs = Inputs(spark, data_dir)
-    return coverage.day_gaps(inputs.silver(), inputs.registry(), end)
+    inputs = Inputs.of(spark, data)
+    return coverage.day_gaps(inputs.silver(), inputs.registry(), end or defaults.days_ago(4))
 
 
 def repull_plan(
     spark: SparkSession,
-    data_dir: str,
-    start: date = month_start(defaults.TODAY, -11),
-    end: date = defaults.TODAY - timedelta(4),
+    data: Data,
+    start: date | None = None,
+    end: date | None = None,
     bridge_days: int = 3,
 ) -> DataFrame:
     """The fetches that would fill missing days and settle the estimates of closed months."""
-    inputs, window = Inputs(spark, data_dir), DateWindow(start, end)
-    silver, registry = clean_records(inputs.cost_records), inputs.registry()
-    return coverage.repull_requests(silver, registry, window, month_start(end), bridge_days)
+    inputs = Inputs.of(spark, data)
+    window = defaults.recent_months(start, end or defaults.days_ago(4), 11)
+    silver, registry = inputs.full_silver(), inputs.registry()
+    return coverage.repull_requests(silver, registry, window, month_start(window.end), bridge_days)
 
 
 def registry_coverage(
-    spark: SparkSession, data_dir: str, fresh_since: date = defaults.TODAY - timedelta(5)
+    spark: SparkSession, data: Data, fresh_since: date | None = None
 ) -> DataFrame:
     """Accounts that are unregistered, misfiled or without fresh costs."""
-    inputs = Inputs(spark, data_dir)
+    inputs, fresh_since = Inputs.of(spark, data), fresh_since or defaults.days_ago(5)
     return coverage.account_findings(
         inputs.org_accounts, inputs.registry(), inputs.cost_records, fresh_since
     )
 
 
-def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def spelling_variants(spark: SparkSession, data: Data) -> DataFrame:
     """Services, regions and usage types that the reports split over several spellings."""
-    return spelling.competing_spellings(Inputs(spark, data_dir).silver())
+    return spelling.competing_spellings(Inputs.of(spark, data).silver())

@@ -4,24 +4,26 @@ import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
-from datetime import date, datetime, timezone
+from datetime import date
 
 from pyspark.sql import SparkSession
 
+from cloudspend import defaults
 from cloudspend.catalog import Query, all_queries
 from cloudspend.commands import STREAMS, Commands
-from cloudspend.operators.gates import GATES
 from cloudspend.periods import DateWindow
 from cloudspend.plans.refresh import report_totals
 from cloudspend.session import build_session
-from cloudspend.sources.inputs import Inputs
+from cloudspend.sources.inputs import Inputs, StoredInputs
 from cloudspend.storage.tables import LAYOUTS
 from cloudspend.storage.warehouse import Warehouse
 
 # Tables must outlive a command, which they would not in Spark's in-memory catalog.
 METASTORE = {"spark.sql.catalogImplementation": "hive"}
-PUBLISHING_COMMANDS = ("refresh", "append", "merge", "reload", "backfill", "seed", "regate")
-OPTION_READERS = {date: date.fromisoformat, int: int, float: float}
+PUBLISHING_COMMANDS = (
+    "run refresh append merge increment reload backfill seed regate offboard expire".split()
+)
+OPTION_READERS = {date | None: date.fromisoformat, int: int, float: float}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -29,7 +31,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("cloudspend").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(METASTORE if options.namespace else {})
+    uses_tables = options.namespace or options.warehouse
+    spark = SparkSession.getActiveSession() or build_session(METASTORE if uses_tables else {})
     if options.command == "query":
         _run_query(spark, options)
     else:
@@ -39,18 +42,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def build_parser() -> ArgumentParser:
     """All commands and their options. The help texts are the docstrings of what they run."""
     parser = ArgumentParser("cloudspend", description=__doc__)
-    parser.set_defaults(data_dir=".", registry=None, namespace=None)
+    parser.set_defaults(data_dir=".", registry=None, namespace=None, warehouse=None)
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, *shared_options: ArgumentParser) -> ArgumentParser:
         purpose, parents = getattr(Commands, name).__doc__, [_warehouse_options(), *shared_options]
         return commands.add_parser(name, help=purpose, description=purpose, parents=parents)
 
-    inputs, window = _input_options(), _window_options()
-    pull = command("pull", inputs, window)
-    pull.add_argument("--gaps-only", action="store_true", help="just missing and unsettled days")
-    pull.add_argument("--external-id", help="what the trust policies of the roles expect")
-    pull.add_argument("--concurrency", type=int, help="open requests; default: one per core")
+    inputs, window, service = _input_options(), _window_options(), _service_options()
+    command("run", inputs, window, service)
+    command("pull", inputs, window, service).add_argument(
+        "--gaps-only", action="store_true", help="just missing and unsettled days"
+    )
     command("refresh", inputs, window).add_argument(
         "--force", action="store_true", help="replace the tables even if every fetch failed"
     )
@@ -60,7 +63,20 @@ def build_parser() -> ArgumentParser:
     command("reload", inputs, window)
     command("backfill", inputs, window)
     command("seed", inputs)
-    command("regate")
+    command("regate").add_argument(
+        "--gate",
+        dest="changes",
+        action="append",
+        default=[],
+        type=_named_predicate,
+        metavar="NAME=SQL",
+        help="add or change a quality gate, or remove it if the SQL is empty",
+    )
+    command("offboard", inputs)
+    command("expire").add_argument("--keep-from", type=date.fromisoformat, required=True)
+    command("close").add_argument(
+        "--close-date", type=date.fromisoformat, default=defaults.today(), help="default: today"
+    )
     command("compact").add_argument(
         "--most-files", type=int, default=30, help="per partition; default: %(default)s"
     )
@@ -80,22 +96,23 @@ def build_parser() -> ArgumentParser:
 
 def _warehouse_options() -> ArgumentParser:
     options = ArgumentParser(add_help=False)
-    options.add_argument("--namespace", default="cloud_costs", help="default: %(default)s")
-    options.add_argument("--location", help="where a new namespace keeps its tables")
     options.add_argument(
-        "--layout", choices=LAYOUTS, default="account", help="how to partition a new clean table"
+        "--namespace", default="cloud_costs", help="[catalog.]schema; default: %(default)s"
     )
+    options.add_argument("--location", help="where a new namespace keeps its tables")
     options.add_argument(
-        "--gate",
-        action="append",
-        default=[],
-        type=_named_predicate,
-        metavar="NAME=SQL",
-        help="add or change a quality gate, or remove it if the SQL is empty",
+        "--layout", choices=LAYOUTS, default="account-month", help="of a new clean table"
     )
     return options
 
 
+def _service_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("--external-id", help="what the trust policies of the roles expect")
+    options.add_argument("--concurrency", type=int, help="open requests; default: one per core")
+    return options
+
+
 def _input_options() -> ArgumentParser:
     options = ArgumentParser(add_help=False)
     options.add_argument("data_dir", help="the folder with the input tables")
@@ -114,6 +131,7 @@ def _window_options() -> ArgumentParser:
 def _query_options(query: Query) -> ArgumentParser:
     options = ArgumentParser(add_help=False)
     options.add_argument("data_dir", help="the folder with the input tables")
+    options.add_argument("--warehouse", help="read costs from this namespace instead of the folder")
     options.add_argument("--output", help="a new folder for the result")
     options.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
     for parameter in _parameters(query):
@@ -139,14 +157,13 @@ def _parameters(query: Query) -> list[inspect.Parameter]:
 
 
 def _window(options: Namespace) -> DateWindow:
-    default = DateWindow.month_to_date(options.today or datetime.now(timezone.utc).date())
+    default = DateWindow.month_to_date(options.today or defaults.today())
     return DateWindow(options.start or default.start, options.end or default.end)
 
 
 def _run_command(spark: SparkSession, options: Namespace) -> None:
     warehouse = Warehouse(spark, options.namespace, options.location, options.layout)
-    gates = {name: sql for name, sql in {**GATES, **dict(options.gate)}.items() if sql}
-    commands = Commands(Inputs(spark, options.data_dir), warehouse, gates, options.registry)
+    commands = Commands(Inputs(spark, options.data_dir), warehouse, options.registry)
     run = getattr(commands, options.command)
     given = vars(options) | ({"window": _window(options)} if "start" in options else {})
     run(**{name: given[name] for name in inspect.signature(run).parameters})
@@ -157,7 +174,10 @@ def _run_command(spark: SparkSession, options: Namespace) -> None:
 def _run_query(spark: SparkSession, options: Namespace) -> None:
     query = all_queries()[options.name]
     given = {parameter.name: getattr(options, parameter.name) for parameter in _parameters(query)}
-    result = query(spark, options.data_dir, **given)
+    data = options.data_dir
+    if options.warehouse:
+        data = StoredInputs(spark, data, warehouse=Warehouse(spark, options.warehouse))
+    result = query(spark, data, **given)
     if options.output:
         untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
         result.write.save(options.output, options.format, header=True, escape='"', **untrimmed)

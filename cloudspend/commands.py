@@ -1,21 +1,25 @@
 """What the scheduled commands do: each combines the jobs of the library on one warehouse."""
 
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cloudspend.audits.coverage import repull_requests
-from cloudspend.operators.gates import GATES, Gates
+from cloudspend.operators.gates import Gates
 from cloudspend.periods import DateWindow, month_start
-from cloudspend.plans import appends, ingest, refresh, updates, upkeep
+from cloudspend.plans import appends, closing, ingest, refresh, removals, updates, upkeep
 from cloudspend.sources.inputs import Inputs
-from cloudspend.sources.pages import page_records
-from cloudspend.sources.registry import read_documents
+from cloudspend.sources.pages import decoded, page_records
+from cloudspend.sources.registry import membership_spans, read_documents
 from cloudspend.sources.remote import window_requests
 from cloudspend.sources.sdk import assume_role
 from cloudspend.storage import tables
 from cloudspend.storage.scratch import materialize, staging
+from cloudspend.storage.settings import gates_in_force
 from cloudspend.storage.warehouse import Warehouse
 from cloudspend.streaming import charges, freshness, health, layers
 from cloudspend.streaming.feeds import Feed
@@ -37,9 +41,13 @@ class Commands:
 
     inputs: Inputs
     warehouse: Warehouse
-    gates: Gates = field(default_factory=lambda: GATES)
     registry_files: str | None = None
 
+    def run(self, window: DateWindow, external_id: str | None, concurrency: int | None) -> None:
+        """Pull the window from the cost service, and replace every layer with what it says."""
+        self.pull(window, False, external_id, concurrency)
+        self.refresh(window, force=False)
+
     def pull(
         self, window: DateWindow, gaps_only: bool, external_id: str | None, concurrency: int | None
     ) -> None:
@@ -55,49 +63,57 @@ class Commands:
     def refresh(self, window: DateWindow, force: bool) -> None:
         """Replace bronze, silver and the reports with what the pages say about the window."""
         versions, pages = self._versions(), self.inputs.cost_pages
-        refresh.refresh(self.warehouse, versions, pages, window, self.gates, force)
+        refresh.refresh(self.warehouse, versions, pages, window, force)
 
     def append(self, load_id: str) -> None:
         """Add the pages to bronze, once per load id, and rebuild silver and the reports."""
-        appends.append_and_refresh(self.warehouse, load_id, self._records(), self.gates)
+        with self._records() as records:
+            appends.append_and_refresh(self.warehouse, load_id, records)
 
     def merge(self, load_id: str) -> None:
-        """Add the pages to bronze, once per load id, merge them into silver, and publish."""
-        with staging(self.warehouse.spark) as stage:
-            records = stage(self._records())
-            appends.append_once(self.warehouse, load_id, records)
-            updates.merge_into_silver(self.warehouse, records, self.gates)
-        refresh.publish_reports(self.warehouse)
+        """Add the pages to bronze, once per load id, and merge them into silver and the reports."""
+        self._publish_once()
+        with self._records() as records:
+            appends.append_and_merge(self.warehouse, load_id, records)
 
     def increment(self, load_id: str) -> None:
-        """Like merge, but update only the touched rows of the live daily report."""
-        if self.warehouse.is_empty(tables.LIVE_DAILY_BY_SERVICE):
+        """Like merge, and from now on also keep a daily report that is partitioned by month."""
+        if not self.warehouse.exists(tables.LIVE_DAILY_BY_SERVICE):
             updates.start_daily_report(self.warehouse)
-        with staging(self.warehouse.spark) as stage:
-            records = stage(self._records())
-            appends.append_once(self.warehouse, load_id, records)
-            updates.update_daily_report(self.warehouse, records, self.gates)
+        self.merge(load_id)
 
     def reload(self, window: DateWindow) -> None:
-        """Replace the window in silver for accounts with a complete fetch, and publish."""
-        pages = self.inputs.cost_pages
-        updates.reload_window(self.warehouse, pages, self._registry(), window, self.gates)
-        refresh.publish_reports(self.warehouse)
+        """Replace the window in every layer, for accounts with a complete fetch."""
+        self._publish_once()
+        updates.reload_window(self.warehouse, self.inputs.cost_pages, self._registry(), window)
 
     def backfill(self, window: DateWindow) -> None:
-        """Load the window for newly registered accounts only, and publish."""
-        pages = self.inputs.cost_pages
-        updates.backfill_accounts(self.warehouse, pages, self._registry(), window, self.gates)
-        refresh.publish_reports(self.warehouse)
+        """Load the window for newly registered accounts only."""
+        self._publish_once()
+        updates.backfill_accounts(self.warehouse, self.inputs.cost_pages, self._registry(), window)
 
     def seed(self) -> None:
         """Replace bronze, silver and the reports with a raw history that was pulled earlier."""
-        refresh.rebuild(self.warehouse, self.inputs.cost_records, self.gates)
+        refresh.rebuild(self.warehouse, self.inputs.cost_records)
+
+    def regate(self, changes: Gates) -> None:
+        """Change the quality gates, for the stored records and for all later runs."""
+        gates = {**gates_in_force(self.warehouse), **dict(changes)}
+        self._publish_once()
+        updates.apply_gates(self.warehouse, {name: sql for name, sql in gates.items() if sql})
 
-    def regate(self) -> None:
-        """Judge silver and its quarantine by the given gates, and publish."""
-        updates.apply_gates(self.warehouse, self.gates)
-        refresh.publish_reports(self.warehouse)
+    def offboard(self) -> None:
+        """Remove accounts that have left the registry and the organization from every layer."""
+        memberships = membership_spans(self.inputs.registry_versions)
+        removals.offboard(self.warehouse, removals.leavers(memberships, self.inputs.org_accounts))
+
+    def expire(self, keep_from: date) -> None:
+        """Archive the raw records of older days, and keep their clean costs as monthly sums."""
+        removals.expire(self.warehouse, keep_from)
+
+    def close(self, close_date: date) -> None:
+        """Book the month that has ended, and corrections of earlier ones, in the ledger."""
+        closing.close_month(self.warehouse, self.warehouse.read(tables.BRONZE), close_date)
 
     def compact(self, most_files: int) -> None:
         """Combine the small files that appends leave in bronze and in the ledgers of streams."""
@@ -114,9 +130,10 @@ class Commands:
                 # A copy, since batch jobs replace the stored registry while the stream runs.
                 return layers.start_bronze(self.warehouse, feed, materialize(self._registry()))
             case "silver":
-                return layers.start_silver(self.warehouse, feed, self.gates)
+                self._publish_once()
+                return layers.start_silver(self.warehouse, feed)
             case "monthly-report":
-                return layers.start_monthly_report(self.warehouse, feed, self.gates)
+                return layers.start_monthly_report(self.warehouse, feed)
             case "daily-usage":
                 return charges.start_daily_usage(self.warehouse, feed)
             case "overrun-alerts":
@@ -136,7 +153,15 @@ class Commands:
     def _registry(self) -> DataFrame:
         return ingest.store_registry(self.warehouse, self._versions())
 
-    def _records(self) -> DataFrame:
-        registry = self._registry()
-        ingest.store_status(self.warehouse, self.inputs.cost_pages, registry)
-        return page_records(self.inputs.cost_pages, registry)
+    @contextmanager
+    def _records(self) -> Iterator[DataFrame]:
+        """The raw records in the pages, whose one parse also gives the status of the accounts."""
+        with staging(self.warehouse.spark) as stage:
+            registry, responses = self._registry(), stage(decoded(self.inputs.cost_pages))
+            ingest.store_status(self.warehouse, responses, registry)
+            yield page_records(responses, registry)
+
+    def _publish_once(self) -> None:
+        """Once the reports exist, every change of silver keeps them current."""
+        if not self.warehouse.exists(tables.DAILY_BY_SERVICE):
+            refresh.publish_reports(self.warehouse)

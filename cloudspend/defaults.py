@@ -1,14 +1,31 @@
-"""The dates that queries assume when they are given none.
+"""The dates that jobs assume when they are given none. All follow from today's UTC date."""
 
-They are fixed and not read from the clock, so that a query always gives the same result on the
-same tables. The scheduled commands of the command line use the real date instead.
-"""
+from datetime import date, datetime, timedelta, timezone
 
-from datetime import date
+from cloudspend.periods import DateWindow, month_start
 
-from cloudspend.periods import month_start
 
-TODAY = date(2024, 4, 15)
-YEAR_START = date(TODAY.year, 1, 1)
-THIS_MONTH = month_start(TODAY)
-LAST_MONTH = month_start(TODAY, -1)
+def today() -> date:
+    """The current date in UTC."""
+    return datetime.now(timezone.utc).date()
+
+
+def days_ago(days: int) -> date:
+    """The date so many days before today."""
+    return today() - timedelta(days)
+
+
+def months_ago(months: int) -> date:
+    """The first day of the month that lies so many before the current one."""
+    return month_start(today(), -months)
+
+
+def recent_months(start: date | None, end: date | None, months: int) -> DateWindow:
+    """The given window. It ends today by default, and begins so many months before its last."""
+    end = end or today()
+    return DateWindow(start or month_start(end, -months), end)
+
+
+def year_to_date(start: date | None, end: date | None) -> DateWindow:
+    """The given window. It ends today by default, and begins with the year in which it ends."""
+    return recent_months(start, end, (end or today()).month - 1)

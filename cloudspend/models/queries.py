@@ -1,50 +1,58 @@
 """Queries that learn from the costs of a data folder."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cloudspend import defaults
 from cloudspend.models import accruals, anomalies, cost_centers, forecast, segments
 from cloudspend.schemas import COST_KEY
-from cloudspend.sources.inputs import Inputs
-from cloudspend.storage.scratch import materialize
+from cloudspend.sources.inputs import Data, Inputs
+from cloudspend.storage.scratch import materialize, staging
 
 
 def cost_forecast(
-    spark: SparkSession, data_dir: str, origin: date = defaults.LAST_MONTH, horizon: int = 28
+    spark: SparkSession,
+    data: Data,
+    origin: date | None = None,
+    horizon: int = 28,
+    history_days: int = forecast.HISTORY_DAYS,
 ) -> DataFrame:
     """Each account's daily spend as forecast, with an 80% interval, and as it turned out."""
-    silver = Inputs(spark, data_dir).silver(forecast.days_needed(origin, horizon))
-    return forecast.forecast(silver, origin, horizon)
+    origin = origin or defaults.months_ago(1)
+    silver = Inputs.of(spark, data).silver(forecast.days_needed(origin, horizon, history_days))
+    return forecast.forecast(silver, origin, horizon, history_days=history_days)
 
 
 def final_amount_estimate(
-    spark: SparkSession, data_dir: str, split: date = defaults.LAST_MONTH
+    spark: SparkSession, data: Data, split: date | None = None
 ) -> DataFrame:
     """The predicted final amount of each estimated cost, for accruals before a month closes."""
-    return accruals.predict_finals(Inputs(spark, data_dir).cost_records, split)
+    history = Inputs.of(spark, data).cost_records
+    return accruals.predict_finals(history, split or defaults.months_ago(1))
 
 
 def cost_center_inference(
-    spark: SparkSession, data_dir: str, split: date = defaults.LAST_MONTH + timedelta(14)
+    spark: SparkSession, data: Data, split: date | None = None
 ) -> DataFrame:
     """A suggested cost center for each untagged or new resource, learned from the tagged ones."""
-    return cost_centers.suggest_centers(Inputs(spark, data_dir).usage_lines, split)
+    lines = Inputs.of(spark, data).usage_lines
+    return cost_centers.suggest_centers(lines, split or defaults.days_ago(31))
 
 
-def account_segments(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def account_segments(spark: SparkSession, data: Data, k: int = 5) -> DataFrame:
     """Accounts grouped by their mix of services, so that each can be compared with its peers."""
-    return segments.segment_accounts(Inputs(spark, data_dir).silver(), k)
+    return segments.segment_accounts(Inputs.of(spark, data).silver(), k)
 
 
 def anomaly_root_cause(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     threshold: float = 3.0,
     least_excess: float = 25.0,
     causes: int = 3,
 ) -> DataFrame:
     """Unusual spend, with the accounts, services, regions and usage types behind it."""
-    silver = materialize(Inputs(spark, data_dir).silver().select(*COST_KEY, "amount"))
-    return anomalies.explained_incidents(silver, threshold, least_excess, causes)
+    with staging(spark) as stage:
+        silver = stage(Inputs.of(spark, data).silver().select(*COST_KEY, "amount"))
+        return materialize(anomalies.explained_incidents(silver, threshold, least_excess, causes))

@@ -7,121 +7,123 @@ from pyspark.sql import DataFrame, SparkSession
 from cloudspend import defaults
 from cloudspend.operators import cleaning, gates, history, reports, usage
 from cloudspend.periods import DateWindow, month_start
-from cloudspend.sources.inputs import Inputs
+from cloudspend.sources.inputs import Data, Inputs
 from cloudspend.storage import tables
 from cloudspend.storage.warehouse import Warehouse
 
 
-def typed_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_periods(spark: SparkSession, data: Data) -> DataFrame:
     """The raw records with their period bounds as dates."""
-    return cleaning.with_typed_periods(Inputs(spark, data_dir).cost_records)
+    return cleaning.with_typed_periods(Inputs.of(spark, data).cost_records)
 
 
-def calendar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_columns(spark: SparkSession, data: Data) -> DataFrame:
     """The typed raw records with the year and month of their day."""
-    return cleaning.with_calendar(typed_periods(spark, data_dir))
+    return cleaning.with_calendar(typed_periods(spark, data))
 
 
-def dedup_cost_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_cost_key(spark: SparkSession, data: Data) -> DataFrame:
     """The newest record of each daily cost, before any gate."""
-    return cleaning.survivors(Inputs(spark, data_dir).cost_records)
+    return cleaning.survivors(Inputs.of(spark, data).cost_records)
 
 
-def gate_valid_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+def gate_valid_amount(spark: SparkSession, data: Data) -> DataFrame:
     """The newest records whose amount is at least 0."""
-    return _passing(spark, data_dir, "valid_amount")
+    return _passing(spark, data, "valid_amount")
 
 
-def gate_valid_account(spark: SparkSession, data_dir: str) -> DataFrame:
+def gate_valid_account(spark: SparkSession, data: Data) -> DataFrame:
     """The newest records that have an account."""
-    return _passing(spark, data_dir, "valid_account")
+    return _passing(spark, data, "valid_account")
 
 
-def gate_valid_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def gate_valid_period(spark: SparkSession, data: Data) -> DataFrame:
     """The newest records that start on a real date."""
-    return _passing(spark, data_dir, "valid_period")
+    return _passing(spark, data, "valid_period")
 
 
-def silver_records(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+def silver_records(spark: SparkSession, data: Data, namespace: str | None = None) -> DataFrame:
     """Store the clean table: the raw history typed, deduplicated and gated."""
-    clean = cleaning.clean_records(Inputs(spark, data_dir).cost_records)
+    clean = Inputs.of(spark, data).full_silver()
     return Warehouse.open(spark, namespace).replace(tables.SILVER, clean)
 
 
 def silver_quarantine(
-    spark: SparkSession, data_dir: str, namespace: str | None = None
+    spark: SparkSession, data: Data, namespace: str | None = None
 ) -> DataFrame:
     """Store the records that the gates drop, with the rules they fail."""
-    dropped = gates.rejected(dedup_cost_key(spark, data_dir))
+    dropped = gates.rejected(dedup_cost_key(spark, data), Inputs.of(spark, data).gates())
     return Warehouse.open(spark, namespace).replace(tables.QUARANTINE, dropped)
 
 
-def gate_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def gate_metrics(spark: SparkSession, data: Data) -> DataFrame:
     """For each OU, how many records pass and fail each gate."""
-    return gates.gate_counts(cleaning.surviving_amounts(Inputs(spark, data_dir).cost_records), "ou")
+    inputs = Inputs.of(spark, data)
+    return gates.gate_counts(inputs.survivors(), "ou", gates=inputs.gates())
 
 
-def daily_by_service(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+def daily_by_service(spark: SparkSession, data: Data, namespace: str | None = None) -> DataFrame:
     """Publish daily cost by OU, account, linked account and service."""
-    report = reports.daily_service_costs(Inputs(spark, data_dir).silver())
+    report = reports.daily_service_costs(Inputs.of(spark, data).silver())
     stored = Warehouse.open(spark, namespace).replace(tables.DAILY_BY_SERVICE, report)
     return reports.in_daily_order(stored)
 
 
-def monthly_by_ou(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+def monthly_by_ou(spark: SparkSession, data: Data, namespace: str | None = None) -> DataFrame:
     """Publish what each OU spent per month."""
-    report = reports.monthly_costs(Inputs(spark, data_dir).silver())
+    report = reports.monthly_costs(Inputs.of(spark, data).silver())
     stored = Warehouse.open(spark, namespace).replace(tables.MONTHLY_BY_OU, report)
     return reports.in_monthly_order(stored)
 
 
-def top_services(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+def top_services(spark: SparkSession, data: Data, namespace: str | None = None) -> DataFrame:
     """Publish all services in order of spend."""
-    report = reports.service_costs(Inputs(spark, data_dir).silver())
+    report = reports.service_costs(Inputs.of(spark, data).silver())
     stored = Warehouse.open(spark, namespace).replace(tables.TOP_SERVICES, report)
     return reports.costliest_first(stored)
 
 
 def top_services_last_month(
-    spark: SparkSession, data_dir: str, today: date = defaults.TODAY
+    spark: SparkSession, data: Data, today: date | None = None
 ) -> DataFrame:
     """All services in order of their spend in the last full calendar month."""
-    silver = Inputs(spark, data_dir).silver(DateWindow.month_of(month_start(today, -1)))
+    last_month = DateWindow.month_of(month_start(today or defaults.today(), -1))
+    silver = Inputs.of(spark, data).silver(last_month)
     return reports.costliest_first(reports.service_costs(silver))
 
 
-def daily_cost_by_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_cost_by_dimensions(spark: SparkSession, data: Data) -> DataFrame:
     """Single charges summed to the daily grain of the cost service."""
-    return usage.daily_line_costs(Inputs(spark, data_dir).usage_lines)
+    return usage.daily_line_costs(Inputs.of(spark, data).usage_lines)
 
 
 def bronze_compaction(
-    spark: SparkSession, data_dir: str, namespace: str | None = None
+    spark: SparkSession, data: Data, namespace: str | None = None
 ) -> DataFrame:
     """Store the raw history with its retries and unchanged re-pulls folded together."""
-    compacted = history.compact(Inputs(spark, data_dir).cost_records)
+    compacted = history.compact(Inputs.of(spark, data).cost_records)
     return Warehouse.open(spark, namespace).replace(tables.COMPACTED_BRONZE, compacted)
 
 
-def cost_history(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+def cost_history(spark: SparkSession, data: Data, namespace: str | None = None) -> DataFrame:
     """Store every version of each daily cost, as an audit trail of corrections."""
-    versions = history.cost_versions(Inputs(spark, data_dir).cost_records)
+    versions = history.cost_versions(Inputs.of(spark, data).cost_records)
     return Warehouse.open(spark, namespace).replace(tables.COST_HISTORY, versions)
 
 
 def monthly_report_as_of(
-    spark: SparkSession, data_dir: str, today: date = defaults.TODAY, months: int = 5
+    spark: SparkSession, data: Data, today: date | None = None, months: int = 5
 ) -> DataFrame:
     """The monthly report as it stood on the first of each of the last months."""
-    cutoffs = [month_start(today, -back) for back in range(months)]
-    return history.monthly_costs_as_of(Inputs(spark, data_dir).cost_records, cutoffs)
+    cutoffs = [month_start(today or defaults.today(), -back) for back in range(months)]
+    return history.monthly_costs_as_of(Inputs.of(spark, data).cost_records, cutoffs)
 
 
-def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_change_feed(spark: SparkSession, data: Data) -> DataFrame:
     """What the saved pages change in the clean table, for systems that booked the old amounts."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return history.cost_changes(inputs.cost_records, inputs.new_records())
 
 
-def _passing(spark: SparkSession, data_dir: str, gate: str) -> DataFrame:
-    return gates.accepted(dedup_cost_key(spark, data_dir), {gate: gates.GATES[gate]})
+def _passing(spark: SparkSession, data: Data, gate: str) -> DataFrame:
+    return gates.accepted(dedup_cost_key(spark, data), {gate: gates.GATES[gate]})

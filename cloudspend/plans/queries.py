@@ -4,69 +4,72 @@ Each writes to ``namespace``, or to a new namespace in the shared folder if it i
 """
 
 import uuid
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloudspend import defaults
-from cloudspend.functions.money import exact_sum
+from cloudspend.functions.dates import parse_day, utc_midnight, year_and_month
+from cloudspend.functions.money import exact_sum, or_zero
 from cloudspend.operators import reports
-from cloudspend.operators.cleaning import clean_records
 from cloudspend.operators.gates import GATES_WITH_CREDITS
 from cloudspend.operators.usage import line_records
-from cloudspend.periods import DateWindow
-from cloudspend.plans import appends, refresh, updates
+from cloudspend.periods import DateWindow, month_start
+from cloudspend.plans import appends, closing, refresh, removals, updates
 from cloudspend.schemas import ENTRY, MONTH
 from cloudspend.session import run_together
-from cloudspend.sources.inputs import Inputs
+from cloudspend.sources.inputs import Data, Inputs
+from cloudspend.sources.registry import membership_spans
 from cloudspend.storage import tables
 from cloudspend.storage.warehouse import Warehouse
 
 
 def billing_refresh(
     spark: SparkSession,
-    data_dir: str,
-    start: date = defaults.YEAR_START,
-    end: date = defaults.TODAY,
+    data: Data,
+    start: date | None = None,
+    end: date | None = None,
     namespace: str | None = None,
 ) -> DataFrame:
     """The whole run for a window, from registry and pages to the stored monthly report."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, namespace)
-    refresh.refresh(warehouse, inputs.registry_versions, inputs.cost_pages, DateWindow(start, end))
+    inputs, warehouse = Inputs.of(spark, data), Warehouse.open(spark, namespace)
+    window = defaults.year_to_date(start, end)
+    refresh.refresh(warehouse, inputs.registry_versions, inputs.cost_pages, window)
     return warehouse.read(tables.MONTHLY_BY_OU)
 
 
 def month_to_date_run(
-    spark: SparkSession, data_dir: str, today: date = defaults.TODAY, namespace: str | None = None
+    spark: SparkSession, data: Data, today: date | None = None, namespace: str | None = None
 ) -> DataFrame:
     """The whole run for the current month up to yesterday; returns the stored daily report."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, namespace)
-    window = DateWindow.month_to_date(today)
+    inputs, warehouse = Inputs.of(spark, data), Warehouse.open(spark, namespace)
+    window = DateWindow.month_to_date(today or defaults.today())
     refresh.refresh(warehouse, inputs.registry_versions, inputs.cost_pages, window)
     return warehouse.read(tables.DAILY_BY_SERVICE)
 
 
-def usage_to_reports(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+def usage_to_reports(spark: SparkSession, data: Data, namespace: str | None = None) -> DataFrame:
     """The whole run from single charges instead of pages; returns the stored monthly report."""
     warehouse = Warehouse.open(spark, namespace)
-    refresh.rebuild(warehouse, line_records(Inputs(spark, data_dir).usage_lines))
+    refresh.rebuild(warehouse, line_records(Inputs.of(spark, data).usage_lines))
     return warehouse.read(tables.MONTHLY_BY_OU)
 
 
-def gold_publish(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+def gold_publish(spark: SparkSession, data: Data, namespace: str | None = None) -> DataFrame:
     """Publish the three reports from one stored clean table, and show that their totals agree."""
     warehouse = Warehouse.open(spark, namespace)
-    warehouse.replace(tables.SILVER, clean_records(Inputs(spark, data_dir).cost_records))
+    warehouse.replace(tables.SILVER, Inputs.of(spark, data).full_silver())
     refresh.publish_reports(warehouse)
     return refresh.report_totals(warehouse)
 
 
 def partitioned_roundtrip(
-    spark: SparkSession, data_dir: str, namespace: str | None = None
+    spark: SparkSession, data: Data, namespace: str | None = None
 ) -> DataFrame:
     """Load the raw history into the partitioned raw table, and sum up each partition."""
-    history = Inputs(spark, data_dir).cost_records
+    history = Inputs.of(spark, data).cost_records
     stored = Warehouse.open(spark, namespace).replace(tables.BRONZE, history)
     return stored.groupBy(*ENTRY).agg(
         F.count("*").alias("row_count"),
@@ -78,22 +81,22 @@ def partitioned_roundtrip(
 
 def full_refresh(
     spark: SparkSession,
-    data_dir: str,
-    start: date = defaults.LAST_MONTH,
-    end: date = defaults.TODAY,
+    data: Data,
+    start: date | None = None,
+    end: date | None = None,
     namespace: str | None = None,
 ) -> DataFrame:
     """Fill all layers from the history, reset them from the pages, and show what each holds."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, namespace)
+    inputs, warehouse = Inputs.of(spark, data), Warehouse.open(spark, namespace)
     refresh.rebuild(warehouse, inputs.cost_records)
-    window = DateWindow(start, end)
+    window = defaults.recent_months(start, end, 1)
     refresh.refresh(warehouse, inputs.registry_versions, inputs.cost_pages, window, force=True)
     return refresh.layer_totals(warehouse).drop("last_ingested_at")
 
 
-def refresh_restart(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+def refresh_restart(spark: SparkSession, data: Data, namespace: str | None = None) -> DataFrame:
     """Append the pages to the history, stop, run again, and show what each layer holds."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, namespace)
+    inputs, warehouse = Inputs.of(spark, data), Warehouse.open(spark, namespace)
     warehouse.replace(tables.BRONZE, inputs.cost_records)
     load_id, records = uuid.uuid4().hex, inputs.new_records()
     appends.append_once(warehouse, load_id, records)
@@ -103,56 +106,52 @@ def refresh_restart(spark: SparkSession, data_dir: str, namespace: str | None =
     return refresh.layer_totals(restarted)
 
 
-def silver_upsert(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+def silver_upsert(spark: SparkSession, data: Data, namespace: str | None = None) -> DataFrame:
     """Store the clean history, merge each day's new pulls into it, and return it."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, namespace)
+    inputs, warehouse = Inputs.of(spark, data), Warehouse.open(spark, namespace, "account-month")
     refresh.store_silver(warehouse, inputs.cost_records)
     updates.merge_day_by_day(warehouse, inputs.new_records())
     return warehouse.read(tables.SILVER)
 
 
 def daily_report_increment(
-    spark: SparkSession, data_dir: str, namespace: str | None = None
+    spark: SparkSession, data: Data, namespace: str | None = None
 ) -> DataFrame:
     """Store the history's daily report, update the rows that new pulls touch, and return it."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, namespace, layout="month")
+    inputs, warehouse = Inputs.of(spark, data), Warehouse.open(spark, namespace, layout="month")
     refresh.store_silver(warehouse, inputs.cost_records)
     updates.start_daily_report(warehouse)
-    updates.update_daily_report(warehouse, inputs.new_records())
+    updates.merge_into_silver(warehouse, inputs.new_records())
     return warehouse.read(tables.LIVE_DAILY_BY_SERVICE)
 
 
 def window_reload(
     spark: SparkSession,
-    data_dir: str,
-    start: date = defaults.LAST_MONTH,
-    end: date = defaults.THIS_MONTH,
+    data: Data,
+    start: date | None = None,
+    end: date | None = None,
     namespace: str | None = None,
 ) -> DataFrame:
     """Store the clean history, replace one window from complete fetches, and sum up by month."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, namespace)
+    inputs, warehouse = Inputs.of(spark, data), Warehouse.open(spark, namespace)
     refresh.store_silver(warehouse, inputs.cost_records)
-    window = DateWindow(start, end)
+    window = defaults.recent_months(start, end or defaults.months_ago(0), 1)
     updates.reload_window(warehouse, inputs.cost_pages, inputs.registry(), window)
     return _silver_by_month(warehouse)
 
 
 def account_backfill(
     spark: SparkSession,
-    data_dir: str,
-    start: date = defaults.YEAR_START,
-    end: date = defaults.TODAY,
+    data: Data,
+    start: date | None = None,
+    end: date | None = None,
     namespace: str | None = None,
 ) -> DataFrame:
     """Store the history, add the past of newly registered accounts, and sum up by month."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, namespace)
-    run_together(
-        spark,
-        lambda: warehouse.replace(tables.BRONZE, inputs.cost_records),
-        lambda: refresh.store_silver(warehouse, inputs.cost_records),
-    )
+    inputs, warehouse = Inputs.of(spark, data), Warehouse.open(spark, namespace)
+    _store_history(warehouse, inputs.cost_records)
     newcomers = updates.backfill_accounts(
-        warehouse, inputs.cost_pages, inputs.registry(), DateWindow(start, end)
+        warehouse, inputs.cost_pages, inputs.registry(), defaults.year_to_date(start, end)
     )
     return (
         _silver_by_month(warehouse)
@@ -162,14 +161,108 @@ def account_backfill(
     )
 
 
-def silver_regate(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+def silver_regate(spark: SparkSession, data: Data, namespace: str | None = None) -> DataFrame:
     """Store the clean history, release its credits from the quarantine, and sum up by month."""
     warehouse = Warehouse.open(spark, namespace)
-    refresh.store_silver(warehouse, Inputs(spark, data_dir).cost_records)
+    refresh.store_silver(warehouse, Inputs.of(spark, data).cost_records)
     updates.apply_gates(warehouse, GATES_WITH_CREDITS)
     return _silver_by_month(warehouse)
 
 
+def warehouse_upkeep(
+    spark: SparkSession, data: Data, today: date | None = None, namespace: str | None = None
+) -> DataFrame:
+    """Merge, reload last month, release credits and append, and show that all tables agree."""
+    inputs, today = Inputs.of(spark, data), today or defaults.today()
+    # Each run knows of the others only what the tables tell it.
+    new_run = partial(Warehouse, spark, Warehouse.open(spark, namespace).namespace, layout="month")
+    records, is_early = inputs.new_records(), F.col("ingested_at") < utc_midnight(F.lit(today) - 1)
+    last_month = DateWindow.month_of(month_start(today, -1))
+
+    refresh.rebuild(new_run(), inputs.cost_records)
+    appends.append_and_merge(new_run(), uuid.uuid4().hex, records.where(is_early))
+    updates.reload_window(new_run(), inputs.cost_pages, inputs.registry(), last_month)
+    updates.apply_gates(new_run(), GATES_WITH_CREDITS)
+    appends.append_and_refresh(new_run(), uuid.uuid4().hex, records.where(~is_early))
+
+    cost = or_zero(F.sum(F.coalesce("amount", "total_cost_usd")))
+    return (
+        refresh.stacked(new_run(), [tables.SILVER, tables.QUARANTINE, *tables.REPORTS])
+        .replace(tables.QUARANTINE.name, "quarantine", "table_name")
+        .groupBy("table_name", "ou", *MONTH)
+        .agg(F.count("*").alias("row_count"), cost.alias("total_cost_usd"))
+    )
+
+
+def account_offboarding(spark: SparkSession, data: Data, namespace: str | None = None) -> DataFrame:
+    """Remove accounts that have left from all layers, and show what went and what stays."""
+    inputs, warehouse = Inputs.of(spark, data), Warehouse.open(spark, namespace)
+    _, memberships = run_together(
+        spark,
+        lambda: refresh.rebuild(warehouse, inputs.cost_records),
+        lambda: membership_spans(inputs.registry_versions),
+    )
+    removals.offboard(warehouse, removals.leavers(memberships, inputs.org_accounts))
+    totals = refresh.layer_totals(
+        warehouse, handed_over_rows=tables.HANDOVER, quarantine_rows=tables.QUARANTINE
+    )
+    counts = ("handed_over_rows", "bronze_rows", "silver_rows", "quarantine_rows")
+    return totals.select(*ENTRY, *counts, "total_cost_usd")
+
+
+def history_retention(
+    spark: SparkSession, data: Data, keep_from: date | None = None, namespace: str | None = None
+) -> DataFrame:
+    """Expire detail older than 90 days into an archive and sums, leaving each month whole."""
+    warehouse = Warehouse.open(spark, namespace)
+    _store_history(warehouse, Inputs.of(spark, data).cost_records)
+    removals.expire(warehouse, keep_from or defaults.days_ago(90))
+
+    counted = {
+        "bronze_rows": tables.BRONZE,
+        "archived_rows": tables.ARCHIVE,
+        "silver_rows": tables.SILVER,
+        "summary_rows": tables.EXPIRED_COSTS,
+    }
+    raw_year, raw_month = year_and_month(parse_day("time_period_start"))
+    return (
+        refresh.stacked(warehouse, [*counted.values(), tables.MONTHLY_BY_OU])
+        .withColumn("year", F.coalesce("year", raw_year))
+        .withColumn("month", F.coalesce("month", raw_month))
+        .groupBy("ou", *MONTH)
+        .agg(
+            *refresh.row_counts(counted),
+            *map(_sum_or_zero, ("total_cost_usd", "account_count", "service_count")),
+        )
+    )
+
+
+def month_close_ledger(
+    spark: SparkSession,
+    data: Data,
+    today: date | None = None,
+    close_day: int = 5,
+    closes: int = 5,
+    namespace: str | None = None,
+) -> DataFrame:
+    """Run the latest monthly closes in order, and return what each has booked or adjusted."""
+    records, warehouse = Inputs.of(spark, data).cost_records, Warehouse.open(spark, namespace)
+    delay = timedelta(close_day - 1)
+    latest = (today or defaults.today()) - delay
+    for months_later in range(1 - closes, 1):
+        closing.close_month(warehouse, records, month_start(latest, months_later) + delay)
+    amounts = {column: F.col(column).cast("double") for column in ("posted_amount", "balance")}
+    return warehouse.read(tables.CLOSE_LEDGER).withColumns(amounts)
+
+
+def _store_history(warehouse: Warehouse, records: DataFrame) -> None:
+    refresh.store_silver(warehouse, warehouse.replace(tables.BRONZE, records))
+
+
+def _sum_or_zero(column: str) -> Column:
+    return F.coalesce(F.sum(column), F.lit(0)).alias(column)
+
+
 def _silver_by_month(warehouse: Warehouse) -> DataFrame:
     return (
         warehouse.read(tables.SILVER)

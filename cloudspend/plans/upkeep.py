@@ -17,7 +17,7 @@ SMALL_FILE_BYTES = 8 * 2**20
 
 def combine_small_files(warehouse: Warehouse, table: tables.Table, most_files: int = 30) -> None:
     """Rewrite the partitions that have more than ``most_files`` small files. No row changes."""
-    if warehouse.is_empty(table):
+    if not warehouse.exists(table):
         return
     levels = warehouse.partitioning(table)
     small = warehouse.read(table).where(F.col("_metadata.file_size") < SMALL_FILE_BYTES)

@@ -12,6 +12,8 @@ COST_KEY = (*ENTRY, "time_period_start", *DIMENSIONS)
 # One attempt to page through the costs of an account.
 FETCH = ("account_id", "fetched_at")
 MONTH = ("year", "month")
+# The unit in which stored costs are compared and replaced.
+ENTRY_MONTH = (*ENTRY, *MONTH)
 
 BRONZE: Schema = {
     "ou": "string",
@@ -88,6 +90,21 @@ ORG_ACCOUNTS: Schema = {
 
 ORG_UNITS: Schema = {"ou": "string", "parent_ou": "string"}
 
+BUDGETS: Schema = {
+    "budget_id": "bigint",
+    "ou": "string",
+    "year": "int",
+    "month": "int",
+    "amount": "double",
+}
+
+EXCHANGE_RATES: Schema = {
+    "unit": "string",
+    "day": "date",
+    "usd_per_unit": "double",
+    "published_at": "timestamp",
+}
+
 
 def pick(schema: Schema, *columns: str) -> Schema:
     """The given columns of a schema, in the given order."""

@@ -26,13 +26,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that the tail of one leaves no cores idle.
 
-    Waits for all of them, and then raises the first failure. Each step keeps the caller's job
-    group, so cancelling the caller cancels the steps.
+    Waits for all of them, and then returns their results or raises the first failure. Each step
+    keeps the caller's job group, so cancelling the caller cancels the steps.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    for step in running:
-        step.result()
+    return [step.result() for step in running]

@@ -1,28 +1,45 @@
-"""The input tables of a data folder, each read with its fixed schema."""
+"""Where queries get their tables: a data folder, or a warehouse beside it."""
+
+from __future__ import annotations
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cloudspend import schemas
-from cloudspend.operators.cleaning import clean_amounts, starting_in
+from cloudspend.operators.cleaning import (
+    clean_amounts,
+    clean_records,
+    starting_in,
+    surviving_amounts,
+)
+from cloudspend.operators.gates import GATES, Gates
 from cloudspend.periods import DateWindow
 from cloudspend.sources.pages import page_records
 from cloudspend.sources.registry import registered_accounts
+from cloudspend.storage import tables
 from cloudspend.storage.scratch import materialize
+from cloudspend.storage.settings import gates_in_force
+from cloudspend.storage.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Inputs:
     """A folder that holds each table as a file or folder named ``<table>.<file_format>``.
 
-    The format is ``parquet``, ``orc`` or ``json``, the last with one row per line.
+    The format is ``parquet``, ``orc`` or ``json``, the last with one row per line. Each table is
+    read with its fixed schema.
     """
 
     spark: SparkSession
     folder: str
     file_format: str = "parquet"
 
+    @staticmethod
+    def of(spark: SparkSession, data: Data) -> Inputs:
+        """The given inputs, or those in the Parquet folder of that name."""
+        return data if isinstance(data, Inputs) else Inputs(spark, data)
+
     @property
     def cost_records(self) -> DataFrame:
         """The raw history: one row per pull, cost day and group of dimensions."""
@@ -58,6 +75,20 @@ class Inputs:
         """Each OU with its parent."""
         return self._read("org_units", schemas.ORG_UNITS)
 
+    @property
+    def budgets(self) -> DataFrame:
+        """The items of each OU's monthly budget. Rows with the same ``budget_id`` are copies."""
+        return self._read("budgets", schemas.BUDGETS)
+
+    @property
+    def exchange_rates(self) -> DataFrame:
+        """Dollars per unit of a currency and day, corrections included."""
+        return self._read("exchange_rates", schemas.EXCHANGE_RATES)
+
+    def gates(self) -> Gates:
+        """The quality gates behind ``silver``."""
+        return GATES
+
     def registry(self) -> DataFrame:
         """The registry in force, written down so that joins know its true size."""
         return materialize(registered_accounts(self.registry_versions))
@@ -66,11 +97,19 @@ class Inputs:
         """The raw records in the saved pages of the registered accounts."""
         return page_records(self.cost_pages, self.registry())
 
+    def survivors(self) -> DataFrame:
+        """The newest record of each cost before any gate, with the columns that the gates judge."""
+        return surviving_amounts(self.cost_records)
+
     def silver(self, window: DateWindow | None = None) -> DataFrame:
-        """Keys and amounts of the clean table, computed from the raw history or a window of it."""
+        """Keys and amounts of the clean table, or of a window of it."""
         history = self.cost_records
         return clean_amounts(starting_in(history, window) if window else history)
 
+    def full_silver(self) -> DataFrame:
+        """The clean table with all its columns."""
+        return clean_records(self.cost_records)
+
     def path(self, table: str) -> str:
         """Where the table of this name lies."""
         return f"{self.folder}/{table}.{self.file_format}"
@@ -78,3 +117,43 @@ class Inputs:
     def _read(self, table: str, schema: schemas.Schema) -> DataFrame:
         reader = self.spark.read.option("mode", "FAILFAST")
         return reader.load(self.path(table), self.file_format, schemas.ddl(schema))
+
+
+@dataclass(frozen=True, kw_only=True)
+class StoredInputs(Inputs):
+    """Costs, gates and registry as a warehouse holds them, so that no query deduplicates again.
+
+    The other tables still come from the folder.
+    """
+
+    warehouse: Warehouse
+
+    @property
+    def cost_records(self) -> DataFrame:
+        return self._stored(tables.BRONZE)
+
+    def gates(self) -> Gates:
+        return gates_in_force(self.warehouse)
+
+    def registry(self) -> DataFrame:
+        is_stored = self.warehouse.exists(tables.REGISTRY)
+        return self.warehouse.read(tables.REGISTRY) if is_stored else super().registry()
+
+    def survivors(self) -> DataFrame:
+        return self.full_silver().unionByName(self._stored(tables.QUARANTINE).drop("failed_rules"))
+
+    def silver(self, window: DateWindow | None = None) -> DataFrame:
+        amounts = self.full_silver().drop("time_period_end", "unit", "estimated")
+        return amounts.where(window.holds_day("time_period_start")) if window else amounts
+
+    def full_silver(self) -> DataFrame:
+        return self._stored(tables.SILVER)
+
+    def _stored(self, table: tables.Table) -> DataFrame:
+        if not self.warehouse.exists(table):
+            raise LookupError(f"the namespace {self.warehouse.namespace} has no {table.name} table")
+        return self.warehouse.read(table)
+
+
+# What a query reads: the name of a data folder, or any other inputs.
+Data = str | Inputs

@@ -28,11 +28,18 @@ RESPONSE_TYPE = f"""struct<
 
 
 def with_response(pages: DataFrame) -> DataFrame:
-    """Add ``response``, the decoded body. It is null exactly for the bad pages."""
+    """Add ``response``, the decoded body, unless it is there. It is null exactly for bad pages."""
+    if "response" in pages.columns:
+        return pages
     body = F.when(F.col("error").isNull(), F.col("body"))
     return with_document(pages, "response", body, RESPONSE_TYPE)
 
 
+def decoded(pages: DataFrame) -> DataFrame:
+    """The pages with their response instead of their body. Stored, they spare others the parse."""
+    return with_response(pages).drop("body")
+
+
 def group_amount(group: Column) -> Column:
     """The amount of one group of a response; null if it is absent or no finite number."""
     return parse_amount(group["Metrics"][METRIC]["Amount"])

@@ -10,46 +10,51 @@ from cloudspend.periods import DateWindow
 from cloudspend.plans.ingest import store_registry, store_status
 from cloudspend.schemas import DIMENSIONS
 from cloudspend.session import run_together
-from cloudspend.sources import fetches, pages, registry
-from cloudspend.sources.inputs import Inputs
+from cloudspend.sources import fetches, pages, profiling, registry
+from cloudspend.sources.inputs import Data, Inputs
 from cloudspend.storage import tables
 from cloudspend.storage.warehouse import Warehouse
 
 GROUP_ORIGIN = (*fetches.PAGE, "time_period_start")
 
 
-def account_registry(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+def account_registry(spark: SparkSession, data: Data, namespace: str | None = None) -> DataFrame:
     """The accounts to query now, by OU. Deployments with a malformed document are reported."""
-    versions = Inputs(spark, data_dir).registry_versions
+    versions = Inputs.of(spark, data).registry_versions
     return store_registry(Warehouse.open(spark, namespace), versions)
 
 
-def registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def registry_history(spark: SparkSession, data: Data) -> DataFrame:
     """When each account joined, left or changed its OU."""
-    return registry.membership_spans(Inputs(spark, data_dir).registry_versions)
+    return registry.membership_spans(Inputs.of(spark, data).registry_versions)
 
 
-def cost_page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_page_scan(spark: SparkSession, data: Data) -> DataFrame:
     """For each fetch, how far its continuation tokens lead and whether it is complete."""
-    return fetches.fetch_outcomes(Inputs(spark, data_dir).cost_pages)
+    return fetches.fetch_outcomes(Inputs.of(spark, data).cost_pages)
 
 
-def ingest_status(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+def ingest_status(spark: SparkSession, data: Data, namespace: str | None = None) -> DataFrame:
     """Store whether the latest fetch of each registered account worked."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     accounts = registry.registered_accounts(inputs.registry_versions)
     return store_status(Warehouse.open(spark, namespace), inputs.cost_pages, accounts)
 
 
-def page_quarantine(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+def page_quarantine(spark: SparkSession, data: Data, namespace: str | None = None) -> DataFrame:
     """Store failed requests and damaged responses with their bodies, and list their faults."""
-    faults = fetches.page_faults(Inputs(spark, data_dir).cost_pages)
+    faults = fetches.page_faults(Inputs.of(spark, data).cost_pages)
     return Warehouse.open(spark, namespace).replace(tables.PAGE_ERRORS, faults).drop("body")
 
 
-def bronze_records(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+def response_schema_drift(spark: SparkSession, data: Data) -> DataFrame:
+    """The fields that the responses of each day really hold, to catch new or vanished ones."""
+    return profiling.field_profile(Inputs.of(spark, data).cost_pages)
+
+
+def bronze_records(spark: SparkSession, data: Data, namespace: str | None = None) -> DataFrame:
     """Store the records in the pages of all registered accounts as the raw table."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, namespace)
+    inputs, warehouse = Inputs.of(spark, data), Warehouse.open(spark, namespace)
     accounts = store_registry(warehouse, inputs.registry_versions)
     run_together(
         spark,
@@ -59,50 +64,50 @@ def bronze_records(spark: SparkSession, data_dir: str, namespace: str | None = N
     return warehouse.read(tables.BRONZE)
 
 
-def flatten_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_responses(spark: SparkSession, data: Data) -> DataFrame:
     """Every group of every good page with its period, still as JSON, to see what was sent."""
     group_json = F.to_json("group", {"ignoreNullFields": "false"}).alias("group_json")
-    return _groups(spark, data_dir).select(*GROUP_ORIGIN, "time_period_end", group_json)
+    return _groups(spark, data).select(*GROUP_ORIGIN, "time_period_end", group_json)
 
 
-def decode_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_dimensions(spark: SparkSession, data: Data) -> DataFrame:
     """The four dimensions of every group, next to the number of keys that it had."""
     key_count = F.array_size("group.Keys").alias("key_count")
-    decoded = pages.with_dimensions(_groups(spark, data_dir))
+    decoded = pages.with_dimensions(_groups(spark, data))
     return decoded.select(*GROUP_ORIGIN, key_count, *DIMENSIONS)
 
 
-def extract_metric(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_metric(spark: SparkSession, data: Data) -> DataFrame:
     """The amount and unit of every group, next to the text that the amount was read from."""
     amount_text = F.col(f"group.Metrics.{pages.METRIC}.Amount").alias("amount_text")
-    decoded = pages.with_metric(_groups(spark, data_dir))
+    decoded = pages.with_metric(_groups(spark, data))
     return decoded.select(*GROUP_ORIGIN, amount_text, "amount", "unit")
 
 
-def stamp_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+def stamp_provenance(spark: SparkSession, data: Data) -> DataFrame:
     """For every group, whether it is an estimate and when it was pulled."""
-    stamped = pages.with_provenance(_groups(spark, data_dir))
+    stamped = pages.with_provenance(_groups(spark, data))
     return stamped.select("account_id", "page_no", "time_period_start", "estimated", "ingested_at")
 
 
-def attribute_ou(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribute_ou(spark: SparkSession, data: Data) -> DataFrame:
     """Each saved page under every OU that lists its account."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     attributed = pages.with_registered_ou(inputs.cost_pages, inputs.registry())
     return attributed.select("ou", *fetches.PAGE, "error")
 
 
-def date_window(spark: SparkSession, data_dir: str, today: date = defaults.TODAY) -> DataFrame:
+def date_window(spark: SparkSession, data: Data, today: date | None = None) -> DataFrame:
     """The raw records that a run with the default window, the month to date, would keep."""
-    history = Inputs(spark, data_dir).cost_records
-    return pages.within_window(history, DateWindow.month_to_date(today))
+    history = Inputs.of(spark, data).cost_records
+    return pages.within_window(history, DateWindow.month_to_date(today or defaults.today()))
 
 
-def union_account_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def union_account_feeds(spark: SparkSession, data: Data) -> DataFrame:
     """The raw history together with the records of the saved pages, repeats included."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return pages.combine_feeds(inputs.cost_records, inputs.new_records())
 
 
-def _groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.response_groups(Inputs(spark, data_dir).cost_pages)
+def _groups(spark: SparkSession, data: Data) -> DataFrame:
+    return pages.response_groups(Inputs.of(spark, data).cost_pages)

@@ -4,17 +4,19 @@ Such a set is a DataFrame with just the partition columns. It may hold a partiti
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import islice
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloudspend.functions.columns import join_on
+from cloudspend.schemas import MONTH
 
 # What the catalog calls a null partition value.
 NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
-# Up to this many partitions are picked by a literal filter, so that other folders are not listed.
-MAX_LISTED_PARTITIONS = 20_000
 PARTITIONS_PER_STATEMENT = 200
 
 
@@ -30,41 +32,51 @@ def in_catalog(spark: SparkSession, table_name: str, columns: Sequence[str]) ->
 
 
 def unfilled(partitions: DataFrame, rows: DataFrame) -> DataFrame:
-    """Those of the partitions in which none of the rows lies, as text."""
+    """Those of the partitions in which none of the rows lies."""
     columns = partitions.columns
-    marked = _as_text(partitions).withColumn("filled", F.lit(False))
-    marked = marked.union(_as_text(rows.select(*columns)).withColumn("filled", F.lit(True)))
+    marked = partitions.withColumn("filled", F.lit(False))
+    marked = marked.union(rows.select(*columns).withColumn("filled", F.lit(True)))
     judged = marked.groupBy(*columns).agg(F.bool_or("filled").alias("filled"))
     return judged.where("NOT filled").drop("filled")
 
 
+def within_bounds(partitions: DataFrame) -> Column:
+    """A literal filter that all the partitions pass, so that a scan lists no folder far from them.
+
+    It bounds each column, and year and month also together, since a set may span a new year.
+    """
+    measures = [F.col(column) for column in partitions.columns]
+    if set(MONTH) <= set(partitions.columns):
+        measures.append(12 * F.col("year") + F.col("month"))
+    ranges = partitions.agg(
+        *(F.struct(F.min(value), F.max(value), F.bool_or(value.isNull())) for value in measures)
+    ).first()
+    tests = (
+        value.between(least, most) | (value.isNull() & F.lit(bool(has_null)))
+        for value, (least, most, has_null) in zip(measures, ranges)
+    )
+    return reduce(and_, tests)
+
+
 def restrict(stored: DataFrame, partitions: DataFrame) -> DataFrame:
     """The stored rows that lie in one of the partitions."""
-    listed = _as_text(partitions.distinct()).take(MAX_LISTED_PARTITIONS + 1)
-    if len(listed) > MAX_LISTED_PARTITIONS:
-        return join_on(stored, partitions.distinct(), partitions.columns, "left_semi")
-    own = ", ".join(f"string({column})" for column in partitions.columns)
-    wanted = ", ".join(f"array({', '.join(map(sql_text, values))})" for values in listed)
-    return stored.where(f"array({own}) IN ({wanted})" if listed else "false")
+    nearby = stored.where(within_bounds(partitions))
+    return join_on(nearby, partitions.distinct(), partitions.columns, "left_semi")
 
 
-def drop_statements(table_name: str, partitions: DataFrame) -> list[str]:
-    """The SQL that drops the partitions from a table, in pieces short enough for a metastore."""
+def drop_statements(table_name: str, partitions: DataFrame) -> Iterator[str]:
+    """The SQL that drops the partitions from a table, fetched in pieces that suit a metastore."""
 
     def clause(values: Sequence[str | None]) -> str:
         pairs = zip(partitions.columns, map(sql_text, values))
         return f"PARTITION ({', '.join(map(' = '.join, pairs))})"
 
-    clauses = [clause(values) for values in _as_text(partitions.distinct()).collect()]
-    starts = range(0, len(clauses), PARTITIONS_PER_STATEMENT)
-    pieces = [", ".join(clauses[start : start + PARTITIONS_PER_STATEMENT]) for start in starts]
-    return [f"ALTER TABLE {table_name} DROP IF EXISTS {piece}" for piece in pieces]
+    as_text = partitions.select(*(F.col(column).cast("string") for column in partitions.columns))
+    clauses = map(clause, as_text.toLocalIterator())
+    while piece := list(islice(clauses, PARTITIONS_PER_STATEMENT)):
+        yield f"ALTER TABLE {table_name} DROP IF EXISTS {', '.join(piece)}"
 
 
 def sql_text(text: str | None) -> str:
     """Text as an SQL literal. Braces are escaped too, or Spark would expand ``${...}`` in it."""
     return "NULL" if text is None else "'" + re.sub(r"(['\\{])", r"\\\1", text) + "'"
-
-
-def _as_text(partitions: DataFrame) -> DataFrame:
-    return partitions.select(*(F.col(column).cast("string") for column in partitions.columns))

@@ -3,10 +3,11 @@
 from dataclasses import dataclass, replace
 
 from cloudspend import schemas
+from cloudspend.functions.money import MONEY
 from cloudspend.schemas import COST_KEY, ENTRY, FETCH, MONTH, Schema, pick
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Table:
     """A table's definition. ``quality`` is its layer: bronze, silver or gold."""
 
@@ -64,6 +65,7 @@ TOP_SERVICES = Table(
     "gold",
     {"service": "string", "total_cost_usd": "double"},
 )
+REPORTS = (DAILY_BY_SERVICE, MONTHLY_BY_OU, TOP_SERVICES)
 
 # How a warehouse can partition the clean table and its quarantine. A merge rewrites the partitions
 # in which something changes: by account that is an account's whole history, by month only the
@@ -74,6 +76,33 @@ LAYOUTS = {
     "account-month": {SILVER.name: (*ENTRY, *MONTH), QUARANTINE.name: ("ou", *MONTH)},
 }
 
+QUALITY_GATES = Table(
+    "quality_gates",
+    "The gates in force, as one JSON object of names and SQL predicates",
+    "silver",
+    {"gates": "string"},
+)
+
+# What has left the working tables.
+
+ARCHIVE = Table(
+    "bronze_archive",
+    "Raw records of expired days",
+    "bronze",
+    schemas.BRONZE | {"source_file": "string"},
+    partition_by=(*ENTRY, "source_file"),
+    sort_by=("time_period_start",),
+)
+HANDOVER = replace(ARCHIVE, name="bronze_handover", comment="Raw records of accounts that left")
+SUPERSEDED = replace(ARCHIVE, name="bronze_superseded", comment="Raw records replaced by a reload")
+EXPIRED_COSTS = Table(
+    "expired_costs",
+    "The clean costs of expired days, per month, account and service",
+    "silver",
+    pick(schemas.SILVER, *ENTRY, "service", *MONTH, "amount"),
+    partition_by=MONTH,
+)
+
 # What ingestion reports about itself.
 
 REGISTRY = Table(
@@ -152,6 +181,23 @@ MONTHLY_BY_COST_CENTER = Table(
     {"cost_center": "string"}
     | pick(MONTHLY_BY_OU.schema, *MONTH, "total_cost_usd", "account_count", "service_count"),
 )
+CONVERTED_MONTHLY_COST = Table(
+    "converted_monthly_cost",
+    "Cost per month and OU, converted to dollars at the rate of each cost day",
+    "gold",
+    pick(MONTHLY_BY_OU.schema, "ou", *MONTH, "total_cost_usd")
+    | {"unconverted_rows": "bigint", "unconverted_amount": "double", "reported_cost": "double"}
+    | pick(MONTHLY_BY_OU.schema, "account_count", "service_count"),
+)
+CLOSE_LEDGER = Table(
+    "close_ledger",
+    "What each close of a month has booked",
+    "gold",
+    {"close_date": "date"}
+    | pick(schemas.SILVER, *ENTRY, "service", *MONTH)
+    | {"entry_type": "string", "posted_amount": MONEY, "balance": MONEY},
+    partition_by=("close_date",),
+)
 
 # Tables that are kept current batch by batch. New data concerns recent days, so they are
 # partitioned by time and a batch leaves the past alone.
@@ -173,6 +219,12 @@ LATEST_AMOUNTS = Table(
     pick(schemas.SILVER, *COST_KEY, "amount", "ingested_at", *MONTH),
     partition_by=(*MONTH, "time_period_start"),
 )
+LATEST_DAILY_SUMS = replace(
+    LATEST_AMOUNTS,
+    name="latest_daily_sums",
+    comment="The valid newest amounts, summed per day, OU, account and service",
+    schema=pick(schemas.SILVER, *ENTRY, "time_period_start", "service", "amount", *MONTH),
+)
 DAILY_USAGE_COST = Table(
     "daily_usage_cost",
     "Charges per day, account and service, and how many of them came late",
@@ -210,7 +262,15 @@ OVERRUN_LEDGER = Table(
     "Each charge behind the overrun alerts, once",
     "silver",
     pick(schemas.USAGE_LINES, "line_id", "linked_account", "amount", "delivered_at")
-    | pick(schemas.SILVER, *MONTH),
+    | pick(schemas.SILVER, *MONTH)
+    | {"delivery_date": "date"},
+    partition_by=("delivery_date",),
+)
+OVERRUN_DAILY_SUMS = Table(
+    "overrun_daily_sums",
+    "The charges of each account and month, summed per day of their delivery",
+    "silver",
+    pick(OVERRUN_LEDGER.schema, "linked_account", *MONTH, "delivery_date") | {"amount": MONEY},
     partition_by=MONTH,
 )
 ACCOUNT_HEALTH = Table(
@@ -224,16 +284,21 @@ ACCOUNT_HEALTH = Table(
         "last_fetch_at": "timestamp",
         "last_success_at": "timestamp",
         "failure_streak": "bigint",
-        "shard": "int",
     },
-    partition_by=("shard",),
+)
+DAILY_HEALTH = Table(
+    "daily_account_health",
+    "The health of each account as the fetches of one day alone show it",
+    "silver",
+    ACCOUNT_HEALTH.schema | {"fetch_date": "date"},
+    partition_by=("fetch_date",),
 )
 FETCH_LEDGER = Table(
     "fetch_ledger",
     "For each batch and fetch, whether the batch held a bad page of the fetch",
     "silver",
-    pick(schemas.COST_PAGES, *FETCH) | {"failed": "boolean", "shard": "int"},
-    partition_by=("shard",),
+    pick(schemas.COST_PAGES, *FETCH) | {"failed": "boolean", "fetch_date": "date"},
+    partition_by=("fetch_date",),
 )
 DELIVERY_FRESHNESS = Table(
     "delivery_freshness",
@@ -250,3 +315,10 @@ DELIVERY_FRESHNESS = Table(
     },
     partition_by=("delivery_date",),
 )
+BATCH_DELIVERIES = Table(
+    "batch_deliveries",
+    "What each batch of the stream adds to the delivery freshness",
+    "silver",
+    DELIVERY_FRESHNESS.schema | {"batch_no": "bigint"},
+    partition_by=("delivery_date", "batch_no"),
+)

@@ -1,4 +1,4 @@
-"""A namespace of managed Parquet tables in Spark's session catalog."""
+"""A namespace of managed Parquet tables in one of Spark's catalogs."""
 
 from __future__ import annotations
 
@@ -9,30 +9,36 @@ import time
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cloudspend.functions.columns import join_on
 from cloudspend.schemas import ddl
 from cloudspend.storage import partitions
 from cloudspend.storage.partitions import sql_text
-from cloudspend.storage.scratch import new_folder
+from cloudspend.storage.scratch import new_folder, staging
 from cloudspend.storage.tables import LAYOUTS, Table
 
 log = logging.getLogger(__name__)
 
+SESSION_CATALOG = "spark_catalog"
+
 # Holds a table's partition columns, and marks it as one that this library created. No other table
-# is ever read or written.
+# is ever read, written or dropped.
 PARTITIONING_PROPERTY = "cloudspend.partitioning"
 
+# While a report is replaced, its new and its former content are tables with these suffixes.
+NEXT, FORMER = "__next", "__former"
+
 
 class Warehouse:
     """Creates, reads and writes tables. A table that was never written reads as empty.
 
-    Partitioned tables use Spark's dynamic overwrite: new partitions are written aside and moved
-    in when all tasks have succeeded, so lost executors and failed jobs leave the old rows intact.
-    There must be one writer per table at a time.
+    New content is written aside and moved in when all tasks have succeeded: partitions by Spark's
+    dynamic overwrite, unpartitioned tables by renaming. So lost executors and failed jobs
+    leave the old rows intact. There must be one writer per table at a time.
 
-    ``layout`` is one of ``tables.LAYOUTS``. It applies to tables that do not exist yet; the others
-    keep the partitioning that they were created with.
+    ``namespace`` is ``schema`` or ``catalog.schema``. ``layout`` is one of ``tables.LAYOUTS``. It
+    applies to tables that do not exist yet; the others keep the partitioning that they have.
     """
 
     def __init__(
@@ -42,14 +48,16 @@ class Warehouse:
         location: str | None = None,
         layout: str = "account",
     ):
-        if not re.fullmatch(r"(spark_catalog\.)?\w+", namespace, re.ASCII):
-            raise ValueError(f"{namespace!r} does not name a namespace of the session catalog")
+        parts = re.fullmatch(r"(?:(\w+)\.)?(\w+)", namespace, re.ASCII)
+        if not parts:
+            raise ValueError(f"{namespace!r} is neither a schema nor a catalog and a schema")
         self.spark = spark
-        self.namespace = namespace.removeprefix("spark_catalog.")
+        self.namespace = namespace
+        self._catalog, self._schema = parts[1] or SESSION_CATALOG, parts[2]
         self._layout = LAYOUTS[layout]
         self._properties: dict[str, dict[str, str]] = {}
         place = f"LOCATION {sql_text(location)}" if location else ""
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS spark_catalog.`{self.namespace}` {place}")
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self._catalog}`.`{self._schema}` {place}")
 
     @classmethod
     def open(
@@ -59,21 +67,32 @@ class Warehouse:
         location = None if namespace else new_folder(spark, "warehouse")
         return cls(spark, namespace or f"cloudspend_{uuid.uuid4().hex}", location, layout)
 
+    def exists(self, table: Table) -> bool:
+        """Whether the table was ever created. No file or partition is listed."""
+        if table.name in self._properties or self._holds(table.name):
+            return True
+        if self._holds(table.name + FORMER):
+            log.warning("restoring %s, whose replacement stopped halfway", table.name)
+            self._rename(table.name + FORMER, table.name)
+            return True
+        return False
+
     def name(self, table: Table) -> str:
         """The table's name in the catalog. The table is created if it does not exist yet."""
-        name = f"spark_catalog.`{self.namespace}`.{table.name}"
-        if name not in self._properties:
-            self._create(table, name)
-            properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-            if PARTITIONING_PROPERTY not in properties:
-                raise RuntimeError(f"{name} exists, but was not created by this library")
-            self.spark.catalog.refreshTable(name)
-            self._properties[name] = properties
-        return name
+        self.properties(table)
+        return self._qualified(table.name)
 
     def properties(self, table: Table) -> dict[str, str]:
         """The table's properties, as the catalog holds them."""
-        return self._properties[self.name(table)]
+        if table.name not in self._properties:
+            if self.exists(table):
+                self.spark.catalog.refreshTable(self._qualified(table.name))
+            else:
+                levels = self._layout.get(table.name, table.partition_by)
+                marks = {"quality": table.quality, PARTITIONING_PROPERTY: json.dumps(levels)}
+                self._create(table, table.name, marks)
+            self._properties[table.name] = self._own_properties(table.name)
+        return self._properties[table.name]
 
     def partitioning(self, table: Table) -> list[str]:
         """The columns by which the stored table is partitioned."""
@@ -86,18 +105,13 @@ class Warehouse:
     def read_matching(self, table: Table, scope: DataFrame) -> DataFrame:
         """The stored rows that equal some row of ``scope`` in all of its columns."""
         stored = self.read(table)
-        levels = [column for column in self.partitioning(table) if column in scope.columns]
-        if levels:
-            stored = partitions.restrict(stored, scope.select(*levels))
-        if len(levels) == len(scope.columns):
-            return stored
+        if levels := [column for column in self.partitioning(table) if column in scope.columns]:
+            stored = stored.where(partitions.within_bounds(scope.select(*levels)))
         return join_on(stored, scope, scope.columns, "left_semi")
 
     def is_empty(self, table: Table) -> bool:
-        """Whether the table has no rows. For a partitioned one the catalog alone tells."""
-        if self.partitioning(table):
-            return not self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").take(1)
-        return self.read(table).isEmpty()
+        """Whether the table has no rows."""
+        return not self.exists(table) or self.read(table).isEmpty()
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. Whoever resumes after an append that may have stopped calls ``recover``."""
@@ -105,16 +119,22 @@ class Warehouse:
 
     def recover(self, table: Table) -> None:
         """Register the partitions that a stopped append wrote but never told the catalog about."""
-        self.spark.catalog.recoverPartitions(self.name(table))
+        if self._catalog == SESSION_CATALOG:
+            self.spark.catalog.recoverPartitions(self.name(table))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's whole content, and return the table as stored."""
-        levels = self.partitioning(table)
-        if levels and not self.is_empty(table):
-            stored = partitions.in_catalog(self.spark, self.name(table), levels)
-            self._overwrite(table, rows, partitions.unfilled(stored, rows))
-        else:
+        """Make ``rows`` the table's whole content, and return the table as stored.
+
+        ``rows`` are computed once, and may read the table itself.
+        """
+        if not self.exists(table):
             self._insert(table, rows, overwrite=True)
+        elif self._catalog != SESSION_CATALOG:
+            rows.select(*table.schema).writeTo(self.name(table)).overwrite(F.lit(True))
+        elif self.partitioning(table):
+            self._overwrite_and_sweep(table, rows)
+        else:
+            self._write_aside_and_swap(table, rows)
         return self.read(table)
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
@@ -133,38 +153,86 @@ class Warehouse:
         if not levels or not set(levels) <= set(scope.columns):
             raise ValueError(f"{scope.columns} do not identify partitions of {table.name}")
         touched, content = scope.select(*levels), rows.select(*table.schema)
-        emptied = partitions.unfilled(touched, rows)
         if only is not None or len(scope.columns) > len(levels):
-            kept = join_on(self.read(table), scope, scope.columns, "left_anti", also=only)
-            content = content.unionByName(partitions.restrict(kept, touched))
-            # Only the few partitions without new rows are searched for rows that stay.
-            emptied = partitions.unfilled(emptied, partitions.restrict(kept, emptied))
-        self._overwrite(table, content, emptied)
-
-    def _create(self, table: Table, name: str) -> None:
-        levels = self._layout.get(table.name, table.partition_by)
+            stored = partitions.restrict(self.read(table), touched)
+            content = content.unionByName(join_on(stored, scope, scope.columns, "left_anti", only))
+        self.refill(table, touched, content)
+
+    def refill(self, table: Table, touched: DataFrame, rows: DataFrame) -> None:
+        """Make ``rows`` the content of the ``touched`` partitions, and drop those left empty."""
+        with staging(self.spark) as stage:
+            emptied = stage(partitions.unfilled(touched, rows))
+            self._insert(table, rows, overwrite=True)
+            self._drop_partitions(table, emptied)
+
+    def _overwrite_and_sweep(self, table: Table, rows: DataFrame) -> None:
+        """A partition is stale if it still has its old files afterwards. No column is read."""
+        levels = self.partitioning(table)
+
+        def first_files() -> DataFrame:
+            return self.read(table).groupBy(*levels).agg(F.min("_metadata.file_name").alias("file"))
+
+        with staging(self.spark) as stage:
+            before = stage(first_files())
+            self._insert(table, rows, overwrite=True)
+            unchanged = join_on(first_files(), before, before.columns, "left_semi")
+            self._drop_partitions(table, stage(unchanged.drop("file")))
+
+    def _write_aside_and_swap(self, table: Table, rows: DataFrame) -> None:
+        """Spark would empty an unpartitioned table before it writes, so the rows go to another."""
+        self._drop(table.name + NEXT)
+        self._create(table, table.name + NEXT, self.properties(table))
+        self._insert(table, rows, overwrite=False, suffix=NEXT)
+        self._drop(table.name + FORMER)
+        self._rename(table.name, table.name + FORMER)
+        self._rename(table.name + NEXT, table.name)
+        self._drop(table.name + FORMER)
+        self.spark.catalog.refreshTable(self.name(table))
+
+    def _drop_partitions(self, table: Table, unwanted: DataFrame) -> None:
+        for statement in partitions.drop_statements(self.name(table), unwanted):
+            self.spark.sql(statement)
+
+    def _qualified(self, name: str) -> str:
+        return f"`{self._catalog}`.`{self._schema}`.{name}"
+
+    def _holds(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self._qualified(name))
+
+    def _own_properties(self, name: str) -> dict[str, str]:
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._qualified(name)}").collect())
+        if PARTITIONING_PROPERTY not in properties:
+            raise RuntimeError(f"{self._qualified(name)} was not created by this library")
+        return properties
+
+    def _create(self, table: Table, name: str, properties: dict[str, str]) -> None:
+        levels = json.loads(properties[PARTITIONING_PROPERTY])
         partitioned = f"PARTITIONED BY ({', '.join(levels)})" if levels else ""
+        pairs = (f"{sql_text(key)} = {sql_text(value)}" for key, value in properties.items())
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.schema)}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioned} "
-            f"COMMENT {sql_text(table.comment)} TBLPROPERTIES "
-            f"('quality' = '{table.quality}', '{PARTITIONING_PROPERTY}' = '{json.dumps(levels)}')"
+            f"CREATE TABLE IF NOT EXISTS {self._qualified(name)} ({ddl(table.schema)}) "
+            f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic') {partitioned} "
+            f"COMMENT {sql_text(table.comment)} TBLPROPERTIES ({', '.join(pairs)})"
         )
 
-    def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
-        levels = self.partitioning(table)
+    def _rename(self, name: str, new_name: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self._qualified(name)} RENAME TO `{self._schema}`.{new_name}")
+
+    def _drop(self, name: str) -> None:
+        if self._holds(name) and self._own_properties(name):
+            self.spark.sql(f"DROP TABLE {self._qualified(name)}")
+
+    def _insert(self, table: Table, rows: DataFrame, overwrite: bool, suffix: str = "") -> None:
+        levels, name = self.partitioning(table), self.name(table) + suffix
         rows = rows.select(*(column for column in table.schema if column not in levels), *levels)
         if levels:
             # One file for a small partition, and many tasks for a hot one.
             order = dict.fromkeys([*levels, *table.sort_by])
             rows = rows.hint("rebalance", *levels).sortWithinPartitions(*order)
         began = time.monotonic()
-        rows.write.insertInto(self.name(table), overwrite=overwrite)
+        if overwrite and self._catalog != SESSION_CATALOG:
+            # Other catalogs ignore the table's overwrite mode, and must be told by the writer.
+            rows.writeTo(name).overwritePartitions()
+        else:
+            rows.write.insertInto(name, overwrite=overwrite)
         log.info("wrote %s.%s in %.1f s", self.namespace, table.name, time.monotonic() - began)
-
-    def _overwrite(self, table: Table, rows: DataFrame, emptied: DataFrame) -> None:
-        """Overwrite the partitions that ``rows`` fill, and only then drop the ``emptied`` ones."""
-        drops = partitions.drop_statements(self.name(table), emptied)
-        self._insert(table, rows, overwrite=True)
-        for statement in drops:
-            self.spark.sql(statement)

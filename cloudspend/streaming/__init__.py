@@ -5,6 +5,4 @@ close the past and Spark's state store would have to grow forever. The jobs keep
 partitioned tables instead. A batch reads and rewrites only the partitions that it mentions, and
 every step gives the same tables when it is repeated. Batches can therefore arrive in any order,
 and a stream can stop at any point and resume from its checkpoint.
-
-The exception is ``freshness``, which goes by the time of delivery and so can use a watermark.
 """

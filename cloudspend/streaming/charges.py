@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cloudspend.audits.overlap import BILL, single_charges
 from cloudspend.functions.columns import join_on
-from cloudspend.functions.dates import hours_between, year_and_month
+from cloudspend.functions.dates import hours_between, utc_day, year_and_month
 from cloudspend.functions.money import exact, exact_sum, or_zero
 from cloudspend.operators.reports import total_cost
 from cloudspend.operators.usage import chargeable, usage_day, usage_month
@@ -22,8 +22,11 @@ from cloudspend.storage.scratch import materialize, staging
 from cloudspend.storage.warehouse import Warehouse
 from cloudspend.streaming.feeds import Feed
 
-# An alert's time is narrowed down in slots of 2**bits microseconds: 72 minutes, 66 ms, an instant.
-SLOT_BITS = (32, 16, 0)
+# Within its day, an alert's time is narrowed down in slots of 2**bits microseconds: a quarter of a
+# second, then an instant.
+SLOT_BITS = (18, 0)
+
+_BILL_DAY = (*BILL, "delivery_date")
 
 
 def start_daily_usage(
@@ -43,8 +46,12 @@ def start_overrun_alerts(warehouse: Warehouse, feed: Feed, limits: DataFrame) ->
     ``limits`` is a result of ``previous_bills``, which stays fixed while the job runs.
     """
     warehouse.recover(tables.OVERRUN_LEDGER)
-    lines = chargeable(feed.read(warehouse.spark, USAGE_LINES)).dropna(subset="linked_account")
-    charges = lines.select("line_id", "linked_account", "amount", "delivered_at", *usage_month())
+    lines = chargeable(feed.read(warehouse.spark, USAGE_LINES))
+    charges = (
+        lines.dropna(subset=["linked_account", "delivered_at"])
+        .select("line_id", "linked_account", "amount", "delivered_at", *usage_month())
+        .withColumn("delivery_date", utc_day("delivered_at"))
+    )
     return feed.for_each_batch(charges, partial(_update_alerts, warehouse, limits))
 
 
@@ -58,19 +65,24 @@ def previous_bills(silver: DataFrame) -> DataFrame:
     )
 
 
-def overruns(charges: DataFrame, limits: DataFrame) -> DataFrame:
-    """The delivery with which the charges of an account and month first exceed ``previous_cost``.
+def _passing_days(daily_sums: DataFrame, limits: DataFrame) -> DataFrame:
+    """The ``delivery_date`` on which each bill passes its limit, and its total ``before`` it."""
+    slots = daily_sums.withColumnsRenamed({"delivery_date": "slot", "amount": "step"})
+    passing = _passing_slots(join_on(slots, limits, BILL).withColumn("before", exact(F.lit(0))))
+    return passing.withColumnRenamed("slot", "delivery_date")
+
+
+def _overruns(charges: DataFrame, passing_days: DataFrame) -> DataFrame:
+    """The delivery with which each bill exceeds ``previous_cost``, among its charges of that day.
 
     Amounts are never negative, so the total passes its limit once. The slot of time in which it
     does is found from sums per slot, and only that slot is divided further. So the deliveries of
     an account are never all put in order, even if they come in one burst.
     """
-    deliveries = (
-        charges.dropna(subset="delivered_at")
-        .groupBy(*BILL, F.unix_micros("delivered_at").alias("micros"))
-        .agg(exact_sum("amount").alias("amount"))
+    deliveries = charges.groupBy(*BILL, F.unix_micros("delivered_at").alias("micros")).agg(
+        exact_sum("amount").alias("amount")
     )
-    found, inside = limits.withColumn("before", exact(F.lit(0))), None
+    found, inside = passing_days, None
     for bits in SLOT_BITS:
         slot = F.shiftright("micros", bits)
         found = _passing_slots(
@@ -121,9 +133,20 @@ def _update_daily_usage(warehouse: Warehouse, batch: DataFrame) -> None:
 
 
 def _update_alerts(warehouse: Warehouse, limits: DataFrame, batch: DataFrame) -> None:
+    """Of the ledger, only the batch's days of delivery are read, and those of alerts that move."""
     with staging(warehouse.spark) as stage:
         charges = stage(batch.distinct())
         _record_once(warehouse, tables.OVERRUN_LEDGER, charges)
-        bills = stage(charges.select(*BILL).distinct())
-        alerts = stage(overruns(warehouse.read_matching(tables.OVERRUN_LEDGER, bills), limits))
-        warehouse.replace_matching(tables.OVERRUN_ALERTS, bills, alerts)
+        days = stage(charges.select(*_BILL_DAY).distinct())
+        by_day = warehouse.read_matching(tables.OVERRUN_LEDGER, days).groupBy(*_BILL_DAY)
+        sums = stage(by_day.agg(exact_sum("amount").alias("amount")))
+        warehouse.replace_matching(tables.OVERRUN_DAILY_SUMS, days, sums)
+
+        bills = days.groupBy(*BILL).agg(F.min("delivery_date").alias("first_touched"))
+        daily_sums = warehouse.read_matching(tables.OVERRUN_DAILY_SUMS, bills.select(*BILL))
+        passing = _passing_days(daily_sums, join_on(limits, bills, BILL))
+        # An alert moves only if charges were delivered on or before its day.
+        moved = stage(passing.where(F.col("first_touched") <= F.col("delivery_date")))
+        decisive = warehouse.read_matching(tables.OVERRUN_LEDGER, moved.select(*_BILL_DAY))
+        alerts = stage(_overruns(decisive, moved))
+        warehouse.replace_matching(tables.OVERRUN_ALERTS, moved.select(*BILL), alerts)

@@ -38,12 +38,11 @@ class Feed:
     def for_each_batch(
         self, stream: DataFrame, apply: Callable[[DataFrame], None]
     ) -> StreamingQuery:
-        """Start the stream, and give ``apply`` the rows that are new or changed in each batch.
+        """Start the stream, and give ``apply`` the rows of each batch.
 
         After a stop, ``apply`` may get the last batch a second time.
         """
-        writer = self.writer(stream).outputMode("update")
-        return writer.foreachBatch(lambda batch, _: apply(batch)).start()
+        return self.writer(stream).foreachBatch(lambda batch, _: apply(batch)).start()
 
 
 def replay(

@@ -14,32 +14,39 @@ from cloudspend.storage.warehouse import Warehouse
 from cloudspend.streaming.feeds import Feed
 
 
-def start_freshness(
-    warehouse: Warehouse, feed: Feed, landing_delay: str = "3 days"
-) -> StreamingQuery:
+def start_freshness(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Keep ``delivery_freshness`` current: per account and UTC day, what was delivered.
 
     A day without a row, or one whose newest usage is old, shows an export that has stalled. This
-    describes the feed and not the spend, so copies, credits and faulty lines all count. A day is
-    closed, and its state freed, once deliveries from ``landing_delay`` after its end have landed.
+    describes the feed and not the spend, so copies, credits and faulty lines all count, however
+    late they land.
     """
-    days = (
-        feed.read(warehouse.spark, USAGE_LINES)
-        .withWatermark("delivered_at", landing_delay)
-        .groupBy(*ENTRY, F.window("delivered_at", "1 day"))
-        .agg(
-            F.count("*").alias("delivered_rows"),
-            F.min("usage_ts").alias("oldest_usage_ts"),
-            F.max("usage_ts").alias("newest_usage_ts"),
-            F.max(hours_between("usage_ts", "delivered_at")).alias("longest_delay_hours"),
-        )
-        .withColumn("delivery_date", utc_day("window.start"))
+    lines = feed.read(warehouse.spark, USAGE_LINES).select(
+        *ENTRY,
+        utc_day("delivered_at").alias("delivery_date"),
+        F.lit(1).alias("delivered_rows"),
+        F.col("usage_ts").alias("oldest_usage_ts"),
+        F.col("usage_ts").alias("newest_usage_ts"),
+        hours_between("usage_ts", "delivered_at").alias("longest_delay_hours"),
     )
-    return feed.for_each_batch(days, partial(_upsert_days, warehouse))
+    return feed.writer(lines).foreachBatch(partial(_add_batch, warehouse)).start()
 
 
-def _upsert_days(warehouse: Warehouse, batch: DataFrame) -> None:
+def _add_batch(warehouse: Warehouse, batch: DataFrame, batch_no: int) -> None:
+    """Store the batch's figures under its number, where a repeat overwrites them, then merge."""
     with staging(warehouse.spark) as stage:
-        days = stage(batch.drop("window"))
-        scope = days.select(*ENTRY, "delivery_date")
-        warehouse.replace_matching(tables.DELIVERY_FRESHNESS, scope, days)
+        own = stage(_per_day(batch))
+        numbered = own.withColumn("batch_no", F.lit(batch_no))
+        warehouse.replace_partitions(tables.BATCH_DELIVERIES, numbered)
+        days = own.select("delivery_date").distinct()
+        parts = warehouse.read_matching(tables.BATCH_DELIVERIES, days)
+        warehouse.replace_partitions(tables.DELIVERY_FRESHNESS, _per_day(parts))
+
+
+def _per_day(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*ENTRY, "delivery_date").agg(
+        F.sum("delivered_rows").alias("delivered_rows"),
+        F.min("oldest_usage_ts").alias("oldest_usage_ts"),
+        F.max("newest_usage_ts").alias("newest_usage_ts"),
+        F.max("longest_delay_hours").alias("longest_delay_hours"),
+    )

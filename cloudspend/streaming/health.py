@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cloudspend.functions.dates import utc_day
 from cloudspend.operators.ranking import with_group_totals
 from cloudspend.schemas import COST_PAGES, FETCH
 from cloudspend.sources.pages import with_response
@@ -14,20 +15,18 @@ from cloudspend.storage.scratch import staging
 from cloudspend.storage.warehouse import Warehouse
 from cloudspend.streaming.feeds import Feed
 
-# Accounts are hashed into this many partitions. Changing it requires new tables.
-SHARDS = 16
-
 
 def start_account_health(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Keep ``account_health`` current: how many fetches of each account failed, and in a row.
 
     A late bad page turns an old success into a failure, so counters would not do. A ledger keeps
-    one small row per fetch, and the accounts of a batch are judged anew from it.
+    one small row per fetch. A batch sums up its own days anew from it, and the health of the
+    accounts follows from those daily summaries.
     """
     verdicts = with_response(feed.read(warehouse.spark, COST_PAGES)).select(
         *FETCH,
         F.col("response").isNull().alias("failed"),
-        F.pmod(F.hash("account_id"), F.lit(SHARDS)).alias("shard"),
+        utc_day("fetched_at").alias("fetch_date"),
     )
     return feed.for_each_batch(verdicts, partial(_update_health, warehouse))
 
@@ -36,26 +35,45 @@ def _update_health(warehouse: Warehouse, batch: DataFrame) -> None:
     with staging(warehouse.spark) as stage:
         fetches = stage(_per_fetch(batch))
         warehouse.append(tables.FETCH_LEDGER, fetches)
-        accounts = fetches.select("shard", "account_id").distinct()
-        history = _per_fetch(warehouse.read_matching(tables.FETCH_LEDGER, accounts))
-        warehouse.replace_matching(tables.ACCOUNT_HEALTH, accounts, stage(_per_account(history)))
+        days = fetches.select("fetch_date").distinct()
+        single = _as_health(_per_fetch(warehouse.read_matching(tables.FETCH_LEDGER, days)))
+        daily = _combined(single, ["account_id", "fetch_date"])
+        warehouse.replace_partitions(tables.DAILY_HEALTH, daily)
+    overall = _combined(warehouse.read(tables.DAILY_HEALTH), ["account_id"])
+    warehouse.replace(tables.ACCOUNT_HEALTH, overall)
 
 
 def _per_fetch(verdicts: DataFrame) -> DataFrame:
     """A fetch has failed if any verdict says so; a verdict that is repeated changes nothing."""
-    return verdicts.groupBy("shard", *FETCH).agg(F.bool_or("failed").alias("failed"))
+    return verdicts.groupBy("fetch_date", *FETCH).agg(F.bool_or("failed").alias("failed"))
+
+
+def _as_health(fetches: DataFrame) -> DataFrame:
+    """The health that each fetch shows by itself."""
+    failures = F.col("failed").cast("bigint")
+    return fetches.withColumns(
+        {
+            "fetch_count": F.lit(1),
+            "failed_fetches": failures,
+            "last_fetch_at": F.col("fetched_at"),
+            "last_success_at": F.when(~F.col("failed"), F.col("fetched_at")),
+            "failure_streak": failures,
+        }
+    )
 
 
-def _per_account(fetches: DataFrame) -> DataFrame:
-    last_success = F.max(F.when(~F.col("failed"), F.col("fetched_at"))).alias("last_success_at")
-    since = F.col("last_success_at").isNull() | (F.col("fetched_at") > F.col("last_success_at"))
+def _combined(periods: DataFrame, key: list[str]) -> DataFrame:
+    """The health over several periods. Streaks add up from the period of the last success on."""
+    last_success = F.max("last_success_at")
+    since = F.col("success").isNull() | (F.col("last_fetch_at") >= F.col("success"))
     return (
-        with_group_totals(fetches, ["account_id"], last_success)
-        .groupBy("shard", "account_id", "last_success_at")
+        with_group_totals(periods, key, last_success.alias("success"))
+        .groupBy(*key)
         .agg(
-            F.count("*").alias("fetch_count"),
-            F.count_if("failed").alias("failed_fetches"),
-            F.max("fetched_at").alias("last_fetch_at"),
-            F.count_if(since).alias("failure_streak"),
+            F.sum("fetch_count").alias("fetch_count"),
+            F.sum("failed_fetches").alias("failed_fetches"),
+            F.max("last_fetch_at").alias("last_fetch_at"),
+            last_success.alias("last_success_at"),
+            F.sum(F.when(since, F.col("failure_streak"))).alias("failure_streak"),
         )
     )

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cloudspend.operators.cleaning import (
@@ -11,13 +12,14 @@ from cloudspend.operators.cleaning import (
     greatest_per_key,
     with_calendar,
 )
-from cloudspend.operators.gates import GATES, Gates, accepted
+from cloudspend.operators.gates import accepted
 from cloudspend.operators.reports import monthly_costs
 from cloudspend.plans.updates import merge_into_silver
-from cloudspend.schemas import BRONZE, COST_KEY, COST_PAGES, MONTH
+from cloudspend.schemas import BRONZE, COST_KEY, COST_PAGES, ENTRY, MONTH
 from cloudspend.sources.pages import page_records
 from cloudspend.storage import tables
 from cloudspend.storage.scratch import staging
+from cloudspend.storage.settings import gates_in_force
 from cloudspend.storage.warehouse import Warehouse
 from cloudspend.streaming.feeds import Feed
 
@@ -34,24 +36,25 @@ def start_bronze(warehouse: Warehouse, feed: Feed, registry: DataFrame) -> Strea
     return writer.partitionBy(*table.partition_by).toTable(warehouse.name(table))
 
 
-def start_silver(warehouse: Warehouse, feed: Feed, gates: Gates = GATES) -> StreamingQuery:
-    """Merge landing raw records into the clean table and its quarantine."""
+def start_silver(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
+    """Merge landing raw records into the clean table, its quarantine and the published reports."""
     records = feed.read(warehouse.spark, BRONZE)
-    return feed.for_each_batch(records, partial(merge_into_silver, warehouse, gates=gates))
+    return feed.for_each_batch(records, partial(merge_into_silver, warehouse))
 
 
-def start_monthly_report(warehouse: Warehouse, feed: Feed, gates: Gates = GATES) -> StreamingQuery:
+def start_monthly_report(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Keep ``live_monthly_by_ou`` current from landing raw records that have an account and a day.
 
-    The gates can judge a record's cost key and amount; its other columns are not kept.
+    The gates can judge a record's cost key and amount; its other columns are not kept. Changed
+    gates apply to the days that later batches mention.
     """
     records = with_calendar(dated_records(feed.read(warehouse.spark, BRONZE)))
     amounts = records.select(*tables.LATEST_AMOUNTS.schema)
-    return feed.for_each_batch(amounts, partial(_update_monthly_report, warehouse, gates))
+    return feed.for_each_batch(amounts, partial(_update_monthly_report, warehouse))
 
 
-def _update_monthly_report(warehouse: Warehouse, gates: Gates, batch: DataFrame) -> None:
-    """Settle the newest amounts of the batch's days, then report their months anew.
+def _update_monthly_report(warehouse: Warehouse, batch: DataFrame) -> None:
+    """Settle the newest amounts and the sums of the batch's days, then report their months anew.
 
     A correction must take back an amount and perhaps an account or a service, which running sums
     cannot do. Invalid amounts are kept too, so that older records do not replace them.
@@ -63,6 +66,10 @@ def _update_monthly_report(warehouse: Warehouse, gates: Gates, batch: DataFrame)
         newest = with_calendar(greatest_per_key(contenders, COST_KEY, AMOUNT_PRECEDENCE))
         warehouse.replace_partitions(latest, newest)
 
+        valid = accepted(warehouse.read_matching(latest, days), gates_in_force(warehouse))
+        sums = valid.groupBy(*days.columns, *ENTRY, "service").agg(F.sum("amount").alias("amount"))
+        warehouse.replace_matching(tables.LATEST_DAILY_SUMS, days, stage(sums))
+
         months = days.select(*MONTH).distinct()
-        report = stage(monthly_costs(accepted(warehouse.read_matching(latest, months), gates)))
+        report = stage(monthly_costs(warehouse.read_matching(tables.LATEST_DAILY_SUMS, months)))
         warehouse.replace_matching(tables.LIVE_MONTHLY_BY_OU, months, report)

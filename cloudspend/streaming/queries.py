@@ -7,60 +7,60 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cloudspend.sources.inputs import Inputs
+from cloudspend.sources.inputs import Data, Inputs
 from cloudspend.storage import tables
 from cloudspend.storage.warehouse import Warehouse
 from cloudspend.streaming import charges, freshness, health, layers
 from cloudspend.streaming.feeds import replay
 
 
-def bronze_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_incremental(spark: SparkSession, data: Data) -> DataFrame:
     """Append pages to the raw table as they land, exactly once across restarts."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark)
+    inputs, warehouse = Inputs.of(spark, data), Warehouse.open(spark)
     job = partial(layers.start_bronze, warehouse, registry=inputs.registry())
     replay(inputs.cost_pages, "fetched_at", job)
     return warehouse.read(tables.STREAMED_BRONZE)
 
 
-def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_upsert(spark: SparkSession, data: Data) -> DataFrame:
     """Keep the clean table and its quarantine current as raw records arrive."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, layout="month")
+    inputs, warehouse = Inputs.of(spark, data), Warehouse.open(spark, layout="month")
     replay(inputs.cost_records, "ingested_at", partial(layers.start_silver, warehouse))
     return warehouse.read(tables.SILVER)
 
 
-def stream_monthly_by_ou(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_by_ou(spark: SparkSession, data: Data) -> DataFrame:
     """Keep the monthly report live, taking back the amounts that corrections replace."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark)
+    inputs, warehouse = Inputs.of(spark, data), Warehouse.open(spark)
     replay(inputs.cost_records, "ingested_at", partial(layers.start_monthly_report, warehouse))
     return warehouse.read(tables.LIVE_MONTHLY_BY_OU)
 
 
-def stream_daily_usage_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_usage_cost(spark: SparkSession, data: Data) -> DataFrame:
     """Keep daily cost per account and service current from charges, showing the late ones."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark)
+    inputs, warehouse = Inputs.of(spark, data), Warehouse.open(spark)
     replay(inputs.usage_lines, "delivered_at", partial(charges.start_daily_usage, warehouse))
     return warehouse.read(tables.DAILY_USAGE_COST)
 
 
-def stream_overrun_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_overrun_alerts(spark: SparkSession, data: Data) -> DataFrame:
     """Alert once a month when an account's charges pass its whole cost of the month before."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark)
+    inputs, warehouse = Inputs.of(spark, data), Warehouse.open(spark)
     limits = charges.previous_bills(inputs.silver())
     job = partial(charges.start_overrun_alerts, warehouse, limits=limits)
     replay(inputs.usage_lines, "delivered_at", job)
     return warehouse.read(tables.OVERRUN_ALERTS)
 
 
-def stream_account_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_account_health(spark: SparkSession, data: Data) -> DataFrame:
     """Keep count of how many fetches of each account have failed in a row."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark)
+    inputs, warehouse = Inputs.of(spark, data), Warehouse.open(spark)
     replay(inputs.cost_pages, "fetched_at", partial(health.start_account_health, warehouse))
-    return warehouse.read(tables.ACCOUNT_HEALTH).drop("shard")
+    return warehouse.read(tables.ACCOUNT_HEALTH)
 
 
-def stream_delivery_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_delivery_freshness(spark: SparkSession, data: Data) -> DataFrame:
     """Watch how much each account's export delivers per day, and how far behind it is."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark)
+    inputs, warehouse = Inputs.of(spark, data), Warehouse.open(spark)
     replay(inputs.usage_lines, "delivered_at", partial(freshness.start_freshness, warehouse))
     return warehouse.read(tables.DELIVERY_FRESHNESS)

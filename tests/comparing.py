@@ -8,22 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cloudspend.specs import expand
-
-INPUT_TABLES = (
-    "cost_records",
-    "cost_pages",
-    "registry_versions",
-    "usage_lines",
-    "commitments",
-    "org_accounts",
-    "org_units",
-)
+from tests.messy import SCHEMAS
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for table in INPUT_TABLES:
+        for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path

@@ -2,7 +2,9 @@
 
 import os
 from collections.abc import Iterator
+from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import SparkSession
@@ -31,6 +33,13 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     )
 
 
+@pytest.fixture(scope="session", autouse=True)
+def last_day_of_the_test_data() -> Iterator[None]:
+    """Stops the clock on the day on which the tables end, which the SQL statements assume too."""
+    with mock.patch("cloudspend.defaults.today", return_value=date(2024, 4, 15)):
+        yield
+
+
 @pytest.fixture
 def warehouse(spark, request) -> Warehouse:
     return Warehouse.open(spark, layout=getattr(request, "param", "account"))
@@ -53,6 +62,8 @@ def settings(spark) -> Iterator:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -15,11 +15,11 @@ def crash_writing(table: Table, rows_written: int = 0, writes_done: int = 0):
     """A context in which writes to ``table`` fail, after some whole writes and some more rows."""
     insert, writes = Warehouse._insert, count()
 
-    def crashing_insert(warehouse, target, rows, overwrite):
+    def crashing_insert(warehouse, target, rows, **how):
         if target != table or next(writes) < writes_done:
-            return insert(warehouse, target, rows, overwrite)
+            return insert(warehouse, target, rows, **how)
         if rows_written:
-            insert(warehouse, target, rows.limit(rows_written), overwrite)
+            insert(warehouse, target, rows.limit(rows_written), **how)
         raise Crash(f"stopped while writing {table.name}")
 
     return mock.patch.object(Warehouse, "_insert", crashing_insert)
@@ -29,9 +29,9 @@ def crash_before_registering(table: Table):
     """A context in which an append to ``table`` commits its files but never updates the catalog."""
     insert = Warehouse._insert
 
-    def crashing_insert(warehouse, target, rows, overwrite):
+    def crashing_insert(warehouse, target, rows, **how):
         if target != table:
-            return insert(warehouse, target, rows, overwrite)
+            return insert(warehouse, target, rows, **how)
         namespace = warehouse.spark.catalog.getDatabase(warehouse.namespace)
         writer = rows.write.mode("append").partitionBy(warehouse.partitioning(table))
         writer.parquet(f"{namespace.locationUri}/{table.name}")

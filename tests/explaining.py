@@ -18,12 +18,12 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
 
 
 @contextmanager
-def written_plans() -> Iterator[list[str]]:
+def written_plans(mode: str = "simple") -> Iterator[list[str]]:
     """Gathers the plan of each DataFrame that is written inside the block."""
     plans, create = [], DataFrameWriter.__init__
 
     def explain_and_create(writer, rows):
-        plans.append(plan_of(rows))
+        plans.append(plan_of(rows, mode))
         create(writer, rows)
 
     with mock.patch.object(DataFrameWriter, "__init__", explain_and_create):

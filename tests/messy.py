@@ -21,6 +21,8 @@ SCHEMAS = {
     "commitments": schemas.COMMITMENTS,
     "org_accounts": schemas.ORG_ACCOUNTS,
     "org_units": schemas.ORG_UNITS,
+    "budgets": schemas.BUDGETS,
+    "exchange_rates": schemas.EXCHANGE_RATES,
 }
 ARROW_TYPES = {
     "string": pa.string(),
@@ -88,6 +90,8 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
             *({"ou": f"level {n}", "parent_ou": f"level {n + 1}"} for n in range(5)),
             {"ou": "unused", "parent_ou": None},
         ],
+        "budgets": draw.with_copies([draw.budget(budget_id) for budget_id in range(50)]),
+        "exchange_rates": draw.with_copies([draw.rate() for _ in range(60)]),
     }
 
 
@@ -259,3 +263,21 @@ class _Draw(random.Random):
             "status": self.choice(["ACTIVE", "SUSPENDED"]),
             "joined_at": self.instant(self.day()),
         }
+
+    def budget(self, budget_id: int) -> dict:
+        return {
+            "budget_id": budget_id,
+            "ou": self.choice([*OUS, "unused"]),
+            "year": 2024,
+            "month": self.randint(1, 5),
+            "amount": self.choice([None, 0.0, -5.0, 0.1, 40.0, 900.0]),
+        }
+
+    def rate(self) -> dict:
+        day = self.day() + timedelta(self.randrange(2))
+        return {
+            "unit": self.choice(["EUR", "EUR", "eur", "usd", "USD"]),
+            "day": day,
+            "usd_per_unit": self.choice([None, 0.0, -1.0, 0.9, 1.1, 1.25]),
+            "published_at": self.instant(day),
+        }

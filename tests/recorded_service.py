@@ -1,21 +1,16 @@
-"""The live pull, run against a stand-in for the remote service, since there is no network here.
+"""A stand-in for the cost service, made up for the tests.
 
-The stand-in answers each account with the pages of its latest saved fetch, errors and damaged
-bodies included. Following tokens, retrying, isolating failures and saving are the library's work.
+It answers each account with the pages of its latest saved fetch, errors and damage included.
 """
 
 import pyarrow.dataset as ds
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cloudspend import defaults
 from cloudspend.functions.columns import join_on
-from cloudspend.periods import DateWindow
-from cloudspend.plans.ingest import pull_to_folder
 from cloudspend.schemas import FETCH
-from cloudspend.sources.inputs import Inputs
 from cloudspend.sources.pages import with_response
-from cloudspend.sources.remote import Connect, Retry, window_requests
+from cloudspend.sources.remote import Connect
 from cloudspend.storage.scratch import materialize, new_folder
 
 
@@ -54,14 +49,3 @@ def recorded_service(pages: DataFrame) -> Connect:
         return fetch
 
     return connect
-
-
-def live_cost_pull(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pull the month to date for all registered accounts; return the saved pages and errors."""
-    inputs = Inputs(spark, sf_dir)
-    return pull_to_folder(
-        new_folder(spark, "pages"),
-        window_requests(inputs.registry(), DateWindow.month_to_date(defaults.TODAY)),
-        recorded_service(inputs.cost_pages),
-        retry=Retry(first_pause_seconds=0),
-    )

@@ -5,6 +5,7 @@ import csv
 import pyarrow.parquet as pq
 import pytest
 
+from cloudspend import defaults
 from cloudspend.catalog import all_queries
 from cloudspend.cli import main
 from cloudspend.schemas import BRONZE
@@ -33,35 +34,74 @@ def test_a_result_saved_as_csv_keeps_odd_names(spark, messy_dir, tmp_path):
     assert {row["service"] for part in parts for row in part} == set(SERVICES) - {None}
 
 
-def test_a_warehouse_through_a_week_of_commands(warehouse, tmp_path_factory):
-    def run(command: str, accounts: list[str], saved: list[dict], *options: str) -> list[float]:
+def test_reports_agree_with_silver_through_a_week_of_commands(spark, warehouse, tmp_path_factory):
+    namespace = ("--namespace", warehouse.namespace)
+
+    def total() -> float:
+        reports = filter(warehouse.exists, [*tables.REPORTS, tables.LIVE_DAILY_BY_SERVICE])
+        [agreed] = {sum(values(warehouse.read(table), "total_cost_usd")) for table in reports}
+        assert agreed == sum(values(warehouse.read(tables.SILVER), "amount"))
+        return agreed
+
+    def run(command: str, accounts: list[str], saved: list[dict], *options: str) -> float:
         folder = tmp_path_factory.mktemp(command)
         (folder / "registry.json").write_text(document(shop=accounts))
-        place = ["--namespace", warehouse.namespace, "--registry", str(folder / "registry.json")]
+        place = [*namespace, "--registry", str(folder / "registry.json")]
         main([command, write_tables(folder, {"cost_pages": saved}), *place, *options])
-        return values(warehouse.read(tables.MONTHLY_BY_OU), "total_cost_usd")
+        return total()
 
     def pulled(on: int, amount: str, day: int = 1, account: str = ANN) -> dict:
-        return page(body(group(amount), day=f"2024-03-0{day}"), 1, account, f"2024-03-0{on}")
+        return page(body(group(amount), day=f"2024-03-0{day}"), 1, account, f"2024-03-{on:02}")
 
     march, today = ("--start", "2024-03-01", "--end", "2024-04-01"), ("--today", "2024-03-03")
     both = [ANN, BOB]
-    assert run("refresh", [ANN], [pulled(2, "1"), pulled(3, "9", 3)], *today) == [1]
-    assert run("append", [ANN], [pulled(4, "2", day=2)], "--load-id", "4 March") == [3]
-    assert run("merge", [ANN], [pulled(5, "4")], "--load-id", "5 March") == [6]
-    assert run("backfill", both, [pulled(6, "9"), pulled(6, "8", account=BOB)], *march) == [14]
-    assert run("reload", both, [pulled(7, "16")], *march) == [24]
+    assert run("refresh", [ANN], [pulled(2, "1"), pulled(3, "9", 3)], *today) == 1
+    assert run("increment", [ANN], [pulled(4, "2", day=2)], "--load-id", "4 March") == 3
+    assert run("merge", [ANN], [pulled(5, "4")], "--load-id", "5 March") == 6
+    assert run("backfill", both, [pulled(6, "9"), pulled(6, "8", account=BOB)], *march) == 14
 
-    namespace = ("--namespace", warehouse.namespace)
-    main(["regate", *namespace, "--gate", "modest=amount <= 8", "--gate", "valid_amount="])
-    assert values(warehouse.read(tables.MONTHLY_BY_OU), "total_cost_usd") == [8]
     scattered = set(warehouse.read(tables.BRONZE).inputFiles())
     main(["compact", *namespace, "--most-files", "2"])
     combined = set(warehouse.read(tables.BRONZE).inputFiles())
     assert (len(scattered), len(combined), len(scattered & combined)) == (4, 2, 1)
     assert values(warehouse.read(tables.BRONZE), "amount") == [1, 2, 4, 8]
-    run("increment", both, [pulled(8, "32", day=3)], "--load-id", "8 March")
-    assert values(warehouse.read(tables.LIVE_DAILY_BY_SERVICE), "total_cost_usd") == [8, 32]
+
+    assert run("reload", both, [pulled(7, "16")], *march) == 24
+    main(["regate", *namespace, "--gate", "modest=amount <= 8", "--gate", "valid_amount="])
+    assert total() == 8
+    # A rebuild neither brings back what the reload replaced, nor forgets the gates.
+    assert run("append", both, [pulled(8, "-3", day=3)], "--load-id", "8 March") == 5
+    assert run("increment", both, [pulled(9, "32", 4), pulled(9, "7")], "--load-id", "9") == 12
+
+    main(["close", *namespace, "--close-date", "2024-04-05"])
+    assert sum(values(warehouse.read(tables.CLOSE_LEDGER), "posted_amount")) == 12
+
+
+def test_one_command_pulls_and_publishes_and_queries_read_what_it_stored(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    # The service is made up for the test: it answers with a cost on the first day asked for.
+    answer = body(group("5"), group("-1", ["refund"]), day="START")
+    monkeypatch.setattr(
+        "cloudspend.commands.assume_role",
+        lambda external_id: lambda *account: lambda start, *rest: answer.replace("START", start),
+    )
+    (tmp_path / "registry.json").write_text(document(shop=[ANN]))
+    namespace = f"spark_catalog.{warehouse.namespace}"
+    place = ["--namespace", namespace, "--registry", f"{tmp_path}/registry.json"]
+    main(["run", str(tmp_path), *place])
+    report = warehouse.read(tables.DAILY_BY_SERVICE)
+    assert values(report, "time_period_start", "total_cost_usd") == [(defaults.months_ago(0), 5)]
+
+    def query(name: str):
+        output = f"{tmp_path}/{name}"
+        main(["query", name, str(tmp_path), "--warehouse", namespace, "--output", output])
+        return spark.read.parquet(output)
+
+    metrics = values(query("gate_metrics"), "rule_name", "passed_rows", "failed_rows")
+    assert ("valid_amount", 1, 1) in metrics
+    assert values(query("top_services")) == [("compute", 5)]
+    assert query("cost_spikes").isEmpty()
 
 
 def test_a_pull_of_the_gaps_asks_only_for_what_is_missing(spark, warehouse, tmp_path, monkeypatch):

@@ -11,12 +11,14 @@ from cloudspend.functions.documents import with_document
 from cloudspend.operators.cleaning import clean_records, survivors
 from cloudspend.operators.gates import rejected
 from cloudspend.operators.history import cost_changes
-from cloudspend.plans.refresh import REPORTS
+from cloudspend.operators.reports import daily_service_costs, monthly_costs, service_costs
 from cloudspend.schemas import BRONZE
 from tests.building import ANN, bronze, frame, record, values
 from tests.comparing import assert_same
 from tests.messy import AMOUNTS
 
+REPORTS = (daily_service_costs, monthly_costs, service_costs)
+
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 
 raw_records = st.lists(
@@ -58,7 +60,7 @@ def test_each_survivor_is_quarantined_or_counted_in_every_report(spark, records)
     raw = bronze(spark, *records)
     silver = clean_records(raw)
     assert_same(silver.union(rejected(survivors(raw)).drop("failed_rules")), survivors(raw))
-    totals = [total(report(silver), "total_cost_usd") for _, report in REPORTS]
+    totals = [total(report(silver), "total_cost_usd") for report in REPORTS]
     assert totals == pytest.approx([total(silver, "amount")] * len(REPORTS))
 
 

@@ -1,5 +1,6 @@
 """Every query that SQL can state, against that SQL."""
 
+import os
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -22,6 +23,8 @@ def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
 
     selected = [test for test in request.session.items if "results" in test.fixturenames]
     cases = [(test.callspec.params["name"], test.callspec.params["data"]) for test in selected]
+    if "TEST_DATA_DIR" not in os.environ:
+        cases = [(name, data) for name, data in cases if data != "sample_dir"]
     pool = ThreadPoolExecutor(4)
     yield {
         (name, data): pool.submit(run, name, request.getfixturevalue(data)) for name, data in cases

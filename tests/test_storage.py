@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cloudspend.schemas import BRONZE, ENTRY
 from cloudspend.storage import partitions, tables
 from cloudspend.storage.scratch import materialize, shared_folder, staging
-from cloudspend.storage.warehouse import Warehouse
+from cloudspend.storage.warehouse import FORMER, PARTITIONING_PROPERTY, Warehouse
 from tests.building import ANN, BOB, bronze, frame, record, values
 from tests.comparing import assert_same
 
@@ -59,9 +59,7 @@ def test_no_records_still_give_the_full_schema(spark, warehouse):
     assert emptied.count() == 0 and warehouse.is_empty(tables.BRONZE)
 
 
-@pytest.mark.parametrize("max_listed", [100, 0])
-def test_replacing_rows_rewrites_only_their_partitions(spark, warehouse, monkeypatch, max_listed):
-    monkeypatch.setattr(partitions, "MAX_LISTED_PARTITIONS", max_listed)
+def test_replacing_rows_rewrites_only_their_partitions(spark, warehouse):
     old = [record(1), record(2, service=None), record(3, account_id=None)]
     old += [record(4, account_id=BOB)]
     files = set(warehouse.replace(tables.BRONZE, bronze(spark, *old)).inputFiles())
@@ -74,12 +72,37 @@ def test_replacing_rows_rewrites_only_their_partitions(spark, warehouse, monkeyp
     assert [BOB in file for file in files & set(stored.inputFiles())] == [True]
 
 
-def test_a_failed_write_leaves_the_old_rows(spark, warehouse):
-    warehouse.replace(tables.BRONZE, bronze(spark, record(1)))
-    doomed = materialize(bronze(spark, record(2))).withColumn("unit", F.raise_error("disk on fire"))
+@pytest.mark.parametrize("table", [tables.BRONZE, *tables.REPORTS], ids=lambda table: table.name)
+def test_a_failed_write_leaves_the_old_rows(spark, warehouse, table):
+    old, new = (frame(spark, table.schema, [{"ou": name, "service": name}]) for name in "ab")
+    warehouse.replace(table, old)
+    doomed = materialize(new).where(F.raise_error("disk on fire").isNull())
     with pytest.raises(Exception, match="disk on fire"):
-        warehouse.replace(tables.BRONZE, doomed)
-    assert values(warehouse.read(tables.BRONZE), "amount") == [1]
+        warehouse.replace(table, doomed)
+    assert_same(warehouse.read(table), old)
+    assert_same(warehouse.replace(table, new), new)
+    assert [stored.name for stored in spark.catalog.listTables(warehouse.namespace)] == [table.name]
+
+
+def test_a_replacement_that_stops_between_its_renames_is_undone(spark, warehouse):
+    table = tables.TOP_SERVICES
+    warehouse.replace(table, frame(spark, table.schema, [{"service": "compute"}]))
+    spark.sql(f"ALTER TABLE {warehouse.name(table)} RENAME TO {table.name}{FORMER}")
+    assert values(Warehouse(spark, warehouse.namespace).read(table), "service") == ["compute"]
+
+
+def test_replacing_a_filled_table_computes_the_rows_once(spark, warehouse):
+    evaluations = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda ou: evaluations.add(1) or ou)
+    stored = warehouse.replace(tables.BRONZE, bronze(spark, record(1), record(2, account_id=BOB)))
+    replaced = warehouse.replace(tables.BRONZE, stored.withColumn("ou", counted("ou")))
+    assert values(replaced, "amount") == [1, 2] and evaluations.value == 2
+
+
+def test_months_around_a_new_year_do_not_open_the_whole_years(spark):
+    months = spark.createDataFrame(product((2023, 2024), range(1, 13)), "year int, month int")
+    touched = months.where("(year, month) IN ((2023, 12), (2024, 1))")
+    assert values(months.where(partitions.within_bounds(touched))) == [(2023, 12), (2024, 1)]
 
 
 def test_files_are_sorted_by_day(spark, warehouse):
@@ -96,13 +119,23 @@ def test_a_table_of_someone_else_is_left_alone(spark, warehouse):
     assert spark.table(f"{warehouse.namespace}.bronze").count() == 3
 
 
-def test_only_plain_namespaces_of_the_session_catalog_are_accepted(spark):
-    assert Warehouse(spark, "spark_catalog.costs").namespace == "costs"
-    for name in ("other.costs", "costs; SELECT 1", ""):
+def test_a_namespace_is_a_schema_with_or_without_its_catalog(spark):
+    Warehouse(spark, "spark_catalog.costs").replace(tables.BRONZE, bronze(spark, record(1)))
+    assert values(Warehouse(spark, "costs").read(tables.BRONZE), "amount") == [1]
+    for name in ("a.b.costs", "costs; SELECT 1", ""):
         with pytest.raises(ValueError):
             Warehouse(spark, name)
 
 
+def test_another_catalog_is_passed_on_and_told_to_overwrite_only_partitions():
+    session, rows = mock.Mock(), mock.Mock()
+    session.sql.return_value.collect.return_value = [(PARTITIONING_PROPERTY, "[]")]
+    Warehouse(session, "billing.costs").replace_partitions(tables.SILVER, rows)
+    assert "NAMESPACE IF NOT EXISTS `billing`.`costs`" in session.sql.call_args_list[0].args[0]
+    written = mock.call.writeTo("`billing`.`costs`.silver").overwritePartitions()
+    assert rows.select.return_value.mock_calls == written.call_list()
+
+
 def test_staging_removes_its_own_folder_and_nothing_else(spark):
     kept = materialize(spark.range(3))
     with staging(spark) as stage:

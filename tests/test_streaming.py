@@ -39,6 +39,11 @@ JOBS = {
     "stream_daily_usage_cost": ("usage_lines", charges.start_daily_usage, tables.DAILY_USAGE_COST),
     "stream_overrun_alerts": ("usage_lines", charges.start_overrun_alerts, tables.OVERRUN_ALERTS),
     "stream_account_health": ("cost_pages", health.start_account_health, tables.ACCOUNT_HEALTH),
+    "stream_delivery_freshness": (
+        "usage_lines",
+        freshness.start_freshness,
+        tables.DELIVERY_FRESHNESS,
+    ),
 }
 
 
@@ -69,7 +74,7 @@ def test_any_order_and_a_stop_inside_a_batch(spark, warehouse, feed, messy_dir,
                 start(warehouse, feed).awaitTermination()
         else:
             start(warehouse, feed).awaitTermination()
-    assert_same(warehouse.read(table).drop("shard"), run_sql(spec_sql(name), messy_dir))
+    assert_same(warehouse.read(table), run_sql(spec_sql(name), messy_dir))
 
 
 def test_bronze_is_only_appended_to_and_shows_each_wave(spark, warehouse, feed, messy_dir):
@@ -123,25 +128,25 @@ def test_a_charge_counts_once_if_the_catalog_missed_its_ledger_entry(spark, ware
     assert values(warehouse.read(tables.DAILY_USAGE_COST), "total_cost_usd") == [5]
 
 
-def test_freshness_adds_up_across_restarts_and_forgets_closed_days(spark, warehouse, feed):
+def test_freshness_counts_lines_that_land_long_after_later_ones(spark, warehouse, feed):
     def delivered(line_id: int, used: str, on: str) -> dict:
         return line(line_id, used=used, delivered_at=at(on))
 
-    waves = [
-        [delivered(1, "2024-03-01", "2024-03-02T06:00")],
-        [delivered(2, "2024-02-01", "2024-03-02T23:59"), delivered(3, "2024-03-09", "2024-03-10")],
+    files = [
+        [delivered(1, "2024-03-01", "2024-03-02T06:00"), delivered(3, "2024-03-09", "2024-03-10")],
         [delivered(3, "2024-03-09", "2024-03-10")],
+        [delivered(2, "2024-02-01", "2024-03-02T23:59")],
     ]
-    for wave in waves:
-        lines(spark, *wave).write.mode("append").parquet(feed.landing)
-        job = freshness.start_freshness(warehouse, feed)
-        job.awaitTermination()
+    for file in files:
+        lines(spark, *file).coalesce(1).write.mode("append").parquet(feed.landing)
+    job = freshness.start_freshness(warehouse, replace(feed, max_bytes_per_batch=1))
+    job.awaitTermination()
     days = warehouse.read(tables.DELIVERY_FRESHNESS)
     assert values(days, "oldest_usage_ts", "newest_usage_ts", "delivered_rows") == [
         (at("2024-02-01"), at("2024-03-01"), 2),
         (at("2024-03-09"), at("2024-03-09"), 2),
     ]
-    assert job.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert job.lastProgress.batchId == 2
 
 
 def test_the_clean_table_can_follow_the_streamed_raw_table(spark, warehouse, feed, tmp_path):
