@@ -19,13 +19,17 @@ from pyspark.sql import DataFrame
 
 from cloudspend.llm import repeats
 from cloudspend.llm.corpus import texts_of
-from cloudspend.llm.steps import flat_map, map_partitions, stored_steps, with_repeated_key
+from cloudspend.llm.steps import flat_map, map_partitions, setting, stored_steps, with_repeated_key
 from cloudspend.llm.suffix_sorting import compare_windows
 from cloudspend.storage.scratch import materialize
 
 WINDOW_BYTES = 400
 BUCKET_SUFFIXES = 20_000
 
+# Splitters are chosen from a sample that one machine holds. Suffixes are long keys, so it is a
+# tenth of Spark's default, at which the sizes of buckets vary by about a fifth.
+SPLITTER_SAMPLE = ("spark.sql.execution.rangeExchange.sampleSizePerPartition", 10)
+
 # A task folds copies before the shuffle, among so many contexts at a time.
 REMEMBERED_CONTEXTS = 50_000
 
@@ -57,7 +61,8 @@ def remove_repeated_bytes(
             n_buckets = max(1, math.ceil(suffixes.count() / bucket_suffixes))
             buckets = suffixes.repartitionByRange(n_buckets, "ahead", "doc_id", "anchor")
             compare = partial(_compare_bucket, window, core, backwards)
-            steps.append(stage(map_partitions(buckets, compare, _SCHEMA)))
+            with setting(documents.sparkSession, *SPLITTER_SAMPLE):
+                steps.append(stage(map_partitions(buckets, compare, _SCHEMA)))
         schema = "doc_id long, start long, end long, content binary"
         windows = stage(flat_map(_suffixes_of(steps[-1]), partial(_windows, window), schema))
         steps.append(with_repeated_key(windows, ["content"], stage))
