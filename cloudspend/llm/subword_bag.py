@@ -22,7 +22,10 @@ DIMENSIONS = 8
 # The others keep the zero vector, since a few telling words would drown in their noise.
 LEAST_EVIDENCE = 6.0
 
-STEPS, BATCH_TEXTS, LEARNING_RATE, SPARSITY = 500, 256, 0.03, 0.006
+STEPS, BATCH_TEXTS, LEARNING_RATE, SPARSITY = 500, 256, 0.03, 0.02
+
+# Below this length the penalty on an embedding fades, so that faint evidence still ranks texts.
+SMALL_NORM = 0.05
 
 # Telling n-grams are rare, so shares of a text's n-grams are given per mille.
 PER_MILLE = 1000
@@ -30,6 +33,10 @@ PER_MILLE = 1000
 # A shorter text is averaged as if padded with zero vectors, or one stray n-gram would decide it.
 LEAST_NGRAMS = 2000
 
+# A text keeps the label 1 if harmless text is added. So training dilutes such examples at random,
+# down to this share, and the model also finds a few telling words in a long text.
+LEAST_STRENGTH = 0.1
+
 CHARS_AT_ONCE = 1 << 18
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -75,9 +82,11 @@ def train(texts: Sequence[str], labels: Sequence[int], seed: int = 0) -> Subword
     optimizer = Adam([model.embeddings, model.weights, model.bias])
     for step in range(STEPS):
         batch = random.permutation(len(bags))[:BATCH_TEXTS]
-        gradients = _gradients(model, [bags[text] for text in batch], labels[batch])
+        strengths = np.where(labels[batch], random.uniform(LEAST_STRENGTH, 1, len(batch)), 1)
+        diluted = [(bags[text][0], bags[text][1] * part) for text, part in zip(batch, strengths)]
+        gradients = _gradients(model, diluted, labels[batch])
         norms = np.linalg.norm(model.embeddings, axis=1, keepdims=True)
-        gradients[0] += penalty * model.embeddings / (norms + 1e-3)
+        gradients[0] += penalty * model.embeddings / (norms + SMALL_NORM)
         optimizer.step(gradients, LEARNING_RATE * (1 - step / STEPS))
     return model
 

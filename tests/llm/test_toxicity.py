@@ -41,6 +41,10 @@ def test_unseen_spellings_share_the_vectors_of_known_ones(model, spelling):
     assert model.probability(clean) < THRESHOLD < model.probability(f"{clean} {spelling}")
 
 
+def test_harmless_padding_does_not_hide_an_insult(model):
+    assert model.probability(f"{prose(1000, 150)} {INSULT}") > THRESHOLD
+
+
 def test_the_end_of_a_very_long_text_counts(model):
     assert model.probability(prose(1000, 100_000) + f" {INSULT}" * 3000) > THRESHOLD
 
