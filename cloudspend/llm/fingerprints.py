@@ -5,10 +5,10 @@ those in between, and a document's signature is the hash of its sorted distinct
 lexicon (Chowdhury et al., 2002). One changed term changes that hash, so further signatures are
 taken over random subsets of the lexicon (Kolcz et al., 2004). The subsets here range from the
 whole lexicon to a small share of it: large ones survive only slight edits, small ones also heavy
-edits, and the share of equal signatures grades how alike two texts are.
+edits, so the equal signatures tell how alike two texts are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from math import log
 from random import Random
 
@@ -23,8 +23,8 @@ TERM = r"[\p{L}\p{N}]+"
 # Terms in at most a tenth of the documents, and in at least one of a thousand.
 IDF_BAND = (log(10), log(1000))
 
-# How often the lexicon is halved at random for each subset. The first is the whole lexicon.
-SUBSET_HALVINGS = (0, 1, 1, 2, 2, 3, 3, 3, *[4] * 6, *[5] * 8, *[6] * 10, *[7] * 8, *[8] * 8)
+# How many subsets hold the whole lexicon, a random half of it, a quarter, and so on.
+SUBSETS = (1, 2, 2, 3, 6, 8, 10, 8, 8, 4, 4)
 
 # 16 MB of term ids. A larger lexicon is joined by a shuffle.
 BROADCAST_TERMS = 2_000_000
@@ -45,7 +45,7 @@ def build_lexicon(documents: DataFrame, idf_band: tuple[float, float] = IDF_BAND
 def signatures(
     documents: DataFrame,
     lexicon: DataFrame,
-    subset_halvings: Sequence[int] = SUBSET_HALVINGS,
+    subsets: Sequence[int] = SUBSETS,
     seed: int = 0,
 ) -> DataFrame:
     """Each document's ``signatures``: a hash per subset, or null if it has no term from it.
@@ -60,22 +60,32 @@ def signatures(
     terms = _distinct_terms(texts_of(documents)).join(listed, "term", "left")
     kept = terms.groupBy("doc_id").agg(F.sort_array(F.collect_list("listed_term")).alias("terms"))
     random = Random(seed)
-    hashes = [_hash_of_subset(F.col("terms"), halvings, random) for halvings in subset_halvings]
+    hashes = [
+        _hash_of_subset(F.col("terms"), halvings, random)
+        for halvings, count in enumerate(subsets)
+        for _ in range(count)
+    ]
     of_nothing = F.xxhash64(F.array().cast("array<long>"))
     blanked = F.transform(F.array(*hashes), lambda value: F.when(value != of_nothing, value))
     return kept.select("doc_id", blanked.alias("signatures"))
 
 
-def likeness(one: Column, other: Column) -> Column:
-    """The share of equal signatures, among the subsets from which either text has a term.
+def likeness(one: Column, other: Column, subsets: Sequence[int] = SUBSETS) -> Column:
+    """Estimate from two texts' signatures which share of their lexicon terms they have in common.
 
-    Two texts without any term from the lexicon cannot be told apart, and have the likeness 1.
+    Subsets begin to agree once they are too small to hold a differing term, and stop to count once
+    they are too small to hold any. If they agree over h halvings, about 1 in 2 ** h terms differs.
+    Equal signatures give 1, and so do two texts without any term from the lexicon.
     """
-    verdicts = F.zip_with(
-        one, other, lambda a, b: F.when(F.coalesce(a, b).isNotNull(), a.eqNullSafe(b))
-    )
-    equal = F.size(F.filter(verdicts, lambda verdict: verdict))
-    return F.coalesce(F.try_divide(equal, F.size(F.array_compact(verdicts))), F.lit(1.0))
+    halving_parts = F.lit([1 / count for count in subsets for _ in range(count)])
+
+    def common_share(counts: Callable[[Column, Column], Column]) -> Column:
+        verdicts = F.zip_with(one, other, counts)
+        parts = F.zip_with(verdicts, halving_parts, lambda verdict, part: F.when(verdict, part))
+        return 1 - 0.5 ** F.aggregate(F.array_compact(parts), F.lit(0.0), lambda a, b: a + b)
+
+    at_most = common_share(lambda a, b: F.coalesce(a, b).isNotNull())
+    return F.coalesce(F.try_divide(common_share(lambda a, b: a == b), at_most), F.lit(1.0))
 
 
 def as_text(hashes: Column) -> Column:

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from math import log
 
+import pytest
 import regex
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -48,14 +49,16 @@ def test_order_case_repeats_and_terms_outside_the_lexicon_do_not_matter(spark):
     assert rows[0].signatures == rows[1].signatures != rows[2].signatures
 
 
-def test_likeness_falls_as_more_is_replaced(spark):
+def test_likeness_estimates_the_share_of_common_terms(spark):
     words, others = prose(0, 200).split(), prose(1, 200, "qrstuvwxyz").split()
-    texts = [(n, " ".join(words[n:] + others[:n])) for n in (0, 1, 20, 200)]
+    texts = [(n, " ".join(words[n:] + others[:n])) for n in (0, 1, 20, 100, 200)]
     documents = corpus(spark, texts)
     signed = signatures(documents, build_lexicon(documents, EVERY_TERM))
     original = F.lit(by_id(signed)[0].signatures)
     rows = by_id(signed.select("doc_id", likeness(original, F.col("signatures")).alias("alike")))
-    assert 1 == rows[0].alike > rows[1].alike > 0.7 > rows[20].alike > rows[200].alike == 0
+    assert 1 == rows[0].alike > rows[1].alike > rows[20].alike > rows[200].alike == 0
+    for replaced, row in rows.items():
+        assert row.alike == pytest.approx((200 - replaced) / (200 + replaced), abs=0.15)
 
 
 def test_a_large_lexicon_is_not_broadcast_and_gives_the_same(spark, settings, monkeypatch):
