@@ -103,7 +103,9 @@ def _spelled_out(paths: DataFrame, walks: DataFrame, window: int) -> DataFrame:
 
     def spell(path: Column) -> Column:
         start, n_words = F.col("origin") + path.step, path.n_edges + window - 1
-        passage = F.array_join(F.slice("words", path.step + 1, n_words), " ")
+        # Inside a lambda, slice() would copy the whole walk for each of its paths.
+        places = F.sequence(path.step, path.step + n_words - 1)
+        passage = F.array_join(F.transform(places, lambda place: F.get("words", place)), " ")
         digest = F.unhex(F.sha2(passage, 256)).alias("digest")
         return F.struct(start.alias("start"), (start + n_words).alias("end"), digest)
 
