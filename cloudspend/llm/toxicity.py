@@ -9,7 +9,7 @@ from cloudspend.llm.learning import training_sample
 from cloudspend.llm.steps import flat_map
 from cloudspend.llm.subword_bag import SubwordBag
 
-MAX_EXAMPLES, MAX_BYTES = 10_000, 32 << 20
+MAX_EXAMPLES, MAX_BYTES = 10_000, 16 << 20
 THRESHOLD = 0.3
 
 
