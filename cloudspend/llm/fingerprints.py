@@ -77,7 +77,9 @@ def likeness(one: Column, other: Column, subsets: Sequence[int] = SUBSETS) -> Co
     they are too small to hold any. If they agree over h halvings, about 1 in 2 ** h terms differs.
     Equal signatures give 1, and so do two texts without any term from the lexicon.
     """
-    halving_parts = F.lit([1 / count for count in subsets for _ in range(count)])
+    # The smallest subsets also stand for all smaller ones, which together would agree as often.
+    spans = [*[1] * (len(subsets) - 1), 2]
+    halving_parts = F.lit([span / n for span, n in zip(spans, subsets) for _ in range(n)])
 
     def common_share(counts: Callable[[Column, Column], Column]) -> Column:
         verdicts = F.zip_with(one, other, counts)

@@ -5,6 +5,7 @@ from math import log
 
 import pytest
 import regex
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -50,15 +51,20 @@ def test_order_case_repeats_and_terms_outside_the_lexicon_do_not_matter(spark):
 
 
 def test_likeness_estimates_the_share_of_common_terms(spark):
-    words, others = prose(0, 200).split(), prose(1, 200, "qrstuvwxyz").split()
-    texts = [(n, " ".join(words[n:] + others[:n])) for n in (0, 1, 20, 100, 200)]
+    # One estimate is noisy, so each degree of editing is tried on many texts.
+    edits, texts = (0, 1, 20, 100, 200), []
+    for seed in range(40):
+        words, others = prose(seed, 200).split(), prose(seed, 200, "qrstuvwxyz").split()
+        texts += [(1000 * seed + n, " ".join(words[n:] + others[:n])) for n in edits]
     documents = corpus(spark, texts)
     signed = signatures(documents, build_lexicon(documents, EVERY_TERM))
-    original = F.lit(by_id(signed)[0].signatures)
-    rows = by_id(signed.select("doc_id", likeness(original, F.col("signatures")).alias("alike")))
-    assert 1 == rows[0].alike > rows[1].alike > rows[20].alike > rows[200].alike == 0
-    for replaced, row in rows.items():
-        assert row.alike == pytest.approx((200 - replaced) / (200 + replaced), abs=0.15)
+    family = Window.partitionBy(F.expr("doc_id div 1000")).orderBy("doc_id")
+    alike = signed.withColumn("original", F.first("signatures").over(family)).select(
+        F.col("doc_id") % 1000, likeness(F.col("original"), F.col("signatures"))
+    )
+    means = dict(alike.toDF("replaced", "alike").groupBy("replaced").avg("alike").collect())
+    assert means == pytest.approx({n: (200 - n) / (200 + n) for n in edits}, abs=0.06)
+    assert (means[0], means[200]) == (1, 0)
 
 
 def test_a_large_lexicon_is_not_broadcast_and_gives_the_same(spark, settings, monkeypatch):
