@@ -1,6 +1,7 @@
-"""The quality gates of a warehouse. They are stored with its tables, so every run uses the same."""
+"""Decisions that hold for all later runs on a warehouse, and so are stored with its tables."""
 
 import json
+from datetime import date
 
 from pyspark.sql import functions as F
 
@@ -10,12 +11,31 @@ from cloudspend.storage.warehouse import Warehouse
 
 
 def gates_in_force(warehouse: Warehouse) -> Gates:
-    """The gates that were last stored, or else the standard ones."""
-    stored = warehouse.exists(tables.QUALITY_GATES) and warehouse.read(tables.QUALITY_GATES).first()
-    return json.loads(stored.gates) if stored else GATES
+    """The quality gates that were last stored, or else the standard ones."""
+    return _read(warehouse).get("gates", GATES)
 
 
 def store_gates(warehouse: Warehouse, gates: Gates) -> None:
     """Make all later runs judge records by these gates."""
-    row = warehouse.spark.range(1, numPartitions=1).select(F.lit(json.dumps(dict(gates))))
-    warehouse.replace(tables.QUALITY_GATES, row.toDF("gates"))
+    _change(warehouse, gates=dict(gates))
+
+
+def expired_before(warehouse: Warehouse) -> date | None:
+    """The day before which reports take costs from the monthly sums, if any detail has expired."""
+    day = _read(warehouse).get("expired_before")
+    return day and date.fromisoformat(day)
+
+
+def store_expiry(warehouse: Warehouse, day: date | None) -> None:
+    """Record up to which day the monthly sums reach, or that they no longer count."""
+    _change(warehouse, expired_before=day and day.isoformat())
+
+
+def _read(warehouse: Warehouse) -> dict:
+    stored = warehouse.exists(tables.SETTINGS) and warehouse.read(tables.SETTINGS).first()
+    return json.loads(stored.settings) if stored else {}
+
+
+def _change(warehouse: Warehouse, **changes: object) -> None:
+    text = F.lit(json.dumps(_read(warehouse) | changes)).alias("settings")
+    warehouse.replace(tables.SETTINGS, warehouse.spark.range(1, numPartitions=1).select(text))

@@ -76,11 +76,11 @@ LAYOUTS = {
     "account-month": {SILVER.name: (*ENTRY, *MONTH), QUARANTINE.name: ("ou", *MONTH)},
 }
 
-QUALITY_GATES = Table(
-    "quality_gates",
-    "The gates in force, as one JSON object of names and SQL predicates",
+SETTINGS = Table(
+    "settings",
+    "The quality gates in force and the day before which detail has expired, as one JSON object",
     "silver",
-    {"gates": "string"},
+    {"settings": "string"},
 )
 
 # What has left the working tables.
