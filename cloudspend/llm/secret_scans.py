@@ -14,11 +14,14 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cloudspend.llm.steps import stored_steps
 from cloudspend.storage.scratch import materialize
 
 LEDGER_SCHEMA = "blob_id binary, rule_version string, spans array<struct<start: long, end: long>>"
 FINDINGS_TYPE = "array<struct<kind: string, start: long, end: long>>"
 
+_SOURCE = ["blob_id", "source"]
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -109,20 +112,24 @@ def scan_for_secrets(
         F.unhex(F.sha2(text, 256)).alias("blob_id"),
         text.alias("text"),
     )
-    ledger.append(_scan(_unseen_blobs(addressed, ledger, rules), rules))
+    paths = materialize(addressed.drop("text"))
+    with stored_steps(versions.sparkSession) as stage:
+        # Stored, so that Spark knows when few blobs are due, and then moves no other text.
+        due = stage(_due_blobs(paths, ledger, rules))
+        sources = addressed.withColumn("source", F.xxhash64("path")).join(due, _SOURCE)
+        ledger.append(_scan(sources.dropDuplicates(_SOURCE), rules))
     # Stored, so that adaptive execution can split the paths of a hot blob in the join.
     found = materialize(_findings_by_blob(ledger, rules))
     findings = F.coalesce("findings", F.array().cast(FINDINGS_TYPE))
-    paths = addressed.drop("text").join(found, "blob_id", "left")
-    return paths.select("path.*", findings.alias("findings"))
+    return paths.join(found, "blob_id", "left").select("path.*", findings.alias("findings"))
 
 
-def _unseen_blobs(addressed: DataFrame, ledger: Ledger, rules: Sequence[Rule]) -> DataFrame:
-    """Each blob that some rule has not seen, once, with the versions that are ``due``."""
-    blobs = addressed.groupBy("blob_id").agg(F.first("text").alias("text"))
+def _due_blobs(paths: DataFrame, ledger: Ledger, rules: Sequence[Rule]) -> DataFrame:
+    """Each blob that some rule has not seen: the versions ``due``, and one path to read it from."""
+    blobs = paths.groupBy("blob_id").agg(F.min(F.xxhash64("path")).alias("source"))
     seen = ledger.entries().groupBy("blob_id").agg(F.collect_set("rule_version").alias("seen"))
     due = F.array_except(F.lit([rule.version for rule in rules]), F.coalesce("seen", F.array()))
-    with_due = blobs.join(seen, "blob_id", "left").select("blob_id", "text", due.alias("due"))
+    with_due = blobs.join(seen, "blob_id", "left").select(*_SOURCE, due.alias("due"))
     return with_due.where(F.size("due") > 0)
 
 
