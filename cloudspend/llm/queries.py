@@ -7,12 +7,13 @@ from cloudspend.llm import exact_dedup, packing, recipe, secret_scans, simhash,
 from cloudspend.llm.corpus import read_documents, texts_of
 from cloudspend.llm.substring_dedup import remove_repeated_words
 from cloudspend.llm.suffix_dedup import remove_repeated_bytes
+from cloudspend.llm.toxicity import score_toxicity
 from cloudspend.storage.scratch import new_folder
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic each document is, and whether its label was held out from training."""
-    scores = recipe.toxicity_of(spark, read_documents(spark, data_dir), data_dir)
+    scores = score_toxicity(read_documents(spark, data_dir), recipe.toxicity_model(spark, data_dir))
     return scores.select("doc_id", recipe.is_held_out().alias("held_out"), "score", "predicted")
 
 

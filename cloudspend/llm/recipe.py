@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from cloudspend.llm.corpus import read_documents, read_labels
 from cloudspend.llm.domains import fit_domain_classifier
 from cloudspend.llm.mixing import mix
-from cloudspend.llm.toxicity import fit_toxicity, score_toxicity
+from cloudspend.llm.subword_bag import SubwordBag
+from cloudspend.llm.toxicity import fit_toxicity
 
 # Shares of the sampled tokens: good text by language, and a little of everything else.
 LANGUAGE_WEIGHTS = {"en": 0.54, "de": 0.16, "fr": 0.16, "es": 0.10}
@@ -21,10 +22,10 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
 
-def toxicity_of(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Score documents with a model of the folder's labelled documents that are not held out."""
+def toxicity_model(spark: SparkSession, data_dir: str) -> SubwordBag:
+    """The model of the folder's labelled documents that are not held out."""
     labels = read_labels(spark, data_dir).where(~is_held_out())
-    return score_toxicity(documents, fit_toxicity(read_documents(spark, data_dir), labels))
+    return fit_toxicity(read_documents(spark, data_dir), labels)
 
 
 def mixture_of(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

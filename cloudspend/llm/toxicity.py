@@ -1,12 +1,13 @@
 """Scoring documents for toxicity with a subword-bag classifier learned from labelled ones."""
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloudspend.llm import subword_bag
-from cloudspend.llm.corpus import texts_of
+from cloudspend.llm.corpus import one_row_per_id, texts_of
 from cloudspend.llm.learning import training_sample
-from cloudspend.llm.steps import flat_map
+from cloudspend.llm.steps import make_importable
 from cloudspend.llm.subword_bag import SubwordBag
 
 MAX_EXAMPLES, MAX_BYTES = 10_000, 16 << 20
@@ -39,11 +40,25 @@ def score_toxicity(
     and equal texts get equal scores. Rows without an id are left out, rows that share one count
     once, other columns are ignored, and no documents give no rows. No text is shuffled.
     """
-    # The number of hash buckets bounds the model's size.
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    scores = flat_map(
-        texts_of(documents),
-        lambda doc_id, text: [(doc_id, shared.value.probability(text))],
-        "doc_id long, score double",
-    )
+    scores = texts_of(documents).select("doc_id", _score(documents.sparkSession, model))
     return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def without_toxic(
+    documents: DataFrame, model: SubwordBag, threshold: float = THRESHOLD
+) -> DataFrame:
+    """The documents for which ``score_toxicity`` predicts 0, each once and with all its columns."""
+    return one_row_per_id(documents).where(_score(documents.sparkSession, model) < threshold)
+
+
+def _score(spark: SparkSession, model: SubwordBag) -> Column:
+    make_importable(spark)
+    # The number of hash buckets bounds the model's size.
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("double")
+    def toxicity(texts: pa.Array) -> pa.Array:
+        scores = [shared.value.probability(text.as_py() or "") for text in texts]
+        return pa.array(scores, pa.float64())
+
+    return toxicity(F.col("text").cast("string")).alias("score")
