@@ -17,13 +17,13 @@ from cloudspend.llm.corpus import keep_documents, read_documents
 from cloudspend.llm.exact_dedup import exact_duplicates
 from cloudspend.llm.simhash import near_duplicates
 from cloudspend.llm.steps import stored_steps
+from cloudspend.llm.toxicity import without_toxic
 from cloudspend.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the toxicity model rejects. Null and empty texts are not toxic."""
-    scores = recipe.toxicity_of(spark, docs, sf_dir)
-    return keep_documents(docs, scores.where(F.col("predicted") == 0))
+    return without_toxic(docs, recipe.toxicity_model(spark, sf_dir))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
