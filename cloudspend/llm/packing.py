@@ -102,6 +102,16 @@ def pack(
     return stored.join(places, ["doc_id", "piece"])
 
 
+def as_sequences(packed: DataFrame) -> DataFrame:
+    """One row per sequence: its ``ids`` end to end, and the ``doc_ids`` and ``lengths`` in it."""
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    return packed.groupBy("sequence_id").agg(
+        F.aggregate(pieces["ids"], F.lit(b""), lambda head, ids: F.concat(head, ids)).alias("ids"),
+        pieces["doc_id"].alias("doc_ids"),
+        pieces["length"].alias("lengths"),
+    )
+
+
 def best_fit(
     lengths: np.ndarray, capacity: Capacity, rule: str, weights: tuple[float, float, float]
 ) -> tuple[np.ndarray, np.ndarray]:

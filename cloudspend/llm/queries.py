@@ -25,9 +25,9 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(documents).join(digests, "doc_id")
 
 
-def paragraph_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of its document's tokens each paragraph has."""
-    return token_counts.count_tokens(read_documents(spark, data_dir), token_counts.paragraphs())
+def sentence_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of its document's tokens each sentence has."""
+    return token_counts.count_tokens(read_documents(spark, data_dir), token_counts.sentences())
 
 
 def domain_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

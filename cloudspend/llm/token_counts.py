@@ -32,6 +32,11 @@ def paragraphs(text: str = "text") -> Column:
     return F.regexp_extract_all(text, F.lit(r"[^\n]+\s*|\s+"), 0)
 
 
+def sentences(text: str = "text") -> Column:
+    """Sections that end with a line or with a closing mark, and the white space after that."""
+    return F.regexp_extract_all(text, F.lit(r"[^.!?\n]+[.!?]*\s*|[.!?\n]+\s*"), 0)
+
+
 def fields(*columns: str, separator: str = "\n") -> Column:
     """Sections that are columns, each but the last followed by the separator. Nulls are empty."""
     return F.array(*(F.concat(column, F.lit(separator)) for column in columns[:-1]), columns[-1])

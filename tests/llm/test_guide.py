@@ -3,6 +3,9 @@
 import re
 from pathlib import Path
 
+from cloudspend.llm.__main__ import main
+from tests.llm.corpora import by_id, texts_in
+
 
 def test_the_example_in_the_guide_runs(spark, sample_dir, capsys, monkeypatch):
     monkeypatch.setattr("cloudspend.session.build_session", lambda: spark)
@@ -10,3 +13,9 @@ def test_the_example_in_the_guide_runs(spark, sample_dir, capsys, monkeypatch):
     [example] = re.findall(r"```python\n(.*?)```", guide, re.DOTALL)
     exec(example, {"DATA_DIR": str(Path(sample_dir).with_name("sf0.001"))})
     assert "removed" in capsys.readouterr().out
+
+
+def test_a_query_runs_from_the_command_line(spark, sample_dir, tmp_path):
+    output_dir = str(tmp_path / "findings")
+    main(["secret_findings", sample_dir, output_dir])
+    assert by_id(spark.read.parquet(output_dir)).keys() == texts_in(sample_dir).keys()

@@ -11,7 +11,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cloudspend.llm import queries
-from cloudspend.llm.packing import RULES, WEIGHTS, Capacity, best_fit, cut_into_pieces, pack
+from cloudspend.llm.packing import (
+    RULES,
+    WEIGHTS,
+    Capacity,
+    as_sequences,
+    best_fit,
+    cut_into_pieces,
+    pack,
+)
 from tests.llm.corpora import ODD_DOCUMENTS, ODD_ROWS, corpus, texts_in
 
 
@@ -61,6 +69,14 @@ def test_only_longer_documents_are_cut(spark, tokenizer):
     assert sorted(rows) == [(4, 0, 0, 4), (5, 0, 0, 1), (5, 1, 1, 4), (8, 0, 0, 4), (8, 1, 4, 4)]
 
 
+def test_sequences_decode_to_their_documents(spark, tokenizer):
+    documents = corpus(spark, [(1, "one"), (2, "two three four five"), (3, "six seven")])
+    rows = as_sequences(pack(cut_into_pieces(documents), Capacity(tokens=5))).collect()
+    texts = [(tokenizer.decode(np.frombuffer(row.ids, "<u4")), *row[2:]) for row in sorted(rows)]
+    # The separator is the id of an exclamation mark.
+    assert texts == [("two three four five!", [2], [5]), ("six seven!one!", [3, 1], [3, 2])]
+
+
 def test_no_documents(spark, tokenizer):
     assert pack(cut_into_pieces(corpus(spark, []))).collect() == []
 
