@@ -5,9 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cloudspend.functions.dates import days_between, utc_midnight
+from cloudspend.functions.dates import days_between, parse_day, utc_midnight
 from cloudspend.periods import DateWindow
-from cloudspend.schemas import ENTRY
+from cloudspend.schemas import ENTRY, FETCH
+from cloudspend.sources.fetches import fetch_outcomes
+from cloudspend.sources.pages import decoded, response_groups
+from cloudspend.storage.scratch import materialize, staging
 
 
 def day_gaps(silver: DataFrame, registry: DataFrame, end: date) -> DataFrame:
@@ -27,6 +30,39 @@ def day_gaps(silver: DataFrame, registry: DataFrame, end: date) -> DataFrame:
     return gaps.join(registry.select(*ENTRY), list(ENTRY))
 
 
+def request_outcomes(windows: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per account, what became of the days that its fetches asked for.
+
+    A day for which no page holds a record had no costs if a complete fetch asked for it. Otherwise
+    it is unanswered, and only such days are worth pulling again.
+    """
+    with staging(pages.sparkSession) as stage:
+        responses = stage(decoded(pages))
+        asked = windows.join(fetch_outcomes(responses), list(FETCH), "left").select(
+            "account_id",
+            F.explode(days_between(F.col("window_start"), F.col("window_end"))).alias("day"),
+            F.col("outcome").eqNullSafe("complete").alias("answered"),
+        )
+        sent = response_groups(responses).select(
+            "account_id", parse_day("time_period_start").alias("day"), F.lit(True).alias("sent")
+        )
+        days = (
+            asked.unionByName(sent, allowMissingColumns=True)
+            .groupBy("account_id", "day")
+            .agg(F.bool_or("answered").alias("answered"), (F.count("sent") > 0).alias("sent"))
+            .dropna(subset="answered")
+        )
+        unanswered = ~F.col("sent") & ~F.col("answered")
+        return materialize(
+            days.groupBy("account_id").agg(
+                F.count_if("sent").alias("days_with_costs"),
+                F.count_if(~F.col("sent") & F.col("answered")).alias("days_without_costs"),
+                F.count_if(unanswered).alias("unanswered_days"),
+                F.min(F.when(unanswered, F.col("day"))).alias("first_unanswered_day"),
+            )
+        )
+
+
 def repull_requests(
     silver: DataFrame, registry: DataFrame, window: DateWindow, settled: date, bridge_days: int = 3
 ) -> DataFrame:

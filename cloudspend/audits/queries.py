@@ -61,6 +61,12 @@ def missing_day_gaps(
     return coverage.day_gaps(inputs.silver(), inputs.registry(), end or defaults.days_ago(4))
 
 
+def requested_days(spark: SparkSession, data: Data) -> DataFrame:
+    """For each account, which requested days had costs, had none, or were never answered."""
+    inputs = Inputs.of(spark, data)
+    return coverage.request_outcomes(inputs.fetch_windows, inputs.cost_pages)
+
+
 def repull_plan(
     spark: SparkSession,
     data: Data,

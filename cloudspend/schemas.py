@@ -45,6 +45,13 @@ COST_PAGES: Schema = {
     "error": "string",
 }
 
+FETCH_WINDOWS: Schema = {
+    "account_id": "string",
+    "fetched_at": "timestamp",
+    "window_start": "date",
+    "window_end": "date",
+}
+
 REGISTRY_VERSIONS: Schema = {
     "version_id": "bigint",
     "deployment_id": "bigint",

@@ -50,6 +50,11 @@ class Inputs:
         """Saved responses and failed requests that are not in the raw history yet."""
         return self._read("cost_pages", schemas.COST_PAGES)
 
+    @property
+    def fetch_windows(self) -> DataFrame:
+        """The cost days that each fetch asked for, end excluded."""
+        return self._read("fetch_windows", schemas.FETCH_WINDOWS)
+
     @property
     def registry_versions(self) -> DataFrame:
         """Every registry document that a deployment was given."""

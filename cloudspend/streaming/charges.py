@@ -46,13 +46,10 @@ def start_overrun_alerts(warehouse: Warehouse, feed: Feed, limits: DataFrame) ->
     ``limits`` is a result of ``previous_bills``, which stays fixed while the job runs.
     """
     warehouse.recover(tables.OVERRUN_LEDGER)
-    lines = chargeable(feed.read(warehouse.spark, USAGE_LINES))
-    charges = (
-        lines.dropna(subset=["linked_account", "delivered_at"])
-        .select("line_id", "linked_account", "amount", "delivered_at", *usage_month())
-        .withColumn("delivery_date", utc_day("delivered_at"))
-    )
-    return feed.for_each_batch(charges, partial(_update_alerts, warehouse, limits))
+    lines = chargeable(feed.read(warehouse.spark, USAGE_LINES)).dropna(subset="linked_account")
+    charges = lines.select("line_id", "linked_account", "amount", "delivered_at", *usage_month())
+    update = partial(_update_alerts, warehouse, limits)
+    return feed.for_each_batch(_with_delivery_date(charges), update)
 
 
 def previous_bills(silver: DataFrame) -> DataFrame:
@@ -65,6 +62,22 @@ def previous_bills(silver: DataFrame) -> DataFrame:
     )
 
 
+def overruns(charges: DataFrame, limits: DataFrame) -> DataFrame:
+    """The alerts that the stream would give for these charges, computed in one go."""
+    dated = _with_delivery_date(charges)
+    passing = _passing_days(_daily_sums(dated), limits)
+    return _passing_deliveries(join_on(dated, passing, _BILL_DAY, "left_semi"), passing)
+
+
+def _with_delivery_date(charges: DataFrame) -> DataFrame:
+    delivered = charges.dropna(subset="delivered_at")
+    return delivered.withColumn("delivery_date", utc_day("delivered_at"))
+
+
+def _daily_sums(charges: DataFrame) -> DataFrame:
+    return charges.groupBy(*_BILL_DAY).agg(exact_sum("amount").alias("amount"))
+
+
 def _passing_days(daily_sums: DataFrame, limits: DataFrame) -> DataFrame:
     """The ``delivery_date`` on which each bill passes its limit, and its total ``before`` it."""
     slots = daily_sums.withColumnsRenamed({"delivery_date": "slot", "amount": "step"})
@@ -72,7 +85,7 @@ def _passing_days(daily_sums: DataFrame, limits: DataFrame) -> DataFrame:
     return passing.withColumnRenamed("slot", "delivery_date")
 
 
-def _overruns(charges: DataFrame, passing_days: DataFrame) -> DataFrame:
+def _passing_deliveries(charges: DataFrame, passing_days: DataFrame) -> DataFrame:
     """The delivery with which each bill exceeds ``previous_cost``, among its charges of that day.
 
     Amounts are never negative, so the total passes its limit once. The slot of time in which it
@@ -138,8 +151,7 @@ def _update_alerts(warehouse: Warehouse, limits: DataFrame, batch: DataFrame) ->
         charges = stage(batch.distinct())
         _record_once(warehouse, tables.OVERRUN_LEDGER, charges)
         days = stage(charges.select(*_BILL_DAY).distinct())
-        by_day = warehouse.read_matching(tables.OVERRUN_LEDGER, days).groupBy(*_BILL_DAY)
-        sums = stage(by_day.agg(exact_sum("amount").alias("amount")))
+        sums = stage(_daily_sums(warehouse.read_matching(tables.OVERRUN_LEDGER, days)))
         warehouse.replace_matching(tables.OVERRUN_DAILY_SUMS, days, sums)
 
         bills = days.groupBy(*BILL).agg(F.min("delivery_date").alias("first_touched"))
@@ -148,5 +160,5 @@ def _update_alerts(warehouse: Warehouse, limits: DataFrame, batch: DataFrame) ->
         # An alert moves only if charges were delivered on or before its day.
         moved = stage(passing.where(F.col("first_touched") <= F.col("delivery_date")))
         decisive = warehouse.read_matching(tables.OVERRUN_LEDGER, moved.select(*_BILL_DAY))
-        alerts = stage(_overruns(decisive, moved))
+        alerts = stage(_passing_deliveries(decisive, moved))
         warehouse.replace_matching(tables.OVERRUN_ALERTS, moved.select(*BILL), alerts)

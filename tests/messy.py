@@ -23,6 +23,7 @@ SCHEMAS = {
     "org_units": schemas.ORG_UNITS,
     "budgets": schemas.BUDGETS,
     "exchange_rates": schemas.EXCHANGE_RATES,
+    "fetch_windows": schemas.FETCH_WINDOWS,
 }
 ARROW_TYPES = {
     "string": pa.string(),
@@ -92,6 +93,7 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
         ],
         "budgets": draw.with_copies([draw.budget(budget_id) for budget_id in range(50)]),
         "exchange_rates": draw.with_copies([draw.rate() for _ in range(60)]),
+        "fetch_windows": draw.with_copies(draw.windows()),
     }
 
 
@@ -281,3 +283,15 @@ class _Draw(random.Random):
             "usd_per_unit": self.choice([None, 0.0, -1.0, 0.9, 1.1, 1.25]),
             "published_at": self.instant(day),
         }
+
+    def windows(self) -> list[dict]:
+        return [
+            {
+                "account_id": account,
+                "fetched_at": datetime(2024, 4, day, tzinfo=timezone.utc),
+                "window_start": self.day(),
+                "window_end": self.day(),
+            }
+            for account in ACCOUNTS[1:]
+            for day in (13, 14, 15)
+        ]
