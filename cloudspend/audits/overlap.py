@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cloudspend.functions.columns import join_on
-from cloudspend.functions.money import exact, exact_sum
+from cloudspend.functions.money import exact_total
 from cloudspend.operators.cleaning import AMOUNT_PRECEDENCE, greatest_per_key
 from cloudspend.schemas import DIMENSIONS, ENTRY, MONTH
 
@@ -30,15 +30,15 @@ def doubled_costs(silver: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
     )
     is_greatest = copy == F.col("greatest")
-    excess = F.when(~is_greatest, exact("amount"))
+    excess = F.when(~is_greatest, F.col("amount"))
     return (
         join_on(linked, doubled, CHARGE)
         .groupBy(*BILL)
         .agg(
             F.count_if(is_greatest).alias("doubled_charges"),
             F.count_distinct(*ENTRY).alias("entry_count"),
-            exact_sum("amount").cast("double").alias("reported_cost"),
-            F.sum(excess).cast("double").alias("excess_cost"),
+            exact_total("amount").alias("reported_cost"),
+            exact_total(excess).alias("excess_cost"),
         )
     )
 

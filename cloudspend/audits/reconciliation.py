@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloudspend.functions.columns import join_on
-from cloudspend.functions.money import exact, exact_sum, or_zero
+from cloudspend.functions.money import exact, exact_sum, exact_total, huge_part, or_zero
 from cloudspend.operators.cleaning import (
     AMOUNT_PRECEDENCE,
     dated_records,
@@ -25,17 +25,20 @@ def record_fates(bronze: DataFrame) -> DataFrame:
 
     What is superseded is a key's total less its survivor, so no row needs to be ranked.
     """
+    huge = huge_part("amount")
+    ordinary = F.col("amount") - huge
     keys = (
         with_typed_periods(bronze)
         .groupBy(*COST_KEY)
         .agg(
             F.count("*").alias("key_rows"),
-            exact_sum("amount").alias("key_amount"),
+            exact_sum(ordinary).alias("key_amount"),
+            F.sum(huge).alias("key_huge"),
             F.max(F.struct(*AMOUNT_PRECEDENCE))["amount"].alias("amount"),
         )
     )
     published = F.coalesce(passes(), F.lit(False))
-    superseded = F.col("key_amount") - F.coalesce(exact("amount"), F.lit(0))
+    superseded = F.sum(F.col("key_amount") - F.coalesce(exact(ordinary), F.lit(0)))
     return (
         with_calendar(keys)
         .groupBy("ou", *MONTH)
@@ -44,7 +47,7 @@ def record_fates(bronze: DataFrame) -> DataFrame:
             F.sum(F.col("key_rows") - 1).alias("superseded_rows"),
             F.count_if(~published).alias("rejected_rows"),
             F.count_if(published).alias("silver_rows"),
-            or_zero(F.sum(superseded)).alias("superseded_amount"),
+            (or_zero(superseded) + F.sum(F.col("key_huge") - huge)).alias("superseded_amount"),
             _amount_where(~published).alias("rejected_amount"),
             _amount_where(published).alias("silver_amount"),
         )
@@ -74,7 +77,7 @@ def total_ranges(bronze: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("key_count"),
             F.count_if(F.col("lowest_cost") < F.col("highest_cost")).alias("contested_keys"),
-            *[exact_sum(cost).cast("double").alias(cost) for cost in costs],
+            *[exact_total(cost).alias(cost) for cost in costs],
         )
     )
 
@@ -88,7 +91,7 @@ def net_costs(bronze: DataFrame) -> DataFrame:
         .agg(
             _amount_where(charged).alias("gross_cost"),
             _amount_where(~charged).alias("credits"),
-            or_zero(exact_sum("amount")).alias("net_cost"),
+            or_zero(exact_total("amount")).alias("net_cost"),
             _amount_where(charged & (F.col("estimated") == "True")).alias("estimated_cost"),
         )
     )
@@ -135,4 +138,4 @@ def compare_with_lines(
 
 
 def _amount_where(condition: Column) -> Column:
-    return or_zero(exact_sum(F.when(condition, F.col("amount"))))
+    return or_zero(exact_total(F.when(condition, F.col("amount"))))

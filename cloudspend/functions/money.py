@@ -14,6 +14,8 @@ from cloudspend.functions.columns import as_column
 # Ten decimals is what the cost service reports. The precision stays well under Spark's limit of
 # 38 digits, at which differences and small multiples would silently lose decimals.
 MONEY = "decimal(30,10)"
+# An amount from this size on can only be a fault, and would overflow the decimals.
+HUGE = 1e15
 DECIMAL_NUMBER = r"^[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 
 
@@ -34,6 +36,17 @@ def exact_sum(amount: Column | str) -> Column:
     return exact(F.sum(exact(amount)))
 
 
+def huge_part(amount: Column | str) -> Column:
+    """The amount if it is too large to be added as a decimal, and otherwise 0."""
+    return F.when(F.abs(amount) >= HUGE, as_column(amount)).otherwise(0.0)
+
+
+def exact_total(amount: Column | str) -> Column:
+    """Aggregate: ``exact_sum`` as a double. Huge amounts are added apart, so they fail nothing."""
+    ordinary = as_column(amount) - huge_part(amount)
+    return F.sum(exact(ordinary)).cast("double") + F.sum(huge_part(amount))
+
+
 def or_zero(amount: Column | str) -> Column:
     """An amount as a double, with 0 in place of null."""
     return F.coalesce(as_column(amount).cast("double"), F.lit(0.0))

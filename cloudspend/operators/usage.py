@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloudspend.functions.dates import utc_day, year_and_month
-from cloudspend.functions.money import exact_sum
+from cloudspend.functions.money import exact_total
 from cloudspend.schemas import BRONZE, COST_KEY, DIMENSIONS, ENTRY
 
 
@@ -43,7 +43,7 @@ def daily_line_costs(lines: DataFrame) -> DataFrame:
         distinct_lines(lines, *ENTRY, usage_day("time_period_start"), *DIMENSIONS, "unit")
         .withColumn("time_period_end", F.date_add("time_period_start", 1))
         .groupBy(*ENTRY, "time_period_start", "time_period_end", *DIMENSIONS, "unit")
-        .agg(exact_sum("amount").cast("double").alias("amount"), F.count("*").alias("line_count"))
+        .agg(exact_total("amount").alias("amount"), F.count("*").alias("line_count"))
     )
 
 
@@ -59,7 +59,7 @@ def line_records(lines: DataFrame) -> DataFrame:
         distinct_lines(lines, *columns)
         .groupBy(*COST_KEY)
         .agg(
-            exact_sum("amount").cast("double").alias("amount"),
+            exact_total("amount").alias("amount"),
             F.when(F.min("unit") == F.max("unit"), F.min("unit")).alias("unit"),
             F.max("delivered_at").alias("ingested_at"),
         )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cloudspend import defaults
 from cloudspend.functions.dates import parse_day, utc_midnight, year_and_month
-from cloudspend.functions.money import exact_sum, or_zero
+from cloudspend.functions.money import exact_total, or_zero
 from cloudspend.operators import reports
 from cloudspend.operators.gates import GATES_WITH_CREDITS
 from cloudspend.operators.usage import line_records
@@ -73,7 +73,7 @@ def partitioned_roundtrip(
     stored = Warehouse.open(spark, namespace).replace(tables.BRONZE, history)
     return stored.groupBy(*ENTRY).agg(
         F.count("*").alias("row_count"),
-        exact_sum("amount").cast("double").alias("total_amount"),
+        exact_total("amount").alias("total_amount"),
         F.min("ingested_at").alias("first_ingested_at"),
         F.max("ingested_at").alias("last_ingested_at"),
     )
