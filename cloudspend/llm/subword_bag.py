@@ -18,11 +18,11 @@ NGRAM_SIZES = range(3, 7)
 BUCKET_BITS = 22
 DIMENSIONS = 8
 
-# An n-gram gets an embedding if the G-test of its presence against the label reaches this value.
-# The others keep the zero vector, since a few telling words would drown in their noise.
-LEAST_EVIDENCE = 6.0
+# An n-gram gets an embedding if, by a G-test of this value, it is over so many times as frequent
+# under the label 1. The others keep the zero vector, or a few telling words would drown in them.
+LEAST_EVIDENCE, LEAST_LIFT = 3.0, 2.0
 
-STEPS, BATCH_TEXTS, LEARNING_RATE, SPARSITY = 500, 256, 0.03, 0.02
+STEPS, BATCH_TEXTS, LEARNING_RATE, SPARSITY = 500, 256, 0.03, 0.05
 
 # Below this length the penalty on an embedding fades, so that faint evidence still ranks texts.
 SMALL_NORM = 0.05
@@ -132,18 +132,20 @@ def _bag(text: str, row_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _telling_buckets(texts: Sequence[str], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that texts with the label 1 hold significantly more often, and the evidence."""
-    holders = np.zeros((2, 1 << BUCKET_BITS), np.int32)
+    """The buckets that are clearly more frequent under the label 1, and the evidence for that.
+
+    A text's distinct words count once each, so a stem with many endings weighs more than one word
+    that is merely repeated.
+    """
+    counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
     for text, label in zip(texts, labels):
-        holders[label][np.concatenate(list(ngram_buckets(text)))] += 1
-    sizes = np.bincount(labels, minlength=2)[:, None]
-    buckets = np.flatnonzero(holders[1] > 1)
-    present = holders[:, buckets]
-    observed = np.stack([present, sizes - present])
-    expected = observed.sum(axis=1, keepdims=True) * sizes / len(labels)
-    ratios = np.divide(observed, expected, out=np.ones(observed.shape), where=observed > 0)
-    evidence = 2 * (observed * np.log(ratios)).sum(axis=(0, 1))
-    telling = (evidence >= LEAST_EVIDENCE) & (ratios[0, 1] > 1)
+        for buckets in ngram_buckets(" ".join(set(text.lower().split()))):
+            np.add.at(counts[label], buckets, np.int32(1))
+    buckets = np.flatnonzero(counts[1] > 1)
+    observed, exposure = counts[:, buckets], (counts.sum(axis=1) + 1) * [1, LEAST_LIFT]
+    expected = np.outer(exposure / exposure.sum(), observed.sum(axis=0))
+    evidence = 2 * (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
+    telling = (evidence >= LEAST_EVIDENCE) & (observed[1] > expected[1])
     return buckets[telling], evidence[telling]
 
 
