@@ -7,11 +7,11 @@ windows pick the same place, so a window can only repeat if the ``core`` symbols
 found at another anchor too. That rules out most of a corpus and never a repeat.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -31,40 +31,35 @@ Symbols = Callable[[bytes], np.ndarray]
 Span = tuple[int, int]
 
 
-def with_shared_anchors(
+def with_suspect_windows(
     texts: DataFrame, symbols_of: Symbols, window: int, core: int, stage: Stage
 ) -> DataFrame:
-    """The texts that may hold a repeated window, with three arrays in the order of the text.
-
-    ``anchors`` are the places whose core is shared, and ``firsts`` and ``lasts`` the starts of the
-    first and last window that picked each.
-    """
+    """The texts with windows that may repeat, and the ``starts`` and ``ends`` of their runs."""
     by_document = flat_map(
         texts,
-        partial(_anchors, symbols_of, window, core),
-        "doc_id long, core array<long>, anchor array<int>, first array<int>, last array<int>",
-    )
-    anchors = stage(
-        by_document.select("doc_id", F.inline(F.arrays_zip("core", "anchor", "first", "last")))
+        partial(_cores, symbols_of, window, core),
+        "doc_id long, core array<long>, start array<int>, end array<int>",
     )
-    shared = with_repeated_key(anchors, ["core"], stage)
-    return texts.join(stage(_lists_by_document(shared, "first", "last", "anchor")), "doc_id")
+    cores = stage(by_document.select("doc_id", F.inline(F.arrays_zip("core", "start", "end"))))
+    return texts.join(stage(_maximal_runs(with_repeated_key(cores, ["core"], stage))), "doc_id")
 
 
-def with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
-    """Every text with the ``starts`` and ``ends`` of its spans, ordered by start; null if none."""
-    return texts.join(_lists_by_document(spans, "start", "end"), "doc_id", "left")
+def with_runs(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """Every text with the ``starts`` and ``ends`` of the maximal runs that its spans cover."""
+    bounds = {name: F.coalesce(name, F.array()) for name in ("starts", "ends")}
+    return texts.join(_maximal_runs(spans), "doc_id", "left").withColumns(bounds)
 
 
-def merged(starts: Sequence[int] | None, ends: Sequence[int] | None) -> list[Span]:
-    """The maximal runs that spans cover. The spans are ordered by start, and ends are excluded."""
-    runs = []
-    for start, end in zip(starts or (), ends or ()):
-        if not runs or start > runs[-1][1]:
-            runs.append((start, end))
-        elif end > runs[-1][1]:
-            runs[-1] = (runs[-1][0], end)
-    return runs
+def anchors_of(symbols: np.ndarray, window: int, core: int) -> Iterator[np.ndarray]:
+    """Arrays of three rows: anchors, and where the windows that pick each one begin and end."""
+    for origin in range(0, len(symbols) - window + 1, WINDOWS_AT_ONCE):
+        part = symbols[origin : origin + WINDOWS_AT_ONCE + window - 1]
+        ranks = sliding_hashes(part, min(core, RANKED_SYMBOLS))[: len(part) - core + 1]
+        # With its place in the low bits, a minimum tells where it is, and the leftmost tie wins.
+        ranks = ranks & np.uint64(0xFFFFFFFF00000000) | np.arange(len(ranks), dtype=np.uint64)
+        picks = _over_windows(ranks, window - core + 1, np.minimum).astype(np.int32)
+        bounds = np.concatenate([[0], np.flatnonzero(picks[1:] != picks[:-1]) + 1, [len(picks)]])
+        yield origin + np.array([picks[bounds[:-1]], bounds[:-1], bounds[1:]], np.int32)
 
 
 def between(runs: list[Span], length: int) -> Iterator[slice]:
@@ -94,24 +89,24 @@ def _over_windows(values: np.ndarray, width: int, combine: Callable) -> np.ndarr
     return values
 
 
-def _lists_by_document(rows: DataFrame, *columns: str) -> DataFrame:
-    """An array per column, in the order of the columns. None is longer than its document."""
-    in_order = F.sort_array(F.collect_list(F.struct(*columns)))
-    return rows.groupBy("doc_id").agg(*(in_order[name].alias(f"{name}s") for name in columns))
+def _maximal_runs(spans: DataFrame) -> DataFrame:
+    """Merge the spans of each document that touch or overlap, before they are gathered."""
+    in_order = Window.partitionBy("doc_id").orderBy("start")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    start, reached = F.col("start"), F.col("reached")
 
+    def at_gaps(value: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(reached.isNull() | (start > reached), value)))
 
-def _anchors(
+    ends = F.array_append(at_gaps(reached), F.max("end"))
+    documents = spans.withColumn("reached", F.max("end").over(earlier)).groupBy("doc_id")
+    return documents.agg(at_gaps(start).alias("starts"), ends.alias("ends"))
+
+
+def _cores(
     symbols_of: Symbols, window: int, core: int, doc_id: int, text: bytes
 ) -> Iterator[tuple]:
-    all_symbols = symbols_of(text)
-    for origin in range(0, len(all_symbols) - window + 1, WINDOWS_AT_ONCE):
-        symbols = all_symbols[origin : origin + WINDOWS_AT_ONCE + window - 1]
-        ranks = sliding_hashes(symbols, min(core, RANKED_SYMBOLS))[: len(symbols) - core + 1]
-        # With its place in the low bits, a minimum tells where it is, and the leftmost tie wins.
-        ranks = ranks & np.uint64(0xFFFFFFFF00000000) | np.arange(len(ranks), dtype=np.uint64)
-        picks = _over_windows(ranks, window - core + 1, np.minimum).astype(np.int32)
-        lasts = np.append(np.flatnonzero(picks[1:] != picks[:-1]), len(picks) - 1).astype(np.int32)
-        firsts = np.append(np.int32(0), lasts[:-1] + 1)
-        anchors = picks[lasts]
-        cores = [xxh3_64_intdigest(symbols[at : at + core]) >> 1 for at in anchors.tolist()]
-        yield doc_id, cores, origin + anchors, origin + firsts, origin + lasts
+    symbols = symbols_of(text)
+    for anchors, starts, ends in anchors_of(symbols, window, core):
+        cores = [xxh3_64_intdigest(symbols[at : at + core]) for at in anchors.tolist()]
+        yield doc_id, np.array(cores, np.uint64).view(np.int64), starts, ends

@@ -24,6 +24,9 @@ from cloudspend.storage.scratch import materialize
 
 WINDOW_WORDS = 35
 
+# Longer walks are cut, to keep their rows small. That only adds a junction for all who pass there.
+EDGES_PER_WALK = 4096
+
 _WALK = ["doc_id", "origin"]
 _PATH = ["from_node", "to_node", "n_edges"]
 
@@ -43,15 +46,15 @@ def remove_repeated_words(documents: DataFrame, window: int = WINDOW_WORDS) -> D
         raise ValueError("a window must have at least two words")
     texts = texts_of(documents, "binary")
     with stored_steps(documents.sparkSession) as stage:
-        suspects = repeats.with_shared_anchors(texts, _word_hashes, window, window // 3 + 1, stage)
+        suspects = repeats.with_suspect_windows(texts, _word_hashes, window, window // 3 + 1, stage)
         schema = "doc_id long, origin int, words string, nodes array<long>"
         find_walks = partial(_walks, _word_hashes, window)
-        walks = stage(flat_map(suspects.drop("anchors"), find_walks, schema))
+        walks = stage(flat_map(suspects, find_walks, schema))
         paths = stage(_compacted(walks, stage(_junctions(walks))))
         spelled = stage(_spelled_out(with_repeated_key(paths, _PATH, stage), walks, window))
         spans = materialize(with_repeated_key(spelled, ["digest"], stage).drop("digest"))
     schema = f"doc_id long, n_words long, removed {repeats.SPANS_TYPE}, kept string"
-    return flat_map(repeats.with_spans(texts, spans), _cut, schema)
+    return flat_map(repeats.with_runs(texts, spans), _cut, schema)
 
 
 def _word_hashes(text: bytes) -> np.ndarray:
@@ -59,14 +62,15 @@ def _word_hashes(text: bytes) -> np.ndarray:
 
 
 def _walks(
-    hashes_of: repeats.Symbols, window: int, doc_id: int, text: bytes, firsts: list, lasts: list
+    hashes_of: repeats.Symbols, window: int, doc_id: int, text: bytes, starts: list, ends: list
 ) -> Iterator[tuple]:
     """Each run of edges that may repeat: the word at which it begins, its words and its nodes."""
     words = text.split()
-    for origin, end in repeats.merged(firsts, [last + 1 for last in lasts]):
-        passage = b" ".join(words[origin : end + window - 1])
-        nodes = repeats.sliding_hashes(hashes_of(passage), window - 1)
-        yield doc_id, origin, passage, nodes.view(np.int64)
+    for start, end in zip(starts, ends):
+        for origin in range(start, end, EDGES_PER_WALK):
+            passage = b" ".join(words[origin : min(end, origin + EDGES_PER_WALK) + window - 1])
+            nodes = repeats.sliding_hashes(hashes_of(passage), window - 1)
+            yield doc_id, origin, passage, nodes.view(np.int64)
 
 
 def _visits(walks: DataFrame) -> DataFrame:
@@ -114,7 +118,7 @@ def _spelled_out(paths: DataFrame, walks: DataFrame, window: int) -> DataFrame:
     return worded.select("doc_id", F.inline(F.transform("paths", spell)))
 
 
-def _cut(doc_id: int, text: bytes, starts: list | None, ends: list | None) -> Iterator[tuple]:
-    words, removed = text.split(), repeats.merged(starts, ends)
+def _cut(doc_id: int, text: bytes, starts: list[int], ends: list[int]) -> Iterator[tuple]:
+    words, removed = text.split(), list(zip(starts, ends))
     kept = chain.from_iterable(words[part] for part in repeats.between(removed, len(words)))
     yield doc_id, len(words), removed, b" ".join(kept)

@@ -54,8 +54,8 @@ def remove_repeated_bytes(
         raise ValueError("a window must have at least one byte")
     texts, core = texts_of(documents, "binary"), math.ceil(window / 4)
     with stored_steps(documents.sparkSession) as stage:
-        suspects = repeats.with_shared_anchors(texts, _byte_values, window, core, stage)
-        steps = [stage(flat_map(suspects, _SuffixCutter(window), _SCHEMA))]
+        suspects = repeats.with_suspect_windows(texts, _byte_values, window, core, stage)
+        steps = [stage(flat_map(suspects, _SuffixCutter(window, core), _SCHEMA))]
         for backwards in (False, True):
             suffixes = _suffixes_of(steps[-1])
             n_buckets = max(1, math.ceil(suffixes.count() / bucket_suffixes))
@@ -69,7 +69,7 @@ def remove_repeated_bytes(
         found = (step.select("doc_id", "start", "end").dropna() for step in steps)
         spans = materialize(reduce(DataFrame.unionByName, found))
     schema = f"doc_id long, n_bytes long, removed {repeats.SPANS_TYPE}, kept binary"
-    return flat_map(repeats.with_spans(texts, spans), _cut, schema)
+    return flat_map(repeats.with_runs(texts, spans), _cut, schema)
 
 
 @dataclass
@@ -80,22 +80,31 @@ class _SuffixCutter:
     """
 
     window: int
+    core: int
     unreported: dict[bytes, list[tuple]] = field(default_factory=dict)
 
-    def __call__(
-        self, doc_id: int, text: bytes, firsts: list[int], lasts: list[int], anchors: list[int]
-    ) -> Iterator[tuple]:
-        for anchor, start, last in zip(anchors, firsts, lasts):
-            end = last + self.window
-            context, span = text[start:end], _span(doc_id, start, end)
+    def __call__(self, doc_id: int, text: bytes, starts: list, ends: list) -> Iterator[tuple]:
+        copied = []
+        for anchor, start, end in self._contexts(text, starts, ends):
+            context = text[start:end]
             if context in self.unreported:
-                yield from (span, *self.unreported[context])
+                yield from self.unreported[context]
                 self.unreported[context] = []
+                continues = copied and start <= copied[-1][1]
+                copied.append((copied.pop()[0] if continues else start, end))
                 continue
             if len(self.unreported) >= REMEMBERED_CONTEXTS:
                 self.unreported.clear()
-            self.unreported[context] = [span]
+            self.unreported[context] = [_span(doc_id, start, end)]
             yield _suffix(doc_id, anchor, text[anchor:end], text[start:anchor][::-1])
+        yield from (_span(doc_id, start, end) for start, end in copied)
+
+    def _contexts(self, text: bytes, starts: list, ends: list) -> Iterator[list[int]]:
+        """Each anchor in the runs of windows, and the span that its own windows cover."""
+        for start, end in zip(starts, ends):
+            run = _byte_values(text)[start : end + self.window - 1]
+            for anchors in repeats.anchors_of(run, self.window, self.core):
+                yield from (anchors.T + [start, start, start + self.window - 1]).tolist()
 
 
 def _compare_bucket(window: int, core: int, backwards: bool, *columns: list) -> Iterator[tuple]:
@@ -127,8 +136,8 @@ def _windows(window: int, doc_id: int, anchor: int, ahead: bytes, behind: bytes)
         yield doc_id, origin + start, origin + start + window, context[start : start + window]
 
 
-def _cut(doc_id: int, text: bytes, starts: list | None, ends: list | None) -> Iterator[tuple]:
-    removed = repeats.merged(starts, ends)
+def _cut(doc_id: int, text: bytes, starts: list[int], ends: list[int]) -> Iterator[tuple]:
+    removed = list(zip(starts, ends))
     kept = b"".join(text[part] for part in repeats.between(removed, len(text)))
     yield doc_id, len(text), removed, kept
 

@@ -113,6 +113,12 @@ def test_a_repeat_must_fill_a_window_within_one_document(spark):
     assert [row.removed for row in result.collect()] == [[]] * 4
 
 
+def test_long_walks_that_are_cut_at_different_places_still_meet(spark):
+    words = prose(0, 3 * substring_dedup.EDGES_PER_WALK).split()
+    texts = {1: " ".join(words), 2: " ".join(words[1000:]), 3: " ".join(words[:-1000])}
+    assert_words_removed(remove_repeated_words(corpus(spark, texts.items())), texts, 35)
+
+
 def test_odd_rows(spark):
     assert len(max(ODD_DOCUMENTS.values(), key=len)) > 2 * repeats.WINDOWS_AT_ONCE
     documents = corpus(spark, [*ODD_ROWS, (200, prose(2, 120_000)[250_000:280_000])])
