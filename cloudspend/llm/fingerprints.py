@@ -5,7 +5,8 @@ those in between, and a document's signature is the hash of its sorted distinct
 lexicon (Chowdhury et al., 2002). One changed term changes that hash, so further signatures are
 taken over random subsets of the lexicon (Kolcz et al., 2004). The subsets here range from the
 whole lexicon to a small share of it: large ones survive only slight edits, small ones also heavy
-edits, so the equal signatures tell how alike two texts are.
+edits, so the equal signatures tell how alike two texts are. A text with too few terms in the band
+is topped up with its other terms, so that every text that has a term has a fingerprint.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,13 +17,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloudspend.llm.corpus import texts_of
+from cloudspend.llm.steps import stored_steps
 from cloudspend.storage.scratch import materialize
 
 TERM = r"[\p{L}\p{N}]+"
 
-# Terms in at most a tenth of the documents, and in at least one of a thousand.
+# Terms in at most a tenth of the distinct texts, and in at least one of a thousand.
 IDF_BAND = (log(10), log(1000))
 
+# A text is signed by at least so many terms, or half of its terms if that is less, and in any case
+# by at least this share of them.
+LEAST_TERMS = 16
+LEAST_SHARE = 0.25
+
 # How many subsets hold the whole lexicon, a random half of it, a quarter, and so on.
 SUBSETS = (1, 2, 2, 3, 6, 8, 10, 8, 8, 4, 4)
 
@@ -31,15 +38,38 @@ BROADCAST_TERMS = 2_000_000
 
 
 def build_lexicon(documents: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> DataFrame:
-    """The ``term`` ids whose inverse document frequency, ln(documents / those with the term), lies
-    in the band, its ends included. All documents are counted, empty ones too.
+    """The ``term`` ids that are not too rare, and whether each is ``in_band`` or else too common.
+
+    The band, ends included, is one of inverse document frequency: ln(texts / those with the term).
+    Texts with the same terms count once, empty ones too. Near copies do count singly, and a crowd
+    of them makes its own terms common. So a term is too common only if it also is without the
+    texts that consist mostly of common terms.
 
     Terms are lower-cased runs of letters and digits, and their ids 64-bit hashes.
     """
-    texts = texts_of(documents)
-    idf = F.log(F.lit(texts.count()) / F.col("count"))
-    counts = _distinct_terms(texts).groupBy("term").count()
-    return materialize(counts.where(idf.between(*idf_band)).select("term"))
+    low, high = idf_band
+    own_terms = texts_of(documents).select("doc_id", F.sort_array(_term_ids()).alias("terms"))
+    with stored_steps(documents.sparkSession) as stage:
+        distinct = stage(own_terms.groupBy("terms").agg(F.min("doc_id").alias("doc_id")))
+        n_texts = distinct.count()
+        terms = distinct.withColumn("n_terms", F.size("terms")).select(
+            "doc_id", "n_terms", F.explode("terms").alias("term")
+        )
+        idf = F.log(F.lit(n_texts) / F.col("count"))
+        counts = stage(terms.groupBy("term").count().where(idf <= high))
+        common = _broadcast_if_small(counts.where(idf < low).select("term"))
+        crowd = stage(
+            terms.join(common, "term")
+            .groupBy("doc_id", "n_terms")
+            .agg(F.collect_list("term").alias("terms"))
+            .where(2 * F.size("terms") > F.col("n_terms"))
+        )
+        in_crowd = crowd.select(F.explode("terms").alias("term")).groupBy("term").count()
+        elsewhere = F.col("count") - F.coalesce("in_crowd", F.lit(0))
+        idf_elsewhere = F.log(F.try_divide(F.lit(n_texts - crowd.count()), elsewhere))
+        in_band = (idf >= low) | (elsewhere == 0) | (idf_elsewhere >= low)
+        recounted = counts.join(in_crowd.toDF("term", "in_crowd"), "term", "left")
+        return materialize(recounted.select("term", in_band.alias("in_band")))
 
 
 def signatures(
@@ -50,15 +80,13 @@ def signatures(
 ) -> DataFrame:
     """Each document's ``signatures``: a hash per subset, or null if it has no term from it.
 
-    Equal texts have equal signatures. Null and empty texts, and others without a term from the
-    lexicon, have only nulls. Long texts count whole. Rows without an id are left out, rows that
+    Equal texts have equal signatures. Only texts without any term, such as null and empty ones,
+    have nothing but nulls. Long texts count whole. Rows without an id are left out, rows that
     share one count once, other columns are ignored, and no documents give no rows.
     """
-    listed = lexicon.select("term", F.col("term").alias("listed_term"))
-    if listed.count() <= BROADCAST_TERMS:
-        listed = F.broadcast(listed)
-    terms = _distinct_terms(texts_of(documents)).join(listed, "term", "left")
-    kept = terms.groupBy("doc_id").agg(F.sort_array(F.collect_list("listed_term")).alias("terms"))
+    terms = texts_of(documents).select("doc_id", F.explode_outer(_term_ids()).alias("term"))
+    judged = terms.join(_broadcast_if_small(lexicon), "term", "left")
+    kept = judged.groupBy("doc_id").agg(_signing_terms().alias("terms"))
     random = Random(seed)
     hashes = [
         _hash_of_subset(F.col("terms"), halvings, random)
@@ -71,11 +99,11 @@ def signatures(
 
 
 def likeness(one: Column, other: Column, subsets: Sequence[int] = SUBSETS) -> Column:
-    """Estimate from two texts' signatures which share of their lexicon terms they have in common.
+    """Estimate from two texts' signatures which share of their signing terms they have in common.
 
     Subsets begin to agree once they are too small to hold a differing term, and stop to count once
     they are too small to hold any. If they agree over h halvings, about 1 in 2 ** h terms differs.
-    Equal signatures give 1, and so do two texts without any term from the lexicon.
+    Equal signatures give 1, and so do two texts without any term.
     """
     # The smallest subsets also stand for all smaller ones, which together would agree as often.
     spans = [*[1] * (len(subsets) - 1), 2]
@@ -95,11 +123,31 @@ def as_text(hashes: Column) -> Column:
     return F.lower(F.array_join(F.transform(hashes, lambda value: F.hex(value)), ":", ""))
 
 
-def _distinct_terms(texts: DataFrame) -> DataFrame:
-    """One row per document and ``term`` id, or one with a null term if it has none."""
+def _term_ids() -> Column:
+    """The distinct ids of the terms in ``text``."""
     terms = F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0)
-    ids = F.array_distinct(F.transform(terms, lambda term: F.xxhash64(term)))
-    return texts.select("doc_id", F.explode_outer(ids).alias("term"))
+    return F.array_distinct(F.transform(terms, lambda term: F.xxhash64(term)))
+
+
+def _broadcast_if_small(terms: DataFrame) -> DataFrame:
+    return F.broadcast(terms) if terms.count() <= BROADCAST_TERMS else terms
+
+
+def _signing_terms() -> Column:
+    """Gathers a text's terms in the band, topped up with its rare and then with its common terms.
+
+    Terms that the lexicon has never seen are rare. Only what is missing is added, smallest id
+    first, so that alike texts choose alike and nothing jumps when a text has just enough.
+    """
+    term, in_band = F.col("term"), F.col("in_band")
+    banded, rare, common = (
+        F.collect_list(F.when(kind, term)) for kind in (in_band, in_band.isNull(), ~in_band)
+    )
+    n_terms = F.size(banded) + F.size(rare) + F.size(common)
+    wanted = F.ceil(F.greatest(F.least(F.lit(LEAST_TERMS), n_terms / 2), n_terms * LEAST_SHARE))
+    missing = (wanted - F.size(banded)).cast("int")
+    added = F.slice(F.concat(F.sort_array(rare), F.sort_array(common)), 1, missing)
+    return F.sort_array(F.when(missing > 0, F.concat(banded, added)).otherwise(banded))
 
 
 def _hash_of_subset(terms: Column, halvings: int, random: Random) -> Column:
