@@ -7,8 +7,9 @@ Bin Packing", 2011).
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import astuple, dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +34,18 @@ WEIGHTS = (1.0, 0.001, 0.001)
 # Pieces are packed in random shards of about this size, each with the corpus's mix of lengths.
 SHARD_PIECES = 16_384
 
+# So many shards at a time pool their under-filled sequences, pass after pass until one is left.
+POOLED_SHARDS = 4
+
+_PLACES = "shard long, doc_id long, piece long, length long, sequence_id long, offset long"
+
 
 @dataclass(frozen=True)
 class Capacity:
     """What one sequence may hold."""
 
     tokens: int = SEQUENCE_TOKENS
-    pieces: int = 256
+    pieces: int = SEQUENCE_TOKENS
     attention_cost: int = SEQUENCE_TOKENS**2
 
 
@@ -77,6 +83,9 @@ def pack(
     kept and never reach Python. A piece that exceeds a capacity by itself gets a sequence of its
     own. Ties go to the smaller id and the older sequence, so the result does not depend on the
     partitioning. No pieces give no rows.
+
+    Shards are packed apart. Further passes repack their under-filled sequences together, and never
+    end with more sequences than they began with.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}, not {rule!r}")
@@ -87,19 +96,32 @@ def pack(
         shard.alias("shard"), *(F.col(name).cast("long") for name in ("doc_id", "piece", "length"))
     )
 
+    fit = partial(best_fit, capacity=capacity, rule=rule, weights=weights)
+
     def place(rows: pa.Table) -> pa.Table:
         ties = [("doc_id", "ascending"), ("piece", "ascending")]
         rows = rows.sort_by([("length", "descending"), *ties])
-        sequences, offsets = best_fit(rows["length"].to_numpy(), capacity, rule, weights)
-        sequence_ids = sequences * n_shards + rows["shard"].to_numpy()
-        columns = [rows["doc_id"], rows["piece"], sequence_ids, offsets]
-        return pa.table(columns, ["doc_id", "piece", "sequence_id", "offset"])
+        sizes = rows["length"].to_numpy()
+        if "sequence_id" in rows.column_names:
+            sequence_ids, offsets = _repack(rows, fit)
+        else:
+            sequences, offsets = fit(sizes)
+            sequence_ids = sequences * n_shards + rows["shard"].to_numpy()
+        goes_on = _in_emptiest(sequence_ids, sizes, capacity, shard_pieces)
+        next_shard = pa.array(rows["shard"].to_numpy() // POOLED_SHARDS, mask=~goes_on)
+        columns = [next_shard, rows["doc_id"], rows["piece"], sizes, sequence_ids, offsets]
+        return pa.table(columns, ["shard", "doc_id", "piece", "length", "sequence_id", "offset"])
 
     make_importable(pieces.sparkSession)
-    places = lengths.groupBy("shard").applyInArrow(
-        place, "doc_id long, piece long, sequence_id long, offset long"
-    )
-    return stored.join(places, ["doc_id", "piece"])
+    places = lengths.groupBy("shard").applyInArrow(place, _PLACES)
+    settled, n_left = [], n_shards
+    while n_left > 1:
+        places = materialize(places)
+        settled.append(places.where(F.col("shard").isNull()))
+        places = places.dropna(subset="shard").groupBy("shard").applyInArrow(place, _PLACES)
+        n_left = math.ceil(n_left / POOLED_SHARDS)
+    places = reduce(DataFrame.unionByName, settled, places)
+    return stored.join(places.drop("shard", "length"), ["doc_id", "piece"])
 
 
 def as_sequences(packed: DataFrame) -> DataFrame:
@@ -135,6 +157,43 @@ def best_fit(
     return sequences, offsets
 
 
+def _by_fill(sequence_ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct sequence ids, emptiest first, and for each piece the rank of its sequence."""
+    ids, own = np.unique(sequence_ids, return_inverse=True)
+    order = np.argsort(np.bincount(own, lengths), kind="stable")
+    return ids[order], np.argsort(order)[own]
+
+
+def _in_emptiest(
+    sequence_ids: np.ndarray, lengths: np.ndarray, capacity: Capacity, n_pieces: int
+) -> np.ndarray:
+    """Which pieces lie in sequences with room: about ``n_pieces`` at most, the emptiest first."""
+    _, ranks = _by_fill(sequence_ids, lengths)
+    counts = np.bincount(ranks)
+    has_room = (np.bincount(ranks, lengths) < capacity.tokens) & (counts < capacity.pieces)
+    return (has_room & (np.cumsum(counts * has_room) - counts < n_pieces))[ranks]
+
+
+def _repack(rows: pa.Table, fit: Callable) -> tuple[np.ndarray, np.ndarray]:
+    """New sequence ids and offsets of placed pieces, which come longest first.
+
+    Best fit can do worse on more pieces. So it is tried on all sequences, then on the emptier half
+    and so on, and a try counts unless it needs more sequences. It reuses their ids.
+    """
+    lengths, sequence_ids, offsets = (
+        rows[name].to_numpy().copy() for name in ("length", "sequence_id", "offset")
+    )
+    n_tried = len(np.unique(sequence_ids))
+    while n_tried > 1:
+        ids, ranks = _by_fill(sequence_ids, lengths)
+        tried = ranks < n_tried
+        sequences, new_offsets = fit(lengths[tried])
+        if sequences.max() <= ranks[tried].max():
+            sequence_ids[tried], offsets[tried] = ids[sequences], new_offsets
+        n_tried = math.ceil(n_tried / 2)
+    return sequence_ids, offsets
+
+
 def _cut_batch(
     tokenizer: Broadcast, max_tokens: int, separator_id: int, batch: pa.RecordBatch
 ) -> pa.RecordBatch:

@@ -63,6 +63,21 @@ def test_odd_rows_in_several_shards_and_any_partitioning(spark, tokenizer):
     assert sorted(pack(packed.repartition(5), shard_pieces=40).collect()) == rows
 
 
+def test_empty_texts_fill_whole_sequences(spark, tokenizer):
+    packed = pack(cut_into_pieces(corpus(spark, enumerate([None, ""] * 2048))))
+    assert [row["count"] for row in packed.groupBy("sequence_id").count().collect()] == [2048] * 2
+
+
+@pytest.mark.parametrize(("lengths", "fewest"), [([1] * 4000, 2), ([1000] * 4000, 2000)])
+def test_under_filled_sequences_of_different_shards_are_combined(spark, lengths, fewest):
+    given_pieces = [(doc_id, 0, length) for doc_id, length in enumerate(lengths)]
+    pieces = spark.createDataFrame(given_pieces, "doc_id long, piece int, length long")
+    rows = sorted(pack(pieces, shard_pieces=250).collect())
+    assert [row[:3] for row in rows] == given_pieces
+    places = [(row.sequence_id, row.offset, row.length) for row in rows]
+    assert len(sequences_in(places, Capacity())) == fewest
+
+
 def test_only_longer_documents_are_cut(spark, tokenizer):
     documents = corpus(spark, [(n, " a" * (n - 1)) for n in (4, 5, 8)])
     rows = cut_into_pieces(documents, max_tokens=4).drop("ids").collect()
