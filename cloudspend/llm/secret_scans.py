@@ -57,7 +57,8 @@ BASE_RULES = (
 # Published formats of private keys, web tokens, service tokens and passwords in URLs.
 FORMAT_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
-    Rule("jwt", r"eyJhbGci[\w-]{4,512}\.[\w-]{8,}\.[\w-]{8,}"),
+    # A header alone matches too and is dropped, so that a long run of headers is read only once.
+    Rule("jwt", r"eyJhbGci[\w-]{4,}+(\.[\w-]{8,}+\.[\w-]{8,}+)?", secret_group=1),
     Rule("service_token", r"(?:gh[opsur]_|xox[abprs]-)[A-Za-z0-9-]{24,}"),
     Rule("url_password", r"://[^\s/:@]+:[^\s/:@]+@"),
 )
