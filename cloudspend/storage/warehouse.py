@@ -153,10 +153,21 @@ class Warehouse:
         if not levels or not set(levels) <= set(scope.columns):
             raise ValueError(f"{scope.columns} do not identify partitions of {table.name}")
         touched, content = scope.select(*levels), rows.select(*table.schema)
-        if only is not None or len(scope.columns) > len(levels):
-            stored = partitions.restrict(self.read(table), touched)
-            content = content.unionByName(join_on(stored, scope, scope.columns, "left_anti", only))
-        self.refill(table, touched, content)
+        if only is None and len(scope.columns) == len(levels):
+            self.refill(table, touched, content)
+            return
+
+        def kept_in(some: DataFrame) -> DataFrame:
+            stored = partitions.restrict(self.read(table), some)
+            return join_on(stored, scope, scope.columns, "left_anti", only)
+
+        with staging(self.spark) as stage:
+            # Only a partition that gets no new row can end up empty, so no other is read twice.
+            emptied = stage(partitions.unfilled(touched, content))
+            if not emptied.isEmpty():
+                emptied = stage(partitions.unfilled(emptied, kept_in(emptied)))
+            self._insert(table, content.unionByName(kept_in(touched)), overwrite=True)
+            self._drop_partitions(table, emptied)
 
     def refill(self, table: Table, touched: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the content of the ``touched`` partitions, and drop those left empty."""

@@ -15,9 +15,11 @@ from tests.building import (
     group,
     page,
     record,
+    values,
     versions,
 )
 from tests.comparing import assert_same, run_sql
+from tests.explaining import written_plans
 from tests.messy import write_tables
 
 QUERIES = all_queries()
@@ -38,7 +40,7 @@ def small_accounts_dir(spark, tmp_path) -> str:
     return write_tables(tmp_path, given)
 
 
-@pytest.mark.parametrize("name", ["silver_upsert"])
+@pytest.mark.parametrize("name", ["silver_upsert", "window_reload"])
 def test_many_small_accounts_are_not_split_by_month(spark, warehouse, small_accounts_dir, name):
     result = QUERIES[name](spark, small_accounts_dir, namespace=warehouse.namespace)
     assert_same(result, run_sql(spec_sql(name), small_accounts_dir))
@@ -49,3 +51,12 @@ def test_large_accounts_are_split_by_month_however_many_they_are(spark, monkeypa
     monkeypatch.setattr(updates, "ROWS_WORTH_A_PARTITION", 2)
     assert updates.account_layout(bronze(spark, *SMALL_ACCOUNTS)) == "account"
     assert updates.account_layout(bronze(spark, *SMALL_ACCOUNTS * 3)) == "account-month"
+
+
+def test_replacing_rows_reads_those_that_stay_once(spark, warehouse):
+    warehouse.replace(tables.BRONZE, bronze(spark, record(1), record(2, service="storage")))
+    new = bronze(spark, record(3))
+    with written_plans() as plans:
+        warehouse.replace_matching(tables.BRONZE, new.select(*ENTRY, "service"), new)
+    assert sum(f"{warehouse.namespace}.bronze" in plan for plan in plans) == 1
+    assert values(warehouse.read(tables.BRONZE), "amount") == [2, 3]
