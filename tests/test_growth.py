@@ -1,20 +1,26 @@
 """Folders, passes over a table and the input of one task must not multiply as the data grows."""
 
+from datetime import date
+
 import pytest
 
 from cloudspend.catalog import all_queries
-from cloudspend.plans import updates
+from cloudspend.periods import DateWindow
+from cloudspend.plans import refresh, updates
 from cloudspend.schemas import ENTRY
 from cloudspend.specs import spec_sql
 from cloudspend.storage import tables
 from tests.building import (
     ANN,
+    BOB,
     body,
     bronze,
     document,
     group,
     page,
+    pages,
     record,
+    registry,
     values,
     versions,
 )
@@ -60,3 +66,21 @@ def test_replacing_rows_reads_those_that_stay_once(spark, warehouse):
         warehouse.replace_matching(tables.BRONZE, new.select(*ENTRY, "service"), new)
     assert sum(f"{warehouse.namespace}.bronze" in plan for plan in plans) == 1
     assert values(warehouse.read(tables.BRONZE), "amount") == [2, 3]
+
+
+@pytest.mark.parametrize("name", ["warehouse_upkeep"])
+def test_small_accounts_share_their_files(spark, warehouse, small_accounts_dir, name):
+    result = QUERIES[name](spark, small_accounts_dir, namespace=warehouse.namespace)
+    assert_same(result, run_sql(spec_sql(name), small_accounts_dir))
+    for table in (tables.BRONZE, tables.SILVER):
+        assert not any("account_id=" in file for file in warehouse.read(table).inputFiles())
+
+
+@pytest.mark.parametrize("warehouse", ["pooled"], indirect=True)
+def test_a_backfill_keeps_the_accounts_that_share_its_partition(spark, warehouse):
+    refresh.store_silver(warehouse, warehouse.replace(tables.BRONZE, bronze(spark, record(1))))
+    saved = pages(spark, page(body(group("9"))), page(body(group("2")), account=BOB))
+    accounts, march = registry(spark, shop=[ANN, BOB]), DateWindow.month_of(date(2024, 3, 1))
+    assert values(updates.backfill_accounts(warehouse, saved, accounts, march)) == [("shop", BOB)]
+    for table in (tables.BRONZE, tables.SILVER):
+        assert values(warehouse.read(table), "account_id", "amount") == [(ANN, 1), (BOB, 2)]
