@@ -6,7 +6,7 @@ import pytest
 
 from cloudspend.catalog import all_queries
 from cloudspend.periods import DateWindow
-from cloudspend.plans import refresh, updates
+from cloudspend.plans import refresh, removals, updates
 from cloudspend.schemas import ENTRY
 from cloudspend.specs import spec_sql
 from cloudspend.storage import tables
@@ -84,3 +84,19 @@ def test_a_backfill_keeps_the_accounts_that_share_its_partition(spark, warehouse
     assert values(updates.backfill_accounts(warehouse, saved, accounts, march)) == [("shop", BOB)]
     for table in (tables.BRONZE, tables.SILVER):
         assert values(warehouse.read(table), "account_id", "amount") == [(ANN, 1), (BOB, 2)]
+
+
+def test_the_archive_has_no_file_for_each_account(spark, warehouse):
+    warehouse.replace(tables.BRONZE, bronze(spark, *SMALL_ACCOUNTS))
+    removals.expire(warehouse, date(2024, 2, 1))
+    archive = warehouse.read(tables.ARCHIVE)
+    assert_same(archive.drop("source_file"), bronze(spark, *SMALL_ACCOUNTS[::12]))
+    assert len(archive.inputFiles()) == 1
+
+
+def test_accounts_that_were_loaded_together_can_leave_one_by_one(spark, warehouse):
+    warehouse.replace(tables.BRONZE, bronze(spark, record(1), record(2, account_id=BOB)))
+    for account in (ANN, BOB):
+        removals.offboard(warehouse, registry(spark, shop=[account]))
+    assert values(warehouse.read(tables.HANDOVER), "amount") == [1, 2]
+    assert warehouse.is_empty(tables.BRONZE)
