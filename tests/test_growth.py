@@ -27,6 +27,7 @@ from tests.building import (
 from tests.comparing import assert_same, run_sql
 from tests.explaining import written_plans
 from tests.messy import write_tables
+from tests.test_storage import local_path
 
 QUERIES = all_queries()
 SMALL_ACCOUNTS = [
@@ -36,6 +37,11 @@ SMALL_ACCOUNTS = [
 ]
 
 
+def spoil(uri: str) -> None:
+    # The damage is made up for the tests: it fails whoever opens the file.
+    local_path(uri).write_text("no Parquet file")
+
+
 @pytest.fixture
 def small_accounts_dir(spark, tmp_path) -> str:
     given = {
@@ -100,3 +106,16 @@ def test_accounts_that_were_loaded_together_can_leave_one_by_one(spark, warehous
         removals.offboard(warehouse, registry(spark, shop=[account]))
     assert values(warehouse.read(tables.HANDOVER), "amount") == [1, 2]
     assert warehouse.is_empty(tables.BRONZE)
+
+
+def test_replacing_a_table_opens_none_of_its_old_files(spark, warehouse):
+    old = warehouse.replace(tables.BRONZE, bronze(spark, record(1), record(2, account_id=BOB)))
+    for file in old.inputFiles():
+        spoil(file)
+    assert values(warehouse.replace(tables.BRONZE, bronze(spark, record(3))), "amount") == [3]
+
+
+def test_the_partition_of_an_empty_name_is_not_taken_for_stale(spark, warehouse):
+    for amount in (1, 2):
+        stored = warehouse.replace(tables.BRONZE, bronze(spark, record(amount, account_id="")))
+        assert values(stored, "amount") == [amount]
