@@ -20,8 +20,11 @@ def total_cost() -> Column:
 
 
 def daily_service_costs(silver: DataFrame) -> DataFrame:
-    """Cost per entry, linked account, day and service, over all regions and usage types."""
-    usage_types = F.count_distinct("usage_type").alias("usage_type_count")
+    """Cost per entry, linked account, day and service, over all regions and usage types.
+
+    One service has few usage types, so they are gathered. A distinct count would shuffle twice.
+    """
+    usage_types = F.size(F.collect_set("usage_type")).cast("bigint").alias("usage_type_count")
     return silver.groupBy(*DAILY_KEY).agg(total_cost(), usage_types)
 
 

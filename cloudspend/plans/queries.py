@@ -23,6 +23,7 @@ from cloudspend.session import run_together
 from cloudspend.sources.inputs import Data, Inputs
 from cloudspend.sources.registry import membership_spans
 from cloudspend.storage import tables
+from cloudspend.storage.scratch import staging
 from cloudspend.storage.warehouse import Warehouse
 
 
@@ -122,7 +123,8 @@ def daily_report_increment(
     inputs, warehouse = Inputs.of(spark, data), Warehouse.open(spark, namespace, layout="month")
     refresh.store_silver(warehouse, inputs.cost_records)
     updates.start_daily_report(warehouse)
-    updates.merge_into_silver(warehouse, inputs.new_records())
+    with staging(spark) as stage:
+        updates.merge_into_silver(warehouse, stage(inputs.new_records()))
     return warehouse.read(tables.LIVE_DAILY_BY_SERVICE)
 
 

@@ -5,6 +5,8 @@ from datetime import date
 import pytest
 
 from cloudspend.catalog import all_queries
+from cloudspend.operators.cleaning import with_calendar, with_typed_periods
+from cloudspend.operators.reports import daily_service_costs
 from cloudspend.periods import DateWindow
 from cloudspend.plans import refresh, removals, updates
 from cloudspend.schemas import ENTRY
@@ -25,7 +27,7 @@ from tests.building import (
     versions,
 )
 from tests.comparing import assert_same, run_sql
-from tests.explaining import written_plans
+from tests.explaining import plan_of, written_plans
 from tests.messy import write_tables
 from tests.test_storage import local_path
 
@@ -119,3 +121,10 @@ def test_the_partition_of_an_empty_name_is_not_taken_for_stale(spark, warehouse)
     for amount in (1, 2):
         stored = warehouse.replace(tables.BRONZE, bronze(spark, record(amount, account_id="")))
         assert values(stored, "amount") == [amount]
+
+
+def test_the_daily_report_takes_one_shuffle(spark):
+    raw = bronze(spark, record(1), record(2, region="south"), record(4, usage_type=None))
+    report = daily_service_costs(with_calendar(with_typed_periods(raw)))
+    assert plan_of(report).count("Exchange") == 1
+    assert values(report, "total_cost_usd", "usage_type_count") == [(7, 1)]
