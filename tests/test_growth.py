@@ -1,6 +1,7 @@
 """Folders, passes over a table and the input of one task must not multiply as the data grows."""
 
 from datetime import date
+from random import Random
 
 import pytest
 
@@ -9,9 +10,12 @@ from cloudspend.operators.cleaning import with_calendar, with_typed_periods
 from cloudspend.operators.reports import daily_service_costs
 from cloudspend.periods import DateWindow
 from cloudspend.plans import refresh, removals, updates
-from cloudspend.schemas import ENTRY
+from cloudspend.schemas import BRONZE, ENTRY
+from cloudspend.sources.inputs import Inputs
 from cloudspend.specs import spec_sql
 from cloudspend.storage import tables
+from cloudspend.storage.warehouse import Warehouse
+from cloudspend.streaming.feeds import Feed
 from tests.building import (
     ANN,
     BOB,
@@ -27,6 +31,7 @@ from tests.building import (
     versions,
 )
 from tests.comparing import assert_same, run_sql
+from tests.crashing import Crash
 from tests.explaining import plan_of, written_plans
 from tests.messy import write_tables
 from tests.test_storage import local_path
@@ -37,6 +42,9 @@ SMALL_ACCOUNTS = [
     for number in range(25)
     for month in range(1, 13)
 ]
+HISTORY_READERS = [
+    "stream_silver_upsert",
+]
 
 
 def spoil(uri: str) -> None:
@@ -54,6 +62,22 @@ def small_accounts_dir(spark, tmp_path) -> str:
     return write_tables(tmp_path, given)
 
 
+@pytest.fixture(scope="module")
+def bulky_dir(tmp_path_factory) -> str:
+    """A raw history of about 40 MB. Its usage types are random, so that it does not compress."""
+    noise = Random(0)
+    records = [record(usage_type=noise.randbytes(2000).hex()) for _ in range(10_000)]
+    return write_tables(tmp_path_factory.mktemp("bulky"), {"cost_records": records})
+
+
+@pytest.fixture
+def busy_session(spark):
+    """A new session that does not cut its input finer to keep idle cores at work."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    return session
+
+
 @pytest.mark.parametrize("name", ["silver_upsert", "window_reload"])
 def test_many_small_accounts_are_not_split_by_month(spark, warehouse, small_accounts_dir, name):
     result = QUERIES[name](spark, small_accounts_dir, namespace=warehouse.namespace)
@@ -128,3 +152,31 @@ def test_the_daily_report_takes_one_shuffle(spark):
     report = daily_service_costs(with_calendar(with_typed_periods(raw)))
     assert plan_of(report).count("Exchange") == 1
     assert values(report, "total_cost_usd", "usage_type_count") == [(7, 1)]
+
+
+@pytest.mark.parametrize("name", HISTORY_READERS)
+def test_a_task_reads_a_small_piece_of_the_history(busy_session, bulky_dir, monkeypatch, name):
+    read, tasks = Inputs.cost_records.fget, []
+
+    def count_tasks_and_stop(inputs):
+        tasks.append(read(inputs).rdd.getNumPartitions())
+        raise Crash
+
+    monkeypatch.setattr(Inputs, "cost_records", property(count_tasks_and_stop))
+    with pytest.raises(Crash):
+        QUERIES[name](busy_session, bulky_dir)
+    assert tasks == [3]
+
+
+def test_a_size_of_pieces_that_the_caller_chose_is_kept(busy_session, bulky_dir):
+    busy_session.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    assert Inputs(busy_session, bulky_dir).cost_records.rdd.getNumPartitions() == 1
+
+
+def test_a_task_reads_a_small_piece_of_a_streamed_batch(spark, busy_session, bulky_dir, tmp_path):
+    feed, tasks = Feed(str(tmp_path / "landing"), str(tmp_path / "checkpoint")), []
+    Inputs(spark, bulky_dir).cost_records.coalesce(1).write.parquet(feed.landing)
+    stream = feed.read(Warehouse.open(busy_session).spark, BRONZE)
+    job = feed.for_each_batch(stream, lambda batch: tasks.append(batch.rdd.getNumPartitions()))
+    job.awaitTermination()
+    assert tasks == [3]
