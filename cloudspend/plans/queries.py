@@ -97,12 +97,12 @@ def full_refresh(
 
 def refresh_restart(spark: SparkSession, data: Data, namespace: str | None = None) -> DataFrame:
     """Append the pages to the history, stop, run again, and show what each layer holds."""
-    inputs, warehouse = Inputs.of(spark, data), Warehouse.open(spark, namespace)
+    inputs, warehouse = Inputs.of(spark, data), Warehouse.open(spark, namespace, "pooled")
     warehouse.replace(tables.BRONZE, inputs.cost_records)
     load_id, records = uuid.uuid4().hex, inputs.new_records()
     appends.append_once(warehouse, load_id, records)
     # The second run knows of the first only what the tables tell it.
-    restarted = Warehouse(spark, warehouse.namespace)
+    restarted = Warehouse(spark, warehouse.namespace, layout="pooled")
     appends.append_and_refresh(restarted, load_id, records)
     return refresh.layer_totals(restarted)
 
