@@ -44,6 +44,7 @@ SMALL_ACCOUNTS = [
 ]
 HISTORY_READERS = [
     "stream_silver_upsert",
+    "month_close_ledger",
 ]
 
 
