@@ -18,6 +18,8 @@ from cloudspend.schemas import MONTH
 # What the catalog calls a null partition value.
 NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
 PARTITIONS_PER_STATEMENT = 200
+# A filter names the values of at most this many partitions. For more, it only bounds them.
+PARTITIONS_PER_FILTER = 10_000
 
 
 def in_catalog(spark: SparkSession, table_name: str, columns: Sequence[str]) -> DataFrame:
@@ -45,9 +47,7 @@ def within_bounds(partitions: DataFrame) -> Column:
 
     It bounds each column, and year and month also together, since a set may span a new year.
     """
-    measures = [F.col(column) for column in partitions.columns]
-    if set(MONTH) <= set(partitions.columns):
-        measures.append(12 * F.col("year") + F.col("month"))
+    measures = [F.expr(measure) for measure in _measures(partitions)]
     ranges = partitions.agg(
         *(F.struct(F.min(value), F.max(value), F.bool_or(value.isNull())) for value in measures)
     ).first()
@@ -58,9 +58,26 @@ def within_bounds(partitions: DataFrame) -> Column:
     return reduce(and_, tests)
 
 
+def scan_filter(partitions: DataFrame) -> Column:
+    """Like ``within_bounds``, but few partitions are named, which spares those between them."""
+    measures = _measures(partitions)
+    distinct = partitions.selectExpr(*measures).distinct()
+    named = _as_text(distinct).take(PARTITIONS_PER_FILTER + 1)
+    if len(named) > PARTITIONS_PER_FILTER:
+        return within_bounds(partitions)
+
+    def is_among(measure: str, kind: str, values: Sequence[str | None]) -> Column:
+        literals = (f"CAST({sql_text(value)} AS {kind})" for value in dict.fromkeys(values))
+        is_listed = F.expr(f"{measure} IN ({', '.join(literals)})")
+        return is_listed | (F.expr(measure).isNull() & F.lit(None in values))
+
+    kinds = [kind for _, kind in distinct.dtypes]
+    return reduce(and_, map(is_among, measures, kinds, zip(*named)), F.lit(bool(named)))
+
+
 def restrict(stored: DataFrame, partitions: DataFrame) -> DataFrame:
     """The stored rows that lie in one of the partitions."""
-    nearby = stored.where(within_bounds(partitions))
+    nearby = stored.where(scan_filter(partitions))
     return join_on(nearby, partitions.distinct(), partitions.columns, "left_semi")
 
 
@@ -71,8 +88,7 @@ def drop_statements(table_name: str, partitions: DataFrame) -> Iterator[str]:
         pairs = zip(partitions.columns, map(sql_text, values))
         return f"PARTITION ({', '.join(map(' = '.join, pairs))})"
 
-    as_text = partitions.select(*(F.col(column).cast("string") for column in partitions.columns))
-    clauses = map(clause, as_text.toLocalIterator())
+    clauses = map(clause, _as_text(partitions).toLocalIterator())
     while piece := list(islice(clauses, PARTITIONS_PER_STATEMENT)):
         yield f"ALTER TABLE {table_name} DROP IF EXISTS {', '.join(piece)}"
 
@@ -80,3 +96,12 @@ def drop_statements(table_name: str, partitions: DataFrame) -> Iterator[str]:
 def sql_text(text: str | None) -> str:
     """Text as an SQL literal. Braces are escaped too, or Spark would expand ``${...}`` in it."""
     return "NULL" if text is None else "'" + re.sub(r"(['\\{])", r"\\\1", text) + "'"
+
+
+def _measures(partitions: DataFrame) -> list[str]:
+    has_months = set(MONTH) <= set(partitions.columns)
+    return [*partitions.columns, "12 * year + month"] if has_months else partitions.columns
+
+
+def _as_text(rows: DataFrame) -> DataFrame:
+    return rows.select(*(F.col(column).cast("string") for column in rows.columns))

@@ -108,7 +108,7 @@ class Warehouse:
         """The stored rows that equal some row of ``scope`` in all of its columns."""
         stored = self.read(table)
         if levels := [column for column in self.partitioning(table) if column in scope.columns]:
-            stored = stored.where(partitions.within_bounds(scope.select(*levels)))
+            stored = stored.where(partitions.scan_filter(scope.select(*levels)))
         return join_on(stored, scope, scope.columns, "left_semi")
 
     def is_empty(self, table: Table) -> bool:

@@ -13,12 +13,13 @@ from cloudspend.plans import refresh, removals, updates
 from cloudspend.schemas import BRONZE, ENTRY
 from cloudspend.sources.inputs import Inputs
 from cloudspend.specs import spec_sql
-from cloudspend.storage import tables
+from cloudspend.storage import partitions, tables
 from cloudspend.storage.warehouse import Warehouse
 from cloudspend.streaming.feeds import Feed
 from tests.building import (
     ANN,
     BOB,
+    CAT,
     body,
     bronze,
     document,
@@ -181,3 +182,18 @@ def test_a_task_reads_a_small_piece_of_a_streamed_batch(spark, busy_session, bul
     job = feed.for_each_batch(stream, lambda batch: tasks.append(batch.rdd.getNumPartitions()))
     job.awaitTermination()
     assert tasks == [3]
+
+
+def test_accounts_between_the_wanted_ones_are_not_read(spark, warehouse):
+    raw = bronze(spark, record(1), record(2, account_id=BOB), record(3, account_id=CAT))
+    [between] = [file for file in warehouse.replace(tables.BRONZE, raw).inputFiles() if BOB in file]
+    spoil(between)
+    wanted = raw.where("amount != 2").select(*ENTRY)
+    assert values(warehouse.read_matching(tables.BRONZE, wanted), "amount") == [1, 3]
+
+
+def test_partitions_that_are_too_many_to_name_are_all_read(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(partitions, "PARTITIONS_PER_FILTER", 1)
+    raw = bronze(spark, *(record(account_id=account) for account in (ANN, BOB, CAT, None)))
+    warehouse.replace(tables.BRONZE, raw)
+    assert_same(warehouse.read_matching(tables.BRONZE, raw.select(*ENTRY)), raw)
