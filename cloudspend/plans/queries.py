@@ -167,7 +167,7 @@ def account_backfill(
 
 def silver_regate(spark: SparkSession, data: Data, namespace: str | None = None) -> DataFrame:
     """Store the clean history, release its credits from the quarantine, and sum up by month."""
-    warehouse = Warehouse.open(spark, namespace)
+    warehouse = Warehouse.open(spark, namespace, layout="month")
     refresh.store_silver(warehouse, Inputs.of(spark, data).cost_records)
     updates.apply_gates(warehouse, GATES_WITH_CREDITS)
     return _silver_by_month(warehouse)

@@ -102,7 +102,7 @@ def test_replacing_rows_reads_those_that_stay_once(spark, warehouse):
     assert values(warehouse.read(tables.BRONZE), "amount") == [2, 3]
 
 
-@pytest.mark.parametrize("name", ["warehouse_upkeep", "refresh_restart"])
+@pytest.mark.parametrize("name", ["warehouse_upkeep", "refresh_restart", "silver_regate"])
 def test_small_accounts_share_their_files(spark, warehouse, small_accounts_dir, name):
     result = QUERIES[name](spark, small_accounts_dir, namespace=warehouse.namespace)
     assert_same(result, run_sql(spec_sql(name), small_accounts_dir))
