@@ -46,6 +46,7 @@ SMALL_ACCOUNTS = [
 HISTORY_READERS = [
     "stream_silver_upsert",
     "month_close_ledger",
+    "stream_monthly_by_ou",
 ]
 
 
