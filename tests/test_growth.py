@@ -47,6 +47,7 @@ HISTORY_READERS = [
     "stream_silver_upsert",
     "month_close_ledger",
     "stream_monthly_by_ou",
+    "bronze_compaction",
 ]
 
 
