@@ -199,3 +199,11 @@ def test_partitions_that_are_too_many_to_name_are_all_read(spark, warehouse, mon
     raw = bronze(spark, *(record(account_id=account) for account in (ANN, BOB, CAT, None)))
     warehouse.replace(tables.BRONZE, raw)
     assert_same(warehouse.read_matching(tables.BRONZE, raw.select(*ENTRY)), raw)
+
+
+def test_the_three_reports_read_the_clean_table_once(spark, warehouse):
+    refresh.store_silver(warehouse, bronze(spark, record(1), record(2, account_id=BOB)))
+    with written_plans() as plans:
+        refresh.publish_reports(warehouse)
+    assert sum(f"{warehouse.namespace}.silver" in plan for plan in plans) == 1
+    assert values(refresh.report_totals(warehouse), "total_cost_usd") == [3, 3, 3]
