@@ -48,6 +48,7 @@ HISTORY_READERS = [
     "month_close_ledger",
     "stream_monthly_by_ou",
     "bronze_compaction",
+    "daily_by_service",
 ]
 
 
