@@ -49,6 +49,7 @@ HISTORY_READERS = [
     "stream_monthly_by_ou",
     "bronze_compaction",
     "daily_by_service",
+    "double_count_audit",
 ]
 
 
