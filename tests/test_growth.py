@@ -50,6 +50,7 @@ HISTORY_READERS = [
     "bronze_compaction",
     "daily_by_service",
     "double_count_audit",
+    "final_amount_estimate",
 ]
 
 
