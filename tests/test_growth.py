@@ -51,6 +51,7 @@ HISTORY_READERS = [
     "daily_by_service",
     "double_count_audit",
     "final_amount_estimate",
+    "gate_metrics",
 ]
 
 
