@@ -52,6 +52,7 @@ HISTORY_READERS = [
     "double_count_audit",
     "final_amount_estimate",
     "gate_metrics",
+    "spelling_variants",
 ]
 
 
