@@ -53,6 +53,7 @@ HISTORY_READERS = [
     "final_amount_estimate",
     "gate_metrics",
     "spelling_variants",
+    "spend_rollup",
 ]
 
 
