@@ -54,6 +54,7 @@ HISTORY_READERS = [
     "gate_metrics",
     "spelling_variants",
     "spend_rollup",
+    "stream_overrun_alerts",
 ]
 
 
