@@ -55,6 +55,7 @@ HISTORY_READERS = [
     "spelling_variants",
     "spend_rollup",
     "stream_overrun_alerts",
+    "top_services",
 ]
 
 
