@@ -56,6 +56,7 @@ HISTORY_READERS = [
     "spend_rollup",
     "stream_overrun_alerts",
     "top_services",
+    "top_services_per_account",
 ]
 
 
