@@ -1,18 +1,20 @@
 """Folders, passes over a table and the input of one task must not multiply as the data grows."""
 
+import re
 from datetime import date
+from pathlib import Path
 from random import Random
 
 import pytest
 
 from cloudspend.catalog import all_queries
-from cloudspend.operators.cleaning import with_calendar, with_typed_periods
+from cloudspend.operators.cleaning import clean_records, with_calendar, with_typed_periods
 from cloudspend.operators.reports import daily_service_costs
 from cloudspend.periods import DateWindow
 from cloudspend.plans import refresh, removals, updates
 from cloudspend.schemas import BRONZE, ENTRY
-from cloudspend.sources.inputs import Inputs
-from cloudspend.specs import spec_sql
+from cloudspend.sources.inputs import Inputs, StoredInputs
+from cloudspend.specs import has_spec, spec_sql
 from cloudspend.storage import partitions, tables
 from cloudspend.storage.warehouse import Warehouse
 from cloudspend.streaming.feeds import Feed
@@ -58,6 +60,9 @@ HISTORY_READERS = [
     "top_services",
     "top_services_per_account",
 ]
+HISTORY_SHUFFLERS = [
+    "month_close_ledger",
+]
 
 
 def spoil(uri: str) -> None:
@@ -65,6 +70,11 @@ def spoil(uri: str) -> None:
     local_path(uri).write_text("no Parquet file")
 
 
+def shuffle_widths(*plans: str) -> set[int]:
+    found = re.findall(r"Exchange (?:hash|range)partitioning\(.*, (\d+)\), [A-Z]", "".join(plans))
+    return set(map(int, found))
+
+
 @pytest.fixture
 def small_accounts_dir(spark, tmp_path) -> str:
     given = {
@@ -91,6 +101,15 @@ def busy_session(spark):
     return session
 
 
+@pytest.fixture
+def narrow_session(busy_session, messy_dir):
+    """A session with a single shuffle partition, which reads the messy history in four pieces."""
+    size = Path(messy_dir, "cost_records.parquet").stat().st_size
+    busy_session.conf.set("spark.sql.files.maxPartitionBytes", size // 4 + 1)
+    busy_session.conf.set("spark.sql.shuffle.partitions", 1)
+    return busy_session
+
+
 @pytest.mark.parametrize("name", ["silver_upsert", "window_reload"])
 def test_many_small_accounts_are_not_split_by_month(spark, warehouse, small_accounts_dir, name):
     result = QUERIES[name](spark, small_accounts_dir, namespace=warehouse.namespace)
@@ -195,6 +214,40 @@ def test_a_task_reads_a_small_piece_of_a_streamed_batch(spark, busy_session, bul
     assert tasks == [3]
 
 
+@pytest.mark.parametrize("name", HISTORY_SHUFFLERS)
+def test_shuffles_have_a_partition_for_each_piece_of_the_history(narrow_session, messy_dir, name):
+    with written_plans() as plans:
+        result = QUERIES[name](narrow_session, messy_dir)
+    assert min(shuffle_widths(*plans, plan_of(result))) >= 4
+    if has_spec(name):
+        assert_same(result, run_sql(spec_sql(name), messy_dir))
+
+
+@pytest.mark.parametrize(
+    "table, read",
+    [
+        (tables.BRONZE, StoredInputs.cost_records.fget),
+        (tables.SILVER, StoredInputs.silver),
+        (tables.SILVER, StoredInputs.full_silver),
+    ],
+)
+def test_shuffles_widen_with_a_stored_table(narrow_session, empty_dir, table, read):
+    warehouse = Warehouse.open(narrow_session)
+    raw = bronze(narrow_session, *(record(account_id=account) for account in (ANN, BOB, CAT)))
+    warehouse.replace(table, raw if table is tables.BRONZE else clean_records(raw))
+    stored = read(StoredInputs(narrow_session, empty_dir, warehouse=warehouse))
+    assert shuffle_widths(plan_of(stored.distinct())) == {3}
+
+
+@pytest.mark.parametrize(
+    "setting, chosen",
+    [("shuffle.partitions", 9), ("adaptive.coalescePartitions.initialPartitionNum", 2)],
+)
+def test_the_caller_can_widen_or_fix_the_shuffles(narrow_session, messy_dir, setting, chosen):
+    narrow_session.conf.set(f"spark.sql.{setting}", chosen)
+    assert shuffle_widths(plan_of(Inputs(narrow_session, messy_dir).silver())) == {chosen}
+
+
 def test_accounts_between_the_wanted_ones_are_not_read(spark, warehouse):
     raw = bronze(spark, record(1), record(2, account_id=BOB), record(3, account_id=CAT))
     [between] = [file for file in warehouse.replace(tables.BRONZE, raw).inputFiles() if BOB in file]
