@@ -16,8 +16,10 @@ from cloudspend.operators.gates import accepted
 from cloudspend.operators.reports import monthly_costs
 from cloudspend.plans.updates import merge_into_silver
 from cloudspend.schemas import BRONZE, COST_KEY, COST_PAGES, ENTRY, MONTH
+from cloudspend.session import fit_shuffles
 from cloudspend.sources.pages import page_records
 from cloudspend.storage import tables
+from cloudspend.storage.partitions import scan_filter
 from cloudspend.storage.scratch import staging
 from cloudspend.storage.settings import gates_in_force
 from cloudspend.storage.warehouse import Warehouse
@@ -62,6 +64,7 @@ def _update_monthly_report(warehouse: Warehouse, batch: DataFrame) -> None:
     latest = tables.LATEST_AMOUNTS
     with staging(warehouse.spark) as stage:
         days = stage(batch.select(*latest.partition_by).distinct())
+        fit_shuffles(warehouse.read(latest).where(scan_filter(days)).unionByName(batch))
         contenders = warehouse.read_matching(latest, days).unionByName(batch)
         newest = with_calendar(greatest_per_key(contenders, COST_KEY, AMOUNT_PRECEDENCE))
         warehouse.replace_partitions(latest, newest)

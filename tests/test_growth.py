@@ -17,6 +17,7 @@ from cloudspend.sources.inputs import Inputs, StoredInputs
 from cloudspend.specs import has_spec, spec_sql
 from cloudspend.storage import partitions, tables
 from cloudspend.storage.warehouse import Warehouse
+from cloudspend.streaming import layers
 from cloudspend.streaming.feeds import Feed
 from tests.building import (
     ANN,
@@ -62,6 +63,7 @@ HISTORY_READERS = [
 ]
 HISTORY_SHUFFLERS = [
     "month_close_ledger",
+    "stream_monthly_by_ou",
 ]
 
 
@@ -248,6 +250,20 @@ def test_the_caller_can_widen_or_fix_the_shuffles(narrow_session, messy_dir, set
     assert shuffle_widths(plan_of(Inputs(narrow_session, messy_dir).silver())) == {chosen}
 
 
+def test_live_shuffles_widen_with_the_days_that_a_batch_corrects(spark, busy_session, tmp_path):
+    feed = Feed(str(tmp_path / "landing"), str(tmp_path / "checkpoint"))
+    days, warehouse = ["2024-03-01", "2024-03-02", "2024-03-03"], Warehouse.open(busy_session)
+    known = bronze(busy_session, *(record(1, day) for day in days))
+    warehouse.replace(tables.LATEST_AMOUNTS, clean_records(known))
+    bronze(spark, *(record(2, day) for day in days)).coalesce(1).write.parquet(feed.landing)
+    busy_session.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    busy_session.conf.set("spark.sql.shuffle.partitions", 1)
+    with written_plans() as plans:
+        layers.start_monthly_report(warehouse, feed).awaitTermination()
+    assert shuffle_widths(*(plan for plan in plans if "partial_max(struct" in plan)) == {4}
+    assert values(warehouse.read(tables.LIVE_MONTHLY_BY_OU), "total_cost_usd") == [6]
+
+
 def test_accounts_between_the_wanted_ones_are_not_read(spark, warehouse):
     raw = bronze(spark, record(1), record(2, account_id=BOB), record(3, account_id=CAT))
     [between] = [file for file in warehouse.replace(tables.BRONZE, raw).inputFiles() if BOB in file]
