@@ -64,6 +64,7 @@ HISTORY_READERS = [
 HISTORY_SHUFFLERS = [
     "month_close_ledger",
     "stream_monthly_by_ou",
+    "daily_by_service",
 ]
 
 
