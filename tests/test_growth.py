@@ -67,6 +67,7 @@ HISTORY_SHUFFLERS = [
     "daily_by_service",
     "double_count_audit",
     "final_amount_estimate",
+    "gate_metrics",
 ]
 
 
