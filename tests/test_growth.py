@@ -70,6 +70,7 @@ HISTORY_SHUFFLERS = [
     "gate_metrics",
     "spelling_variants",
     "bronze_compaction",
+    "spend_rollup",
 ]
 
 
