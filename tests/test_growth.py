@@ -71,6 +71,7 @@ HISTORY_SHUFFLERS = [
     "spelling_variants",
     "bronze_compaction",
     "spend_rollup",
+    "top_services",
 ]
 
 
