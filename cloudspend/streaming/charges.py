@@ -17,8 +17,9 @@ from cloudspend.functions.money import exact, exact_sum, or_zero
 from cloudspend.operators.reports import total_cost
 from cloudspend.operators.usage import chargeable, usage_day, usage_month
 from cloudspend.schemas import ENTRY, USAGE_LINES
+from cloudspend.session import fit_shuffles
 from cloudspend.storage import tables
-from cloudspend.storage.scratch import materialize, staging
+from cloudspend.storage.scratch import Stage, materialize, staging
 from cloudspend.storage.warehouse import Warehouse
 from cloudspend.streaming.feeds import Feed
 
@@ -121,6 +122,11 @@ def _passing_slots(slots: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_charges(batch: DataFrame, stage: Stage) -> DataFrame:
+    """A batch comes in a session of its own, so shuffles are fitted there and after staging."""
+    return fit_shuffles(stage(fit_shuffles(batch).distinct()))
+
+
 def _record_once(warehouse: Warehouse, ledger: tables.Table, charges: DataFrame) -> None:
     """Append the charges that the ledger does not hold yet."""
     known = warehouse.read_matching(ledger, charges.select("line_id", *ledger.partition_by))
@@ -129,7 +135,7 @@ def _record_once(warehouse: Warehouse, ledger: tables.Table, charges: DataFrame)
 
 def _update_daily_usage(warehouse: Warehouse, batch: DataFrame) -> None:
     with staging(warehouse.spark) as stage:
-        charges = stage(batch.distinct())
+        charges = _distinct_charges(batch, stage)
         _record_once(warehouse, tables.DAILY_USAGE_LEDGER, charges)
         days = charges.select("cost_date").distinct()
         totals = (
@@ -148,7 +154,7 @@ def _update_daily_usage(warehouse: Warehouse, batch: DataFrame) -> None:
 def _update_alerts(warehouse: Warehouse, limits: DataFrame, batch: DataFrame) -> None:
     """Of the ledger, only the batch's days of delivery are read, and those of alerts that move."""
     with staging(warehouse.spark) as stage:
-        charges = stage(batch.distinct())
+        charges = _distinct_charges(batch, stage)
         _record_once(warehouse, tables.OVERRUN_LEDGER, charges)
         days = stage(charges.select(*_BILL_DAY).distinct())
         sums = stage(_daily_sums(warehouse.read_matching(tables.OVERRUN_LEDGER, days)))

@@ -17,7 +17,7 @@ from cloudspend.sources.inputs import Inputs, StoredInputs
 from cloudspend.specs import has_spec, spec_sql
 from cloudspend.storage import partitions, tables
 from cloudspend.storage.warehouse import Warehouse
-from cloudspend.streaming import layers
+from cloudspend.streaming import charges, layers
 from cloudspend.streaming.feeds import Feed
 from tests.building import (
     ANN,
@@ -27,6 +27,8 @@ from tests.building import (
     bronze,
     document,
     group,
+    line,
+    lines,
     page,
     pages,
     record,
@@ -73,6 +75,7 @@ HISTORY_SHUFFLERS = [
     "spend_rollup",
     "top_services",
     "top_services_per_account",
+    "stream_overrun_alerts",
 ]
 
 
@@ -273,6 +276,20 @@ def test_live_shuffles_widen_with_the_days_that_a_batch_corrects(spark, busy_ses
     assert values(warehouse.read(tables.LIVE_MONTHLY_BY_OU), "total_cost_usd") == [6]
 
 
+def test_live_shuffles_widen_with_a_batch_of_charges(spark, busy_session, tmp_path):
+    feed = Feed(str(tmp_path / "landing"), str(tmp_path / "checkpoint"))
+    for line_id in range(3):
+        lines(spark, line(line_id)).coalesce(1).write.mode("append").parquet(feed.landing)
+    limits = charges.previous_bills(clean_records(bronze(busy_session, record(2, "2024-02-01"))))
+    busy_session.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    busy_session.conf.set("spark.sql.shuffle.partitions", 1)
+    warehouse = Warehouse.open(busy_session)
+    with written_plans() as plans:
+        charges.start_overrun_alerts(warehouse, feed, limits).awaitTermination()
+    assert shuffle_widths(plans[0]) == {3}
+    assert values(warehouse.read(tables.OVERRUN_ALERTS), "cost_at_alert") == [3]
+
+
 def test_accounts_between_the_wanted_ones_are_not_read(spark, warehouse):
     raw = bronze(spark, record(1), record(2, account_id=BOB), record(3, account_id=CAT))
     [between] = [file for file in warehouse.replace(tables.BRONZE, raw).inputFiles() if BOB in file]
