@@ -87,6 +87,15 @@ def test_the_byte_query_matches_counting(spark, sample_dir):
     }
 
 
+def test_the_byte_query_goes_by_bytes_however_many_words_repeat(spark, tmp_path):
+    # The passages are made up for the test. Both have 80 words, in 399 and in 400 bytes.
+    short, long = (" ".join(f"{letter}{number:03}" for number in range(80)) for letter in "ab")
+    texts = [f"<{short}>", f"[{short}]", f"<{long}.>", f"[{long}.]"]
+    corpus(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.repeated_bytes(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(row.n_bytes, row.n_removed) for row in rows] == [(401, 0)] * 2 + [(402, 400)] * 2
+
+
 @pytest.mark.parametrize("window", [2, 9, 16])
 def test_branching_and_cyclic_word_paths(spark, window):
     texts = tangled_texts(["a", "b", "A", "ö"], " ")
