@@ -15,7 +15,7 @@ from cloudspend.operators.cleaning import (
 )
 from cloudspend.operators.gates import GATES, Gates
 from cloudspend.periods import DateWindow
-from cloudspend.session import fit_shuffles, use_scan_defaults
+from cloudspend.session import fit_tasks, use_scan_defaults
 from cloudspend.sources.pages import page_records
 from cloudspend.sources.registry import registered_accounts
 from cloudspend.storage import tables
@@ -44,7 +44,7 @@ class Inputs:
     @property
     def cost_records(self) -> DataFrame:
         """The raw history: one row per pull, cost day and group of dimensions."""
-        return fit_shuffles(self._read("cost_records", schemas.BRONZE))
+        return fit_tasks(self._read("cost_records", schemas.BRONZE))
 
     @property
     def cost_pages(self) -> DataFrame:
@@ -137,7 +137,7 @@ class StoredInputs(Inputs):
 
     @property
     def cost_records(self) -> DataFrame:
-        return fit_shuffles(self._stored(tables.BRONZE))
+        return fit_tasks(self._stored(tables.BRONZE))
 
     def gates(self) -> Gates:
         return gates_in_force(self.warehouse)
@@ -152,10 +152,10 @@ class StoredInputs(Inputs):
     def silver(self, window: DateWindow | None = None) -> DataFrame:
         amounts = self._stored(tables.SILVER).drop("time_period_end", "unit", "estimated")
         wanted = amounts.where(window.holds_day("time_period_start")) if window else amounts
-        return fit_shuffles(wanted)
+        return fit_tasks(wanted)
 
     def full_silver(self) -> DataFrame:
-        return fit_shuffles(self._stored(tables.SILVER))
+        return fit_tasks(self._stored(tables.SILVER))
 
     def _stored(self, table: tables.Table) -> DataFrame:
         if not self.warehouse.exists(table):

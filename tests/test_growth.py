@@ -13,6 +13,7 @@ from cloudspend.operators.reports import daily_service_costs
 from cloudspend.periods import DateWindow
 from cloudspend.plans import refresh, removals, updates
 from cloudspend.schemas import BRONZE, ENTRY
+from cloudspend.session import SCAN_DEFAULTS
 from cloudspend.sources.inputs import Inputs, StoredInputs
 from cloudspend.specs import has_spec, spec_sql
 from cloudspend.storage import partitions, tables
@@ -77,6 +78,9 @@ HISTORY_SHUFFLERS = [
     "top_services_per_account",
     "stream_overrun_alerts",
 ]
+HISTORY_AGGREGATORS = [
+    "top_services",
+]
 
 
 def spoil(uri: str) -> None:
@@ -124,6 +128,17 @@ def narrow_session(busy_session, messy_dir):
     return busy_session
 
 
+@pytest.fixture
+def coarse_session(spark):
+    """A new session that plans as if for one core, and allows pieces of 128 MB."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", 1)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    session.conf.set("spark.sql.files.openCostInBytes", 0)
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    return session
+
+
 @pytest.mark.parametrize("name", ["silver_upsert", "window_reload"])
 def test_many_small_accounts_are_not_split_by_month(spark, warehouse, small_accounts_dir, name):
     result = QUERIES[name](spark, small_accounts_dir, namespace=warehouse.namespace)
@@ -219,6 +234,32 @@ def test_a_size_of_pieces_that_the_caller_chose_is_kept(busy_session, bulky_dir)
     assert Inputs(busy_session, bulky_dir).cost_records.rdd.getNumPartitions() == 1
 
 
+def test_the_history_is_cut_small_under_a_limit_that_stays_large(coarse_session, bulky_dir):
+    inputs = Inputs(coarse_session, bulky_dir)
+    [tasks] = {inputs.cost_records.rdd.getNumPartitions() for _ in range(3)}
+    # Three equal pieces, and the bytes that the division leaves over.
+    assert tasks == 3 + bool(Path(inputs.path("cost_records")).stat().st_size % 3)
+    assert coarse_session.conf.get("spark.sql.files.maxPartitionBytes") == "128m"
+
+
+def test_a_small_history_adds_no_reading_tasks(coarse_session, messy_dir):
+    assert Inputs(coarse_session, messy_dir).cost_records.rdd.getNumPartitions() == 1
+    assert coarse_session.conf.get("spark.sql.leafNodeDefaultParallelism") == "1"
+
+
+@pytest.mark.parametrize("name", HISTORY_AGGREGATORS)
+def test_tasks_stay_small_where_large_pieces_are_allowed(
+    coarse_session, messy_dir, monkeypatch, name
+):
+    size = Path(messy_dir, "cost_records.parquet").stat().st_size
+    monkeypatch.setitem(SCAN_DEFAULTS, "spark.sql.files.maxPartitionBytes", str(size // 4 + 1))
+    with written_plans() as plans:
+        result = QUERIES[name](coarse_session, messy_dir)
+    assert min(shuffle_widths(*plans, plan_of(result))) >= 4
+    if has_spec(name):
+        assert_same(result, run_sql(spec_sql(name), messy_dir))
+
+
 def test_a_task_reads_a_small_piece_of_a_streamed_batch(spark, busy_session, bulky_dir, tmp_path):
     feed, tasks = Feed(str(tmp_path / "landing"), str(tmp_path / "checkpoint")), []
     Inputs(spark, bulky_dir).cost_records.coalesce(1).write.parquet(feed.landing)
