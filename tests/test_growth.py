@@ -80,6 +80,7 @@ HISTORY_SHUFFLERS = [
 ]
 HISTORY_AGGREGATORS = [
     "bronze_compaction",
+    "daily_by_service",
     "top_services",
 ]
 
