@@ -83,6 +83,7 @@ HISTORY_AGGREGATORS = [
     "daily_by_service",
     "double_count_audit",
     "final_amount_estimate",
+    "gate_metrics",
     "top_services",
 ]
 
