@@ -85,6 +85,7 @@ HISTORY_AGGREGATORS = [
     "final_amount_estimate",
     "gate_metrics",
     "spelling_variants",
+    "spend_rollup",
     "top_services",
 ]
 
