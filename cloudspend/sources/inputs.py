@@ -15,7 +15,7 @@ from cloudspend.operators.cleaning import (
 )
 from cloudspend.operators.gates import GATES, Gates
 from cloudspend.periods import DateWindow
-from cloudspend.session import fit_tasks, use_scan_defaults
+from cloudspend.session import fit_tasks, split_large_pieces, use_scan_defaults
 from cloudspend.sources.pages import page_records
 from cloudspend.sources.registry import registered_accounts
 from cloudspend.storage import tables
@@ -103,6 +103,11 @@ class Inputs:
         """The raw records in the saved pages of the registered accounts."""
         return page_records(self.cost_pages, self.registry())
 
+    def history(self, window: DateWindow | None = None) -> DataFrame:
+        """The raw history, or a window of it, in pieces that a task can sort or fold in memory."""
+        records = starting_in(self.cost_records, window) if window else self.cost_records
+        return split_large_pieces(records, schemas.COST_KEY)
+
     def survivors(self) -> DataFrame:
         """The newest record of each cost before any gate, with the columns that the gates judge."""
         return surviving_amounts(self.cost_records)
