@@ -111,7 +111,7 @@ def silver_upsert(spark: SparkSession, data: Data, namespace: str | None = None)
     """Store the clean history, merge each day's new pulls into it, and return it."""
     inputs = Inputs.of(spark, data)
     warehouse = Warehouse.open(spark, namespace, updates.account_layout(inputs.cost_records))
-    refresh.store_silver(warehouse, inputs.cost_records)
+    refresh.store_silver(warehouse, inputs.history())
     updates.merge_day_by_day(warehouse, inputs.new_records())
     return warehouse.read(tables.SILVER)
 
@@ -121,7 +121,7 @@ def daily_report_increment(
 ) -> DataFrame:
     """Store the history's daily report, update the rows that new pulls touch, and return it."""
     inputs, warehouse = Inputs.of(spark, data), Warehouse.open(spark, namespace, layout="month")
-    refresh.store_silver(warehouse, inputs.cost_records)
+    refresh.store_silver(warehouse, inputs.history())
     updates.start_daily_report(warehouse)
     with staging(spark) as stage:
         updates.merge_into_silver(warehouse, stage(inputs.new_records()))
@@ -138,7 +138,7 @@ def window_reload(
     """Store the clean history, replace one window from complete fetches, and sum up by month."""
     inputs = Inputs.of(spark, data)
     warehouse = Warehouse.open(spark, namespace, updates.account_layout(inputs.cost_records))
-    refresh.store_silver(warehouse, inputs.cost_records)
+    refresh.store_silver(warehouse, inputs.history())
     window = defaults.recent_months(start, end or defaults.months_ago(0), 1)
     updates.reload_window(warehouse, inputs.cost_pages, inputs.registry(), window)
     return _silver_by_month(warehouse)
@@ -168,7 +168,7 @@ def account_backfill(
 def silver_regate(spark: SparkSession, data: Data, namespace: str | None = None) -> DataFrame:
     """Store the clean history, release its credits from the quarantine, and sum up by month."""
     warehouse = Warehouse.open(spark, namespace, layout="month")
-    refresh.store_silver(warehouse, Inputs.of(spark, data).cost_records)
+    refresh.store_silver(warehouse, Inputs.of(spark, data).history())
     updates.apply_gates(warehouse, GATES_WITH_CREDITS)
     return _silver_by_month(warehouse)
 
@@ -250,7 +250,7 @@ def month_close_ledger(
     namespace: str | None = None,
 ) -> DataFrame:
     """Run the latest monthly closes in order, and return what each has booked or adjusted."""
-    records, warehouse = Inputs.of(spark, data).cost_records, Warehouse.open(spark, namespace)
+    records, warehouse = Inputs.of(spark, data).history(), Warehouse.open(spark, namespace)
     delay = timedelta(close_day - 1)
     latest = (today or defaults.today()) - delay
     for months_later in range(1 - closes, 1):

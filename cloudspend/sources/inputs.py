@@ -114,12 +114,11 @@ class Inputs:
 
     def silver(self, window: DateWindow | None = None) -> DataFrame:
         """Keys and amounts of the clean table, or of a window of it."""
-        history = self.cost_records
-        return clean_amounts(starting_in(history, window) if window else history)
+        return clean_amounts(self.history(window))
 
     def full_silver(self) -> DataFrame:
         """The clean table with all its columns."""
-        return clean_records(self.cost_records)
+        return clean_records(self.history())
 
     def path(self, table: str) -> str:
         """Where the table of this name lies."""

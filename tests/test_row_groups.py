@@ -23,6 +23,10 @@ from tests.messy import arrow_table
 QUERIES = all_queries()
 FOLDING_QUERIES = [
     "bronze_compaction",
+    "daily_by_service",
+    "silver_records",
+    "silver_regate",
+    "month_close_ledger",
 ]
 SHARES = 3
 
