@@ -45,7 +45,7 @@ def consolidated_monthly_cost(spark: SparkSession, data: Data) -> DataFrame:
 
 def estimate_drift(spark: SparkSession, data: Data) -> DataFrame:
     """How far first estimates were from the final amounts, per service and month."""
-    return settlement.drift_by_service(Inputs.of(spark, data).cost_records)
+    return settlement.drift_by_service(Inputs.of(spark, data).history())
 
 
 def arrival_delay(spark: SparkSession, data: Data) -> DataFrame:

@@ -28,7 +28,7 @@ def final_amount_estimate(
     spark: SparkSession, data: Data, split: date | None = None
 ) -> DataFrame:
     """The predicted final amount of each estimated cost, for accruals before a month closes."""
-    history = Inputs.of(spark, data).cost_records
+    history = Inputs.of(spark, data).history()
     return accruals.predict_finals(history, split or defaults.months_ago(1))
 
 

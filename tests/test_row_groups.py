@@ -28,6 +28,8 @@ FOLDING_QUERIES = [
     "silver_regate",
     "month_close_ledger",
     "double_count_audit",
+    "final_amount_estimate",
+    "estimate_drift",
 ]
 SHARES = 3
 
