@@ -22,7 +22,7 @@ def survivor_sensitivity(spark: SparkSession, data: Data) -> DataFrame:
 
 def net_cost_by_unit(spark: SparkSession, data: Data) -> DataFrame:
     """What the monthly totals hide: credits, other currencies and open estimates."""
-    return reconciliation.net_costs(Inputs.of(spark, data).cost_records)
+    return reconciliation.net_costs(Inputs.of(spark, data).history())
 
 
 def usage_reconciliation(

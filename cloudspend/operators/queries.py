@@ -24,7 +24,7 @@ def calendar_columns(spark: SparkSession, data: Data) -> DataFrame:
 
 def dedup_cost_key(spark: SparkSession, data: Data) -> DataFrame:
     """The newest record of each daily cost, before any gate."""
-    return cleaning.survivors(Inputs.of(spark, data).cost_records)
+    return cleaning.survivors(Inputs.of(spark, data).history())
 
 
 def gate_valid_amount(spark: SparkSession, data: Data) -> DataFrame:

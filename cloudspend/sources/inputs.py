@@ -110,7 +110,7 @@ class Inputs:
 
     def survivors(self) -> DataFrame:
         """The newest record of each cost before any gate, with the columns that the gates judge."""
-        return surviving_amounts(self.cost_records)
+        return surviving_amounts(self.history())
 
     def silver(self, window: DateWindow | None = None) -> DataFrame:
         """Keys and amounts of the clean table, or of a window of it."""

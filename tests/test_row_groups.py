@@ -30,6 +30,9 @@ FOLDING_QUERIES = [
     "double_count_audit",
     "final_amount_estimate",
     "estimate_drift",
+    "gate_metrics",
+    "dedup_cost_key",
+    "net_cost_by_unit",
 ]
 SHARES = 3
 
