@@ -34,6 +34,7 @@ FOLDING_QUERIES = [
     "dedup_cost_key",
     "net_cost_by_unit",
     "spelling_variants",
+    "spend_rollup",
 ]
 SHARES = 3
 
