@@ -203,6 +203,20 @@ def test_accounts_that_were_loaded_together_can_leave_one_by_one(spark, warehous
     assert warehouse.is_empty(tables.BRONZE)
 
 
+@pytest.mark.parametrize("warehouse", ["account", "pooled"], indirect=True)
+def test_offboarding_never_scans_the_whole_raw_table(spark, settings, warehouse):
+    raw = [record(1, account_id=BOB), record(2, linked_account=BOB), record(4), record(8, ou="lab")]
+    warehouse.replace(tables.BRONZE, bronze(spark, *raw))
+    settings({"spark.sql.maxMetadataStringLength": 1000})
+    with written_plans() as plans:
+        removals.offboard(warehouse, registry(spark, shop=[BOB]))
+    scans = re.findall(rf"FileScan .*{warehouse.namespace}\.bronze\[.*", "".join(plans))
+    narrowed = rf"(Partition|Pushed)Filters: \[[^]]*({BOB}|shop)"
+    assert scans and not [scan for scan in scans if not re.search(narrowed, scan)]
+    assert values(warehouse.read(tables.HANDOVER), "amount") == [1, 2]
+    assert values(warehouse.read(tables.BRONZE), "amount") == [4, 8]
+
+
 def test_replacing_a_table_opens_none_of_its_old_files(spark, warehouse):
     old = warehouse.replace(tables.BRONZE, bronze(spark, record(1), record(2, account_id=BOB)))
     for file in old.inputFiles():
