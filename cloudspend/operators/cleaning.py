month_close_ledger: deduplicate once for a series of closes

Symptom: Every close sorted and shuffled the whole history known on its date, so five closes moved the oldest records five times.
Evidence: On 6.1 million records (0.07 GB), the query wrote and read 596 MB of shuffle, 528 MB of it in the five deduplications.
Fix: One aggregate finds each cost's survivor for all close dates, reading only the columns that the amounts and gates need; each close then posts from those sums against the stored ledger.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1770 -> 784 s, shuffle 9.71 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 0.82 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 9176 -> 3450 s, shuffle 64.32 -> 23.41 GB, spill 0.00 -> 0.00 GB, read 13.93 -> 5.16 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 839 -> 772 MB; with hot keys, at 1 GB of input CPU 1747 -> 813 s, shuffle 10.87 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 0.85 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -5,8 +5,9 @@ invalid removes the cost, and an older valid record does not take its place.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloudspend.functions.dates import parse_day, year_and_month
@@ -18,6 +19,8 @@ from cloudspend.schemas import COST_KEY, SILVER
 PRECEDENCE = ("ingested_at", "amount", "time_period_end", "unit", "estimated")
 # The leading part of it, which alone decides the surviving amount.
 AMOUNT_PRECEDENCE = PRECEDENCE[:2]
+# The rest only chooses among records of the same amount.
+TIE_BREAKERS = PRECEDENCE[2:]
 
 
 def starting_in(bronze: DataFrame, window: DateWindow) -> DataFrame:
@@ -48,25 +51,53 @@ def dated_records(bronze: DataFrame) -> DataFrame:
     )
 
 
-def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def greatest_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], cutoffs: Sequence[Column] = ()
+) -> DataFrame:
     """The ``key`` and ``order`` columns of the greatest row of each key.
 
     This is an aggregate and not a window, so every task sends at most one row per key into the
     shuffle, however many copies there are.
+
+    ``cutoffs`` are rising values of the first ``order`` column. With them, a key keeps each row
+    that is its greatest before some cutoff. ``superseded_at`` is that column of the next row kept.
     """
-    greatest = F.max(F.struct(*order)).alias("_greatest")
-    return rows.groupBy(*key).agg(greatest).select(*key, "_greatest.*")
+    grouped, row = rows.groupBy(*key), F.struct(*order)
+    if not cutoffs:
+        return grouped.agg(F.max(row).alias("_greatest")).select(*key, "_greatest.*")
+    before = [F.lit(False), *(F.col(order[0]) < cutoff for cutoff in cutoffs)]
+    per_period = [F.max(F.when(this & ~previous, row)) for previous, this in pairwise(before)]
+    successor = F.get("_kept", F.col("_place") + 1)
+    return (
+        grouped.agg(F.array_compact(F.array(*per_period)).alias("_kept"))
+        .select("*", F.posexplode("_kept").alias("_place", "_greatest"))
+        .select(*key, "_greatest.*", successor[order[0]].alias("superseded_at"))
+    )
 
 
-def survivors(bronze: DataFrame) -> DataFrame:
+def survivors(
+    bronze: DataFrame, cutoffs: Sequence[Column] = (), without: Sequence[str] = ()
+) -> DataFrame:
     """The newest record of each cost key, in the columns of the clean table, not yet gated."""
-    newest = greatest_per_key(with_typed_periods(bronze), COST_KEY, PRECEDENCE)
-    return with_calendar(newest).select(*SILVER)
-
-
-def clean_records(bronze: DataFrame, gates: Gates = GATES) -> DataFrame:
-    """The clean table: the survivors that pass the gates."""
-    return accepted(survivors(bronze), gates)
+    order = [column for column in PRECEDENCE if column not in without]
+    newest = greatest_per_key(with_typed_periods(bronze), COST_KEY, order, cutoffs)
+    columns = [*SILVER, "superseded_at"] if cutoffs else SILVER
+    return with_calendar(newest).select(*(column for column in columns if column not in without))
+
+
+def clean_records(
+    bronze: DataFrame,
+    gates: Gates = GATES,
+    cutoffs: Sequence[Column] = (),
+    without: Sequence[str] = (),
+) -> DataFrame:
+    """The clean table: the survivors that pass the gates.
+
+    With ``cutoffs``, which are rising times, every row that the table held at one of them. A row
+    belongs to the cutoffs after its ``ingested_at``, up to its ``superseded_at`` if it has one.
+    ``without`` names ``TIE_BREAKERS`` that neither gates nor caller need, so they are not read.
+    """
+    return accepted(survivors(bronze, cutoffs, without), gates)
 
 
 def surviving_amounts(bronze: DataFrame) -> DataFrame:

@@ -1,37 +1,76 @@
 """Closing months for finance: a ledger in which nothing that was booked ever changes."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloudspend.functions.dates import utc_midnight
 from cloudspend.functions.money import exact, exact_sum
-from cloudspend.operators.cleaning import clean_records, starting_in
+from cloudspend.operators.cleaning import TIE_BREAKERS, clean_records, starting_in
+from cloudspend.operators.gates import Gates
 from cloudspend.periods import DateWindow, month_start
 from cloudspend.schemas import ENTRY, MONTH
 from cloudspend.storage import tables
+from cloudspend.storage.scratch import staging
 from cloudspend.storage.settings import gates_in_force
 from cloudspend.storage.warehouse import Warehouse
 
 BOOKING = (*ENTRY, "service", *MONTH)
+# Each close in a pass over the history widens the shuffled rows, so a long series takes several.
+CLOSES_PER_PASS = 6
 
 
-def close_month(warehouse: Warehouse, records: DataFrame, close_date: date) -> None:
-    """Post what the months before ``close_date``'s had come to when that day began, in UTC.
+def close_month(warehouse: Warehouse, records: DataFrame, *close_dates: date) -> None:
+    """Post what the months before each date's had come to when that day began, in UTC.
 
     Each posting is the difference to what earlier closes have booked: a ``close`` for the month
     that just ended, an ``adjustment`` for older ones. A date up to which the ledger is already
-    closed posts nothing.
+    closed posts nothing. Several dates are closed oldest first, and deduplicate ``records`` once.
     """
-    ledger = warehouse.read(tables.CLOSE_LEDGER)
-    if not ledger.where(F.col("close_date") >= close_date).isEmpty():
-        return
-    known = records.where(F.col("ingested_at") < utc_midnight(F.lit(close_date)))
-    ended = starting_in(known, DateWindow(date.min, month_start(close_date)))
-    costs = clean_records(ended, gates_in_force(warehouse)).dropna(subset=["amount", *MONTH])
-    nothing = exact(F.lit(0))
-    incurred = costs.select(*BOOKING, exact("amount").alias("cost"), nothing.alias("booked"))
+    ledger, gates = warehouse.read(tables.CLOSE_LEDGER), gates_in_force(warehouse)
+    due = sorted({day for day in close_dates if ledger.where(F.col("close_date") >= day).isEmpty()})
+    for first in range(0, len(due), CLOSES_PER_PASS):
+        days = due[first : first + CLOSES_PER_PASS]
+        with staging(warehouse.spark) as stage:
+            costs = stage(_costs_by_close(records, gates, days))
+            for close_date in days:
+                _post(warehouse, costs, close_date)
+
+
+def _costs_by_close(records: DataFrame, gates: Gates, close_dates: Sequence[date]) -> DataFrame:
+    """Sums of each booking's clean costs, which count at the closes in ``[since, until)``."""
+    cutoffs = [utc_midnight(F.lit(day)) for day in close_dates]
+    cost_day = F.col("time_period_start")
+
+    def first_close_to_see(pulled_at: str) -> Column:
+        seeing = (
+            F.when((F.col(pulled_at) < cutoff) & (cost_day < month_start(day)), day)
+            for day, cutoff in zip(close_dates, cutoffs)
+        )
+        return F.coalesce(*seeing, F.lit(date.max))
+
+    known = records.where(F.col("ingested_at") < cutoffs[-1])
+    ended = starting_in(known, DateWindow(date.min, month_start(close_dates[-1])))
+    rules = " ".join(gates.values()).lower()
+    unjudged = [column for column in TIE_BREAKERS if column not in rules]
+    return (
+        clean_records(ended, gates, cutoffs, without=unjudged)
+        .dropna(subset=["amount", *MONTH])
+        .withColumn("since", first_close_to_see("ingested_at"))
+        .withColumn("until", first_close_to_see("superseded_at"))
+        .where(F.col("since") < F.col("until"))
+        .groupBy(*BOOKING, "since", "until")
+        .agg(exact_sum("amount").alias("cost"))
+    )
+
+
+def _post(warehouse: Warehouse, costs: DataFrame, close_date: date) -> None:
+    """Store how the costs that count at this close differ from what the ledger has booked."""
+    ledger, nothing = warehouse.read(tables.CLOSE_LEDGER), exact(F.lit(0))
+    counting = costs.where((F.col("since") <= close_date) & (F.col("until") > close_date))
+    incurred = counting.select(*BOOKING, "cost", nothing.alias("booked"))
     movements = incurred.union(ledger.select(*BOOKING, nothing, "posted_amount"))
     balances = movements.groupBy(*BOOKING).agg(
         exact(exact_sum("cost") - exact_sum("booked")).alias("posted_amount"),

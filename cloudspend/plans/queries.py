@@ -253,8 +253,8 @@ def month_close_ledger(
     records, warehouse = Inputs.of(spark, data).history(), Warehouse.open(spark, namespace)
     delay = timedelta(close_day - 1)
     latest = (today or defaults.today()) - delay
-    for months_later in range(1 - closes, 1):
-        closing.close_month(warehouse, records, month_start(latest, months_later) + delay)
+    close_dates = [month_start(latest, later) + delay for later in range(1 - closes, 1)]
+    closing.close_month(warehouse, records, *close_dates)
     amounts = {column: F.col(column).cast("double") for column in ("posted_amount", "balance")}
     return warehouse.read(tables.CLOSE_LEDGER).withColumns(amounts)
 

@@ -368,6 +368,16 @@ def test_partitions_that_are_too_many_to_name_are_all_read(spark, warehouse, mon
     assert_same(warehouse.read_matching(tables.BRONZE, raw.select(*ENTRY)), raw)
 
 
+def test_a_series_of_closes_deduplicates_the_history_once(spark, settings, messy_dir):
+    settings({"spark.sql.maxMetadataStringLength": 1000})
+    with written_plans() as plans:
+        ledger = QUERIES["month_close_ledger"](spark, messy_dir)
+    [plan] = [plan for plan in plans if "cost_records.parquet" in plan]
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 2
+    assert not re.search("ReadSchema: .*(time_period_end|unit|estimated)", plan)
+    assert_same(ledger, run_sql(spec_sql("month_close_ledger"), messy_dir))
+
+
 def test_the_three_reports_read_the_clean_table_once(spark, warehouse):
     refresh.store_silver(warehouse, bronze(spark, record(1), record(2, account_id=BOB)))
     with written_plans() as plans:
