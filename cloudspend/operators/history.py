bronze_compaction: fold and write small accounts in one shuffle

Symptom: Nearly every record was shuffled twice, once to meet its copies and once more to reach the writer of its account.
Evidence: On 6.1 million records (0.07 GB), the fold shuffled 374 MB and the write 371 MB, 745 MB written and read in all.
Fix: Small accounts now go straight to the task that folds and writes them, and the number of tasks follows the record count. Large accounts and histories of mostly repeats still fold first, so hot keys stay spread.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1677 -> 1767 s, shuffle 9.36 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 2.76 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 503 -> 436 MB; at 6 GB of input CPU 13113 -> 8594 s, shuffle 58.60 -> 15.75 GB, spill 0.00 -> 0.00 GB, read 10.76 -> 16.86 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 973 -> 554 MB; with hot keys, at 1 GB of input CPU 1938 -> 1783 s, shuffle 10.04 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 3.05 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 503 -> 369 MB.

@@ -1,5 +1,6 @@
 """Views of the raw history over time: versions, past reports, changes and compaction."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -18,7 +19,15 @@ from cloudspend.operators.gates import accepted, passes
 from cloudspend.operators.reports import monthly_costs
 from cloudspend.operators.spans import value_spans
 from cloudspend.schemas import BRONZE, COST_KEY, ENTRY
-from cloudspend.storage.scratch import materialize
+from cloudspend.session import MOST_SHUFFLE_PARTITIONS, SHUFFLE_PARTITIONS_SETTING
+from cloudspend.storage.partitions import scan_filter
+from cloudspend.storage.scratch import materialize, staging
+
+# What a raw record says, as opposed to when it was pulled.
+CONTENT = tuple(column for column in BRONZE if column != "ingested_at")
+# A task that folds and then writes its records holds them in two hash tables and a sort, so it gets
+# far fewer than a reading task. That also leaves room for accounts that hash to the same task.
+RECORDS_PER_WRITER = 100_000
 
 
 def compact(bronze: DataFrame) -> DataFrame:
@@ -31,13 +40,36 @@ def compact(bronze: DataFrame) -> DataFrame:
     if "copies" in bronze.columns:
         first_seen = F.coalesce("first_ingested_at", first_seen)
         copies = F.coalesce("copies", copies)
-    return bronze.groupBy(*[column for column in BRONZE if column != "ingested_at"]).agg(
+    return bronze.groupBy(*CONTENT).agg(
         F.max("ingested_at").alias("ingested_at"),
         F.min(first_seen).alias("first_ingested_at"),
         F.sum(copies).alias("copies"),
     )
 
 
+def compact_by_account(bronze: DataFrame) -> DataFrame:
+    """``compact``, with the rows of each account gathered for a partitioned write. Runs jobs.
+
+    A small account is shuffled once, to the task that both folds and writes it. One that would fill
+    over half a task is folded first and then spread over writers, so no account or record overloads
+    a task. If most records are repeats, all are folded first: two shuffles of the rest can be less.
+    """
+    spark = bronze.sparkSession
+    distinct = F.approx_count_distinct(F.xxhash64(*CONTENT), rsd=0.2).alias("folded")
+    with staging(spark) as stage:
+        sizes = stage(bronze.groupBy(*ENTRY).agg(F.count("*").alias("records"), distinct))
+        total = sizes.agg(F.sum("records")).first()[0] or 0
+        needed = min(math.ceil(total / RECORDS_PER_WRITER), MOST_SHUFFLE_PARTITIONS)
+        writers = max(needed, int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING)))
+        is_large = F.col("records") > total / writers / 2
+        in_large = scan_filter(sizes.where(is_large).select(*ENTRY))
+        records, folded = sizes.where(~is_large).agg(F.sum("records"), F.sum("folded")).first()
+    if not records or records > 2 * folded:
+        return compact(bronze).hint("rebalance", *ENTRY)
+    small = bronze.where(~in_large.eqNullSafe(True)).repartition(writers, *ENTRY)
+    return compact(small).union(compact(bronze.where(in_large)).hint("rebalance", *ENTRY))
+
+
 def cost_versions(bronze: DataFrame) -> DataFrame:
     """Each change of a cost's amount or estimated flag, with the time in which it was current.
 

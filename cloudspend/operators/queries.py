@@ -101,7 +101,7 @@ def bronze_compaction(
     spark: SparkSession, data: Data, namespace: str | None = None
 ) -> DataFrame:
     """Store the raw history with its retries and unchanged re-pulls folded together."""
-    compacted = history.compact(Inputs.of(spark, data).history())
+    compacted = history.compact_by_account(Inputs.of(spark, data).history())
     return Warehouse.open(spark, namespace).replace(tables.COMPACTED_BRONZE, compacted)
 
 

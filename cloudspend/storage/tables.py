@@ -18,6 +18,8 @@ class Table:
     partition_by: tuple[str, ...] = ()
     # The order inside each file of a partition, which lets readers skip row groups.
     sort_by: tuple[str, ...] = ()
+    # Whether a write first gathers the rows of each partition. Off if the table's job does that.
+    rebalance: bool = True
 
 
 # The three layers.
@@ -163,6 +165,7 @@ COMPACTED_BRONZE = replace(
     name="bronze_compacted",
     comment="Cost records with retries and unchanged re-pulls folded together",
     schema=schemas.BRONZE | {"first_ingested_at": "timestamp", "copies": "bigint"},
+    rebalance=False,
 )
 COST_HISTORY = Table(
     "cost_history",

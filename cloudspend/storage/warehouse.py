@@ -235,9 +235,10 @@ class Warehouse:
         levels, name = self.partitioning(table), self.name(table) + suffix
         rows = rows.select(*(column for column in table.schema if column not in levels), *levels)
         if levels:
-            # One file for a small partition, and many tasks for a hot one.
-            order = dict.fromkeys([*levels, *table.sort_by])
-            rows = rows.hint("rebalance", *levels).sortWithinPartitions(*order)
+            if table.rebalance:
+                # One file for a small partition, and many tasks for a hot one.
+                rows = rows.hint("rebalance", *levels)
+            rows = rows.sortWithinPartitions(*dict.fromkeys([*levels, *table.sort_by]))
         began = time.monotonic()
         if overwrite and self._catalog != SESSION_CATALOG:
             # Other catalogs ignore the table's overwrite mode, and must be told by the writer.
